@@ -1,0 +1,156 @@
+"""Path and ranking algorithms on a directed graph, given as distinct ``src`` to ``dst`` edges.
+
+Each pass is one Spark query whose result is stored, which keeps plans short, survives the loss of
+executors, and gives Spark measured sizes: it broadcasts a side that has turned out small, and
+otherwise splits the partitions of hub nodes in a shuffle join. No algorithm has a depth limit.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siltgate.functions.columns import union_all
+from siltgate.sources.scratch import materialize, materialize_measuring, workspace
+
+# Edges followed in one query. They share one scan and one shuffle or broadcast of the graph.
+HOPS_PER_PASS = 5
+
+
+def all_distances(edges: DataFrame) -> DataFrame:
+    """``src``, ``dst`` and the fewest ``hops`` for every pair of different, connected nodes.
+
+    Each pass doubles the distance covered. Only paths of exactly the length reached so far are
+    extended, so a shortest path is found once rather than once for every way to split it.
+    """
+    different = F.col("src") != F.col("dst")
+    with workspace(edges.sparkSession) as folder:
+        paths, reach = edges.where(different).select("src", "dst", F.lit(1).alias("hops")), 1
+        while True:
+            longest = F.col("hops") == reach
+            paths, extensible = materialize_measuring(paths, F.count_if(longest), folder)
+            if not extensible:
+                return materialize(paths)
+            heads = paths.where(longest).select("src", F.col("dst").alias("via"))
+            tails = paths.select(F.col("src").alias("via"), "dst", "hops")
+            longer = heads.join(tails, "via").where(different).drop("via")
+            paths = paths.unionByName(longer.withColumn("hops", F.col("hops") + reach))
+            paths, reach = paths.groupBy("src", "dst").agg(F.min("hops").alias("hops")), reach * 2
+
+
+def distances_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """Breadth-first search from each distinct ``origin``, to every other ``node`` it reaches.
+
+    ``hops`` is the distance and ``via`` the smallest node that precedes it on a shortest path.
+    """
+    start = F.struct(F.lit(0).alias("hops"), F.col("origin").alias("via"))
+    step = F.struct((F.col("value.hops") + 1).alias("hops"), F.col("node").alias("via"))
+    with workspace(edges.sparkSession) as folder:
+        seeds = origins.select("origin", F.col("origin").alias("node"), start.alias("value"))
+        links = materialize(edges, folder).withColumnRenamed("src", "node")
+        reached = _spread_minimum(materialize(seeds, folder), links, ["node"], step, folder)
+        return materialize(reached.select("origin", "node", "value.*").where("hops > 0"))
+
+
+def depths_and_cycles(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``depth`` and whether it is ``on_cycle``.
+
+    The depth is the length of the longest path that ends in the node, and null on or downstream
+    of a cycle. Every pass is linear in the graph; pairs of nodes are never listed.
+    """
+    with workspace(edges.sparkSession) as folder:
+        edges = materialize(edges, folder)
+        depths = _depths(edges, folder)
+        unbounded = depths.where(F.col("depth").isNull()).select(F.col("node").alias("src"))
+        cyclic = _nodes_on_cycles(edges.join(unbounded, "src", "semi"), folder)
+        flagged = depths.join(cyclic.withColumn("on_cycle", F.lit(True)), "node", "left")
+        return materialize(flagged.fillna(False, ["on_cycle"]))
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+
+
+def _spread_minimum(
+    state: DataFrame, links: DataFrame, on: list[str], step: Column, folder: str
+) -> DataFrame:
+    """Send ``step`` along ``links`` until each ``origin`` and ``node`` has its least ``value``."""
+    frontier = state
+    while True:
+        offers = [state.withColumn("hop", F.lit(0))]
+        for hop in range(1, HOPS_PER_PASS + 1):
+            sent = frontier.join(links, on).select(
+                "origin", F.col("dst").alias("node"), step.alias("value")
+            )
+            frontier = sent.groupBy("origin", "node").agg(F.min("value").alias("value"))
+            offers.append(frontier.withColumn("hop", F.lit(hop)))
+        best = union_all(offers).groupBy("origin", "node").agg(F.min(F.struct("value", "hop")).alias("best"))
+        # A value that was first offered before the last hop has already been sent on.
+        unsent = F.col("hop") == HOPS_PER_PASS
+        stored, pending = materialize_measuring(
+            best.select("origin", "node", "best.*"), F.count_if(unsent), folder
+        )
+        state, frontier = stored.drop("hop"), stored.where(unsent).drop("hop")
+        if not pending:
+            return state
+
+
+def _depths(edges: DataFrame, folder: str) -> DataFrame:
+    """Level k holds the ends of all walks of k edges; a node's depth is the last level it is in.
+
+    Levels only shrink. Once one is no smaller than the one before, what remains is fed by a cycle.
+    """
+    level, reached, settled = _nodes(edges), 0, []
+    while True:
+        levels = [level.withColumn("depth", F.lit(reached))]
+        for _ in range(HOPS_PER_PASS):
+            leaving = edges.join(level.withColumnRenamed("node", "src"), "src")
+            level, reached = leaving.select(F.col("dst").alias("node")).distinct(), reached + 1
+            levels.append(level.withColumn("depth", F.lit(reached)))
+        depth = F.col("depth")
+        deepest, dropped_out = materialize_measuring(
+            union_all(levels).groupBy("node").agg(F.max(depth).alias("depth")),
+            F.count_if(depth == reached - 1),
+            folder,
+        )
+        settled.append(deepest.where(depth < reached))
+        level = deepest.where(depth == reached).select("node")
+        if not dropped_out:
+            return union_all([*settled, level])
+
+
+def _nodes_on_cycles(edges: DataFrame, folder: str) -> DataFrame:
+    """Find strongly connected components by spreading the least label with and against the edges.
+
+    Members of a component get the same two labels, so an edge whose ends differ is on no cycle. If
+    both labels are one node, that node reaches the edge and is reached by it: the edge is on a
+    cycle. The remaining edges go through the same again. Hashed labels keep the repeats few.
+    """
+    found = []
+    edges, undecided = materialize_measuring(edges, F.count("*"), folder)
+    while undecided:
+        both_ways = edges.selectExpr("stack(2, 'down', src, dst, 'up', dst, src) AS (origin, node, dst)")
+        seeds = _nodes(edges).select(
+            F.explode(F.lit(["down", "up"])).alias("origin"),
+            "node",
+            F.struct(F.xxhash64("node").alias("rank"), "node").alias("value"),
+        )
+        labels = (
+            _spread_minimum(seeds, both_ways, ["origin", "node"], F.col("value"), folder)
+            .groupBy("node")
+            .agg(
+                F.struct(
+                    *(
+                        F.min(F.when(F.col("origin") == way, F.col("value.node"))).alias(way)
+                        for way in ("down", "up")
+                    )
+                )
+            )
+        )
+        alike = (
+            edges.join(labels.toDF("src", "labels"), "src")
+            .join(labels.toDF("dst", "labels"), ["dst", "labels"])
+            .select("src", "dst", (F.col("labels.down") == F.col("labels.up")).alias("cyclic"))
+        )
+        alike, undecided = materialize_measuring(alike, F.count_if(~F.col("cyclic")), folder)
+        found.append(alike.where("cyclic"))
+        edges = alike.where("NOT cyclic").drop("cyclic")
+    return union_all([edges, *found]).select(F.col("src").alias("node")).distinct()
