@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import Expression, all_of, as_column, is_true, quoted, union_all
-from siltgate.operators.ordered import runs, with_next
+from siltgate.operators.ordered import runs, successions
 
 SEQUENCE = "_sequence"
 DELETED = "_deleted"
@@ -87,10 +87,18 @@ class ChangeFeed:
             changes = changes.where(F.coalesce(F.col(SEQUENCE) > cutoff, F.lit(True)))
         return _winners(changes, self.keys, [SEQUENCE, DELETED])
 
-    def chained(self, changes: DataFrame) -> DataFrame:
-        """One change per key and sequence, with the key's next sequence in ``valid_to``."""
-        steps = self._steps(changes.drop(VALID_TO))
-        return with_next(steps, self.key_columns, [SEQUENCE], F.col(SEQUENCE), VALID_TO)
+    def steps(self, rows: DataFrame) -> DataFrame:
+        """The winning one of the :meth:`changes` for each key and sequence."""
+        return _winners(self.changes(rows), [*self.keys, SEQUENCE], [DELETED])
+
+    def chained(self, steps: DataFrame) -> DataFrame:
+        """Give :meth:`steps` their key's next sequence as ``valid_to``.
+
+        They may come from a few batches, and a change that is in several of them counts once.
+        """
+        steps = steps.drop(VALID_TO)
+        ties = [DELETED, *_columns_except(steps, [*self.keys, SEQUENCE, DELETED])]
+        return successions(steps, self.key_columns, SEQUENCE, ties, VALID_TO)
 
     def current(self, rows: DataFrame) -> DataFrame:
         """Type 1: the row of every key that is neither deleted nor truncated."""
@@ -100,7 +108,7 @@ class ChangeFeed:
 
     def history(self, rows: DataFrame) -> DataFrame:
         """Type 2: a version per upsert, from ``valid_from`` up to but excluding ``valid_to``."""
-        versions = self.chained(self.changes(rows)).where(~F.col(DELETED))
+        versions = self.chained(self.steps(rows)).where(~F.col(DELETED))
         return versions.drop(DELETED).withColumnRenamed(SEQUENCE, VALID_FROM)
 
     def tracked_history(self, rows: DataFrame, tracked: Sequence[str]) -> DataFrame:
@@ -109,7 +117,7 @@ class ChangeFeed:
         ``changes`` counts the upserts that a version stands for.
         """
         same = [*map(quoted, tracked), DELETED]
-        stays = runs(self._steps(self.changes(rows)), self.key_columns, SEQUENCE, same)
+        stays = runs(self.steps(rows), self.key_columns, SEQUENCE, same)
         names = {"run_start": VALID_FROM, "run_end": VALID_TO, "run_rows": "changes"}
         return stays.where(~F.col(DELETED)).drop(DELETED).withColumnsRenamed(names)
 
@@ -129,9 +137,6 @@ class ChangeFeed:
             .withColumnRenamed(SEQUENCE, VALID_FROM)
         )
 
-    def _steps(self, changes: DataFrame) -> DataFrame:
-        return _winners(changes, [*self.keys, SEQUENCE], [DELETED])
-
 
 def net_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What turns one state of a keyed table into another: keys, ``change_type``, new values."""
@@ -156,7 +161,9 @@ def net_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
 def _winners(changes: DataFrame, by: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     rank = F.struct(*precedence, *_columns_except(changes, [*by, *precedence]))
     group = [quoted(name) for name in by]
-    winners = changes.groupBy(*group).agg(F.max(rank).alias("_winner"))
+    # Spark sorts to take a maximum of structs, and sorts fast only on a telling first column.
+    spread = [F.hash(*group)] if len(group) > 1 else []
+    winners = changes.groupBy(*spread, *group).agg(F.max(rank).alias("_winner"))
     return winners.select(*group, "_winner.*").select(*map(quoted, changes.columns))
 
 

@@ -34,6 +34,17 @@ def with_payload(flat: DataFrame, event_type: str) -> DataFrame:
     return with_json_value(flat, "details", PAYLOAD, f".{event_type}")
 
 
+def with_payload_per_type(flat: DataFrame, *event_types: str) -> DataFrame:
+    """Add a payload column named after each of the types, filled on the events of that type."""
+    kind = F.col("event_type")
+    wanted = flat.withColumn("details", F.when(kind.isin(*event_types), F.col("details")))
+    columns = {
+        name: F.when(kind == name, F.try_variant_get(PAYLOAD, f"$.{name}", "variant"))
+        for name in event_types
+    }
+    return with_json_value(wanted, "details", PAYLOAD).withColumns(columns).drop("details", PAYLOAD)
+
+
 def payloads(events: DataFrame, event_type: str) -> DataFrame:
     """All events of one type, with their payload."""
     return with_payload(of_type(events, event_type), event_type)

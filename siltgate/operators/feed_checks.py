@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import as_column, is_true, total
+from siltgate.functions.columns import as_column, is_true, total, union_all
 from siltgate.operators.changes import SEQUENCE, ChangeFeed
 from siltgate.operators.joins import join_lookup
 from siltgate.sources.files import DELIVERY
@@ -60,16 +60,15 @@ def lateness(rows: DataFrame, feed: ChangeFeed) -> DataFrame:
     earlier = (
         Window.partitionBy(*feed.keys).orderBy(DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
     )
-    spans = materialize(
-        changes.groupBy(*slot)
-        .agg(F.count("*").alias("rows"), F.min(SEQUENCE).alias("low"), F.max(SEQUENCE).alias("high"))
-        .withColumn("overtaken_by", F.max("high").over(earlier))
+    spans = changes.groupBy(*slot).agg(
+        F.count("*").alias("rows"), F.min(SEQUENCE).alias("low"), F.max(SEQUENCE).alias("high")
     )
+    spans = materialize(spans.withColumn("overtaken_by", F.max("high").over(earlier)).drop("high"))
     is_late = F.col("low") < F.col("overtaken_by")
     late_spans = spans.where(is_late).select(*slot, "overtaken_by")
-    late = changes.join(late_spans, slot).where(F.col(SEQUENCE) < F.col("overtaken_by"))
+    late = join_lookup(changes, late_spans, slot, "inner").where(f"{SEQUENCE} < overtaken_by")
     return (
-        spans.unionByName(late.select(DELIVERY, SEQUENCE), allowMissingColumns=True)
+        union_all([spans, late.select(DELIVERY, SEQUENCE)])
         .groupBy(DELIVERY)
         .agg(
             total("rows").alias("changes"),

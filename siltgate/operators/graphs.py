@@ -1,17 +1,17 @@
-"""Path and ranking algorithms on a directed graph, given as distinct ``src`` to ``dst`` edges.
+"""Path algorithms on a directed graph, given as edges from ``src`` to ``dst``.
 
 Each pass is one Spark query whose result is stored, which keeps plans short, survives the loss of
-executors, and gives Spark measured sizes: it broadcasts a side that has turned out small, and
-otherwise splits the partitions of hub nodes in a shuffle join. No algorithm has a depth limit.
+executors, and lets Spark plan with measured sizes. No algorithm has a depth limit.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import union_all
+from siltgate.operators.links import Follow, following
 from siltgate.sources.scratch import materialize, materialize_measuring, workspace
 
-# Edges followed in one query. They share one scan and one shuffle or broadcast of the graph.
+# Edges followed in one query. More means fewer passes, but more nodes that are visited again.
 HOPS_PER_PASS = 5
 
 
@@ -22,31 +22,36 @@ def all_distances(edges: DataFrame) -> DataFrame:
     extended, so a shortest path is found once rather than once for every way to split it.
     """
     different = F.col("src") != F.col("dst")
+    paths, reach = edges.where(different).select("src", "dst", F.lit(1).alias("hops")), 1
     with workspace(edges.sparkSession) as folder:
-        paths, reach = edges.where(different).select("src", "dst", F.lit(1).alias("hops")), 1
         while True:
+            shortest = paths.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
             longest = F.col("hops") == reach
-            paths, extensible = materialize_measuring(paths, F.count_if(longest), folder)
+            paths, extensible = materialize_measuring(shortest, F.count_if(longest), folder)
             if not extensible:
                 return materialize(paths)
             heads = paths.where(longest).select("src", F.col("dst").alias("via"))
-            tails = paths.select(F.col("src").alias("via"), "dst", "hops")
+            tails = paths.select(F.col("src").alias("via"), "dst", F.col("hops") + reach)
             longer = heads.join(tails, "via").where(different).drop("via")
-            paths = paths.unionByName(longer.withColumn("hops", F.col("hops") + reach))
-            paths, reach = paths.groupBy("src", "dst").agg(F.min("hops").alias("hops")), reach * 2
+            paths, reach = paths.union(longer), reach * 2
 
 
-def distances_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
+def distances_from(
+    origins: DataFrame, edges: DataFrame, hops_per_pass: int = HOPS_PER_PASS
+) -> DataFrame:
     """Breadth-first search from each distinct ``origin``, to every other ``node`` it reaches.
 
-    ``hops`` is the distance and ``via`` the smallest node that precedes it on a shortest path.
+    ``hops`` is the distance and ``via`` the smallest node that precedes it on a shortest path. In
+    a dense, shallow graph, take one hop per pass: then no edge is followed twice.
     """
     start = F.struct(F.lit(0).alias("hops"), F.col("origin").alias("via"))
     step = F.struct((F.col("value.hops") + 1).alias("hops"), F.col("node").alias("via"))
+    seeds = origins.select("origin", F.col("origin").alias("node"), start.alias("value"))
     with workspace(edges.sparkSession) as folder:
-        seeds = origins.select("origin", F.col("origin").alias("node"), start.alias("value"))
-        links = materialize(edges, folder).withColumnRenamed("src", "node")
-        reached = _spread_minimum(materialize(seeds, folder), links, ["node"], step, folder)
+        links = materialize(edges.withColumnRenamed("src", "node"), folder)
+        seeds = materialize(seeds, folder)
+        with following(links, ["node"], folder) as follow:
+            reached = _spread_minimum(seeds, follow, step, folder, hops_per_pass)
         return materialize(reached.select("origin", "node", "value.*").where("hops > 0"))
 
 
@@ -59,34 +64,47 @@ def depths_and_cycles(edges: DataFrame) -> DataFrame:
     with workspace(edges.sparkSession) as folder:
         edges = materialize(edges, folder)
         depths = _depths(edges, folder)
-        unbounded = depths.where(F.col("depth").isNull()).select(F.col("node").alias("src"))
-        cyclic = _nodes_on_cycles(edges.join(unbounded, "src", "semi"), folder)
-        flagged = depths.join(cyclic.withColumn("on_cycle", F.lit(True)), "node", "left")
-        return materialize(flagged.fillna(False, ["on_cycle"]))
+        unbounded = F.col("depth").isNull()
+        # Only a node that is both fed by a cycle and feeds one can be on one.
+        suspects = depths.where(unbounded).groupBy(F.col("node").alias("src")).count()
+        suspects = suspects.where("count = 2").select("src")
+        core = edges.join(suspects, "src", "semi").join(suspects.toDF("dst"), "dst", "semi")
+        cyclic = _nodes_on_cycles(core, folder)
+        flagged = union_all(
+            [depths.where("origin = 'down'"), cyclic.withColumn("on_cycle", F.lit(True))]
+        )
+        return materialize(
+            flagged.groupBy("node").agg(
+                F.max("depth").alias("depth"), (F.count("on_cycle") > 0).alias("on_cycle")
+            )
+        )
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Two graphs in one table: ``origin`` is ``down`` along the edges and ``up`` against them."""
+    return edges.selectExpr("stack(2, 'down', src, dst, 'up', dst, src) AS (origin, node, dst)")
+
+
+def _nodes(links: DataFrame) -> DataFrame:
+    return links.select("origin", F.explode(F.array("node", "dst")).alias("node")).distinct()
 
 
 def _spread_minimum(
-    state: DataFrame, links: DataFrame, on: list[str], step: Column, folder: str
+    state: DataFrame, follow: Follow, step: Column, folder: str, hops_per_pass: int = HOPS_PER_PASS
 ) -> DataFrame:
-    """Send ``step`` along ``links`` until each ``origin`` and ``node`` has its least ``value``."""
-    frontier = state
+    """Send ``step`` along the links until each ``origin`` and ``node`` has its least ``value``."""
+    frontier, place = state, ["origin", "node"]
+    # A value that was first offered before the last hop of a pass has already been sent on.
+    unsent = F.col("hop") == hops_per_pass
     while True:
         offers = [state.withColumn("hop", F.lit(0))]
-        for hop in range(1, HOPS_PER_PASS + 1):
-            sent = frontier.join(links, on).select(
-                "origin", F.col("dst").alias("node"), step.alias("value")
-            )
-            frontier = sent.groupBy("origin", "node").agg(F.min("value").alias("value"))
-            offers.append(frontier.withColumn("hop", F.lit(hop)))
-        best = union_all(offers).groupBy("origin", "node").agg(F.min(F.struct("value", "hop")).alias("best"))
-        # A value that was first offered before the last hop has already been sent on.
-        unsent = F.col("hop") == HOPS_PER_PASS
+        for hop in range(1, hops_per_pass + 1):
+            sent = follow(frontier).select("origin", "dst", step).toDF(*place, "value")
+            frontier = sent.groupBy(*place).agg(F.min("value").alias("value"))
+            offers.append((frontier if hop < hops_per_pass else sent).withColumn("hop", F.lit(hop)))
+        best = union_all(offers).groupBy(*place).agg(F.min(F.struct("value", "hop")).alias("best"))
         stored, pending = materialize_measuring(
-            best.select("origin", "node", "best.*"), F.count_if(unsent), folder
+            best.select(*place, "best.*"), F.count_if(unsent), folder
         )
         state, frontier = stored.drop("hop"), stored.where(unsent).drop("hop")
         if not pending:
@@ -94,31 +112,32 @@ def _spread_minimum(
 
 
 def _depths(edges: DataFrame, folder: str) -> DataFrame:
-    """Level k holds the ends of all walks of k edges; a node's depth is the last level it is in.
+    """The longest walk that ends in each node, both ways; null where a cycle makes it endless.
 
-    Levels only shrink. Once one is no smaller than the one before, what remains is fed by a cycle.
+    Level k holds the ends of all walks of k edges, and a node's depth is the last level it is in.
+    Levels only shrink, and once one is as large as the one before, so are all that follow.
     """
-    level, reached, settled = _nodes(edges), 0, []
-    while True:
-        levels = [level.withColumn("depth", F.lit(reached))]
-        for _ in range(HOPS_PER_PASS):
-            leaving = edges.join(level.withColumnRenamed("node", "src"), "src")
-            level, reached = leaving.select(F.col("dst").alias("node")).distinct(), reached + 1
-            levels.append(level.withColumn("depth", F.lit(reached)))
-        depth = F.col("depth")
-        deepest, dropped_out = materialize_measuring(
-            union_all(levels).groupBy("node").agg(F.max(depth).alias("depth")),
-            F.count_if(depth == reached - 1),
-            folder,
-        )
-        settled.append(deepest.where(depth < reached))
-        level = deepest.where(depth == reached).select("node")
-        if not dropped_out:
-            return union_all([*settled, level])
+    links = materialize(_both_ways(edges), folder)
+    level, reached, settled, depth = _nodes(links), 0, [], F.col("depth")
+    with following(links, ["origin", "node"], folder) as follow:
+        while True:
+            levels = [level.withColumn("depth", F.lit(reached))]
+            for reached in range(reached + 1, reached + 1 + HOPS_PER_PASS):
+                level = follow(level).select("origin", F.col("dst").alias("node")).distinct()
+                levels.append(level.withColumn("depth", F.lit(reached)))
+            deepest, dropped_out = materialize_measuring(
+                union_all(levels).groupBy("origin", "node").agg(F.max(depth).alias("depth")),
+                F.count_if(depth == reached - 1),
+                folder,
+            )
+            settled.append(deepest.where(depth < reached))
+            level = deepest.where(depth == reached).drop("depth")
+            if not dropped_out:
+                return union_all([*settled, level])
 
 
 def _nodes_on_cycles(edges: DataFrame, folder: str) -> DataFrame:
-    """Find strongly connected components by spreading the least label with and against the edges.
+    """Find strongly connected components by spreading the least label both ways.
 
     Members of a component get the same two labels, so an edge whose ends differ is on no cycle. If
     both labels are one node, that node reaches the edge and is reached by it: the edge is on a
@@ -127,30 +146,23 @@ def _nodes_on_cycles(edges: DataFrame, folder: str) -> DataFrame:
     found = []
     edges, undecided = materialize_measuring(edges, F.count("*"), folder)
     while undecided:
-        both_ways = edges.selectExpr("stack(2, 'down', src, dst, 'up', dst, src) AS (origin, node, dst)")
-        seeds = _nodes(edges).select(
-            F.explode(F.lit(["down", "up"])).alias("origin"),
-            "node",
-            F.struct(F.xxhash64("node").alias("rank"), "node").alias("value"),
-        )
-        labels = (
-            _spread_minimum(seeds, both_ways, ["origin", "node"], F.col("value"), folder)
-            .groupBy("node")
-            .agg(
-                F.struct(
-                    *(
-                        F.min(F.when(F.col("origin") == way, F.col("value.node"))).alias(way)
-                        for way in ("down", "up")
-                    )
-                )
-            )
-        )
+        labels = _least_labels(_both_ways(edges), folder)
         alike = (
-            edges.join(labels.toDF("src", "labels"), "src")
-            .join(labels.toDF("dst", "labels"), ["dst", "labels"])
-            .select("src", "dst", (F.col("labels.down") == F.col("labels.up")).alias("cyclic"))
+            edges.join(labels.withColumnRenamed("node", "src"), "src")
+            .join(labels.withColumnRenamed("node", "dst"), ["dst", "down", "up"])
+            .select("src", "dst", (F.col("down") == F.col("up")).alias("cyclic"))
         )
         alike, undecided = materialize_measuring(alike, F.count_if(~F.col("cyclic")), folder)
         found.append(alike.where("cyclic"))
         edges = alike.where("NOT cyclic").drop("cyclic")
-    return union_all([edges, *found]).select(F.col("src").alias("node")).distinct()
+    return union_all([edges, *found]).select(F.col("src").alias("node"))
+
+
+def _least_labels(links: DataFrame, folder: str) -> DataFrame:
+    """Per node, the least-hashed node that reaches it (``down``) and that it reaches (``up``)."""
+    seeds = _nodes(links).withColumn("value", F.struct(F.xxhash64("node").alias("rank"), "node"))
+    with following(links, ["origin", "node"], folder) as follow:
+        least = _spread_minimum(seeds, follow, F.col("value"), folder)
+    label = F.col("value.node")
+    ways = (F.min(F.when(F.col("origin") == way, label)).alias(way) for way in ("down", "up"))
+    return least.groupBy("node").agg(*ways)

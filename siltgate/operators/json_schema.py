@@ -25,47 +25,61 @@ _TYPE_OF_KIND = {
 }
 
 
-def profile_fields(lines: DataFrame) -> DataFrame:
-    """Per top-level name: ``column_name``, ``column_kind``, ``filled_rows``, ``first_delivery``.
+def count_fields(lines: DataFrame) -> DataFrame:
+    """Per delivery and top-level name, how many values it has, and how many are objects or arrays.
 
-    Lines that are not exactly one JSON object are skipped. The kind is ``struct`` or ``array`` if
-    all values are objects or all are arrays, and otherwise ``string``.
+    Lines that are not exactly one JSON object are skipped.
     """
-    names, value = F.col("fields.names"), F.col("value")
-    # A string may itself start with a bracket, so records with such values are read again, typed.
-    bracketed = F.exists("fields.values", lambda text: F.left(text, F.lit(1)).isin("{", "["))
-    typed = F.when(bracketed, F.map_values(F.from_json("raw_line", "map<string,variant>")))
-    opener = F.left(F.coalesce(F.to_json(F.get("typed", "at")), value), F.lit(1))
-    is_last = F.array_position(F.reverse(names), F.col("column_name")) == F.size(names) - F.col("at")
-
-    filled = F.count(value)
+    names, at, value = F.col("fields.names"), F.col("at"), F.col("value")
 
-    def all_open_with(bracket: str) -> Column:
-        return (filled > 0) & (F.count_if(F.col("opener") == bracket) == filled)
+    def is_bracketed(text: Column) -> Column:
+        return text.startswith("{") | text.startswith("[")
 
-    kind = F.when(all_open_with("{"), "struct").when(all_open_with("["), "array").otherwise("string")
+    # A string may itself start with a bracket, so records with such values are read again, typed.
+    typed = F.map_values(F.from_json("raw_line", "map<string,variant>"))
+    as_json = F.when(is_bracketed(value), F.coalesce(F.to_json(F.get("typed", at)), value))
+    is_last = F.array_position(F.reverse(names), F.col("column_name")) == F.size(names) - at
     return (
         _records(lines)
-        .withColumn("typed", typed)
+        .withColumn("typed", F.when(F.exists("fields.values", is_bracketed), typed))
         .select(DELIVERY, "fields", "typed", F.posexplode(names).alias("at", "column_name"))
         .where(is_last)
-        .withColumn("value", F.get("fields.values", "at"))
-        .withColumn("opener", F.when(F.left(value, F.lit(1)).isin("{", "["), opener))
-        .groupBy("column_name")
+        .withColumn("value", F.get("fields.values", at))
+        .withColumn("as_json", as_json)
+        .groupBy(DELIVERY, "column_name")
         .agg(
-            kind.alias("column_kind"),
-            filled.alias("filled_rows"),
-            F.min(DELIVERY).alias("first_delivery"),
+            F.count(value).alias("values"),
+            F.count_if(F.col("as_json").startswith("{")).alias("objects"),
+            F.count_if(F.col("as_json").startswith("[")).alias("arrays"),
         )
     )
 
 
-def settle_schema(profile: DataFrame) -> StructType:
-    """Columns for the profiled fields. Each has its field's exact name in its metadata.
+def describe_fields(counts: DataFrame) -> DataFrame:
+    """``column_name``, ``column_kind``, ``filled_rows`` and ``first_delivery`` of counted fields.
+
+    The kind is ``struct`` if all values are objects, ``array`` if all are arrays, else ``string``.
+    """
+    filled = F.sum("values")
+    kind = (
+        F.when(filled == 0, "string")
+        .when(F.sum("objects") == filled, "struct")
+        .when(F.sum("arrays") == filled, "array")
+        .otherwise("string")
+    )
+    return counts.groupBy("column_name").agg(
+        kind.alias("column_kind"),
+        filled.alias("filled_rows"),
+        F.min(DELIVERY).alias("first_delivery"),
+    )
+
+
+def settle_schema(fields: DataFrame) -> StructType:
+    """Columns for described fields. Each has its field's exact name in its metadata.
 
     Names are made snake_case and, since JSON tells ``Id`` from ``id`` and Spark does not, unique.
     """
-    fullest = profile.orderBy(F.desc("filled_rows"), "column_name").limit(MAX_COLUMNS)
+    fullest = fields.orderBy(F.desc("filled_rows"), "column_name").limit(MAX_COLUMNS)
     schema, taken = StructType(), {*LINE_ID, DELIVERY, RESCUED}
     for field in fullest.collect():
         stem = snake_case_name(field.column_name) or "field"

@@ -14,12 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import quoted, union_all
+from siltgate.session import slice_rows
 
-SLICE_ROWS_SETTING = "spark.siltgate.sliceRows"
-DEFAULT_SLICE_ROWS = 20_000
-_SEARCH_STEPS = 13
 # Cuts over all keys together, which bounds their broadcast. With more rows, slices get longer.
-MAX_CUTS = 2**_SEARCH_STEPS - 1
+MAX_CUTS = 9_999
 
 
 def with_next(
@@ -29,6 +27,14 @@ def with_next(
     return _with_neighbour(rows, keys, order, value, name, "lead").drop("_slice", "_slices")
 
 
+def successions(
+    rows: DataFrame, keys: Sequence[str], order: str, ties: Sequence[str], name: str
+) -> DataFrame:
+    """Keep, per key and ``order``, the row that is last by ``ties``, and add the next ``order``."""
+    chained = _with_neighbour(rows, keys, [order], F.col(order), name, "lead", ties)
+    return chained.where(~F.col(name).eqNullSafe(F.col(order))).drop("_slice", "_slices")
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
@@ -96,10 +102,10 @@ def _cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *carried: Column
 ) -> DataFrame:
     """The sorted ``_cuts`` of each ``_key`` that is frequent enough to draw more than one."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    drawn = F.pmod(F.xxhash64(*keys, *order), F.lit(slice_rows(rows.sparkSession))) == 0
     cut = F.struct(F.struct(*order).alias("position"), *carried)
     return (
-        rows.where(F.pmod(F.xxhash64(*keys, *order), F.lit(slice_rows)) == 0)
+        rows.where(drawn)
         .select(F.struct(*keys).alias("_key"), cut.alias("_cut"))
         .distinct()
         .orderBy(F.hash("_key", "_cut"), "_key", "_cut")
@@ -122,21 +128,32 @@ def _sliced(
         {"_key": F.struct(*keys), "_position": F.struct(*order), "_slice": F.lit(0)}
     ).join(F.broadcast(cuts), "_key", "left")
     passed = "<=" if cut_opens_slice else "<"
-    for stride in (2**step for step in reversed(range(_SEARCH_STEPS))):
-        beyond = f"get(_cuts, _slice + {stride - 1}).position {passed} _position"
-        placed = placed.withColumn("_slice", F.expr(f"_slice + if({beyond}, {stride}, 0)"))
+    # The slice is the number of cuts that the row has passed, found one decimal digit at a time.
+    for stride in (1000, 100, 10, 1):
+        digit = " ".join(
+            f"WHEN (get(_cuts, _slice + {skipped + stride - 1}).position {passed} _position) "
+            f"IS NOT TRUE THEN {skipped}"
+            for skipped in range(0, 9 * stride, stride)
+        )
+        placed = placed.withColumn("_slice", F.expr(f"_slice + CASE {digit} ELSE {9 * stride} END"))
     slices = F.coalesce(F.array_size("_cuts"), F.lit(0)) + 1
     return placed.withColumn("_slices", slices).drop("_key", "_position")
 
 
 def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, shift: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    shift: str,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """The neighbour across the border of a slice is the cut itself, which carries its value."""
     forward = shift == "lead"
     cuts = _cuts(rows, keys, order, value.alias("value"))
     border = F.get("_cuts", F.col("_slice") if forward else F.col("_slice") - 1)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order, *ties)
     return (
         _sliced(rows.withColumn("_own", value), cuts, keys, order, cut_opens_slice=forward)
         .withColumn("_across", border["value"])

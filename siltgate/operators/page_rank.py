@@ -1,79 +1,43 @@
 """Weighted PageRank (Page, Brin, Motwani and Winograd, 1999) by power iteration."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import total, union_all
+from siltgate.operators.links import Follow, following
 from siltgate.sources.scratch import materialize, materialize_measuring, workspace
 
 
 def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each ``node`` and its ``score``, from distinct ``src``, ``dst`` and a positive ``weight``.
 
-    A node without outgoing links shares its score among all nodes, so the scores add up to 1.
-
-    The links are partitioned and sorted once; only scores move in an iteration. The links of a hub
-    are spread over several shards, each of which gets a copy of the hub's score.
+    A score is what flowed in over links, plus an even share of all that did not: the damped part
+    of every score, and the rest of those of nodes without links. So the scores add up to 1, and
+    that share is the only value that has to be read back after an iteration.
     """
-    spark = links.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with workspace(spark) as folder:
-        links, link_count = materialize_measuring(links, F.count("*"), folder)
-        shard_size = link_count // (4 * partitions) + 1
-        nodes, node_count = materialize_measuring(_nodes(links, shard_size), F.count("*"), folder)
-        sharded = _sharded(links, nodes, partitions).persist()
-        try:
-            # A score is what came in over links, plus an even share of everything that did not.
-            state, even_share = nodes.withColumn("inflow", F.lit(0.0)), 1 / max(node_count, 1)
+    with workspace(links.sparkSession) as folder:
+        links = materialize(links.withColumnRenamed("src", "node"), folder)
+        state, node_count = materialize_measuring(_nodes(links), F.count("*"), folder)
+        score = F.col("inflow") + 1 / max(node_count, 1)
+        with following(links, ["node"], folder) as follow:
             for _ in range(iterations):
-                passed_on = (F.col("inflow") + even_share) * damping
-                state, inflow = materialize_measuring(
-                    _iterate(state.withColumn("passed_on", passed_on), sharded),
-                    total("inflow"),
-                    folder,
-                )
-                even_share = (1 - inflow) / max(node_count, 1)
-        finally:
-            sharded.unpersist()
-        return materialize(state.select("node", (F.col("inflow") + even_share).alias("score")))
-
-
-def _nodes(links: DataFrame, shard_size: int) -> DataFrame:
-    ends = links.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
-    return ends.groupBy("node").agg(
-        F.sum("weight").alias("out_weight"),
-        F.ceil(F.count("weight") / shard_size).cast("int").alias("shards"),
-    )
+                state = _pass_on(state, damping * score, follow)
+                state, inflow = materialize_measuring(state, total("inflow"), folder)
+                score = F.col("inflow") + (1 - inflow) / max(node_count, 1)
+        return materialize(state.select("node", score.alias("score")))
 
 
-def _sharded(links: DataFrame, nodes: DataFrame, partitions: int) -> DataFrame:
-    """A hub has over a quarter of a partition's links, so there are at most four per partition."""
-    hubs = nodes.where("shards > 1").select("node", "shards")
-    shard = F.pmod(F.hash("dst"), F.coalesce("shards", F.lit(1)))
-    return (
-        links.withColumnRenamed("src", "node")
-        .join(F.broadcast(hubs), "node", "left")
-        .select("node", shard.alias("shard"), "dst", "weight")
-        .repartition(partitions, "node", "shard")
-        .sortWithinPartitions("node", "shard")
-    )
+def _nodes(links: DataFrame) -> DataFrame:
+    ends = links.selectExpr("stack(2, node, weight, dst, NULL) AS (node, weight)")
+    return ends.groupBy("node").agg(F.sum("weight").alias("out_weight"), F.lit(0.0).alias("inflow"))
 
 
-def _iterate(state: DataFrame, sharded: DataFrame) -> DataFrame:
-    senders = state.where("shards > 0").select(
-        "node",
-        (F.col("passed_on") / F.col("out_weight")).alias("per_weight"),
-        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-    )
-    flows = sharded.join(senders, ["node", "shard"]).select(
-        F.col("dst").alias("node"), (F.col("weight") * F.col("per_weight")).alias("inflow")
-    )
+def _pass_on(state: DataFrame, amount: Column, follow: Follow) -> DataFrame:
+    """The nodes ride along in the shuffle that sums their new inflow, which saves a join."""
+    senders = state.where("out_weight > 0").withColumn("rate", amount / F.col("out_weight"))
+    flows = follow(senders).selectExpr("dst AS node", "weight * rate AS inflow")
     return (
-        union_all([state.select("node", "out_weight", "shards"), flows])
+        union_all([state.drop("inflow"), flows])
         .groupBy("node")
-        .agg(
-            F.max("out_weight").alias("out_weight"),
-            F.max("shards").alias("shards"),
-            total("inflow").alias("inflow"),
-        )
+        .agg(F.max("out_weight").alias("out_weight"), total("inflow").alias("inflow"))
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siltgate.sources.scratch import materialize
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], size: int
@@ -16,3 +18,22 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= size)
+
+
+def position_among(
+    few: DataFrame, field: DataFrame, group: Sequence[str], standing: str, name: str
+) -> DataFrame:
+    """Add to a ``few`` rows per group the position that their ``standing`` has in ``field``.
+
+    The position is the number of rows that are level or ahead, or null if there are none. They are
+    counted, not sorted: each row of ``field`` is only compared with the few of its group.
+    """
+    few = materialize(few)
+    rivals = field.select(*group, F.col(standing).alias("_rival"))
+    positions = (
+        rivals.join(few.select(*group, standing).distinct(), list(group))
+        .where(F.col("_rival") <= F.col(standing))
+        .groupBy(*group, standing)
+        .agg(F.count("*").cast("int").alias(name))
+    )
+    return few.join(positions, [*group, standing], "left")

@@ -6,7 +6,7 @@ it lies: no file is ever gathered in one task, and no line stops the job.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import is_true
@@ -47,31 +47,29 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     line, tokens = F.col("raw_line"), F.col("tokens")
     body = lines.where((F.col("line_no") != 1) & (line != ""))
     well_formed = is_true(csv_is_whole(line, tokens) & (F.size(tokens) == F.col("width")))
-
-    def value(index: int) -> Column:
-        return F.when(F.col("well_formed"), csv_unquote(F.get(tokens, F.col("positions")[index])))
-
+    values = F.transform(F.transform("positions", lambda at: F.get(tokens, at)), csv_unquote)
     return (
         join_lookup(body, _csv_headers(lines, columns), ["source_file"], "left")
         .withColumn("tokens", csv_tokens(line))
         .withColumn("well_formed", well_formed)
+        .withColumn("values", F.when(F.col("well_formed"), values))
         .select(
             *LINE_ID,
             "well_formed",
-            *(value(index).alias(name) for index, name in enumerate(columns)),
+            *(F.col("values")[index].alias(name) for index, name in enumerate(columns)),
             F.when(~F.col("well_formed"), line).alias("raw_line"),
         )
     )
 
 
 def _csv_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per file with a usable header, its ``width`` and the ``positions`` of ``columns``, or -1."""
+    """Each header's ``width``, null if it is unusable, and ``positions`` of ``columns``, or -1."""
     line, tokens, names = F.col("raw_line"), F.col("tokens"), F.col("names")
+    width = F.when(csv_is_whole(line, tokens) & (F.array_distinct(names) == names), F.size(names))
     positions = F.array(*((F.array_position(names, name) - 1).cast("int") for name in columns))
     return (
         lines.where(F.col("line_no") == 1)
         .withColumn("tokens", csv_tokens(line))
         .withColumn("names", F.transform(tokens, snake_case))
-        .where(csv_is_whole(line, tokens) & (F.array_distinct(names) == names))
-        .select("source_file", F.size(names).alias("width"), positions.alias("positions"))
+        .select("source_file", width.alias("width"), positions.alias("positions"))
     )

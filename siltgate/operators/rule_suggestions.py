@@ -6,13 +6,13 @@ scores them exactly, next to the existing rules, so that those which add nothing
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import quoted, sql_string
+from siltgate.functions.columns import as_column, is_true, quoted, sql_string
 from siltgate.operators.profiling import value_counts
 from siltgate.operators.ranking import top_per_group
 from siltgate.operators.rule_catalog import naming_faulty_rule
@@ -53,10 +53,11 @@ def suggest_rules(rows: DataFrame, existing: RuleSet, support: float = 0.95) ->
         Candidate(column, kind, Rule(f"{column}_{kind}", condition))
         for column, traits in sorted(_common_traits(rows).items())
         for kind, condition in _conditions(quoted(column), traits, support)
-        if not any(_states(rule, condition) for rule in existing)
     ]
+    candidates = [new for new in candidates if not any(_states(old, new.rule) for old in existing)]
     with naming_faulty_rule(existing, rows):
-        records, *scores = rows.agg(F.count("*"), *(_score(c, existing) for c in candidates)).first()
+        counters = (_score(candidate, existing) for candidate in candidates)
+        records, *scores = rows.agg(F.count("*"), *counters).first()
     suggestions = [
         (rule.name, rule.condition, kind, column, records - failed, failed, 1 - failed / records)
         for (column, kind, rule), (failed, *missed) in zip(candidates, scores)
@@ -102,7 +103,7 @@ def _conditions(column: str, traits: Traits, support: float) -> Iterator[tuple[s
         chosen = sorted(recurring, key=lambda trait: (-counts[trait], trait))[:most]
         return sorted(chosen) if sum(counts[trait] for trait in chosen) >= support * filled else []
 
-    def listed(texts) -> str:
+    def listed(texts: Iterable[str]) -> str:
         return f"({', '.join(map(sql_string, texts))})"
 
     if filled >= support * records:
@@ -112,23 +113,28 @@ def _conditions(column: str, traits: Traits, support: float) -> Iterator[tuple[s
     if values := usual("value", MAX_VALUES, MIN_VALUE_SHARE):
         yield "allowed_values", f"{column} IS NULL OR {column} IN {listed(values)}"
     elif shapes := usual("shape", MAX_SHAPES, MIN_SHAPE_SHARE):
-        patterns = ("".join(_SHAPE_PATTERNS.get(c) or re.escape(c) for c in s) for s in shapes)
-        yield "format", f"{column} IS NULL OR {column} RLIKE {sql_string(_whole(patterns))}"
+        pattern = rf"\A(?:{'|'.join(map(_pattern_of, shapes))})\z"
+        yield "format", f"{column} IS NULL OR {column} RLIKE {sql_string(pattern)}"
 
 
-def _whole(patterns) -> str:
-    return r"\A(?:" + "|".join(patterns) + r")\z"
+def _pattern_of(shape: str) -> str:
+    return "".join(_SHAPE_PATTERNS.get(symbol) or re.escape(symbol) for symbol in shape)
 
 
-def _states(rule: Rule, condition: str) -> bool:
-    """Whether ``condition`` is, but for case, quoting and spacing, the rule or one of its parts."""
-    stated, wanted = (" ".join(str(c).replace("`", "").lower().split()) for c in (rule.condition, condition))
-    return wanted == stated or (" or " not in stated and wanted in stated.split(" and "))
+def _states(old: Rule, new: Rule) -> bool:
+    """Whether ``old`` has the name of ``new`` or, but for case and spacing, its condition."""
+    stated, wanted = (
+        " ".join(str(rule.condition).replace("`", "").lower().split()) for rule in (old, new)
+    )
+    parts = [stated] if " or " in stated else stated.split(" and ")
+    return old.name == new.name or wanted in parts
 
 
 def _score(candidate: Candidate, existing: RuleSet) -> Column:
-    """The rows a candidate rejects, then how many of them each rule on its column lets through."""
+    """The rows a candidate rejects, then how many of them each rule on its column misses."""
     mention = re.compile(rf"\b{re.escape(candidate.column)}\b", re.IGNORECASE)
     rivals = (rule for rule in existing if mention.search(str(rule.condition)))
     rejects = ~candidate.rule.holds()
-    return F.array(F.count_if(rejects), *(F.count_if(rejects & rule.holds()) for rule in rivals))
+    # A condition that merely comes out null catches the row by accident, which does not count.
+    missed = (rejects & ~is_true(~as_column(rule.condition)) for rule in rivals)
+    return F.array(*map(F.count_if, [rejects, *missed]))

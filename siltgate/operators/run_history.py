@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import total
-from siltgate.functions.json_values import json_integer, json_number, json_text, with_json_value
+from siltgate.functions.json_values import json_integer, json_number, json_text
 from siltgate.functions.times import seconds_between
 from siltgate.operators import event_log
 from siltgate.operators.event_log import EVENT_ORDER, PAYLOAD, UPDATE
@@ -31,12 +31,8 @@ def daily_quality(events: DataFrame) -> DataFrame:
 def update_summaries(events: DataFrame) -> DataFrame:
     """One row per update, from a single scan and a single aggregation of all its events."""
     kind = F.col("event_type")
-    telling = kind.isin("update_progress", "user_action", "cluster_resources", "flow_progress")
+    telling = ("update_progress", "user_action", "cluster_resources", "flow_progress")
     flat = event_log.in_some_update(event_log.flatten(events))
-    flat = flat.withColumn("details", F.when(telling, F.col("details")))
-
-    def payload(event_type: str) -> Column:
-        return F.when(kind == event_type, F.try_variant_get("json", f"$.{event_type}", "variant"))
 
     def newest(condition: Column, value: Column) -> Column:
         return F.max(F.when(condition, F.struct(*EVENT_ORDER, value.alias("value"))))["value"]
@@ -44,15 +40,15 @@ def update_summaries(events: DataFrame) -> DataFrame:
     def add_failures(so_far: Column, entry: Column) -> Column:
         return so_far + F.coalesce(json_integer(entry, "failed_records"), F.lit(0))
 
-    entries = event_log.rule_entries(payload("flow_progress"))
-    facts = with_json_value(flat, "details", "json").select(
+    entries = event_log.rule_entries("flow_progress")
+    facts = event_log.with_payload_per_type(flat, *telling).select(
         *UPDATE,
         *EVENT_ORDER,
         kind,
-        json_text(payload("update_progress"), "state").alias("state"),
-        json_text(payload("user_action"), "action").alias("action"),
-        json_text(payload("user_action"), "user_name").alias("user_name"),
-        json_number(payload("cluster_resources"), "num_executors").alias("executors"),
+        json_text("update_progress", "state").alias("state"),
+        json_text("user_action", "action").alias("action"),
+        json_text("user_action", "user_name").alias("user_name"),
+        json_number("cluster_resources", "num_executors").alias("executors"),
         F.aggregate(entries, F.lit(0).cast("bigint"), add_failures).alias("failures"),
     )
     return facts.groupBy(*UPDATE).agg(
@@ -134,7 +130,8 @@ def lineage_changes(events: DataFrame) -> DataFrame:
     edges = event_log.dependencies(event_log.update_payloads(events, "flow_definition"))
     return (
         edges.join(materialize(votes), UPDATE)
-        .groupBy("workflow_id", F.col("judged").alias("update_id"), "output_dataset", "input_dataset")
+        .withColumn("update_id", F.col("judged"))
+        .groupBy(*UPDATE, "output_dataset", "input_dataset")
         .agg((F.min("vote") + F.max("vote")).alias("balance"))
         .where("balance != 0")
         .withColumn("change_type", F.when(F.col("balance") > 0, "added").otherwise("removed"))
@@ -147,8 +144,9 @@ def runtime_upgrades(events: DataFrame) -> DataFrame:
     version = json_text(PAYLOAD, event_log.RUNTIME_VERSION).alias("runtime_version")
     created = event_log.payloads(events, "create_update")
     known = created.select("event_id", "workflow_id", "event_time", version).dropna()
+    present = F.col("runtime_version")
     return (
-        with_previous(known, ["workflow_id"], EVENT_ORDER, F.col("runtime_version"), "previous_version")
-        .where(F.col("previous_version") != F.col("runtime_version"))
+        with_previous(known, ["workflow_id"], EVENT_ORDER, present, "previous_version")
+        .where(F.col("previous_version") != present)
         .select("event_id", "workflow_id", "event_time", "previous_version", "runtime_version")
     )

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.functions.json_values import json_number, json_text, with_json_value
+from siltgate.functions.json_values import json_number, json_text
 from siltgate.operators import event_log
 from siltgate.operators.event_log import UPDATE
 from siltgate.operators.joins import join_lookup
@@ -70,25 +70,19 @@ def failure_probabilities(events: DataFrame, train_before: date) -> DataFrame:
 
 def update_features(events: DataFrame) -> DataFrame:
     """Per started update: ``started_at``, whether it ``failed``, and the :data:`FEATURES`."""
-    kinds = ("create_update", "update_progress", "cluster_resources", "autoscale")
-    parsed = with_json_value(
-        event_log.in_some_update(event_log.of_type(events, *kinds)), "details", "json"
-    )
-    kind = F.col("event_type")
+    kinds = ("update_progress", "cluster_resources", "autoscale")
+    flat = event_log.in_some_update(event_log.of_type(events, "create_update", *kinds))
 
     def reading(field: str, most: float) -> Column:
         """A resource figure, held in range so that one wild sample cannot steer the fit."""
-        value = F.when(kind == "cluster_resources", json_number("json", f"cluster_resources.{field}"))
+        value = json_number("cluster_resources", field)
         return F.when(value.isNotNull(), F.greatest(F.least(value, F.lit(most)), F.lit(0.0)))
 
-    def reports_failure(event_type: str, field: str) -> Column:
-        return (kind == event_type) & (json_text("json", f"{event_type}.{field}") == "FAILED")
-
-    readings = parsed.select(
+    readings = event_log.with_payload_per_type(flat, *kinds).select(
         *UPDATE,
-        F.when(kind == "create_update", F.col("event_time")).alias("created"),
-        reports_failure("update_progress", "state").alias("failed"),
-        reports_failure("autoscale", "status").alias("resize_failed"),
+        F.when(F.col("event_type") == "create_update", F.col("event_time")).alias("created"),
+        (json_text("update_progress", "state") == "FAILED").alias("failed"),
+        (json_text("autoscale", "status") == "FAILED").alias("resize_failed"),
         reading("avg_task_slot_utilization", 1.0).alias("utilization"),
         reading("avg_num_queued_tasks", 1e9).alias("queued"),
         reading("num_executors", 1e9).alias("executors"),

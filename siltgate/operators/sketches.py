@@ -51,6 +51,7 @@ def heavy_hitters(rows: DataFrame, value: str, share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(item, {counters})").alias("sketch"),
             F.count("*").alias("rows"),
         )
+        .groupBy(F.lit("all"))
         .agg(*merged)
         .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")))
         .where(F.col("count") >= 0.75 * share * F.col("rows"))

@@ -22,7 +22,7 @@ EVENT_TABLES = f"""
 log AS (
     SELECT event_id, event_time, event_type, origin.workflow_id, origin.update_id,
            origin.flow_name, details,
-           json_extract(CASE WHEN json_valid(details) THEN details END, '/' || event_type) AS payload
+           json_extract(if(json_valid(details), details, NULL), '/' || event_type) AS payload
     FROM run_events
 ), latest AS (
     SELECT workflow_id, update_id, event_id, event_time FROM log

@@ -219,7 +219,8 @@ def hits_by_city_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sums = [F.sum("hits").alias("hits"), F.sum("views").alias("views")]
     known = hits.where("user_id IS NOT NULL").groupBy("user_id", "hit_time").agg(*sums)
-    moves = _moves(read_dataset(spark, data_dir, "user_changes")).toDF("user_id", "hit_time", "city")
+    moves = _moves(read_dataset(spark, data_dir, "user_changes"))
+    moves = moves.withColumnRenamed("changed_at", "hit_time")
     placed = as_of(known, moves, ["user_id"], "hit_time", "city")
     return (
         union_all([placed, hits.where("user_id IS NULL")])

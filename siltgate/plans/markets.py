@@ -37,7 +37,7 @@ def is_fresh(edited: Column, cutoff: date = FRESHNESS_CUTOFF) -> Column:
 def keep_passing_listings(
     store: Store, listings: DataFrame, catalog: DataFrame, tag: str
 ) -> DataFrame:
-    """Replace ``passing_markets`` by the listings that pass all rules with ``tag``; record counts."""
+    """Store the listings that pass all rules with ``tag``, and record the counts per rule."""
     rules = rule_catalog.rules_tagged(catalog, tag).on_violation(Action.DROP)
     comment = f"Listings that pass every rule tagged {tag}."
     with AuditLog(store, "markets") as audit, rule_catalog.naming_faulty_rule(rules, listings):
@@ -51,7 +51,9 @@ def rule_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return VALIDITY.score(read_dataset(spark, data_dir, "markets"))
 
 
-def rule_freshness(spark: SparkSession, data_dir: str, cutoff: date = FRESHNESS_CUTOFF) -> DataFrame:
+def rule_freshness(
+    spark: SparkSession, data_dir: str, cutoff: date = FRESHNESS_CUTOFF
+) -> DataFrame:
     """Flag each listing whose last edit is not after ``cutoff``, or cannot be read."""
     edited = parse_us_time(F.col("update_time")).cast("date").alias("update_date")
     dated = read_dataset(spark, data_dir, "markets").select("market_id", "update_time", edited)

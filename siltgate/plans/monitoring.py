@@ -82,8 +82,8 @@ def keep_quality_board(store: Store, events: Files) -> DataFrame:
         sums={"passing_records": "passed_records", "failing_records": "failed_records"},
         maximums={"created": "created"},
     )
-    stream, comment = events.stream(store), "Start and rule totals of every update."
-    totals = SummaryTarget(store, "update_totals", _board_facts(stream), summary, comment)
+    facts = _board_facts(events.stream(store, "update_totals"))
+    totals = SummaryTarget(store, "update_totals", facts, summary, "Rule totals of every update.")
     schema, comment = _board(totals.table.read()).schema, "Rule totals of each latest update."
     board = SnapshotTable(store, "quality_board", schema, comment, owner=totals.table)
 
@@ -91,7 +91,7 @@ def keep_quality_board(store: Store, events: Files) -> DataFrame:
         totals.merge(batch, label)
         board.write(_board(totals.table.read()), label)
 
-    drain(_board_facts(stream), totals.table, update)
+    drain(facts, totals.table, update)
     return board.read()
 
 

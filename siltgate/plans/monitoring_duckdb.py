@@ -98,7 +98,8 @@ STREAM_UTILIZATION_WINDOWS = f"""
 WITH {EVENT_TABLES}
 SELECT workflow_id, window_start, count(*) AS samples, avg(utilization) AS avg_utilization,
        max(utilization) AS max_utilization
-FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_time) - to_minutes(unnest([0, 5])) AS window_start
+FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_time)
+                - to_minutes(unnest([0, 5])) AS window_start
       FROM samples WHERE workflow_id IS NOT NULL AND utilization IS NOT NULL)
 GROUP BY ALL
 """

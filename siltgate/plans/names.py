@@ -1,4 +1,4 @@
-"""Births per year, first name, county and sex: the job that loads them, and tables kept of them."""
+"""Births per year, first name, county and sex: the loading job and the tables kept from it."""
 
 from datetime import date
 from importlib import resources
@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import union_all
+from siltgate.functions.regression import integer_line
 from siltgate.functions.text import snake_case_columns, to_int32
 from siltgate.operators.changes import ChangeFeed
-from siltgate.operators.ranking import top_per_group
+from siltgate.operators.ranking import position_among, top_per_group
 from siltgate.operators.rules import Action, Rule, RuleSet, required
 from siltgate.sources.datasets import dataset_files, read_dataset
 from siltgate.sources.files import DELIVERY, Files
@@ -169,24 +170,16 @@ def scd1_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_names_per_year(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Store the most given names of every year, with where each stood the year before.
-
-    No year is ever ranked whole: a leader's earlier position is the count of the names that were
-    level with it or ahead, so each name is compared with no more than ``size`` leaders.
-    """
+    """Store the most given names of every year, with where each stood the year before."""
     totals = materialize(_named_totals(read_dataset(spark, data_dir, "baby_names")))
-    leaders = top_per_group(totals, ["year"], [F.desc("total_count"), "first_name"], size)
-    standing = F.struct((-F.col("total_count")).alias("behind"), "first_name")
-    last_year = totals.select((F.col("year").cast("bigint") + 1).alias("year"), "first_name", standing.alias("standing"))
-    leaders = materialize(leaders.join(last_year, ["year", "first_name"], "left"))
-    rivals = last_year.select("year", F.col("standing").alias("rival"))
-    earlier = (
-        rivals.join(leaders, "year")
-        .where(F.col("rival") <= F.col("standing"))
-        .groupBy("year", "position")
-        .agg(F.count("*").cast("int").alias("previous_position"))
+    standing = F.struct((-F.col("total_count")).alias("shortfall"), "first_name")
+    year_after = (F.col("year").cast("bigint") + 1).alias("year")
+    earlier = totals.select(year_after, "first_name", standing.alias("standing"))
+    leaders = top_per_group(totals, ["year"], [standing], size)
+    leaders = leaders.join(earlier, ["year", "first_name"], "left")
+    ranking = position_among(leaders, earlier, ["year"], "standing", "previous_position").select(
+        "year", "position", "first_name", "total_count", "previous_position"
     )
-    ranking = leaders.join(earlier, ["year", "position"], "left").drop("standing")
     comment = "The most given names of every year."
     return replace_table(Store.scratch(spark, "names"), "top_names", ranking, comment)
 
@@ -198,14 +191,15 @@ def name_count_forecast(spark: SparkSession, data_dir: str, last_year: int = 202
     """
     totals = _named_totals(read_dataset(spark, data_dir, "baby_names"))
     # With the forecast year as the origin, the intercept is the forecast.
-    offset = F.col("year").cast("double") - (last_year + 1)
+    offset = F.col("year").cast("bigint") - (last_year + 1)
+    slope, forecast = integer_line(offset, F.col("total_count"))
     return (
         totals.where(F.col("year") <= last_year)
         .groupBy("first_name")
         .agg(
             F.count("*").cast("int").alias("years_seen"),
-            _without_noise(F.regr_slope("total_count", offset)).alias("slope"),
-            _without_noise(F.regr_intercept("total_count", offset)).alias("forecast"),
+            _without_noise(slope).alias("slope"),
+            _without_noise(forecast).alias("forecast"),
         )
         .where("years_seen >= 3")
     )

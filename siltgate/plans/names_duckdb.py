@@ -54,13 +54,16 @@ WHERE this.position <= 10
 """
 
 NAME_COUNT_FORECAST = f"""
-WITH {_TOTALS}, fits AS (
-    SELECT first_name, count(*)::INT AS years_seen, regr_slope(total_count, year) AS rise,
-           avg(total_count) + rise * (2025 - avg(year)) AS next_count
-    FROM totals WHERE first_name IS NOT NULL AND year <= 2024
-    GROUP BY first_name HAVING count(*) >= 3
+WITH {_TOTALS}, points AS (
+    SELECT first_name, year::HUGEINT - 2025 AS x, total_count AS y FROM totals
+    WHERE first_name IS NOT NULL AND year <= 2024
+), fits AS (
+    SELECT first_name, count(*) AS n, n * sum(x * x) - sum(x) * sum(x) AS run,
+           n * sum(x * y) - sum(x) * sum(y) AS rise,
+           (sum(y) * run - sum(x) * rise) / (n * run) AS next_count
+    FROM points GROUP BY first_name HAVING n >= 3
 )
-SELECT first_name, years_seen, if(abs(rise) <= 1e-6, 0, rise) AS slope,
+SELECT first_name, n::INT AS years_seen, if(abs(rise / run) <= 1e-6, 0, rise / run) AS slope,
        if(abs(next_count) <= 1e-6, 0, next_count) AS forecast
 FROM fits
 """

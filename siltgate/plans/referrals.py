@@ -24,6 +24,7 @@ from siltgate.streaming.workflow import Workflow, refusals_logged
 
 PAGE = "Apache_Spark"
 RAW, PREPARED, TOP = "clickstream_raw", "clickstream_prepared", "top_spark_referrers"
+QUARANTINE = f"{PREPARED}_quarantine"
 FILE_COLUMNS = (
     "curr_title string, prev_title string, n string, curr_id string, prev_id string, "
     "link_type string, delivery int"
@@ -71,9 +72,10 @@ def run_traceable_referral_job(
 
 def delivery_ledger(store: Store) -> DataFrame:
     """Account for every raw row of each delivery as either prepared or quarantined."""
-    tables = {"raw_rows": RAW, "prepared_rows": PREPARED, "quarantined_rows": f"{PREPARED}_quarantine"}
-    rows = union_all(store.table(name).withColumn(tally, F.lit(1)) for tally, name in tables.items())
-    return rows.groupBy(DELIVERY).agg(
+    tables = {"raw_rows": RAW, "prepared_rows": PREPARED, "quarantined_rows": QUARANTINE}
+    marked = (store.table(name).withColumn(tally, F.lit(1)) for tally, name in tables.items())
+    by_delivery = union_all(marked).groupBy(DELIVERY)
+    return by_delivery.agg(
         *(F.count(tally).alias(tally) for tally in tables),
         total(F.col("click_count") * F.col("prepared_rows")).alias("total_clicks"),
     )
@@ -100,18 +102,15 @@ def largest_referrals(prepared: DataFrame, page: str, size: int = 10) -> DataFra
     )
 
 
+def valid_referrals(clicks: DataFrame) -> DataFrame:
+    """The rows that have both titles and positive ``clicks``, leading from ``src`` to ``dst``."""
+    rows = clicks.select("prev_title", "curr_title", to_int32("n")).toDF("src", "dst", "clicks")
+    return rows.where("src IS NOT NULL AND dst IS NOT NULL AND clicks > 0")
+
+
 def referral_links(clicks: DataFrame) -> DataFrame:
-    """The referral graph: from ``src`` to ``dst``, with their positive clicks as ``weight``."""
-    return (
-        clicks.select(
-            F.col("prev_title").alias("src"),
-            F.col("curr_title").alias("dst"),
-            to_int32("n").alias("clicks"),
-        )
-        .where("src IS NOT NULL AND dst IS NOT NULL AND clicks > 0")
-        .groupBy("src", "dst")
-        .agg(F.sum("clicks").alias("weight"))
-    )
+    """The referral graph: one link per ``src`` and ``dst``, with all its clicks as ``weight``."""
+    return valid_referrals(clicks).groupBy("src", "dst").agg(F.sum("clicks").alias("weight"))
 
 
 def clickstream_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +143,10 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_distance(spark: SparkSession, data_dir: str, page: str = PAGE) -> DataFrame:
     """Every page from which links lead to ``page``: how many it takes, and the first to follow."""
-    links = referral_links(read_dataset(spark, data_dir, "clickstream"))
+    links = valid_referrals(read_dataset(spark, data_dir, "clickstream"))
     backwards = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    reached = distances_from(literal_rows(spark, [(page,)], "origin string"), backwards)
+    origin = literal_rows(spark, [(page,)], "origin string")
+    reached = distances_from(origin, backwards, hops_per_pass=3)
     return reached.select(F.col("node").alias("page"), "hops", F.col("via").alias("next_page"))
 
 

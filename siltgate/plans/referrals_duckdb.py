@@ -24,7 +24,8 @@ FROM links QUALIFY position <= 10
 
 _RANK_STEP = """, scores_{step} AS MATERIALIZED (
     SELECT page, 0.15 / n + 0.85 * (coalesce(received, 0) + (
-        SELECT coalesce(sum(score), 0) FROM scores_{before} ANTI JOIN links ON page = src) / n) AS score
+        SELECT coalesce(sum(score), 0) FROM scores_{before} ANTI JOIN links ON page = src
+    ) / n) AS score
     FROM pages LEFT JOIN (
         SELECT dst AS page, sum(score * share) AS received
         FROM shares JOIN scores_{before} ON page = src GROUP BY dst) USING (page)

@@ -33,7 +33,9 @@ ARRIVALS = Summary(
 )
 
 
-def check_report(store: Store, expected: Source, report: Source, action: Action = Action.WARN) -> Store:
+def check_report(
+    store: Store, expected: Source, report: Source, action: Action = Action.WARN
+) -> Store:
     """Record whether all expected records are in the report, and its primary key is unique."""
     complete = TableCheck(
         "report_compare_tests",

@@ -37,7 +37,8 @@ WITH {EVENT_TABLES}, paired AS (
 )
 SELECT event_id, workflow_id, update_id,
        {json_number("payload", "requested_num_executors")} AS requested_executors,
-       if(next_status IN ('SUCCEEDED', 'PARTIALLY_SUCCEEDED', 'FAILED'), next_status, NULL) AS outcome,
+       CASE WHEN next_status IN ('SUCCEEDED', 'PARTIALLY_SUCCEEDED', 'FAILED')
+            THEN next_status END AS outcome,
        if(outcome IS NULL, NULL, micros / 1e6) AS resize_seconds
 FROM paired WHERE (payload ->> '$.status') = 'RESIZING'
 """
@@ -63,7 +64,8 @@ WITH {EVENT_TABLES}, successions AS (
     SELECT * FROM dependencies SEMI JOIN successions USING (workflow_id, update_id)
 ), inherited AS (
     SELECT s.workflow_id, s.update_id, output_dataset, input_dataset
-    FROM successions s JOIN dependencies d ON s.workflow_id = d.workflow_id AND previous = d.update_id
+    FROM successions s JOIN dependencies d
+        ON s.workflow_id = d.workflow_id AND previous = d.update_id
 )
 SELECT *, 'added' AS change_type FROM (FROM own EXCEPT FROM inherited)
 UNION ALL

@@ -25,9 +25,12 @@ def load_json_uploads(store: Store, lines: DataFrame) -> DataFrame:
     appeared since; such fields are not lost, because their records keep their text.
     """
     lines = of_file_type(lines, ".json")
-    found = json_schema.profile_fields(lines)
-    fields = replace_table(store, "upload_fields", found, "The fields of the uploaded records.")
-    schema = store.remembered_schema("uploads_raw", lambda: json_schema.settle_schema(fields))
+    comment = "How often each field is filled in each delivery, and with what."
+    counts = append_new_deliveries(store, "upload_fields", lines, json_schema.count_fields, comment)
+    fields = json_schema.describe_fields(counts.read())
+    schema = store.remembered_schema(
+        store.home("uploads_raw"), "records", lambda: json_schema.settle_schema(fields)
+    )
     append_new_deliveries(
         store,
         "uploads_raw",
@@ -79,5 +82,5 @@ def csv_ingest_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV uploads, whatever the case and order of their headers; one row per line."""
     lines = read_dataset(spark, data_dir, "landing_lines")
     good, bad = load_name_lines(Store.scratch(spark, "uploads"), lines)
-    flagged = [good.withColumn("well_formed", F.lit(True)), bad.withColumn("well_formed", F.lit(False))]
+    flagged = (rows.withColumn("well_formed", F.lit(rows is good)) for rows in (good, bad))
     return union_all(flagged).select(*LINE_ID, "well_formed", *NAME_FIELDS)

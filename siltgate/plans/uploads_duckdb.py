@@ -17,7 +17,8 @@ JSON_INFERRED_SCHEMA = f"""
 WITH {_FIELDS}
 SELECT name AS column_name,
        CASE list(DISTINCT type) FILTER (type <> 'NULL')
-           WHEN ['OBJECT'] THEN 'struct' WHEN ['ARRAY'] THEN 'array' ELSE 'string' END AS column_kind,
+           WHEN ['OBJECT'] THEN 'struct' WHEN ['ARRAY'] THEN 'array' ELSE 'string'
+       END AS column_kind,
        count(*) FILTER (type <> 'NULL') AS filled_rows, min(delivery) AS first_delivery
 FROM fields GROUP BY name
 """
@@ -37,7 +38,7 @@ GROUP BY source_file, line_no, well_formed
 
 _CSV_FIELD = '("([^"]|"")*"|[^",]*)'
 _CSV_COLUMNS = ", ".join(
-    f"CASE WHEN well_formed THEN nullif(line.cells[list_position(names, '{name}')], '') END AS {name}"
+    f"if(well_formed, nullif(cells[list_position(names, '{name}')], ''), NULL) AS {name}"
     for name in ("year", "first_name", "county", "sex", "count")
 )
 CSV_INGEST_BY_HEADER = f"""
@@ -49,12 +50,13 @@ WITH split AS (
     FROM landing_lines WHERE ends_with(source_file, '.csv')
 ), headers AS (
     SELECT source_file,
-           [trim(regexp_replace(lower(cell), '[^a-z0-9]+', '_', 'g'), '_') FOR cell IN cells] AS names
+           [trim(regexp_replace(lower(cell), '[^a-z0-9]+', '_', 'g'), '_')
+            FOR cell IN cells] AS names
     FROM split WHERE line_no = 1
 )
 SELECT source_file, line_no,
-       coalesce(len(line.cells) = len(names) AND list_unique(names) = len(names), false) AS well_formed,
+       coalesce(len(cells) = len(names) AND list_unique(names) = len(names), false) AS well_formed,
        {_CSV_COLUMNS}
-FROM split line LEFT JOIN headers USING (source_file)
+FROM split LEFT JOIN headers USING (source_file)
 WHERE line_no <> 1 AND raw_line <> ''
 """

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltgate.functions.columns import is_true, total, union_all
 from siltgate.operators import feed_checks
@@ -16,7 +17,7 @@ from siltgate.sources.store import Store
 from siltgate.sources.tables import AppendTable, replace_table
 from siltgate.streaming.deliveries import each_new_delivery
 from siltgate.streaming.drain import drain
-from siltgate.streaming.steps import CurrentTable, HistoryTable, Source, StreamingTable
+from siltgate.streaming.steps import CurrentTable, HistoryTable, Source, Step, StreamingTable
 from siltgate.streaming.summaries import Summary, SummaryTarget
 from siltgate.streaming.targets import CurrentTarget
 from siltgate.streaming.workflow import Workflow
@@ -42,34 +43,34 @@ def change_files(source: str) -> Files:
     return Files("change_files", source, "csv", FILE_COLUMNS, numbered=True)
 
 
-def user_workflow(
-    changes: Source, feed: ChangeFeed = FEED, current: str = CURRENT, history: str = HISTORY
-) -> Workflow:
-    """Ingest the feed once, and keep both targets from it, each with its own progress."""
-    return Workflow(
-        WORKFLOW,
-        [
-            StreamingTable(CHANGES, reads=changes, comment="Every change to a user, as it came."),
-            CurrentTable(current, reads=CHANGES, feed=feed, comment="The current users."),
-            HistoryTable(history, reads=CHANGES, feed=feed, comment="All versions of all users."),
-        ],
-    )
+def current_table(name: str = CURRENT, feed: ChangeFeed = FEED) -> CurrentTable:
+    return CurrentTable(name, reads=CHANGES, feed=feed, comment="The current users.")
+
+
+def history_table(name: str = HISTORY, feed: ChangeFeed = FEED) -> HistoryTable:
+    return HistoryTable(name, reads=CHANGES, feed=feed, comment="All versions of all users.")
+
+
+def user_workflow(changes: Source, *targets: Step) -> Workflow:
+    """Ingest the feed once, and keep ``targets`` from it, each with its own progress."""
+    ingest = StreamingTable(CHANGES, reads=changes, comment="Every change to a user, as it came.")
+    return Workflow(WORKFLOW, [ingest, *targets])
 
 
 def run_current_users_job(
     spark: SparkSession, source: str, storage: str, target: str = CURRENT, feed: ChangeFeed = FEED
 ) -> Store:
     """Merge the new CSV changes in ``source`` into ``target``, a table of current users."""
-    workflow = user_workflow(change_files(source), feed, current=target)
-    return workflow.run(Store(spark, storage), only=[CHANGES, target])
+    workflow = user_workflow(change_files(source), current_table(target, feed))
+    return workflow.run(Store(spark, storage))
 
 
 def run_user_history_job(
     spark: SparkSession, source: str, storage: str, target: str = HISTORY, feed: ChangeFeed = FEED
 ) -> Store:
     """Merge the new CSV changes in ``source`` into ``target``, a table of all user versions."""
-    workflow = user_workflow(change_files(source), feed, history=target)
-    return workflow.run(Store(spark, storage), only=[CHANGES, target])
+    workflow = user_workflow(change_files(source), history_table(target, feed))
+    return workflow.run(Store(spark, storage))
 
 
 def keep_validated_users(store: Store, changes: Source) -> DataFrame:
@@ -82,7 +83,7 @@ def keep_validated_users(store: Store, changes: Source) -> DataFrame:
         rules=[Rule("complete_upsert", needs_no_values | complete, Action.QUARANTINE)],
         comment="Changes that cannot overwrite a value with null.",
     )
-    current = CurrentTable(CURRENT, reads=checked.name, feed=FEED, comment="The current users.")
+    current = replace(current_table(), reads=checked.name)
     return Workflow(WORKFLOW, [checked, current]).run(store).table(CURRENT)
 
 
@@ -92,15 +93,15 @@ def keep_users_per_city(store: Store, changes: Files) -> DataFrame:
     Users in the rewritten buckets are taken off as they were and added as they are, so moves,
     deletes and truncates need no handling of their own.
     """
-    stream = changes.stream(store)
+    stream = changes.stream(store, CURRENT)
     users = CurrentTarget(store, CURRENT, stream, FEED, "The current users.")
 
     def weighted(rows: DataFrame, weight: int) -> DataFrame:
         return rows.select("city", F.lit(weight).alias("weight"))
 
     summary = Summary(["city"], sums={"live_users": "weight"}, shown_when="live_users > 0")
-    like = weighted(users.table.read(), 1)
-    cities = SummaryTarget(store, "users_per_city", like, summary, "Current users per city.")
+    like, comment = weighted(users.table.read(), 1), "The number of current users in each city."
+    cities = SummaryTarget(store, "users_per_city", like, summary, comment, owner=users.table)
 
     def update(batch: DataFrame, label: str) -> None:
         users.merge(batch, label)
@@ -115,7 +116,7 @@ def publish_net_changes(store: Store, changes: DataFrame) -> DataFrame:
     """Merge each new delivery into the current users, and append what it changed for readers."""
     users = CurrentTarget(store, CURRENT, changes, FEED, "The current users.")
     columns = "delivery int, user_id bigint, change_type string, user_name string, city string"
-    schema, comment = literal_rows(store.spark, [], columns).schema, "Net changes per delivery."
+    schema, comment = StructType.fromDDL(columns), "What each delivery changed in the users."
     published = AppendTable(store, "user_net_changes", schema, comment, owner=users.table)
     for number, rows, label in each_new_delivery(changes, published):
         users.merge(rows, label)
@@ -202,7 +203,8 @@ def scd2_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd_both_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed both targets from one stream and compare them. Only truncates make them differ."""
-    workflow = user_workflow(dataset_files(data_dir, "user_changes"))
+    changes = dataset_files(data_dir, "user_changes")
+    workflow = user_workflow(changes, current_table(), history_table())
     store = workflow.run(Store.scratch(spark, WORKFLOW))
     return reconcile_targets(store.table(CURRENT), store.table(HISTORY))
 
@@ -216,15 +218,16 @@ def stream_users_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the feed's offending rows aside in a table, and count them by problem."""
     content = ["user_id", "sequence_num", "operation", "user_name", "city"]
-    changes, known = read_dataset(spark, data_dir, "user_changes"), F.col("operation").isin(*OPERATIONS)
+    changes = read_dataset(spark, data_dir, "user_changes")
     problems = replace_table(
         Store.scratch(spark, WORKFLOW),
         "change_problems",
-        feed_checks.feed_problems(changes, FEED, content, known),
+        feed_checks.feed_problems(changes, FEED, content, F.col("operation").isin(*OPERATIONS)),
         "Offending changes, with their problem and the number of rows concerned.",
     )
     listed = literal_rows(spark, zip(feed_checks.PROBLEMS), "problem string")
-    return union_all([problems, listed]).groupBy("problem").agg(total("row_count").alias("row_count"))
+    by_problem = union_all([problems, listed]).groupBy("problem")
+    return by_problem.agg(total("row_count").alias("row_count"))
 
 
 def change_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of :mod:`siltgate.plans.users`, stated in DuckDB SQL."""
 
-_USABLE = "user_id IS NOT NULL AND sequence_num IS NOT NULL AND operation IS DISTINCT FROM 'TRUNCATE'"
+_USABLE = """user_id IS NOT NULL AND sequence_num IS NOT NULL
+    AND operation IS DISTINCT FROM 'TRUNCATE'"""
 _TIES = "(operation = 'DELETE') IS TRUE DESC, user_name DESC NULLS LAST, city DESC NULLS LAST"
 
 
@@ -87,7 +88,8 @@ WITH marked AS (
                PARTITION BY user_id, sequence_num) AS variants
     FROM user_changes
 )
-SELECT unnest(['null_sequence', 'null_key', 'unknown_operation', 'repeated', 'conflict']) AS problem,
+SELECT unnest(['null_sequence', 'null_key', 'unknown_operation', 'repeated', 'conflict'])
+           AS problem,
        unnest([
            count(*) FILTER (sequence_num IS NULL),
            count(*) FILTER (user_id IS NULL AND operation IS DISTINCT FROM 'TRUNCATE'),

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are written for."""
+"""The Spark settings that the jobs are written for, and the two that the library adds."""
 
 from collections.abc import Mapping
 
@@ -13,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+SLICE_ROWS = "spark.siltgate.sliceRows"
+BUCKET_BYTES = "spark.siltgate.bucketBytes"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -22,3 +25,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """The least number of rows, on average, in the pieces that a hot key is split into."""
+    return int(spark.conf.get(SLICE_ROWS, "20000"))
+
+
+def bucket_bytes(spark: SparkSession) -> int:
+    """The average size of a bucket beyond which a merged table doubles its buckets."""
+    return int(spark.conf.get(BUCKET_BYTES, str(256 * 2**20)))

@@ -1,10 +1,11 @@
 """Landing folders of JSON, CSV or Parquet files, read as a stream or as a whole."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from siltgate.sources.folders import Folders
@@ -33,9 +34,9 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 class Files:
     """A folder that files keep arriving in. ``name`` stands for it in SQL and in the lineage.
 
-    Without a ``schema``, the columns are inferred from the files that are there at the first run,
-    and remembered in the store. CSV columns are always found that way, by their header; ``schema``
-    gives them their spelling and types.
+    Without a ``schema``, a stream's columns are inferred from the files that are there at its first
+    run, and kept until a full refresh. CSV columns are always found that way, by their header;
+    ``schema`` gives them their spelling and types.
 
     With ``numbered``, rows get a ``delivery`` column: the number in a ``delivery=<n>`` subfolder,
     else the files' own column of that name, else null.
@@ -48,31 +49,41 @@ class Files:
     numbered: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, store: Store) -> DataFrame:
-        reader = store.spark.readStream.options(**ANY_FILE_AGE)
-        path, folders = self.path, Folders(store.spark, self.path)
+    def stream(self, store: Store, table: str) -> DataFrame:
+        """The files as a stream that feeds ``table``, with which their schema is remembered."""
+        spark, path = store.spark, self.path
+
+        def remembered() -> StructType:
+            return store.remembered_schema(store.home(table), self.name, lambda: self._infer(spark))
+
+        reader = spark.readStream.options(**ANY_FILE_AGE).schema(self._schema(spark, remembered))
+        folders = Folders(spark, path)
         if folders.is_file(path):
             # A file stream takes a folder or a pattern, but not a single file.
             parent, _, name = folders.absolute(path).rpartition("/")
             path = f"{parent}/{{{name}}}"
-        return self._number(self._load(reader.schema(self._schema(store)), path))
+        return self._number(self._load(reader, path))
 
-    def read(self, store: Store) -> DataFrame:
-        return self._number(self._load(store.spark.read.schema(self._schema(store)), self.path))
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All the files that are there now."""
+        reader = spark.read.schema(self._schema(spark, lambda: self._infer(spark)))
+        return self._number(self._load(reader, self.path))
 
-    def _load(self, reader, path: str) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         options = {**_FORMAT_OPTIONS.get(self.format, {}), **self.options}
         return reader.format(self.format).options(**options).load(path)
 
-    def _schema(self, store: Store) -> StructType:
-        spark = store.spark
-        declared = StructType.fromDDL(self.schema) if self.schema else StructType()
-        has_headers = self.format == "csv" and Folders(spark, self.path).has_files(self.path)
-        if declared and not has_headers:
+    def _infer(self, spark: SparkSession) -> StructType:
+        return self._load(spark.read, self.path).schema
+
+    def _schema(self, spark: SparkSession, found: Callable[[], StructType]) -> StructType:
+        if not self.schema:
+            return found()
+        declared = StructType.fromDDL(self.schema)
+        if self.format != "csv" or not Folders(spark, self.path).has_files(self.path):
             return declared
-        found = store.remembered_schema(self.name, lambda: self._load(spark.read, self.path).schema)
         by_name = {column.name.lower(): column for column in declared}
-        return StructType([by_name.get(column.name.lower(), column) for column in found])
+        return StructType([by_name.get(column.name.lower(), column) for column in found()])
 
     def _number(self, rows: DataFrame) -> DataFrame:
         if not self.numbered:

@@ -46,18 +46,18 @@ class Folders:
         if not self._fs.rename(self._path(source), self._path(destination)):
             raise OSError(f"cannot move {source} to {destination}")
 
-    def read_text(self, path: str) -> str:
+    def read(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write(self, path: str, content: bytes) -> None:
         """Write a small new file; an existing one is an error."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltgate.functions.columns import quoted, sql_string, union_all
+from siltgate.session import bucket_bytes
 from siltgate.sources.store import Store
 from siltgate.sources.tables import StoredTable, Versions
 
-BUCKET_BYTES_SETTING = "spark.siltgate.bucketBytes"
-DEFAULT_BUCKET_BYTES = 256 * 2**20
 MAX_BUCKETS = 4096
+# Up to this many rows, a batch's key hashes are broadcast, so that other keys skip the combining.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 class Partition(NamedTuple):
@@ -51,11 +52,12 @@ class KeyedTable(StoredTable):
         *,
         shown: Sequence[str] | None = None,
         shown_when: str = "true",
+        owner: StoredTable | None = None,
     ):
-        self._bucket_by = bucket_by
+        self._key_hash = F.xxhash64(*bucket_by)
         self._shown = shown or [quoted(column) for column in schema.names]
         self._shown_when = shown_when
-        super().__init__(store, name, schema, comment)
+        super().__init__(store, name, schema, comment, owner=owner)
 
     def holds(self, label: str) -> bool:
         return self._versions.position(label) is not None
@@ -75,23 +77,21 @@ class KeyedTable(StoredTable):
         if self.holds(label):
             return
         buckets = self._buckets_needed()
-        bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(buckets)).cast("int")
-        touched = self._layout.partitions
+        touched, small_batch = self._layout.partitions, False
         if 1 < buckets == self._layout.buckets and not everywhere:
-            named = set(batch.agg(F.collect_set(bucket)).first()[0])
+            named, size = batch.agg(F.collect_set(self._bucket(buckets)), F.count("*")).first()
             touched = frozenset(each for each in touched if each.bucket in named)
-
-        rows = combine(union_all([self._rows_of(touched), batch]))
-        version = self._versions.next_name(label)
-        with self.store.staging() as staged:
-            self._write(rows.select(*map(quoted, self.schema.names)), staged, bucket, buckets)
-            kept = self._layout.partitions - touched
-            layout = Layout(buckets, kept | self._partitions_in(staged, version))
-            listing = {"buckets": buckets, "partitions": sorted(layout.partitions)}
-            self._folders.write_text(f"{staged}/_layout.json", json.dumps(listing))
-            self._versions.publish(staged, version)
-        self._layout = layout
-        self._show(layout.partitions - kept)
+            small_batch = size <= MAX_BROADCAST_KEYS
+
+        stored = self._rows_of(touched)
+        if small_batch:
+            hashes = F.broadcast(batch.select(self._key_hash.alias("_hash")).distinct())
+            in_batch = self._key_hash == F.col("_hash")
+            merged = combine(union_all([stored.join(hashes, in_batch, "semi"), batch]))
+            rows = merged.unionByName(stored.join(hashes, in_batch, "anti"))
+        else:
+            rows = combine(union_all([stored, batch]))
+        self._publish(rows, label, Layout(buckets, self._layout.partitions - touched))
 
     def before_and_after(self, label: str) -> tuple[DataFrame, DataFrame]:
         """What readers saw, in the buckets that one merge rewrote, before and after it."""
@@ -111,20 +111,34 @@ class KeyedTable(StoredTable):
         return [*super().superseded_folders(), *map(self._versions.folder, unused)]
 
     def _buckets_needed(self) -> int:
-        limit = int(self.store.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        limit = bucket_bytes(self.store.spark)
         size, buckets = sum(each.size for each in self._layout.partitions), self._layout.buckets
         while size > buckets * limit and buckets < MAX_BUCKETS:
             buckets *= 2
         return buckets
 
-    @staticmethod
-    def _write(rows: DataFrame, folder: str, bucket: Column, buckets: int) -> None:
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(self._key_hash, F.lit(buckets)).cast("int")
+
+    def _publish(self, rows: DataFrame, label: str, kept: Layout) -> None:
+        version = self._versions.next_name(label)
+        with self.store.staging() as staged:
+            self._write(rows.select(*map(quoted, self.schema.names)), staged, kept.buckets)
+            added = self._partitions_in(staged, version)
+            layout = Layout(kept.buckets, kept.partitions | added)
+            listing = {"buckets": layout.buckets, "partitions": sorted(layout.partitions)}
+            self._folders.write(f"{staged}/_layout.json", json.dumps(listing).encode())
+            self._versions.publish(staged, version)
+        self._layout = layout
+        self._show(added)
+
+    def _write(self, rows: DataFrame, folder: str, buckets: int) -> None:
         """Many tasks may share one bucket: the rebalance splits any that is too large for one."""
         if buckets == 1:
             rows.write.parquet(f"{folder}/_bucket=0")
         else:
-            clustered = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
-            clustered.write.parquet(folder, partitionBy="_bucket")
+            bucketed = rows.withColumn("_bucket", self._bucket(buckets))
+            bucketed.hint("rebalance", "_bucket").write.parquet(folder, partitionBy="_bucket")
 
     def _partitions_in(self, folder: str, version: str) -> set[Partition]:
         buckets = (int(name.removeprefix("_bucket=")) for name in self._folders.names(folder))
@@ -143,7 +157,7 @@ class KeyedTable(StoredTable):
         if position < 0:
             return Layout()
         folder = self._versions.folder(self._versions.names[position])
-        listing = json.loads(self._folders.read_text(f"{folder}/_layout.json"))
+        listing = json.loads(self._folders.read(f"{folder}/_layout.json"))
         return Layout(listing["buckets"], frozenset(Partition(*p) for p in listing["partitions"]))
 
     @property
@@ -151,6 +165,7 @@ class KeyedTable(StoredTable):
         return f"{self.name}__partitions"
 
     def _declare(self) -> None:
+        self._refuse_retyped_columns()
         self._versions = Versions(self._folders, self._data)
         self._layout = self._layout_at(len(self._versions.names) - 1)
         self.store.declare_table(

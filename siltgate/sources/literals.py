@@ -1,20 +1,32 @@
-"""Hand-written rows as a DataFrame."""
+"""A few rows that are at hand in Python, such as settings or audit events."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Records = Iterable[Mapping | Sequence]
 
-def literal_rows(
-    spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: StructType | str
-) -> DataFrame:
-    """A few rows, given as tuples or mappings, as part of the plan.
+
+def literal_rows(spark: SparkSession, rows: Records, schema: StructType | str) -> DataFrame:
+    """Tuples or mappings as part of the plan.
 
     Going through Arrow lets Spark know their exact size, and needs no Python on the executors.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def parquet_bytes(rows: Records, schema: StructType) -> bytes:
+    """Tuples or mappings as the content of a Parquet file that Spark reads with ``schema``."""
+    content = pa.BufferOutputStream()
+    pq.write_table(_arrow_table(rows, schema), content)
+    return content.getvalue().to_pybytes()
+
+
+def _arrow_table(rows: Records, schema: StructType) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))

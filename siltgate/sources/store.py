@@ -47,15 +47,31 @@ class Store:
         """A folder that no reader sees; whatever is not moved out of it is discarded."""
         return self.folders.temporary(f"{self.location}/_staging")
 
-    def remembered_schema(self, name: str, infer: Callable[[], StructType]) -> StructType:
-        """The schema kept under ``name``; ``infer`` is called only if there is none yet."""
-        folder = f"{self.location}/_schemas"
-        if not self.folders.exists(f"{folder}/{name}.json"):
+    def home(self, name: str) -> str:
+        """The folder of a table's present generation, with its rows and its stream progress."""
+        root = f"{self.location}/{name}"
+        return f"{root}/{max(self.generations(root), default=0)}"
+
+    def start_over(self, name: str) -> None:
+        """Open a table's next generation: no rows, no progress, no schema and no side tables."""
+        root = f"{self.location}/{name}"
+        if generations := self.generations(root):
+            self.folders.make(f"{root}/{max(generations) + 1}")
+
+    def generations(self, root: str) -> list[int]:
+        return [int(name) for name in self.folders.names(root)]
+
+    def remembered_schema(
+        self, folder: str, of: str, infer: Callable[[], StructType]
+    ) -> StructType:
+        """The schema ``of`` something, as kept in ``folder``. Only the first call infers it."""
+        path = f"{folder}/{of}.schema.json"
+        if not self.folders.exists(path):
             with self.staging() as staged:
-                self.folders.write_text(staged, infer().json())
+                self.folders.write(staged, infer().json().encode())
                 self.folders.make(folder)
-                self.folders.move(staged, f"{folder}/{name}.json")
-        return StructType.fromJson(json.loads(self.folders.read_text(f"{folder}/{name}.json")))
+                self.folders.move(staged, path)
+        return StructType.fromJson(json.loads(self.folders.read(path)))
 
     def declare_table(
         self, name: str, schema: StructType, folder: str, comment: str, clauses: str = ""

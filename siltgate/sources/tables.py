@@ -7,7 +7,7 @@ changed or removed.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -17,16 +17,10 @@ from pyspark.sql.types import StructType
 
 from siltgate.functions.columns import quoted
 from siltgate.sources.folders import Folders
+from siltgate.sources.literals import parquet_bytes
 from siltgate.sources.store import Store
 
 
-def start_over(store: Store, name: str) -> None:
-    """Open a table's next generation: no rows, no stream progress, and empty side tables."""
-    generations = _generations(store, f"{store.location}/{name}")
-    if generations:
-        store.folders.make(f"{store.location}/{name}/{max(generations) + 1}")
-
-
 class StoredTable(ABC):
     """A named table in ``<store>/<name>/<generation>``.
 
@@ -48,7 +42,7 @@ class StoredTable(ABC):
         self.schema = schema.toNullable()
         self._folders = store.folders
         self._root = f"{owner.home}/side/{name}" if owner else f"{store.location}/{name}"
-        self.generation = max(_generations(store, self._root), default=0)
+        self.generation = max(store.generations(self._root), default=0)
         self._folders.make(self._data)
         self._declare()
 
@@ -74,9 +68,20 @@ class StoredTable(ABC):
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention job to expire."""
-        older = (each for each in _generations(self.store, self._root) if each < self.generation)
+        older = (each for each in self.store.generations(self._root) if each < self.generation)
         return [f"{self._root}/{each}" for each in older]
 
+    def _refuse_retyped_columns(self) -> None:
+        """Columns may come and go, but files that disagree on a type cannot be read together."""
+        first = self.store.remembered_schema(self.home, "table", lambda: self.schema)
+        types = {column.name.lower(): column.dataType.simpleString() for column in first}
+        for column in self.schema:
+            new = column.dataType.simpleString()
+            if (old := types.get(column.name.lower(), new)) != new:
+                raise ValueError(
+                    f"{self.name}.{column.name} is stored as {old}; {new} needs a full refresh"
+                )
+
     @abstractmethod
     def _declare(self) -> None:
         """Look at what the folder holds and make the catalog show it."""
@@ -139,6 +144,15 @@ class AppendTable(WritableTable):
                     self._folders.make(self._folder(each))
         self._refresh()
 
+    def write_records(self, batches: Mapping[str, Sequence[Mapping]]) -> None:
+        """Publish, by label, a few records that this process holds, without waiting for a task."""
+        for label, records in batches.items():
+            if not self.holds(label):
+                with self.store.staging() as staged:
+                    self._folders.write(staged, parquet_bytes(records, self.schema))
+                    self._folders.move(staged, self._folder(label))
+        self._refresh()
+
     def rewrite(self, rows: DataFrame) -> None:
         """Open a generation that holds only ``rows``, yet still knows the published labels."""
         with self.store.staging() as staged:
@@ -153,6 +167,7 @@ class AppendTable(WritableTable):
         return f"{self._data}/batch-{_checked(label)}"
 
     def _declare(self) -> None:
+        self._refuse_retyped_columns()
         options = "OPTIONS (recursiveFileLookup 'true')"
         self.store.declare_table(self.name, self.schema, self._data, self.comment, options)
 
@@ -217,10 +232,6 @@ def replace_table(store: Store, name: str, rows: DataFrame, comment: str) -> Dat
     return table.read()
 
 
-def _generations(store: Store, root: str) -> list[int]:
-    return [int(name) for name in store.folders.names(root)]
-
-
 def _checked(label: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
         raise ValueError(f"a label must be fit for a folder name: {label!r}")

@@ -1,6 +1,7 @@
 """The audit table of a store, laid out as the event log that the monitoring reports read."""
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
@@ -14,7 +15,6 @@ from siltgate.functions.json_values import json_integer, json_text
 from siltgate.operators import event_log
 from siltgate.operators.rules import RuleSet
 from siltgate.sources.files import DELIVERY
-from siltgate.sources.literals import literal_rows
 from siltgate.sources.store import Store
 from siltgate.sources.tables import AppendTable
 from siltgate.streaming.verdicts import RuleViolation, Verdict
@@ -27,6 +27,11 @@ EVENT_COLUMNS = (
 )
 
 
+def audit_table(store: Store) -> AppendTable:
+    comment = "Starts, lineage, rule counts and outcomes of the updates in this store."
+    return AppendTable(store, AUDIT_TABLE, StructType.fromDDL(EVENT_COLUMNS), comment)
+
+
 class _Event(NamedTuple):
     """Events with the same ``label`` are published together, and only once."""
 
@@ -53,8 +58,7 @@ class AuditLog:
         run_id: str | None = None,
         full_refresh: bool = False,
     ):
-        comment = "Starts, lineage, rule counts and outcomes of the updates in this store."
-        self.table = AppendTable(store, AUDIT_TABLE, StructType.fromDDL(EVENT_COLUMNS), comment)
+        self.table = audit_table(store)
         self.store, self._spark = store, store.spark
         self._workflow_id, self._lineage = workflow_id, lineage or {}
         self._run_id = run_id or f"{uuid4().hex[:12]}-u"
@@ -111,29 +115,20 @@ class AuditLog:
         return [_Event(f"start.{self._update_id(delivery)}", delivery, *event) for event in events]
 
     def _append(self, events: Sequence[_Event]) -> None:
-        if not events:
-            return
-        now = datetime.now(UTC).replace(tzinfo=None)
-        records = [
-            {
-                "event_id": uuid4().hex,
-                "event_time": now + timedelta(microseconds=position),
-                "event_type": event.event_type,
-                "origin": {
-                    "workflow_id": self._workflow_id,
-                    "update_id": self._update_id(event.delivery),
-                    "flow_name": event.dataset,
-                },
-                "details": json.dumps({event.event_type: event.payload}),
-                "delivery": event.delivery,
-                "label": event.label,
-            }
-            for position, event in enumerate(events)
-        ]
-        schema = StructType([*self.table.schema]).add("label", "string")
-        rows = literal_rows(self._spark, records, schema)
-        labels = list(dict.fromkeys(event.label for event in events))
-        self.table.write_each(rows, F.col("label"), labels)
+        now, batches = datetime.now(UTC).replace(tzinfo=None), defaultdict(list)
+        for position, event in enumerate(events):
+            origin = (self._workflow_id, self._update_id(event.delivery), event.dataset)
+            batches[event.label].append(
+                {
+                    "event_id": uuid4().hex,
+                    "event_time": now + timedelta(microseconds=position),
+                    "event_type": event.event_type,
+                    "origin": origin,
+                    "details": json.dumps({event.event_type: event.payload}),
+                    "delivery": event.delivery,
+                }
+            )
+        self.table.write_records(batches)
 
 
 def _progress(dataset: str, verdict: Verdict) -> dict[str, Any]:

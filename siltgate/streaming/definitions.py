@@ -1,7 +1,8 @@
 """Workflows written as TOML, for people who define their tables in SQL and write no Python."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from siltgate.operators.changes import ChangeFeed
@@ -39,17 +40,29 @@ def load_workflow(
         if name not in landing:
             raise ValueError(f"the workflow reads no files named {name}")
         landing[name]["path"] = path
-    files = {name: Files(name, **arguments) for name, arguments in landing.items()}
-    return Workflow(
-        definition["name"],
-        [_step(name, files, **arguments) for name, arguments in definition["tables"].items()],
-        {**definition.get("parameters", {}), **(parameters or {})},
-    )
+    files, tables = {}, []
+    for name, arguments in landing.items():
+        with _section(f"files.{name}"):
+            files[name] = Files(name, **arguments)
+    for name, arguments in definition["tables"].items():
+        with _section(f"tables.{name}"):
+            tables.append(_step(name, files, **arguments))
+    values = {**definition.get("parameters", {}), **(parameters or {})}
+    return Workflow(definition["name"], tables, values)
+
+
+@contextmanager
+def _section(title: str) -> Iterator[None]:
+    """Tell in which section a key is missing, unknown or wrong."""
+    try:
+        yield
+    except (TypeError, ValueError) as error:
+        raise ValueError(f"[{title}]: {error}") from error
 
 
 def _step(name: str, files: Mapping[str, Files], kind: str, **arguments: Any) -> steps.Step:
     if kind not in KINDS:
-        raise ValueError(f"the kind of {name} must be one of {', '.join(KINDS)}")
+        raise ValueError(f"the kind must be one of {', '.join(KINDS)}")
 
     def sources(names: str | list[str]) -> list[steps.Source]:
         return [files.get(each, each) for each in ([names] if isinstance(names, str) else names)]

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
+from functools import partial
 from typing import Any, ClassVar, NamedTuple
 from uuid import uuid4
 
@@ -25,6 +26,7 @@ from siltgate.streaming.verdicts import RuleViolation, Verdict
 
 Source = str | Files
 Query = str | Callable[..., DataFrame]
+Refresh = Callable[[], None]
 
 
 class Run(NamedTuple):
@@ -62,12 +64,12 @@ class Step(ABC):
         return [source if isinstance(source, str) else source.name for source in sources]
 
     @abstractmethod
-    def refresh(self, run: Run) -> None:
-        """Create the dataset if it is missing, and bring it up to date."""
+    def declare(self, run: Run) -> Refresh:
+        """Create the dataset, empty, if it is missing, and return what brings it up to date."""
 
     def rows(self, run: Run) -> DataFrame:
-        frames = [_open(source, run.store, self.incremental) for source in self.feeds]
-        frames += [_open(source, run.store, False) for source in self.lookups]
+        frames = [self._open(source, run.store, self.incremental) for source in self.feeds]
+        frames += [self._open(source, run.store, False) for source in self.lookups]
         if callable(self.query):
             return self.query(*frames)
         if self.query:
@@ -76,6 +78,13 @@ class Step(ABC):
             raise ValueError(f"{self.name} needs a query, since it does not have exactly one input")
         return frames[0]
 
+    def _open(self, source: Source, store: Store, streaming: bool) -> DataFrame:
+        if isinstance(source, Files):
+            return source.stream(store, self.name) if streaming else source.read(store.spark)
+        if streaming:
+            return store.spark.readStream.options(**ANY_FILE_AGE).table(store.identifier(source))
+        return store.table(source)
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class StreamingTable(Step):
@@ -92,12 +101,13 @@ class StreamingTable(Step):
 
     append_only = True
 
-    def refresh(self, run: Run) -> None:
+    def declare(self, run: Run) -> Refresh:
         rows = self.rows(run)
         gate = Gate(
             run.audit, self.name, rows, RuleSet(self.rules), self.comment, leave_out=self.leave_out
         )
-        drain(rows, gate.table, gate.publish_deliveries if self.per_delivery else gate.publish)
+        publish = gate.publish_deliveries if self.per_delivery else gate.publish
+        return partial(drain, rows, gate.table, publish)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -108,10 +118,10 @@ class DistinctTable(Step):
 
     append_only = True
 
-    def refresh(self, run: Run) -> None:
+    def declare(self, run: Run) -> Refresh:
         rows = self.rows(run)
         table = AppendTable(run.store, self.name, rows.schema, self.comment)
-        append_first_seen(rows, table, self.arrival)
+        return partial(append_first_seen, rows, table, self.arrival)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -120,10 +130,10 @@ class CurrentTable(Step):
 
     feed: ChangeFeed
 
-    def refresh(self, run: Run) -> None:
+    def declare(self, run: Run) -> Refresh:
         rows = self.rows(run)
         target = CurrentTarget(run.store, self.name, rows, self.feed, self.comment)
-        drain(rows, target.table, target.merge)
+        return partial(drain, rows, target.table, target.merge)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -132,10 +142,10 @@ class HistoryTable(Step):
 
     feed: ChangeFeed
 
-    def refresh(self, run: Run) -> None:
+    def declare(self, run: Run) -> Refresh:
         rows = self.rows(run)
         target = HistoryTarget(run.store, self.name, rows, self.feed, self.comment)
-        drain(rows, target.table, target.merge)
+        return partial(drain, rows, target.table, target.merge)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -144,10 +154,10 @@ class SummaryTable(Step):
 
     summary: Summary
 
-    def refresh(self, run: Run) -> None:
+    def declare(self, run: Run) -> Refresh:
         rows = self.rows(run)
         target = SummaryTarget(run.store, self.name, rows, self.summary, self.comment)
-        drain(rows, target.table, target.merge)
+        return partial(drain, rows, target.table, target.merge)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -158,10 +168,10 @@ class MaterializedView(Step):
 
     incremental = False
 
-    def refresh(self, run: Run) -> None:
+    def declare(self, run: Run) -> Refresh:
         rows, rules = self.rows(run), RuleSet(self.rules)
         gate = Gate(run.audit, self.name, rows, rules, self.comment, kind=SnapshotTable)
-        gate.publish(rows, uuid4().hex)
+        return partial(gate.publish, rows, uuid4().hex)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -176,24 +186,19 @@ class TableCheck(Step):
 
     incremental = False
 
-    def refresh(self, run: Run) -> None:
+    def declare(self, run: Run) -> Refresh:
         rows, rules = self.rows(run), RuleSet(self.rules)
         rules.check_against(rows)
+        return partial(self._check, rows, rules, run.audit)
+
+    def _check(self, rows: DataFrame, rules: RuleSet, audit: AuditLog) -> None:
         counts = rows.agg(*rules.counters(self.weight)).first()
         verdict = Verdict(rules, **counts.asDict(), kept_rows=0)
-        run.audit.record(self.name, {uuid4().hex: verdict})
+        audit.record(self.name, {uuid4().hex: verdict})
         if verdict.broken_rules:
             raise RuleViolation(self.name, [verdict])
 
 
-def _open(source: Source, store: Store, streaming: bool) -> DataFrame:
-    if isinstance(source, Files):
-        return source.stream(store) if streaming else source.read(store)
-    if streaming:
-        return store.spark.readStream.options(**ANY_FILE_AGE).table(store.identifier(source))
-    return store.table(source)
-
-
 def _select(run: Run, text: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Run a ``SELECT`` with its inputs as common table expressions, leaving no view behind."""
     slots = {f"input_{position}": frame for position, frame in enumerate(frames.values())}

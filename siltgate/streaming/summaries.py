@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from siltgate.functions.columns import Expression, as_column, quoted
 from siltgate.sources.keyed_table import KeyedTable
 from siltgate.sources.store import Store
+from siltgate.sources.tables import StoredTable
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,7 +48,16 @@ class Summary:
 class SummaryTarget:
     """A stored :class:`Summary` of batches that look ``like`` the given rows."""
 
-    def __init__(self, store: Store, name: str, like: DataFrame, summary: Summary, comment: str):
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        like: DataFrame,
+        summary: Summary,
+        comment: str,
+        *,
+        owner: StoredTable | None = None,
+    ):
         self._summary = summary
         self.table = KeyedTable(
             store,
@@ -57,6 +67,7 @@ class SummaryTarget:
             [as_column(each) for each in summary.bucket_by or map(quoted, summary.keys)],
             shown=summary.shown,
             shown_when=summary.shown_when,
+            owner=owner,
         )
 
     def merge(self, rows: DataFrame, label: str) -> None:

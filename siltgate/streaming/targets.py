@@ -82,7 +82,7 @@ class HistoryTarget(ChangeTarget):
 
     def merge(self, rows: DataFrame, label: str) -> None:
         self.rejects.write(self._feed.defective(rows), label)
-        self.table.merge(self._feed.changes(rows), label, self._feed.chained)
+        self.table.merge(self._feed.steps(rows), label, self._feed.chained)
 
     @staticmethod
     def _columns(changes: StructType) -> tuple[StructType, list[str]]:

@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from siltgate.sources.store import Store
-from siltgate.sources.tables import start_over
 from siltgate.streaming.audit import AUDIT_TABLE, AuditLog
 from siltgate.streaming.steps import Run, Step
 from siltgate.streaming.verdicts import RuleViolation
@@ -36,6 +35,13 @@ class Workflow:
                     raise ValueError(f"{step.name} cannot stream {table}, whose rows get replaced")
             earlier[step.name] = step
 
+    def declare(self, store: Store) -> Store:
+        """Make all tables readable in this session, as they are, without refreshing any."""
+        run = Run(store, AuditLog(store, self.name), self.parameters)
+        for step in self.steps:
+            step.declare(run)
+        return store
+
     def run(
         self,
         store: Store,
@@ -56,17 +62,18 @@ class Workflow:
             raise ValueError(f"{self.name} has no such steps: {sorted(unknown)}")
         # Dependents first: were the run to stop in between, none would read rebuilt rows as new.
         for name in reversed(self._with_dependents(full_refresh)):
-            start_over(store, name)
+            store.start_over(name)
 
         lineage = {step.name: step.inputs for step in self.steps}
         violations = []
         with AuditLog(store, self.name, lineage, full_refresh=bool(full_refresh)) as audit:
             for step in self.steps:
+                refresh = step.declare(Run(store, audit, self.parameters))
                 if only is not None and step.name not in only:
                     continue
                 logger.info("refreshing %s.%s", store.database, step.name)
                 try:
-                    step.refresh(Run(store, audit, self.parameters))
+                    refresh()
                 except RuleViolation as violation:
                     if not step.incremental:
                         raise

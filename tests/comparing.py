@@ -24,16 +24,19 @@ def bag(rows) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def assert_same_as_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Same column names and types, and the same rows in any order; doubles to nine digits."""
+def assert_same_as_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Same columns and types, and the same rows in any order. Returns the number of rows."""
     with duck(data_dir) as connection:
         relation = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
         assert result.dtypes == list(zip(relation.columns, types))
-        assert_same_rows(result.collect(), relation.fetchall())
+        expected = relation.fetchall()
+    assert_same_rows(result, expected)
+    return len(expected)
 
 
 def assert_same_rows(actual, expected) -> None:
+    """Doubles have to agree to nine digits, everything else exactly."""
     actual, expected = bag(actual), bag(expected)
     surplus = sorted((actual - expected).elements(), key=_order)
     lacking = sorted((expected - actual).elements(), key=_order)
