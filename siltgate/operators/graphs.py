@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import union_all
-from siltgate.operators.links import Follow, following
+from siltgate.operators.links import Follow, following, store_links
 from siltgate.sources.scratch import materialize, materialize_measuring, workspace
 
 # Edges followed in one query. More means fewer passes, but more nodes that are visited again.
@@ -21,19 +21,16 @@ def all_distances(edges: DataFrame) -> DataFrame:
     Each pass doubles the distance covered. Only paths of exactly the length reached so far are
     extended, so a shortest path is found once rather than once for every way to split it.
     """
-    different = F.col("src") != F.col("dst")
-    paths, reach = edges.where(different).select("src", "dst", F.lit(1).alias("hops")), 1
     with workspace(edges.sparkSession) as folder:
-        while True:
-            shortest = paths.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-            longest = F.col("hops") == reach
-            paths, extensible = materialize_measuring(shortest, F.count_if(longest), folder)
-            if not extensible:
-                return materialize(paths)
-            heads = paths.where(longest).select("src", F.col("dst").alias("via"))
-            tails = paths.select(F.col("src").alias("via"), "dst", F.col("hops") + reach)
-            longer = heads.join(tails, "via").where(different).drop("via")
-            paths, reach = paths.union(longer), reach * 2
+        reach = 1
+        paths, (size, longest) = _shortest(edges.withColumn("hops", F.lit(reach)), folder)
+        while longest == reach:
+            heads = paths.where(F.col("hops") == reach).selectExpr("src", "dst AS via")
+            with following(paths.withColumnRenamed("src", "via"), size, ["via"], folder) as follow:
+                longer = follow(heads).select("src", "dst", F.col("hops") + reach)
+                paths, (size, longest) = _shortest(paths.union(longer), folder)
+            reach *= 2
+        return materialize(paths)
 
 
 def distances_from(
@@ -48,9 +45,9 @@ def distances_from(
     step = F.struct((F.col("value.hops") + 1).alias("hops"), F.col("node").alias("via"))
     seeds = origins.select("origin", F.col("origin").alias("node"), start.alias("value"))
     with workspace(edges.sparkSession) as folder:
-        links = materialize(edges.withColumnRenamed("src", "node"), folder)
+        links, size = store_links(edges.withColumnRenamed("src", "node"), folder)
         seeds = materialize(seeds, folder)
-        with following(links, ["node"], folder) as follow:
+        with following(links, size, ["node"], folder) as follow:
             reached = _spread_minimum(seeds, follow, step, folder, hops_per_pass)
         return materialize(reached.select("origin", "node", "value.*").where("hops > 0"))
 
@@ -80,6 +77,12 @@ def depths_and_cycles(edges: DataFrame) -> DataFrame:
         )
 
 
+def _shortest(paths: DataFrame, folder: str) -> tuple[DataFrame, list[int | None]]:
+    """Store the shortest path per pair of different nodes, with their number and greatest hops."""
+    shortest = paths.where("src != dst").groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+    return materialize_measuring(shortest, F.array(F.count("*"), F.max("hops")), folder)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Two graphs in one table: ``origin`` is ``down`` along the edges and ``up`` against them."""
     return edges.selectExpr("stack(2, 'down', src, dst, 'up', dst, src) AS (origin, node, dst)")
@@ -117,9 +120,9 @@ def _depths(edges: DataFrame, folder: str) -> DataFrame:
     Level k holds the ends of all walks of k edges, and a node's depth is the last level it is in.
     Levels only shrink, and once one is as large as the one before, so are all that follow.
     """
-    links = materialize(_both_ways(edges), folder)
+    links, size = store_links(_both_ways(edges), folder)
     level, reached, settled, depth = _nodes(links), 0, [], F.col("depth")
-    with following(links, ["origin", "node"], folder) as follow:
+    with following(links, size, ["origin", "node"], folder) as follow:
         while True:
             levels = [level.withColumn("depth", F.lit(reached))]
             for reached in range(reached + 1, reached + 1 + HOPS_PER_PASS):
@@ -144,9 +147,9 @@ def _nodes_on_cycles(edges: DataFrame, folder: str) -> DataFrame:
     cycle. The remaining edges go through the same again. Hashed labels keep the repeats few.
     """
     found = []
-    edges, undecided = materialize_measuring(edges, F.count("*"), folder)
+    edges, undecided = store_links(edges, folder)
     while undecided:
-        labels = _least_labels(_both_ways(edges), folder)
+        labels = _least_labels(_both_ways(edges), 2 * undecided, folder)
         alike = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
             .join(labels.withColumnRenamed("node", "dst"), ["dst", "down", "up"])
@@ -158,10 +161,10 @@ def _nodes_on_cycles(edges: DataFrame, folder: str) -> DataFrame:
     return union_all([edges, *found]).select(F.col("src").alias("node"))
 
 
-def _least_labels(links: DataFrame, folder: str) -> DataFrame:
+def _least_labels(links: DataFrame, size: int, folder: str) -> DataFrame:
     """Per node, the least-hashed node that reaches it (``down``) and that it reaches (``up``)."""
     seeds = _nodes(links).withColumn("value", F.struct(F.xxhash64("node").alias("rank"), "node"))
-    with following(links, ["origin", "node"], folder) as follow:
+    with following(links, size, ["origin", "node"], folder) as follow:
         least = _spread_minimum(seeds, follow, F.col("value"), folder)
     label = F.col("value.node")
     ways = (F.min(F.when(F.col("origin") == way, label)).alias(way) for way in ("down", "up"))

@@ -42,8 +42,9 @@ def count_fields(lines: DataFrame) -> DataFrame:
     return (
         _records(lines)
         .withColumn("typed", F.when(F.exists("fields.values", is_bracketed), typed))
-        .select(DELIVERY, "fields", "typed", F.posexplode(names).alias("at", "column_name"))
-        .where(is_last)
+        .withColumn("no_repeats", F.size(F.array_distinct(names)) == F.size(names))
+        .select("*", F.posexplode(names).alias("at", "column_name"))
+        .where(F.col("no_repeats") | is_last)
         .withColumn("value", F.get("fields.values", at))
         .withColumn("as_json", as_json)
         .groupBy(DELIVERY, "column_name")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.session import slice_rows
-from siltgate.sources.scratch import materialize
+from siltgate.sources.scratch import materialize, materialize_measuring
 
 Follow = Callable[[DataFrame], DataFrame]
 
@@ -15,14 +15,18 @@ Follow = Callable[[DataFrame], DataFrame]
 SMALL_GRAPH_SLICES = 25
 
 
+def store_links(links: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    return materialize_measuring(links, F.count("*"), folder)
+
+
 @contextmanager
-def following(links: DataFrame, on: Sequence[str], folder: str) -> Iterator[Follow]:
-    """Give a function that joins senders with the stored ``links`` that leave them, for ``dst``.
+def following(links: DataFrame, size: int, on: Sequence[str], folder: str) -> Iterator[Follow]:
+    """Give a function that joins senders with those of ``size`` stored links that leave them.
 
     A large graph is partitioned and sorted once, so that only the senders move in each join. The
     links of a hub are spread over shards, and each shard gets a copy of the hub's sender.
     """
-    spark, size = links.sparkSession, links.count()
+    spark = links.sparkSession
     if size <= SMALL_GRAPH_SLICES * slice_rows(spark):
         yield lambda senders: links.join(senders, list(on))
         return

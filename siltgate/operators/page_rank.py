@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import total, union_all
-from siltgate.operators.links import Follow, following
+from siltgate.operators.links import Follow, following, store_links
 from siltgate.sources.scratch import materialize, materialize_measuring, workspace
 
 
@@ -16,10 +16,10 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     that share is the only value that has to be read back after an iteration.
     """
     with workspace(links.sparkSession) as folder:
-        links = materialize(links.withColumnRenamed("src", "node"), folder)
+        links, size = store_links(links.withColumnRenamed("src", "node"), folder)
         state, node_count = materialize_measuring(_nodes(links), F.count("*"), folder)
         score = F.col("inflow") + 1 / max(node_count, 1)
-        with following(links, ["node"], folder) as follow:
+        with following(links, size, ["node"], folder) as follow:
             for _ in range(iterations):
                 state = _pass_on(state, damping * score, follow)
                 state, inflow = materialize_measuring(state, total("inflow"), folder)

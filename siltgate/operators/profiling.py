@@ -1,11 +1,12 @@
 """Getting to know a table before putting rules on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from siltgate.functions.columns import quoted, total, union_all
+from siltgate.functions.columns import is_true, quoted, total, union_all
 from siltgate.operators.rules import RuleSet
+from siltgate.sources.files import DELIVERY
 from siltgate.sources.literals import literal_rows
 
 
@@ -46,3 +47,31 @@ def sampled_failure_rates(rows: DataFrame, rules: RuleSet, fraction: float, seed
         sampled.alias("sample_rows"),
         F.try_divide("failed_records", sampled).alias("failure_rate"),
     )
+
+
+def null_rate_drift(rows: DataFrame, deviations: float = 4) -> DataFrame:
+    """Per delivery and column, the ``null_rate`` and the ``earlier_rate`` of all rows before it.
+
+    A column has ``drifted`` if the two differ by more than ``deviations`` standard errors of a
+    two-proportion test. The table is scanned once; the rest works on one row per delivery.
+    """
+    columns = [quoted(name) for name in rows.columns if name != DELIVERY]
+    nulls = (F.expr(f"count_if({name} IS NULL) AS {name}") for name in columns)
+    counts = rows.groupBy(DELIVERY).agg(F.count("*").alias("_rows"), *nulls)
+    before = (
+        Window.partitionBy("column_name")
+        .orderBy(DELIVERY)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    size, missing = F.col("_rows"), F.col("_nulls")
+    earlier_size, earlier_missing = F.sum(size).over(before), F.sum(missing).over(before)
+    rate, earlier_rate = missing / size, earlier_missing / earlier_size
+    pooled = (missing + earlier_missing) / (size + earlier_size)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / earlier_size))
+    return counts.unpivot([DELIVERY, "_rows"], columns, "column_name", "_nulls").select(
+        DELIVERY,
+        "column_name",
+        rate.alias("null_rate"),
+        earlier_rate.alias("earlier_rate"),
+        is_true(F.abs(rate - earlier_rate) > deviations * error).alias("drifted"),
+    )

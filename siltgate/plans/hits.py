@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import is_true, union_all
 from siltgate.functions.times import start_of_hour
 from siltgate.operators import event_log
 from siltgate.operators.joins import join_lookup
-from siltgate.operators.ordered import as_of
-from siltgate.operators.profiling import sampled_failure_rates
+from siltgate.operators.profiling import null_rate_drift, sampled_failure_rates
 from siltgate.operators.rules import Action, Rule, RuleSet, required
 from siltgate.sources.datasets import dataset_files, read_dataset
 from siltgate.sources.files import DELIVERY
@@ -211,34 +209,9 @@ def sampled_rule_rates(
     return sampled_failure_rates(hits, ALL_RULES, fraction, seed)
 
 
-def hits_by_city_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits and views per day and the city that the user lived in at the time of each hit."""
-    hits = read_dataset(spark, data_dir, "page_hits")
-    hits = hits.where("hit_time IS NOT NULL AND hit_count > 0").select(
-        "user_id", "hit_time", F.lit(1).alias("hits"), F.col("hit_count").alias("views")
-    )
-    sums = [F.sum("hits").alias("hits"), F.sum("views").alias("views")]
-    known = hits.where("user_id IS NOT NULL").groupBy("user_id", "hit_time").agg(*sums)
-    moves = _moves(read_dataset(spark, data_dir, "user_changes"))
-    moves = moves.withColumnRenamed("changed_at", "hit_time")
-    placed = as_of(known, moves, ["user_id"], "hit_time", "city")
-    return (
-        union_all([placed, hits.where("user_id IS NULL")])
-        .groupBy(F.to_date("hit_time").alias("hit_date"), "city")
-        .agg(*sums)
-    )
-
-
-def _moves(changes: DataFrame) -> DataFrame:
-    """The city in which each user is left at each time of change; a delete leaves none."""
-    deleted = is_true("operation = 'DELETE'").alias("deleted")
-    last = F.max(F.struct("sequence_num", deleted, "city"))
-    return (
-        changes.dropna(subset=["user_id", "sequence_num", "changed_at"])
-        .where(~is_true("operation = 'TRUNCATE'"))
-        .groupBy("user_id", "changed_at")
-        .agg(F.when(~last["deleted"], last["city"]).alias("city"))
-    )
+def delivery_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the deliveries in which a column is null far more or less often than before."""
+    return null_rate_drift(read_dataset(spark, data_dir, "page_hits"))
 
 
 def _published(spark: SparkSession, data_dir: str, rules: RuleSet) -> Gate:

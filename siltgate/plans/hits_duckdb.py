@@ -98,16 +98,17 @@ SELECT date_trunc('hour', hit_time) AS hour_start, count(*) AS input_rows,
 FROM judged GROUP BY hour_start
 """
 
-HITS_BY_CITY_AS_OF = """
-WITH moves AS (
-    SELECT user_id, changed_at, if(operation = 'DELETE', NULL, city) AS new_city FROM user_changes
-    WHERE user_id IS NOT NULL AND sequence_num IS NOT NULL AND changed_at IS NOT NULL
-      AND operation IS DISTINCT FROM 'TRUNCATE'
-    QUALIFY row_number() OVER (PARTITION BY user_id, changed_at
-        ORDER BY sequence_num DESC, (operation = 'DELETE') IS TRUE DESC, city DESC NULLS LAST) = 1
-), used AS (SELECT * FROM page_hits WHERE hit_time IS NOT NULL AND hit_count > 0)
-SELECT hit_time::DATE AS hit_date, new_city AS city, count(*) AS hits,
-       sum(hit_count)::BIGINT AS views
-FROM used ASOF LEFT JOIN moves ON used.user_id = moves.user_id AND hit_time >= changed_at
-GROUP BY ALL
+DELIVERY_NULL_DRIFT = """
+WITH counts AS (
+    SELECT delivery, column_name, count(*) AS n, sum(missing) AS k,
+           sum(n) OVER so_far AS all_n, sum(k) OVER so_far AS all_k
+    FROM (UNPIVOT (SELECT delivery, (COLUMNS(* EXCLUDE delivery) IS NULL)::INT FROM page_hits)
+          ON COLUMNS(* EXCLUDE delivery) INTO NAME column_name VALUE missing)
+    GROUP BY 1, 2 WINDOW so_far AS (PARTITION BY column_name ORDER BY delivery)
+)
+SELECT delivery, column_name, k / n AS null_rate,
+       (all_k - k) / nullif(all_n - n, 0) AS earlier_rate,
+       (abs(null_rate - earlier_rate) > 4 * sqrt(all_k / all_n * (1 - all_k / all_n)
+           * (1 / n + 1 / nullif(all_n - n, 0)))) IS TRUE AS drifted
+FROM counts
 """

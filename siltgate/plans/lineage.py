@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltgate.functions.json_values import json_array, json_text
+from siltgate.functions.times import seconds_between
 from siltgate.operators import event_log, graphs
+from siltgate.operators.event_log import EVENT_ORDER, PAYLOAD, UPDATE
+from siltgate.operators.joins import join_lookup
 from siltgate.sources.datasets import read_dataset
+from siltgate.sources.scratch import materialize
 
 
 def lineage_edges(events: DataFrame) -> DataFrame:
@@ -40,3 +45,40 @@ def quality_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("node").alias("dataset"))
         .agg(F.count("*").alias("failing_upstreams"), F.min("hops").alias("nearest_hops"))
     )
+
+
+def stale_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The datasets with inputs that were refreshed after they were: how many, and how long after.
+
+    A dataset is refreshed when an update that defines it completes. Its inputs are those of the
+    last such update.
+    """
+    refreshes = materialize(_last_refreshes(read_dataset(spark, data_dir, "run_events")))
+    inputs = refreshes.selectExpr("dataset AS input", "refreshed_at AS input_refreshed_at")
+    behind = seconds_between(F.col("refreshed_at"), F.max("input_refreshed_at")) / 3600
+    return (
+        refreshes.withColumn("input", F.explode(F.array_distinct("inputs")))
+        .join(inputs, "input")
+        .where("input_refreshed_at > refreshed_at")
+        .groupBy("dataset", "refreshed_at")
+        .agg(F.count("*").alias("newer_inputs"), behind.alias("hours_behind"))
+    )
+
+
+def _last_refreshes(events: DataFrame) -> DataFrame:
+    completions = (
+        event_log.update_payloads(events, "update_progress")
+        .where(json_text(PAYLOAD, "state") == "COMPLETED")
+        .groupBy(*UPDATE)
+        .agg(F.max("event_time").alias("refreshed_at"))
+    )
+    inputs = json_array(PAYLOAD, "input_datasets", "string").alias("inputs")
+    definitions = event_log.payloads(events, "flow_definition").select(
+        *UPDATE, *EVENT_ORDER, json_text(PAYLOAD, "output_dataset").alias("dataset"), inputs
+    )
+    return (
+        join_lookup(definitions.where("dataset IS NOT NULL"), completions, UPDATE, "inner")
+        .groupBy("dataset")
+        .agg(F.max(F.struct("refreshed_at", *EVENT_ORDER, "inputs")).alias("last"))
+        .select("dataset", "last.refreshed_at", "last.inputs")
+    )

@@ -35,3 +35,20 @@ WHERE dataset <> upstream AND upstream IN (
     SELECT dataset FROM results SEMI JOIN latest USING (workflow_id, update_id) WHERE failed > 0)
 GROUP BY dataset
 """
+
+STALE_DATASETS = f"""
+WITH {EVENT_TABLES}, refreshes AS (
+    SELECT defined.payload ->> '$.output_dataset' AS dataset, ended.event_time AS refreshed_at,
+           defined.payload ->> '$.input_datasets[*]' AS inputs
+    FROM log defined JOIN log ended USING (workflow_id, update_id)
+    WHERE defined.event_type = 'flow_definition' AND dataset IS NOT NULL
+      AND ended.event_type = 'update_progress' AND (ended.payload ->> '$.state') = 'COMPLETED'
+    QUALIFY row_number() OVER (PARTITION BY dataset
+        ORDER BY refreshed_at DESC, defined.event_time DESC, defined.event_id DESC) = 1
+)
+SELECT own.dataset, own.refreshed_at, count(*) AS newer_inputs,
+       (epoch_us(max(other.refreshed_at)) - epoch_us(own.refreshed_at)) / 3.6e9 AS hours_behind
+FROM (SELECT DISTINCT dataset, refreshed_at, unnest(inputs) AS input FROM refreshes) own
+JOIN refreshes other ON other.dataset = own.input AND other.refreshed_at > own.refreshed_at
+GROUP BY 1, 2
+"""

@@ -1,4 +1,4 @@
-"""Loading uploaded JSON and CSV lines that have no declared schema."""
+"""Loading uploaded JSON and CSV data that have no declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from siltgate.functions.columns import union_all
 from siltgate.operators import json_schema
 from siltgate.operators.raw_lines import LINE_ID, of_file_type, parse_csv_lines, parse_json_lines
 from siltgate.sources.datasets import dataset_files, read_dataset
+from siltgate.sources.files import Files
 from siltgate.sources.scratch import materialize, workspace
 from siltgate.sources.store import Store
 from siltgate.sources.tables import replace_table
@@ -18,6 +19,13 @@ REFERRAL_FIELDS = ("curr_title", "prev_title", "n", "curr_id", "prev_id", "link_
 NAME_FIELDS = ("year", "first_name", "county", "sex", "count")
 
 
+def ingest_folder(spark: SparkSession, source: str, storage: str, file_format: str) -> DataFrame:
+    """Append the new, well-formed files of a folder to a raw table whose columns are inferred."""
+    files = Files("uploaded_files", source, file_format, numbered=True)
+    raw = StreamingTable("uploaded_rows", reads=files, comment="The files' values, as text.")
+    return Workflow("uploads", [raw]).run(Store(spark, storage)).table(raw.name)
+
+
 def load_json_uploads(store: Store, lines: DataFrame) -> DataFrame:
     """Append the JSON records of new deliveries to ``uploads_raw``, and report all their fields.
 

@@ -12,6 +12,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Without Hadoop's native library, each checksum file and each checkpoint rename on a local disk
+# starts a process. These settings avoid most of that.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 SLICE_ROWS = "spark.siltgate.sliceRows"
 BUCKET_BYTES = "spark.siltgate.bucketBytes"
@@ -24,6 +33,8 @@ def build_session(
     builder = SparkSession.builder.appName("siltgate")
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -25,14 +25,15 @@ def replay_quarantine(gate: Gate, repair: Callable[[DataFrame, DataFrame], DataF
     clean, quarantine = gate.table, gate.quarantine
     label = f"{_REPLAY}{quarantine.generation}"
     trusted = clean.read_batches([each for each in clean.labels() if not each.startswith(_REPLAY)])
-    waiting = quarantine.read().withColumn("original", F.struct("*")).drop(FAILED_RULES)
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("quarantined_at")
+    held = quarantine.read().select("*", F.struct("*").alias("original"), place)
     binding = gate.rules.with_action(Action.DROP, Action.QUARANTINE, Action.FAIL)
-    passing = repair(waiting, trusted).where(binding.all_hold())
+    passing = repair(held.drop(FAILED_RULES), trusted).where(binding.all_hold())
 
     about = f"Repaired rows that were let into {clean.name}, and what they were before."
     log = AppendTable(clean.store, f"{clean.name}_released", passing.schema, about, owner=clean)
     log.write(passing, label)
     released = log.read_batches([label])
     clean.write(released, label)
-    quarantine.rewrite(quarantine.read().exceptAll(released.select("original.*")))
+    quarantine.rewrite(held.join(released, "quarantined_at", "anti").select("original.*"))
     return released.select(*map(quoted, clean.schema.names))

@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 
 from siltgate import Action, InvalidRule, Rule, RuleSet, RuleViolation
 from siltgate.sources.literals import literal_rows
@@ -52,6 +53,19 @@ def test_counts_survive_when_nothing_is_kept(store, gate, batch, rows):
     assert counts(store) == bag([(0, len(rows))])
 
 
+def test_a_task_that_is_lost_midway_is_neither_counted_nor_published_twice(spark, store, gate):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("int(id) AS n", "'' AS note", "1 AS delivery")
+    guarded = gate(POSITIVE.on_violation(Action.DROP))
+    guarded.publish(rows.mapInArrow(fail_first_attempt, COLUMNS), "once")
+    assert counts(store) == bag([(59_999, 1)])
+    assert guarded.table.read().count() == 59_999
+
+
 def test_a_refused_batch_names_all_broken_rules_and_publishes_nothing(store, gate, batch):
     rules = RuleSet([POSITIVE, NOTED, Rule("small", "n < 9")]).on_violation(Action.FAIL)
     guarded = gate(*rules, Rule("even", "n % 2 = 0", Action.QUARANTINE))
