@@ -1,7 +1,7 @@
 """Small helpers for naming and combining columns."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,12 @@ def is_true(condition: Expression | None) -> Column:
     return F.coalesce(as_column(condition), F.lit(False))
 
 
+def is_among(column: Column, values: Collection) -> Column:
+    """Like ``isin``, but never null, and ``None`` among the values matches null."""
+    listed = column.isin([value for value in values if value is not None])
+    return column.isNull() | listed if None in values else column.isNotNull() & listed
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Conjunction; true when there are no conditions."""
     return _balanced(list(conditions) or [F.lit(True)], operator.and_)
@@ -37,7 +43,7 @@ def how_many(conditions: Iterable[Column]) -> Column:
     return _balanced([each.cast("int") for each in conditions] or [F.lit(0)], operator.add)
 
 
-def _balanced(columns: list[Column], combine) -> Column:
+def _balanced(columns: list[Column], combine: Callable[[Column, Column], Column]) -> Column:
     """Combine as a shallow tree, since a chain of hundreds of terms overflows Spark's stack."""
     if len(columns) == 1:
         return columns[0]

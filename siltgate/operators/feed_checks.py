@@ -21,10 +21,13 @@ def feed_problems(
 
     Rows that are equal in the ``content`` columns, which include key and sequence, are copies of
     one change. Copies beyond the first are ``repeated``. Different changes with one key and
-    sequence are in ``conflict``.
+    sequence are in ``conflict``. ``first_delivery`` and ``last_delivery`` tell where to look.
     """
     slot = [*feed.keys, SEQUENCE]
-    changes = rows.groupBy(*content).agg(F.count("*").alias("copies"))
+    span = {"first_delivery": F.min(DELIVERY), "last_delivery": F.max(DELIVERY)}
+    changes = rows.groupBy(*content).agg(
+        F.count("*").alias("copies"), *(value.alias(name) for name, value in span.items())
+    )
     changes = changes.withColumn(SEQUENCE, as_column(feed.sequence_by))
     contested = (
         changes.where(feed.has_key() & feed.has_sequence())
@@ -42,8 +45,8 @@ def feed_problems(
     )
     return (
         join_lookup(changes, contested, slot, "left")
-        .select(*content, *(count.alias(name) for name, count in zip(PROBLEMS, counts)))
-        .unpivot(list(content), list(PROBLEMS), "problem", "row_count")
+        .select(*content, *span, *(count.alias(name) for name, count in zip(PROBLEMS, counts)))
+        .unpivot([*content, *span], list(PROBLEMS), "problem", "row_count")
         .where("row_count > 0")
     )
 

@@ -3,6 +3,8 @@
 An event whose payload is missing or unreadable keeps its row, with null in the fields concerned.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +29,11 @@ def lineage(events: DataFrame) -> DataFrame:
     )
 
 
-def quality(events: DataFrame) -> DataFrame:
-    """Passing and failing records per workflow, dataset and rule."""
+def quality(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Passing and failing records per dataset and rule, and ``per`` any columns of the events."""
     return (
         rule_results(payloads(events, "flow_progress"))
-        .groupBy("workflow_id", "dataset", "expectation")
+        .groupBy(*per, "dataset", "expectation")
         .agg(
             F.sum("passed_records").alias("passing_records"),
             F.sum("failed_records").alias("failing_records"),

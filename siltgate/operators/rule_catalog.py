@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import how_many
@@ -61,22 +62,21 @@ def scorecard(rows: DataFrame, by_tag: Mapping[str, RuleSet]) -> DataFrame:
     ``tag_passed_records`` pass all rules of the rule's tag. ``sole_failures`` break this rule and
     no other of its tag: they are what relaxing the rule would gain.
     """
-    tagged = [(tag, rule) for tag, rules in by_tag.items() for rule in rules]
-    if not tagged:
+    rules = RuleSet(chain.from_iterable(by_tag.values()))
+    if not rules:
         return literal_rows(rows.sparkSession, [], SCORECARD_COLUMNS)
-    flag = {rule.name: f"rule_{index}" for index, (_, rule) in enumerate(tagged)}
-    tally = {tag: f"tag_{index}" for index, tag in enumerate(by_tag)}
-
-    def scores(tag: str, rule: Rule):
-        broken, broken_in_tag = F.col(flag[rule.name]), F.col(tally[tag])
-        counted = (~broken, broken, broken_in_tag == 0, broken & (broken_in_tag == 1))
-        return F.struct(F.lit(rule.name), F.lit(tag), *map(F.count_if, counted))
-
-    with naming_faulty_rule(RuleSet(rule for _, rule in tagged), rows):
-        flags = rows.select(*((~rule.holds()).alias(flag[rule.name]) for _, rule in tagged))
-        tallies = {
-            tally[tag]: how_many(F.col(flag[rule.name]) for rule in rules)
-            for tag, rules in by_tag.items()
-        }
-        per_rule = flags.withColumns(tallies).agg(*(scores(*each) for each in tagged)).first()
+    with naming_faulty_rule(rules, rows):
+        flagged, flags = rules.evaluated_on(rows)
+        breaks = {flag.name: ~flag.holds() for flag in flags}
+        tallies, scores = {}, []
+        for tag, tagged in by_tag.items():
+            tally = f"_broken_in_tag_{len(tallies)}"
+            tallies[tally] = how_many(breaks[rule.name] for rule in tagged)
+            scores += [_score(rule.name, tag, breaks[rule.name], F.col(tally)) for rule in tagged]
+        per_rule = flagged.withColumns(tallies).agg(*scores).first()
     return literal_rows(rows.sparkSession, per_rule, SCORECARD_COLUMNS)
+
+
+def _score(name: str, tag: str, broken: Column, broken_in_tag: Column) -> Column:
+    counted = (~broken, broken, broken_in_tag == 0, broken & (broken_in_tag == 1))
+    return F.struct(F.lit(name), F.lit(tag), *map(F.count_if, counted))

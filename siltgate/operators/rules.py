@@ -101,6 +101,15 @@ class RuleSet:
             except PySparkException as error:
                 raise InvalidRule(rule.name, error) from error
 
+    def evaluated_on(self, rows: DataFrame) -> tuple[DataFrame, "RuleSet"]:
+        """``rows`` with each rule's outcome in a column, and the same rules reading only those.
+
+        That way a costly condition is evaluated once, however many counters depend on it.
+        """
+        flags = {f"_holds_{position}": rule for position, rule in enumerate(self)}
+        flagged = rows.select("*", *(rule.holds().alias(flag) for flag, rule in flags.items()))
+        return flagged, RuleSet(Rule(rule.name, flag, rule.action) for flag, rule in flags.items())
+
     def all_hold(self) -> Column:
         return all_of(rule.holds() for rule in self)
 

@@ -56,7 +56,8 @@ def failure_probabilities(events: DataFrame, train_before: date) -> DataFrame:
     """Score the updates that start on or after ``train_before`` with a logistic regression.
 
     It is fitted on the earlier updates, from their resource and autoscale events alone. If those
-    all ended alike there is nothing to learn, and every update gets their smoothed failure share.
+    all ended alike there is nothing to learn: every update gets their smoothed failure share,
+    nudged so that busier updates still rank as the riskier ones.
     """
     training = F.to_date("started_at") < train_before
     tally = F.array(F.count_if(training), F.count_if(training & F.col("failed")))
@@ -64,7 +65,8 @@ def failure_probabilities(events: DataFrame, train_before: date) -> DataFrame:
     if 0 < failures < examples:
         probability = _fitted_probability(updates.where(training), examples)
     else:
-        probability = F.lit((failures + 0.05) / (examples + 0.1))
+        share = (failures + 0.05) / (examples + 0.1)
+        probability = share + (F.col("utilization") - share) / 1000
     return updates.where(~training).select(*UPDATE, probability.alias("failure_probability"))
 
 

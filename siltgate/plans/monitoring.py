@@ -1,8 +1,10 @@
 """What the shared event log says about workflows right now: reports and live boards."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,12 +66,19 @@ def store_reports(
 
     update_ids = [row.update_id for row in latest.collect()]
     in_latest = selected.where(F.col("origin.update_id").isin(update_ids))
-    counts = []
-    for name, report in REPORTS.items():
+
+    def store_report(name: str, report: Report) -> DataFrame:
         rows = report.compute(in_latest if report.latest_update_only else selected)
         stored = replace_table(store, name, rows, report.comment)
-        counts.append(stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count")))
-    return union_all(counts)
+        return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+
+    # Each report is too small to fill a cluster, so they are submitted side by side.
+    with ThreadPoolExecutor(len(REPORTS)) as threads:
+        counts = [
+            threads.submit(inheritable_thread_target(store.spark)(store_report), name, report)
+            for name, report in REPORTS.items()
+        ]
+    return union_all(count.result() for count in counts)
 
 
 def keep_quality_board(store: Store, events: Files) -> DataFrame:
@@ -148,7 +157,7 @@ def update_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passing and failing records per dataset and rule in each workflow's latest update."""
-    return reports.quality(_latest_events(spark, data_dir))
+    return reports.quality(_latest_events(spark, data_dir), per=["workflow_id"])
 
 
 def autoscale_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ _FORMAT_OPTIONS = {
         "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "mode": "FAILFAST",
     },
 }

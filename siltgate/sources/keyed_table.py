@@ -106,9 +106,10 @@ class KeyedTable(StoredTable):
         return before, after
 
     def superseded_folders(self) -> list[str]:
-        in_use = {each.version for each in self._layout.partitions}
-        unused = (name for name in self._versions.names[:-1] if name not in in_use)
-        return [*super().superseded_folders(), *map(self._versions.folder, unused)]
+        """Partitions of all but the last two versions. A version's own folder keeps its label."""
+        layouts = [self._layout_at(at).partitions for at in range(len(self._versions.names))]
+        unused = frozenset().union(*layouts[:-2]).difference(*layouts[-2:])
+        return [*super().superseded_folders(), *map(self._folder, sorted(unused))]
 
     def _buckets_needed(self) -> int:
         limit = bucket_bytes(self.store.spark)

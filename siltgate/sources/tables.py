@@ -11,15 +11,17 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltgate.functions.columns import quoted
+from siltgate.functions.columns import is_among, quoted
 from siltgate.sources.folders import Folders
 from siltgate.sources.literals import parquet_bytes
 from siltgate.sources.store import Store
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class StoredTable(ABC):
     """A named table in ``<store>/<name>/<generation>``.
@@ -123,25 +125,22 @@ class AppendTable(WritableTable):
     def read_batches(self, labels: Sequence[str]) -> DataFrame:
         return self.store.spark.read.schema(self.schema).parquet(*map(self._folder, labels))
 
-    def write_each(self, rows: DataFrame, label: Column, labels: Sequence[str]) -> None:
-        """Publish several batches, in the order given, with one pass over ``rows``.
+    def write_each(self, rows: DataFrame, by: str, labels: Mapping[int | None, str]) -> None:
+        """Publish one batch per number in the column ``by``, in the order given, in one pass.
 
-        ``label`` tells each row's batch. Rows of other batches, or of published ones, are skipped.
+        Rows whose number has no label, or a published one, are skipped at the scan.
         """
-        pending = [each for each in labels if not self.holds(each)]
+        pending = {number: label for number, label in labels.items() if not self.holds(label)}
         if not pending:
             return
+        columns = [*map(quoted, self.schema.names), F.col(by).alias("_part")]
         with self.store.staging() as staged:
-            labelled = rows.withColumn("_batch", label).where(F.col("_batch").isin(pending))
-            labelled.select(*map(quoted, self.schema.names), "_batch").write.parquet(
-                staged, partitionBy="_batch"
-            )
-            written = set(self._folders.names(staged))
-            for each in pending:
-                if f"_batch={each}" in written:
-                    self._folders.move(f"{staged}/_batch={each}", self._folder(each))
-                else:
-                    self._folders.make(self._folder(each))
+            chosen = rows.where(is_among(F.col(by), pending)).select(*columns)
+            chosen.write.parquet(staged, partitionBy="_part")
+            for number, label in pending.items():
+                part = f"{staged}/_part={_NULL_PARTITION if number is None else number}"
+                self._folders.make(part)
+                self._folders.move(part, self._folder(label))
         self._refresh()
 
     def write_records(self, batches: Mapping[str, Sequence[Mapping]]) -> None:
@@ -154,7 +153,10 @@ class AppendTable(WritableTable):
         self._refresh()
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Open a generation that holds only ``rows``, yet still knows the published labels."""
+        """Open a generation that holds only ``rows``, yet still knows the published labels.
+
+        This is for side tables: a stream that reads the table would take all its rows for new.
+        """
         with self.store.staging() as staged:
             rows.write.parquet(f"{staged}/data/batch-{uuid4().hex}")
             for label in self.labels():

@@ -9,21 +9,19 @@ from siltgate.sources.files import DELIVERY
 from siltgate.sources.store import Store
 from siltgate.sources.tables import AppendTable, StoredTable
 
-_LABEL = "delivery."
 
-
-def new_deliveries(rows: DataFrame, table: StoredTable) -> dict[str, int]:
-    """Label and number of each delivery in ``rows`` that ``table`` does not hold, ascending."""
+def new_deliveries(rows: DataFrame, table: StoredTable) -> dict[int, str]:
+    """Number and label of each delivery in ``rows`` that ``table`` does not hold, ascending."""
     numbers = [number for (number,) in rows.select(DELIVERY).distinct().collect()]
     if None in numbers:
         raise ValueError(f"rows for {table.name} must all have a delivery number")
-    labelled = {f"{_LABEL}{number}": number for number in sorted(numbers)}
-    return {label: number for label, number in labelled.items() if not table.holds(label)}
+    labelled = {number: f"delivery.{number}" for number in sorted(numbers)}
+    return {number: label for number, label in labelled.items() if not table.holds(label)}
 
 
 def each_new_delivery(rows: DataFrame, table: StoredTable) -> Iterator[tuple[int, DataFrame, str]]:
     """Number, rows and label of each of the :func:`new_deliveries`."""
-    for label, number in new_deliveries(rows, table).items():
+    for number, label in new_deliveries(rows, table).items():
         yield number, rows.where(F.col(DELIVERY) == number), label
 
 
@@ -37,6 +35,5 @@ def append_new_deliveries(
     """Append ``transform`` of all new deliveries in one pass. It must keep the delivery column."""
     table = AppendTable(store, name, transform(rows).schema, comment)
     pending = new_deliveries(rows, table)
-    added = transform(rows.where(F.col(DELIVERY).isin(list(pending.values()))))
-    table.write_each(added, F.concat(F.lit(_LABEL), F.col(DELIVERY).cast("string")), list(pending))
+    table.write_each(transform(rows.where(F.col(DELIVERY).isin(list(pending)))), DELIVERY, pending)
     return table

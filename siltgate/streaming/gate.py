@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from siltgate.functions.columns import is_among
 from siltgate.operators.rules import Action, RuleSet
 from siltgate.sources.files import DELIVERY
 from siltgate.sources.tables import AppendTable, WritableTable
@@ -51,8 +52,8 @@ class Gate:
             self.table.write(rows, label)
         elif not self.table.holds(label):
             counts = Observation()
-            marked = rows.withColumn("_kept", self.rules.keeps())
-            judged = marked.observe(counts, *self._counters())
+            flagged, flags = self.rules.evaluated_on(rows)
+            judged = flagged.withColumn("_kept", flags.keeps()).observe(counts, *_counters(flags))
             with self.table.writing(judged.where("_kept"), label):
                 verdict = Verdict(self.rules, **counts.get)
                 self._record({label: verdict})
@@ -84,14 +85,13 @@ class Gate:
             judged[prefix + json.dumps(verdict.delivery)] = verdict
             if verdict.broken_rules and not independent:
                 break
-        accepted = [name for name, verdict in judged.items() if not verdict.broken_rules]
+        accepted = {each.delivery: name for name, each in judged.items() if not each.broken_rules}
         refused = [verdict for verdict in judged.values() if verdict.broken_rules]
 
-        row_label = F.concat(F.lit(prefix), F.nvl(F.col(DELIVERY).cast("string"), F.lit("null")))
         self._record(judged)
         if self.quarantine:
-            self.quarantine.write_each(self.rules.quarantined(rows), row_label, accepted)
-        self.table.write_each(rows.where(self.rules.keeps()), row_label, accepted)
+            self.quarantine.write_each(self.rules.quarantined(rows), DELIVERY, accepted)
+        self.table.write_each(rows.where(self.rules.keeps()), DELIVERY, accepted)
         if refused:
             raise RuleViolation(self.table.name, refused)
         return {*published, *(verdict.delivery for verdict in judged.values())}
@@ -104,16 +104,18 @@ class Gate:
         self, rows: DataFrame, published: set[Delivery], expected: Iterable[Delivery]
     ) -> list[Verdict]:
         """One verdict per unpublished delivery, ascending. Rows without a number come first."""
-        unpublished = F.col(DELIVERY).isNull() | ~F.col(DELIVERY).isin(list(published - {None}))
+        unpublished = ~is_among(F.col(DELIVERY), published)
         verdicts = {number: Verdict.of_no_rows(self.rules, number) for number in expected}
-        for counts in rows.where(unpublished).groupBy(DELIVERY).agg(*self._counters()).collect():
+        per_delivery = rows.where(unpublished).groupBy(DELIVERY).agg(*_counters(self.rules))
+        for counts in per_delivery.collect():
             verdicts[counts[DELIVERY]] = Verdict(self.rules, **counts.asDict())
         order = sorted(verdicts.keys() - published, key=lambda number: (number is not None, number))
         return [verdicts[number] for number in order]
 
-    def _counters(self) -> list[Column]:
-        return [*self.rules.counters(), F.count_if(self.rules.keeps()).alias("kept_rows")]
-
     def _record(self, verdicts: dict[str, Verdict]) -> None:
         labelled = {f"{self.table.generation}.{label}": each for label, each in verdicts.items()}
         self._audit.record(self.table.name, labelled)
+
+
+def _counters(rules: RuleSet) -> list[Column]:
+    return [*rules.counters(), F.count_if(rules.keeps()).alias("kept_rows")]

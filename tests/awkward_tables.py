@@ -159,6 +159,9 @@ class _Tables:
             (f"z{workflow}", MOMENTS[-1], "create_update", (workflow, update, None), None, 2)
             for workflow, update in (("wf-main", "e"), ("w1", "f"), ("w2", None))
         ]
+        produces = json.dumps({"flow_definition": {"output_dataset": "traffic.gold_summary"}})
+        for name in ("wf-main", "w1"):
+            rows.append((name, MOMENTS[0], "flow_definition", (name, "a", None), produces, 2))
         for update, failed in zip("abcdefg", [1, 2, 3, 2, 2, 50, 0]):
             entry = {"name": "s", "dataset": "d1", "passed_records": 99, "failed_records": failed}
             details = json.dumps({"flow_progress": {"data_quality": {"expectations": [entry]}}})

@@ -26,7 +26,7 @@ def test_the_example_runs_refuses_and_reports(store, tmp_path, capsys):
 
     assert main(["report", *where, "--table", "customers"]) == 0
     report = capsys.readouterr().out.replace(" ", "")
-    assert "|customers|changes_checked|known_operation|0|1|" in report
+    assert "|changes_checked|known_operation|0|1|" in report
 
 
 def test_mistakes_in_a_definition_are_named():

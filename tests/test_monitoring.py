@@ -12,7 +12,7 @@ def test_stored_reports_equal_the_single_ones_and_a_rerun_replaces_them(spark, s
     events = read_dataset(spark, sample_dir, "run_events")
     monitoring.store_reports(store, events, workflow_id="wf-main")
     quality = monitoring.quality_report(spark, sample_dir).where("workflow_id = 'wf-main'")
-    assert bag(store.table("quality")) == bag(quality) != bag([])
+    assert bag(store.table("quality")) == bag(quality.drop("workflow_id")) != bag([])
     in_latest = "SELECT * FROM selected_events JOIN latest_update ON origin.update_id = update_id"
     definitions = spark.sql(f"{in_latest} WHERE event_type = 'flow_definition'")
     assert definitions.count() == store.table("lineage").count()

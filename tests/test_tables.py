@@ -1,4 +1,6 @@
 import os
+import re
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -102,8 +104,12 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, store, monkeypatch,
     assert set(before) - set(after) == {7}
 
     table.merge(spark.range(201).where(F.col("id").isin(after)), "empty_the_bucket", toggle)
+    expired = table.superseded_folders()
+    assert sorted(re.search(r"-(\w+)/_bucket", folder)[1] for folder in expired) == ["grow", "load"]
+    for folder in expired:
+        shutil.rmtree(folder.removeprefix("file:"))
+    reopened().merge(spark.range(200), "load", toggle)
     assert ids(reopened().read()) == sorted(set(range(201)) - set(before))
-    assert [folder.rpartition("-")[2] for folder in table.superseded_folders()] == ["load", "one"]
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_workspaces_are_removed(spark):

@@ -95,7 +95,7 @@ def test_a_failing_check_stores_no_table_and_holds_back_later_steps(spark, store
 
     events = store.table(AUDIT_TABLE)
     latest = event_log.of_latest_updates(events)
-    assert bag(reports.quality(latest)) == bag([("numbers", "uniqueness", "unique_n", 1, 1)])
+    assert bag(reports.quality(latest)) == bag([("uniqueness", "unique_n", 1, 1)])
     assert ("numbers", "copy", '["numbers"]') in bag(reports.lineage(latest))
     assert reports.runtime_versions(latest).first().runtime_version == spark.version
     updates = run_history.update_summaries(events).orderBy("started_at").collect()
