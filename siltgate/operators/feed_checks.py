@@ -23,12 +23,18 @@ def feed_problems(
     one change. Copies beyond the first are ``repeated``. Different changes with one key and
     sequence are in ``conflict``. ``first_delivery`` and ``last_delivery`` tell where to look.
     """
-    slot = [*feed.keys, SEQUENCE]
+    slot, unknown = [*feed.keys, SEQUENCE], ~is_true(known_operation)
+    # Most rows are alone in their slot and sound in themselves. A shuffle of hashes weeds them out.
+    hashed = rows.withColumn("_slot", F.xxhash64(*feed.keys, as_column(feed.sequence_by)))
+    crowded = hashed.groupBy("_slot").agg((F.count("*") > 1).alias("_crowded")).where("_crowded")
+    suspect = F.col("_crowded") | feed.defect().isNotNull() | unknown
+    suspects = join_lookup(hashed, crowded, ["_slot"], "left").where(suspect)
+
     span = {"first_delivery": F.min(DELIVERY), "last_delivery": F.max(DELIVERY)}
-    changes = rows.groupBy(*content).agg(
+    changes = suspects.groupBy(*content).agg(
         F.count("*").alias("copies"), *(value.alias(name) for name, value in span.items())
     )
-    changes = changes.withColumn(SEQUENCE, as_column(feed.sequence_by))
+    changes = materialize(changes.withColumn(SEQUENCE, as_column(feed.sequence_by)))
     contested = (
         changes.where(feed.has_key() & feed.has_sequence())
         .groupBy(*slot)
@@ -39,7 +45,7 @@ def feed_problems(
     counts = (
         F.when(~feed.has_sequence(), copies),
         F.when(~feed.has_key() & ~feed.is_truncate(), copies),
-        F.when(~is_true(known_operation), copies),
+        F.when(unknown, copies),
         copies - 1,
         F.when(F.col("contested"), copies),
     )

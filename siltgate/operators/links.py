@@ -32,9 +32,10 @@ def following(links: DataFrame, size: int, on: Sequence[str], folder: str) -> It
         return
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # A hub has over a quarter of one partition's links: there are at most four per partition.
-    shards = F.ceil(F.count("*") / (size / (4 * partitions))).cast("int")
-    hubs = links.groupBy(*on).agg(shards.alias("_shards")).where("_shards > 1")
+    # A shard holds 1/32 of a partition's links and a hub has over 4 shards, so there are fewer than
+    # 8 hubs per partition, whatever the size of the graph.
+    shards = F.ceil(F.count("*") / (size / (32 * partitions))).cast("int")
+    hubs = links.groupBy(*on).agg(shards.alias("_shards")).where("_shards > 4")
     hubs = F.broadcast(materialize(hubs, folder))
 
     def sharded(rows: DataFrame, shard: str) -> DataFrame:

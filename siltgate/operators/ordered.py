@@ -17,7 +17,7 @@ from siltgate.functions.columns import quoted, union_all
 from siltgate.session import slice_rows
 
 # Cuts over all keys together, which bounds their broadcast. With more rows, slices get longer.
-MAX_CUTS = 9_999
+MAX_CUTS = 8191
 
 
 def with_next(
@@ -128,14 +128,10 @@ def _sliced(
         {"_key": F.struct(*keys), "_position": F.struct(*order), "_slice": F.lit(0)}
     ).join(F.broadcast(cuts), "_key", "left")
     passed = "<=" if cut_opens_slice else "<"
-    # The slice is the number of cuts that the row has passed, found one decimal digit at a time.
-    for stride in (1000, 100, 10, 1):
-        digit = " ".join(
-            f"WHEN (get(_cuts, _slice + {skipped + stride - 1}).position {passed} _position) "
-            f"IS NOT TRUE THEN {skipped}"
-            for skipped in range(0, 9 * stride, stride)
-        )
-        placed = placed.withColumn("_slice", F.expr(f"_slice + CASE {digit} ELSE {9 * stride} END"))
+    # The slice is the number of cuts that the row has passed, found by an unrolled binary search.
+    for stride in (2**bit for bit in reversed(range(MAX_CUTS.bit_length()))):
+        beyond = f"get(_cuts, _slice + {stride - 1}).position {passed} _position"
+        placed = placed.withColumn("_slice", F.expr(f"_slice + if({beyond}, {stride}, 0)"))
     slices = F.coalesce(F.array_size("_cuts"), F.lit(0)) + 1
     return placed.withColumn("_slices", slices).drop("_key", "_position")
 

@@ -144,7 +144,7 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_distance(spark: SparkSession, data_dir: str, page: str = PAGE) -> DataFrame:
     """Every page from which links lead to ``page``: how many it takes, and the first to follow."""
     links = valid_referrals(read_dataset(spark, data_dir, "clickstream"))
-    backwards = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    backwards = links.select(F.col("dst").alias("src"), F.col("src").alias("dst")).distinct()
     origin = literal_rows(spark, [(page,)], "origin string")
     reached = distances_from(origin, backwards, hops_per_pass=3)
     return reached.select(F.col("node").alias("page"), "hops", F.col("via").alias("next_page"))
