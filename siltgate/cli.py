@@ -1,4 +1,4 @@
-"""The command line: run a workflow that is defined in a TOML file, or report on its runs."""
+"""The command line: run a workflow from its TOML file, list its tables, report on its runs."""
 
 import argparse
 import logging
@@ -13,7 +13,9 @@ from siltgate.session import build_session
 from siltgate.sources.store import Store
 from siltgate.streaming.audit import audit_table
 from siltgate.streaming.definitions import load_workflow
+from siltgate.streaming.steps import TableCheck
 from siltgate.streaming.verdicts import RuleViolation
+from siltgate.streaming.workflow import Workflow
 
 EXIT_REFUSED = 3
 
@@ -32,9 +34,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(store: Store, options: argparse.Namespace) -> None:
-    parameters = {name: _typed(value) for name, value in options.parameter}
-    workflow = load_workflow(options.definition.read_text(), dict(options.path), parameters)
-    workflow.run(store, only=options.only, full_refresh=options.full_refresh)
+    _workflow(options).run(store, only=options.only, full_refresh=options.full_refresh)
+
+
+def _list_tables(store: Store, options: argparse.Namespace) -> None:
+    workflow = _workflow(options)
+    names = [step.name for step in workflow.steps if not isinstance(step, TableCheck)]
+    workflow.declare(store).inventory(names).show(len(names), truncate=False)
 
 
 def _report(store: Store, options: argparse.Namespace) -> None:
@@ -47,6 +53,11 @@ def _report(store: Store, options: argparse.Namespace) -> None:
         into.table(name).show(truncate=False)
 
 
+def _workflow(options: argparse.Namespace) -> Workflow:
+    parameters = {name: _typed(value) for name, value in options.parameter}
+    return load_workflow(options.definition.read_text(), dict(options.path), parameters)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -67,19 +78,23 @@ def _parser() -> argparse.ArgumentParser:
     located.add_argument("--storage", required=True, help="folder of the workflow's tables")
     located.add_argument("--database", help="catalog database that names the tables")
     pairs = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    defined = argparse.ArgumentParser(add_help=False, parents=[located])
+    defined.add_argument("definition", type=Path, help="TOML file that defines the workflow")
+    defined.add_argument("--path", **pairs, help="landing folder of some of the workflow's files")
+    defined.add_argument("--parameter", **pairs, help="value of a :NAME marker in the SQL")
     tables = {"nargs": "+", "metavar": "TABLE"}
 
     parser = argparse.ArgumentParser(prog="siltgate", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[located], help="take in what is new")
+    run = commands.add_parser("run", parents=[defined], help="take in what is new")
     run.set_defaults(command=_run)
-    run.add_argument("definition", type=Path, help="TOML file that defines the workflow")
-    run.add_argument("--path", **pairs, help="landing folder of some of the workflow's files")
-    run.add_argument("--parameter", **pairs, help="value of a :NAME marker in the SQL")
     run.add_argument("--only", **tables, help="refresh just these")
     run.add_argument("--full-refresh", **tables, default=[], help="rebuild these and dependents")
 
+    listing = commands.add_parser("tables", parents=[defined], help="list the workflow's tables")
+    listing.set_defaults(command=_list_tables)
+
     report = commands.add_parser("report", parents=[located], help="report on the audit table")
     report.set_defaults(command=_report)
     subject = report.add_mutually_exclusive_group(required=True)

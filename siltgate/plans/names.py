@@ -19,7 +19,7 @@ from siltgate.sources.store import Store
 from siltgate.sources.tables import replace_table
 from siltgate.streaming.audit import delivery_status
 from siltgate.streaming.definitions import load_workflow
-from siltgate.streaming.deliveries import each_new_delivery
+from siltgate.streaming.deliveries import for_each_new_delivery
 from siltgate.streaming.steps import MaterializedView, Source, StreamingTable
 from siltgate.streaming.summaries import Summary, SummaryTarget
 from siltgate.streaming.targets import CurrentTarget
@@ -87,14 +87,16 @@ def refresh_valid_names(store: Store, raw: Source, max_year: int, full: bool = F
 
 def refresh_name_totals(store: Store, names: DataFrame) -> DataFrame:
     """Add each new delivery of raw ``names`` to the stored births per year and name."""
-    summary = Summary(
-        ["year", "first_name"],
-        sums={"total_count": "count", "source_rows": F.lit(1)},
-    )
+    keys = ["year", "first_name"]
+
+    def subtotals(rows: DataFrame) -> DataFrame:
+        by_delivery = counted(rows).groupBy(*keys, DELIVERY)
+        return by_delivery.agg(F.sum("count").alias("births"), F.count("*").alias("rows"))
+
+    summary = Summary(keys, sums={"total_count": "births", "source_rows": "rows"})
     comment = "Births per year and first name."
-    target = SummaryTarget(store, "name_totals", counted(names), summary, comment)
-    for _, rows, label in each_new_delivery(names, target.table):
-        target.merge(counted(rows), label)
+    target = SummaryTarget(store, "name_totals", subtotals(names), summary, comment)
+    for_each_new_delivery(names, target.table, target.merge, subtotals)
     return target.table.read()
 
 
@@ -103,8 +105,7 @@ def upsert_name_counts(store: Store, names: DataFrame) -> DataFrame:
     feed = ChangeFeed(["year", "first_name", "county", "sex"], sequence_by=DELIVERY)
     comment = "The most recently stated count of each year, name, county and sex."
     target = CurrentTarget(store, "name_counts", counted(names), feed, comment)
-    for _, rows, label in each_new_delivery(names, target.table):
-        target.merge(counted(rows), label)
+    for_each_new_delivery(names, target.table, target.merge, counted)
     return target.table.read()
 
 

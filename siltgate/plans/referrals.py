@@ -11,7 +11,7 @@ from siltgate.operators import sketches
 from siltgate.operators.graphs import distances_from
 from siltgate.operators.page_rank import page_rank
 from siltgate.operators.ranking import top_per_group
-from siltgate.operators.rules import Action, Rule, required
+from siltgate.operators.rules import Action, Rule, RuleSet, required
 from siltgate.sources.datasets import dataset_files, read_dataset
 from siltgate.sources.files import DELIVERY, Files
 from siltgate.sources.literals import literal_rows
@@ -31,6 +31,12 @@ FILE_COLUMNS = (
 )
 
 
+def referral_rules(bad_counts: Action = Action.FAIL) -> RuleSet:
+    """The rules of the prepared table."""
+    titled = required("valid_current_page_title", "current_page_title")
+    return RuleSet([titled, Rule("valid_count", "click_count > 0", bad_counts)])
+
+
 def ingest_referrals(spark: SparkSession, source: str, storage: str) -> Store:
     """Append the JSON files that are new in ``source`` to the raw table, values as text."""
     return Workflow("referrals", [_raw_table(source)]).run(Store(spark, storage))
@@ -186,10 +192,7 @@ def _prepared_table(
         PREPARED,
         reads=raw,
         query=prepare,
-        rules=[
-            required("valid_current_page_title", "current_page_title"),
-            Rule("valid_count", "click_count > 0", bad_counts),
-        ],
+        rules=referral_rules(bad_counts),
         per_delivery=True,
         leave_out=["n"] if keep_delivery else ["n", DELIVERY],
         comment="Referrals with a checked, typed click count.",

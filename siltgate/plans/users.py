@@ -15,7 +15,7 @@ from siltgate.sources.files import DELIVERY, Files
 from siltgate.sources.literals import literal_rows
 from siltgate.sources.store import Store
 from siltgate.sources.tables import AppendTable, replace_table
-from siltgate.streaming.deliveries import each_new_delivery
+from siltgate.streaming.deliveries import for_each_new_delivery
 from siltgate.streaming.drain import drain
 from siltgate.streaming.steps import CurrentTable, HistoryTable, Source, Step, StreamingTable
 from siltgate.streaming.summaries import Summary, SummaryTarget
@@ -118,9 +118,12 @@ def publish_net_changes(store: Store, changes: DataFrame) -> DataFrame:
     columns = "delivery int, user_id bigint, change_type string, user_name string, city string"
     schema, comment = StructType.fromDDL(columns), "What each delivery changed in the users."
     published = AppendTable(store, "user_net_changes", schema, comment, owner=users.table)
-    for number, rows, label in each_new_delivery(changes, published):
-        users.merge(rows, label)
-        published.write(users.net_changes(label).withColumn(DELIVERY, F.lit(number)), label)
+
+    def update(delivery: DataFrame, label: str) -> None:
+        users.merge(delivery, label)
+        published.write(users.net_changes(label).withColumn(DELIVERY, F.lit(int(label))), label)
+
+    for_each_new_delivery(changes, published, update)
     return published.read()
 
 

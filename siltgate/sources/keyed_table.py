@@ -149,7 +149,7 @@ class KeyedTable(StoredTable):
         }
 
     def _rows_of(self, partitions: Iterable[Partition]) -> DataFrame:
-        return self.store.spark.read.schema(self.schema).parquet(*map(self._folder, partitions))
+        return self.store.read_folders(self.schema, map(self._folder, partitions))
 
     def _folder(self, partition: Partition) -> str:
         return f"{self._versions.folder(partition.version)}/_bucket={partition.bucket}"

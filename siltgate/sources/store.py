@@ -2,13 +2,14 @@
 
 import hashlib
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltgate.functions.columns import quoted, sql_string
+from siltgate.functions.columns import quoted, sql_string, union_all
 from siltgate.sources.folders import Folders
 from siltgate.sources.scratch import scratch_folder
 
@@ -43,6 +44,25 @@ class Store:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.identifier(name))
 
+    def read_folders(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        """The Parquet rows in any number of folders, also none."""
+        if paths := list(folders):
+            return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def inventory(self, names: Iterable[str]) -> DataFrame:
+        """``table_name``, ``comment``, ``column_names`` and ``row_count`` of declared tables."""
+        catalog = self.spark.catalog
+        return union_all(
+            self.table(name).agg(
+                F.lit(name).alias("table_name"),
+                F.lit(catalog.getTable(self.identifier(name)).description).alias("comment"),
+                F.lit(",".join(self.table(name).columns)).alias("column_names"),
+                F.count("*").alias("row_count"),
+            )
+            for name in names
+        )
+
     def staging(self) -> AbstractContextManager[str]:
         """A folder that no reader sees; whatever is not moved out of it is discarded."""
         return self.folders.temporary(f"{self.location}/_staging")

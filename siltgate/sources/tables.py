@@ -123,7 +123,7 @@ class AppendTable(WritableTable):
         return [name.removeprefix("batch-") for name in self._folders.names(self._data)]
 
     def read_batches(self, labels: Sequence[str]) -> DataFrame:
-        return self.store.spark.read.schema(self.schema).parquet(*map(self._folder, labels))
+        return self.store.read_folders(self.schema, map(self._folder, labels))
 
     def write_each(self, rows: DataFrame, by: str, labels: Mapping[int | None, str]) -> None:
         """Publish one batch per number in the column ``by``, in the order given, in one pass.

@@ -1,39 +1,55 @@
-"""Incremental work on a batch table that grows by whole, numbered deliveries."""
+"""Incremental work on a batch table that grows by whole, numbered deliveries.
 
-from collections.abc import Callable, Iterator
+Only the deliveries' numbers are ever collected. A ``transform`` has to keep the delivery column.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.sources.files import DELIVERY
+from siltgate.sources.scratch import workspace
 from siltgate.sources.store import Store
 from siltgate.sources.tables import AppendTable, StoredTable
 
-
-def new_deliveries(rows: DataFrame, table: StoredTable) -> dict[int, str]:
-    """Number and label of each delivery in ``rows`` that ``table`` does not hold, ascending."""
-    numbers = [number for (number,) in rows.select(DELIVERY).distinct().collect()]
-    if None in numbers:
-        raise ValueError(f"rows for {table.name} must all have a delivery number")
-    labelled = {number: f"delivery.{number}" for number in sorted(numbers)}
-    return {number: label for number, label in labelled.items() if not table.holds(label)}
+Transform = Callable[[DataFrame], DataFrame]
 
 
-def each_new_delivery(rows: DataFrame, table: StoredTable) -> Iterator[tuple[int, DataFrame, str]]:
-    """Number, rows and label of each of the :func:`new_deliveries`."""
-    for number, label in new_deliveries(rows, table).items():
-        yield number, rows.where(F.col(DELIVERY) == number), label
+def for_each_new_delivery(
+    rows: DataFrame,
+    target: StoredTable,
+    handle: Callable[[DataFrame, str], object],
+    transform: Transform = lambda rows: rows,
+) -> None:
+    """Pass each delivery that ``target`` lacks to ``handle``, ascending, labelled by its number.
+
+    A backlog is first sorted into one folder per delivery, so that a table which is not laid out
+    by delivery is scanned once rather than once for each of them.
+    """
+    pending = _new_deliveries(rows, target)
+    backlog = transform(rows.where(F.col(DELIVERY).isin(list(pending))))
+    with workspace(rows.sparkSession) as folder:
+        if len(pending) > 1:
+            backlog.write.parquet(folder, partitionBy=DELIVERY)
+            schema = backlog.schema.toNullable()
+            backlog = rows.sparkSession.read.schema(schema).parquet(folder).to(schema)
+        for number, label in pending.items():
+            handle(backlog.where(F.col(DELIVERY) == number), label)
 
 
 def append_new_deliveries(
-    store: Store,
-    name: str,
-    rows: DataFrame,
-    transform: Callable[[DataFrame], DataFrame],
-    comment: str,
+    store: Store, name: str, rows: DataFrame, transform: Transform, comment: str
 ) -> AppendTable:
-    """Append ``transform`` of all new deliveries in one pass. It must keep the delivery column."""
+    """Append ``transform`` of all the deliveries that a table lacks, in one pass."""
     table = AppendTable(store, name, transform(rows).schema, comment)
-    pending = new_deliveries(rows, table)
+    pending = _new_deliveries(rows, table)
     table.write_each(transform(rows.where(F.col(DELIVERY).isin(list(pending)))), DELIVERY, pending)
     return table
+
+
+def _new_deliveries(rows: DataFrame, table: StoredTable) -> dict[int, str]:
+    numbers = [number for (number,) in rows.select(DELIVERY).distinct().collect()]
+    if None in numbers:
+        raise ValueError(f"rows for {table.name} must all have a delivery number")
+    return {number: str(number) for number in sorted(numbers) if not table.holds(str(number))}
