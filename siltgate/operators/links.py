@@ -1,11 +1,16 @@
-"""The edges of a graph, laid out once for the many joins of an iterative algorithm."""
+"""What the iterative graph algorithms share: following links, pass after pass.
+
+Each pass is one Spark query whose result is stored, which keeps plans short, survives the loss of
+executors, and lets Spark plan with measured sizes.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltgate.functions.columns import union_all
 from siltgate.session import slice_rows
 from siltgate.sources.scratch import materialize, materialize_measuring
 
@@ -13,9 +18,12 @@ Follow = Callable[[DataFrame], DataFrame]
 
 # A graph of no more slices than this is not worth laying out: none of its nodes can be a burden.
 SMALL_GRAPH_SLICES = 25
+# Links followed in one pass. More means fewer passes, but more nodes that are visited again.
+HOPS_PER_PASS = 5
 
 
 def store_links(links: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """The links, stored, and how many they are."""
     return materialize_measuring(links, F.count("*"), folder)
 
 
@@ -50,3 +58,28 @@ def following(links: DataFrame, size: int, on: Sequence[str], folder: str) -> It
         yield lambda senders: laid_out.join(sharded(senders, every_shard), key)
     finally:
         laid_out.unpersist()
+
+
+def spread_minimum(
+    state: DataFrame, follow: Follow, step: Column, folder: str, hops_per_pass: int = HOPS_PER_PASS
+) -> DataFrame:
+    """Send ``step`` along the links until each ``node`` has the least ``value`` it can get.
+
+    Rows with different values of ``search`` share the passes but do not affect one another.
+    """
+    frontier, place = state, ["search", "node"]
+    # A value that was first offered before the last hop of a pass has already been sent on.
+    unsent = F.col("hop") == hops_per_pass
+    while True:
+        offers = [state.withColumn("hop", F.lit(0))]
+        for hop in range(1, hops_per_pass + 1):
+            sent = follow(frontier).select("search", "dst", step).toDF(*place, "value")
+            frontier = sent.groupBy(*place).agg(F.min("value").alias("value"))
+            offers.append((frontier if hop < hops_per_pass else sent).withColumn("hop", F.lit(hop)))
+        best = union_all(offers).groupBy(*place).agg(F.min(F.struct("value", "hop")).alias("best"))
+        stored, pending = materialize_measuring(
+            best.select(*place, "best.*"), F.count_if(unsent), folder
+        )
+        state, frontier = stored.drop("hop"), stored.where(unsent).drop("hop")
+        if not pending:
+            return state

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from siltgate.functions.json_values import json_array, json_text
 from siltgate.functions.times import seconds_between
-from siltgate.operators import event_log, graphs
+from siltgate.operators import event_log
+from siltgate.operators.cycles import depths_and_cycles
+from siltgate.operators.distances import all_distances, distances_from
 from siltgate.operators.event_log import EVENT_ORDER, PAYLOAD, UPDATE
 from siltgate.operators.joins import join_lookup
 from siltgate.sources.datasets import read_dataset
@@ -20,14 +22,14 @@ def lineage_edges(events: DataFrame) -> DataFrame:
 
 def lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that each dataset depends on, directly or not, with the fewest steps between."""
-    paths = graphs.all_distances(lineage_edges(read_dataset(spark, data_dir, "run_events")))
+    paths = all_distances(lineage_edges(read_dataset(spark, data_dir, "run_events")))
     return paths.select(F.col("dst").alias("dataset"), F.col("src").alias("upstream"), "hops")
 
 
 def lineage_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dataset's longest chain of inputs, and whether it depends on itself."""
     edges = lineage_edges(read_dataset(spark, data_dir, "run_events"))
-    return graphs.depths_and_cycles(edges).withColumnRenamed("node", "dataset")
+    return depths_and_cycles(edges).withColumnRenamed("node", "dataset")
 
 
 def quality_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def quality_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     return (
-        graphs.distances_from(failing, lineage_edges(events))
+        distances_from(failing, lineage_edges(events))
         .groupBy(F.col("node").alias("dataset"))
         .agg(F.count("*").alias("failing_upstreams"), F.min("hops").alias("nearest_hops"))
     )

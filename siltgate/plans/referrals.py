@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siltgate.functions.columns import total, union_all
 from siltgate.functions.text import to_int32
 from siltgate.operators import sketches
-from siltgate.operators.graphs import distances_from
+from siltgate.operators.distances import distances_from
 from siltgate.operators.page_rank import page_rank
 from siltgate.operators.ranking import top_per_group
 from siltgate.operators.rules import Action, Rule, RuleSet, required

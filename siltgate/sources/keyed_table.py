@@ -79,9 +79,9 @@ class KeyedTable(StoredTable):
         buckets = self._buckets_needed()
         touched, small_batch = self._layout.partitions, False
         if 1 < buckets == self._layout.buckets and not everywhere:
-            named, size = batch.agg(F.collect_set(self._bucket(buckets)), F.count("*")).first()
+            numbers, size = batch.agg(F.collect_set(self._bucket(buckets)), F.count("*")).first()
+            named, small_batch = set(numbers), size <= MAX_BROADCAST_KEYS
             touched = frozenset(each for each in touched if each.bucket in named)
-            small_batch = size <= MAX_BROADCAST_KEYS
 
         stored = self._rows_of(touched)
         if small_batch:

@@ -18,7 +18,7 @@ class Store:
     """Tables, stream checkpoints and remembered schemas under one folder.
 
     The folder is the truth. Catalog entries only point into it and are declared again by every
-    run, so a store works with or without a lasting metastore. One run writes to it at a time.
+    run, so a store needs no lasting metastore. One run writes to it at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -27,9 +27,10 @@ class Store:
         self.location = self.folders.absolute(location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:12]
         self.database = database or f"siltgate_{digest}"
+        # The database gets an empty folder of its own, so that dropping it cannot delete any rows.
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} "
-            f"LOCATION {sql_string(self.location)}"
+            f"LOCATION {sql_string(self.location + '/_database')}"
         )
 
     @classmethod

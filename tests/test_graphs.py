@@ -2,10 +2,14 @@ import random
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from siltgate.operators.graphs import all_distances, depths_and_cycles, distances_from
+from siltgate.operators.cycles import depths_and_cycles
+from siltgate.operators.distances import all_distances, distances_from
+from siltgate.operators.links import following, store_links
 from siltgate.operators.page_rank import page_rank
 from siltgate.sources.literals import literal_rows
+from siltgate.sources.scratch import workspace
 from tests.comparing import assert_same_rows, bag
 
 
@@ -83,3 +87,15 @@ def test_page_rank_with_a_sharded_hub_and_dead_ends(spark):
 
     ranked = page_rank(literal_rows(spark, links, "src int, dst int, weight int"), iterations=3)
     assert_same_rows(ranked, scores.items())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_links_of_a_hub_are_followed_by_all_tasks(spark):
+    star = spark.range(40_000).selectExpr("0L AS node", "id AS dst")
+    with workspace(spark) as folder:
+        links, size = store_links(star, folder)
+        with following(links, size, ["node"], folder) as follow:
+            followed = follow(spark.range(1).toDF("node"))
+            loads = dict(followed.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(loads.values()) == 40_000
+    assert max(loads.values()) < 10_000

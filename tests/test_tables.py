@@ -51,8 +51,9 @@ def test_a_snapshot_can_be_computed_from_itself(spark, store):
 @pytest.mark.parametrize("kind", [AppendTable, SnapshotTable])
 def test_tables_outlive_the_catalog(spark, tmp_path, kind):
     location, schema = str(tmp_path / "a store"), spark.range(0).schema
-    kind(Store(spark, location), "numbers", schema, "").write(spark.range(2), "first")
-    reopened = kind(Store(spark, location, f"other_{kind.__name__}"), "numbers", schema, "")
+    kind(Store(spark, location, "passing"), "numbers", schema, "").write(spark.range(2), "first")
+    spark.sql("DROP DATABASE passing CASCADE")
+    reopened = kind(Store(spark, location), "numbers", schema, "")
     assert reopened.holds("first")
     assert ids(reopened.read()) == [0, 1]
 
