@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 Expression = str | Column
 
@@ -56,6 +57,15 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def is_orderable(kind: DataType) -> bool:
+    """Whether Spark can sort, compare and hash values of a type."""
+    if isinstance(kind, StructType):
+        return all(is_orderable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return is_orderable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
 def quoted(name: str) -> str:
     """An identifier that Spark takes literally, dots and backticks included."""
     return "`" + name.replace("`", "``") + "`"

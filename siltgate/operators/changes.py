@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import Expression, all_of, as_column, is_true, quoted, union_all
+from siltgate.functions.columns import Expression, all_of, as_column, is_orderable, is_true, quoted
 from siltgate.operators.ordered import runs, successions
 
 SEQUENCE = "_sequence"
@@ -61,8 +61,9 @@ class ChangeFeed:
         return F.when(~self.has_sequence(), "null_sequence").when(keyless, "null_key")
 
     def defective(self, rows: DataFrame) -> DataFrame:
-        """The rows that cannot be merged, with the ``reason``."""
-        return rows.withColumn("reason", self.defect()).where(F.col("reason").isNotNull())
+        """The rows that cannot be merged, with the ``reject_reason``."""
+        defect = self.defect()
+        return rows.where(defect.isNotNull()).withColumn("reject_reason", defect)
 
     def truncates(self, rows: DataFrame) -> DataFrame:
         """The sequences at which the feed truncates."""
@@ -89,7 +90,10 @@ class ChangeFeed:
 
     def steps(self, rows: DataFrame) -> DataFrame:
         """The winning one of the :meth:`changes` for each key and sequence."""
-        return _winners(self.changes(rows), [*self.keys, SEQUENCE], [DELETED])
+        changes = self.changes(rows)
+        if taken := _lowered(changes.columns) & {VALID_FROM, VALID_TO}:
+            raise ValueError(f"a history needs these column names for itself: {sorted(taken)}")
+        return _winners(changes, [*self.keys, SEQUENCE], [DELETED])
 
     def chained(self, steps: DataFrame) -> DataFrame:
         """Give :meth:`steps` their key's next sequence as ``valid_to``.
@@ -97,7 +101,7 @@ class ChangeFeed:
         They may come from a few batches, and a change that is in several of them counts once.
         """
         steps = steps.drop(VALID_TO)
-        ties = [DELETED, *_columns_except(steps, [*self.keys, SEQUENCE, DELETED])]
+        ties = [DELETED, *_sort_keys_except(steps, [*self.keys, SEQUENCE, DELETED])]
         return successions(steps, self.key_columns, SEQUENCE, ties, VALID_TO)
 
     def current(self, rows: DataFrame) -> DataFrame:
@@ -124,10 +128,9 @@ class ChangeFeed:
     def history_at(self, rows: DataFrame, sequence: Any) -> DataFrame:
         """The versions in force at ``sequence``, by one aggregation instead of a whole history."""
         changes = self.changes(rows)
-        values = _columns_except(changes, [*self.keys, SEQUENCE, DELETED])
         reached = F.col(SEQUENCE) <= F.lit(sequence)
         around = changes.groupBy(*self.key_columns).agg(
-            F.max(F.when(reached, F.struct(SEQUENCE, DELETED, *values))).alias("_winner"),
+            _winner(changes, self.keys, [SEQUENCE, DELETED], among=reached),
             F.min(F.when(~reached, F.col(SEQUENCE))).alias(VALID_TO),
         )
         return (
@@ -140,33 +143,47 @@ class ChangeFeed:
 
 def net_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What turns one state of a keyed table into another: keys, ``change_type``, new values."""
-    values = F.struct(F.lit(True).alias("_held"), *_columns_except(after, keys))
     key_columns = [quoted(key) for key in keys]
+    content = F.struct(F.lit(True), *_sort_keys_except(after, keys))
     old, new = F.col("_old"), F.col("_new")
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    sides = [
-        before.select(*key_columns, values.alias("_old")),
-        after.select(*key_columns, values.alias("_new")),
-    ]
     return (
-        union_all(sides)
-        .groupBy(*key_columns)
-        .agg(F.max(old).alias("_old"), F.max(new).alias("_new"))
+        before.select(*key_columns, content.alias("_old"))
+        .join(after.withColumn("_new", content), list(keys), "full")
         .where(~old.eqNullSafe(new))
-        .select(*key_columns, kind.alias("change_type"), "_new.*")
-        .drop("_held")
+        .select(*key_columns, kind.alias("change_type"), *_columns_except(after, keys))
     )
 
 
 def _winners(changes: DataFrame, by: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    rank = F.struct(*precedence, *_columns_except(changes, [*by, *precedence]))
     group = [quoted(name) for name in by]
     # Spark sorts to take a maximum of structs, and sorts fast only on a telling first column.
     spread = [F.hash(*group)] if len(group) > 1 else []
-    winners = changes.groupBy(*spread, *group).agg(F.max(rank).alias("_winner"))
+    winners = changes.groupBy(*spread, *group).agg(_winner(changes, by, precedence, F.lit(True)))
     return winners.select(*group, "_winner.*").select(*map(quoted, changes.columns))
 
 
+def _winner(
+    changes: DataFrame, by: Sequence[str], precedence: Sequence[str], among: Column
+) -> Column:
+    """Aggregate ``_winner``: the greatest change by ``precedence``, then by its other values."""
+    settled = [*by, *precedence]
+    change = F.when(among, F.struct(*precedence, *_columns_except(changes, settled)))
+    if is_orderable(changes.schema):
+        return F.max(change).alias("_winner")
+    rank = F.when(among, F.struct(*precedence, *_sort_keys_except(changes, settled)))
+    return F.max_by(change, rank).alias("_winner")
+
+
+def _sort_keys_except(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    """The other columns, with JSON text standing in for those that Spark cannot order."""
+    return [
+        F.col(quoted(each.name)) if is_orderable(each.dataType) else F.to_json(quoted(each.name))
+        for each in rows.schema
+        if each.name.lower() not in _lowered(names)
+    ]
+
+
 def _columns_except(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [quoted(column) for column in rows.columns if column.lower() not in _lowered(names)]
 

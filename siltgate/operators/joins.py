@@ -1,18 +1,60 @@
-"""Joins of a large table with a computed lookup."""
+"""Joins in which one key may be on a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from siltgate.sources.scratch import materialize
+from siltgate.functions.columns import is_orderable, quoted
+from siltgate.session import broadcast_bytes, shuffle_partitions, slice_rows
+from siltgate.sources.folders import Folders
+from siltgate.sources.scratch import materialize, scratch_folder
+
+SHARD = "_shard"
+# The keys that get shards, which bounds their broadcast. Any other is on under 0.1% of the rows.
+MAX_HOT_KEYS = 1000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join with a lookup that has one row per key, however large it is and however hot a key.
+    """An inner, left, semi or anti join with a ``lookup`` that has few rows per key.
 
-    The lookup is computed and stored first, so that Spark plans with its measured size. Below
-    ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast and ``rows`` is never shuffled. Above
-    it, both sides are plain shuffles, whose hot partitions adaptive execution splits. It cannot
-    split a join that sits directly on the aggregation which made the lookup.
+    The lookup is computed and stored first, which measures it. Within the session's broadcast
+    threshold, ``rows`` is never shuffled. Beyond it, keys that are frequent in a sample of ``rows``
+    are salted: their rows are spread over shards, and their lookup rows are copied to each.
     """
-    return rows.join(materialize(lookup), list(on), how)
+    spark, on = rows.sparkSession, list(on)
+    folder = scratch_folder(spark, "lookup")
+    lookup = materialize(lookup, folder)
+    if Folders(spark, folder).size(folder) <= broadcast_bytes(spark):
+        return rows.join(F.broadcast(lookup), on, how)
+
+    sample = rows.select(whole_key(on)).sample(fraction=1 / slice_rows(spark), seed=0)
+    frequent = sample.groupBy("_key").count().where("count > 1")
+    shards = F.least("count", F.lit(8 * shuffle_partitions(spark))).alias("_shards")
+    hot = materialize(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_key", shards))
+    content = [quoted(column.name) for column in rows.schema if is_orderable(column.dataType)]
+    salted = in_one_shard(rows, hot, on, by=content)
+    return salted.join(in_every_shard(lookup, hot, on), [*on, SHARD], how).drop(SHARD)
+
+
+def whole_key(on: Sequence[str]) -> Column:
+    """A key as one value that equals itself even with nulls in it, since those can be hot too."""
+    return F.struct(*on).alias("_key")
+
+
+def in_one_shard(
+    rows: DataFrame, hot: DataFrame, on: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Put each row in one of its key's shards. ``hot`` lists a bounded set of ``_key, _shards``."""
+    shard = F.when(F.col("_shards") > 1, F.pmod(F.hash(*by), "_shards")).otherwise(0)
+    return _sharded(rows, hot, on, shard)
+
+
+def in_every_shard(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Copy each row to all of its key's shards."""
+    return _sharded(rows, hot, on, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+
+
+def _sharded(rows: DataFrame, hot: DataFrame, on: Sequence[str], shard: Column) -> DataFrame:
+    marked = rows.select("*", whole_key(on)).join(F.broadcast(hot), "_key", "left")
+    return marked.fillna(1, ["_shards"]).withColumn(SHARD, shard).drop("_key", "_shards")

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import union_all
-from siltgate.session import slice_rows
+from siltgate.operators.joins import SHARD, in_every_shard, in_one_shard, whole_key
+from siltgate.session import shuffle_partitions, slice_rows
 from siltgate.sources.scratch import materialize, materialize_measuring
 
 Follow = Callable[[DataFrame], DataFrame]
@@ -39,23 +40,15 @@ def following(links: DataFrame, size: int, on: Sequence[str], folder: str) -> It
         yield lambda senders: links.join(senders, list(on))
         return
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions, key = shuffle_partitions(spark), [*on, SHARD]
     # A shard holds 1/32 of a partition's links and a hub has over 4 shards, so there are fewer than
     # 8 hubs per partition, whatever the size of the graph.
-    shards = F.ceil(F.count("*") / (size / (32 * partitions))).cast("int")
-    hubs = links.groupBy(*on).agg(shards.alias("_shards")).where("_shards > 4")
-    hubs = F.broadcast(materialize(hubs, folder))
-
-    def sharded(rows: DataFrame, shard: str) -> DataFrame:
-        counted = rows.join(hubs, list(on), "left").fillna(1, ["_shards"])
-        return counted.withColumn("_shard", F.expr(shard)).drop("_shards")
-
-    key = [*on, "_shard"]
-    laid_out = sharded(links, "pmod(hash(dst), _shards)").repartition(partitions, *key)
+    shards = F.ceil(F.count("*") / (size / (32 * partitions))).alias("_shards")
+    hubs = materialize(links.groupBy(whole_key(on)).agg(shards).where("_shards > 4"), folder)
+    laid_out = in_one_shard(links, hubs, on, by=["dst"]).repartition(partitions, *key)
     laid_out = laid_out.sortWithinPartitions(*key).persist()
     try:
-        every_shard = "explode(sequence(0, _shards - 1))"
-        yield lambda senders: laid_out.join(sharded(senders, every_shard), key)
+        yield lambda senders: laid_out.join(in_every_shard(senders, hubs, on), key)
     finally:
         laid_out.unpersist()
 

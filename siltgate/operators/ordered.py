@@ -28,7 +28,7 @@ def with_next(
 
 
 def successions(
-    rows: DataFrame, keys: Sequence[str], order: str, ties: Sequence[str], name: str
+    rows: DataFrame, keys: Sequence[str], order: str, ties: Sequence[str | Column], name: str
 ) -> DataFrame:
     """Keep, per key and ``order``, the row that is last by ``ties``, and add the next ``order``."""
     chained = _with_neighbour(rows, keys, [order], F.col(order), name, "lead", ties)
@@ -143,7 +143,7 @@ def _with_neighbour(
     value: Column,
     name: str,
     shift: str,
-    ties: Sequence[str] = (),
+    ties: Sequence[str | Column] = (),
 ) -> DataFrame:
     """The neighbour across the border of a slice is the cut itself, which carries its value."""
     forward = shift == "lead"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltgate.sources.scratch import materialize
+from siltgate.operators.joins import join_lookup
 
 
 def top_per_group(
@@ -28,10 +28,9 @@ def position_among(
     The position is the number of rows that are level or ahead, or null if there are none. They are
     counted, not sorted: each row of ``field`` is only compared with the few of its group.
     """
-    few = materialize(few)
     rivals = field.select(*group, F.col(standing).alias("_rival"))
     positions = (
-        rivals.join(few.select(*group, standing).distinct(), list(group))
+        join_lookup(rivals, few.select(*group, standing).distinct(), group, "inner")
         .where(F.col("_rival") <= F.col(standing))
         .groupBy(*group, standing)
         .agg(F.count("*").cast("int").alias(name))

@@ -1,7 +1,7 @@
 """Parsing uploaded lines that come with no schema and cannot be trusted to be well formed.
 
-Input rows have ``source_file``, ``line_no`` (from 1) and ``raw_line``. Every line is parsed where
-it lies: no file is ever gathered in one task, and no line stops the job.
+Input rows have a ``raw_line`` and, for CSV, its ``source_file`` and ``line_no`` (from 1). Every
+line is parsed where it lies: no file is ever gathered in one task, and no line stops the job.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import is_true
+from siltgate.functions.columns import is_true, quoted
 from siltgate.functions.json_values import last_field, with_json_fields
 from siltgate.functions.text import csv_is_whole, csv_tokens, csv_unquote, snake_case
 from siltgate.operators.joins import join_lookup
@@ -22,7 +22,7 @@ def of_file_type(lines: DataFrame, suffix: str) -> DataFrame:
 
 
 def parse_json_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Read settled ``columns``, as text, from each non-empty line.
+    """Read settled ``columns``, as text, from each non-empty line, keeping its other columns.
 
     ``new_fields`` lists any other top-level names. ``raw_line`` is kept where it holds something
     that the columns do not: on lines with new fields, and on those that are not ``well_formed``.
@@ -30,7 +30,7 @@ def parse_json_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     fields = F.col("fields")
     extra = F.sort_array(F.array_except(fields["names"], F.lit(list(columns))))
     return with_json_fields(lines.where(F.col("raw_line") != ""), "raw_line", "fields").select(
-        *LINE_ID,
+        *(quoted(name) for name in lines.columns if name != "raw_line"),
         fields.isNotNull().alias("well_formed"),
         *(last_field(fields, name).alias(name) for name in columns),
         F.array_join(extra, ",").alias("new_fields"),

@@ -8,8 +8,8 @@ from siltgate.functions.json_values import json_integer, json_number, json_text
 from siltgate.functions.times import seconds_between
 from siltgate.operators import event_log
 from siltgate.operators.event_log import EVENT_ORDER, PAYLOAD, UPDATE
+from siltgate.operators.joins import join_lookup
 from siltgate.operators.ordered import with_next, with_previous
-from siltgate.sources.scratch import materialize
 
 RESIZE_OUTCOMES = ("SUCCEEDED", "PARTIALLY_SUCCEEDED", "FAILED")
 
@@ -129,7 +129,7 @@ def lineage_changes(events: DataFrame) -> DataFrame:
     )
     edges = event_log.dependencies(event_log.update_payloads(events, "flow_definition"))
     return (
-        edges.join(materialize(votes), UPDATE)
+        join_lookup(edges, votes, UPDATE, "inner")
         .withColumn("update_id", F.col("judged"))
         .groupBy(*UPDATE, "output_dataset", "input_dataset")
         .agg((F.min("vote") + F.max("vote")).alias("balance"))

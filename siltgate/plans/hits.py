@@ -27,7 +27,7 @@ COUNT_AND_PAGE = RuleSet([VALID_COUNT, VALID_PAGE])
 ALL_RULES = RuleSet([VALID_TIMESTAMP, VALID_COUNT, VALID_PAGE])
 
 
-def publish_hits(store: Store, hits: DataFrame, rules: RuleSet, label: str = "all") -> Gate:
+def publish_hits(store: Store, hits: DataFrame, rules: RuleSet, label: str) -> Gate:
     """Publish ``hits`` as one batch, once per ``label``, and record the rule counts."""
     with AuditLog(store, WORKFLOW) as audit:
         gate = Gate(audit, TARGET, hits, rules, "Page views that the rules let through.")
@@ -216,7 +216,7 @@ def delivery_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, data_dir: str, rules: RuleSet) -> Gate:
     hits = read_dataset(spark, data_dir, "page_hits")
-    return publish_hits(Store.scratch(spark, WORKFLOW), hits, rules)
+    return publish_hits(Store.scratch(spark, WORKFLOW), hits, rules, label="all")
 
 
 def _delivery_outcomes(spark: SparkSession, data_dir: str, rules: RuleSet) -> DataFrame:

@@ -58,9 +58,9 @@ def stale_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     refreshes = materialize(_last_refreshes(read_dataset(spark, data_dir, "run_events")))
     inputs = refreshes.selectExpr("dataset AS input", "refreshed_at AS input_refreshed_at")
     behind = seconds_between(F.col("refreshed_at"), F.max("input_refreshed_at")) / 3600
+    readers = refreshes.withColumn("input", F.explode(F.array_distinct("inputs"))).drop("inputs")
     return (
-        refreshes.withColumn("input", F.explode(F.array_distinct("inputs")))
-        .join(inputs, "input")
+        join_lookup(readers, inputs, ["input"], "inner")
         .where("input_refreshed_at > refreshed_at")
         .groupBy("dataset", "refreshed_at")
         .agg(F.count("*").alias("newer_inputs"), behind.alias("hours_behind"))

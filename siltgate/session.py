@@ -46,3 +46,12 @@ def slice_rows(spark: SparkSession) -> int:
 def bucket_bytes(spark: SparkSession) -> int:
     """The average size of a bucket beyond which a merged table doubles its buckets."""
     return int(spark.conf.get(BUCKET_BYTES, str(256 * 2**20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which the session allows a table to be broadcast; negative for never."""
+    return spark._jconf.autoBroadcastJoinThreshold()

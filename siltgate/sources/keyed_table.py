@@ -76,7 +76,8 @@ class KeyedTable(StoredTable):
         """
         if self.holds(label):
             return
-        buckets = self._buckets_needed()
+        # A key's hash depends on its type, so the batch has to have the table's types.
+        batch, buckets = batch.to(self.schema), self._buckets_needed()
         touched, small_batch = self._layout.partitions, False
         if 1 < buckets == self._layout.buckets and not everywhere:
             numbers, size = batch.agg(F.collect_set(self._bucket(buckets)), F.count("*")).first()
@@ -124,7 +125,7 @@ class KeyedTable(StoredTable):
     def _publish(self, rows: DataFrame, label: str, kept: Layout) -> None:
         version = self._versions.next_name(label)
         with self.store.staging() as staged:
-            self._write(rows.select(*map(quoted, self.schema.names)), staged, kept.buckets)
+            self._write(rows.to(self.schema), staged, kept.buckets)
             added = self._partitions_in(staged, version)
             layout = Layout(kept.buckets, kept.partitions | added)
             listing = {"buckets": layout.buckets, "partitions": sorted(layout.partitions)}

@@ -96,7 +96,7 @@ class WritableTable(StoredTable):
     def writing(self, rows: DataFrame, label: str) -> Iterator[None]:
         """Write ``rows`` unseen, run the block, and publish them unless the block raises."""
         with self.store.staging() as staged:
-            rows.select(*map(quoted, self.schema.names)).write.parquet(staged)
+            rows.to(self.schema).write.parquet(staged)
             yield
             if not self.holds(label):
                 self._publish(staged, label)

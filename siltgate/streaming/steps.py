@@ -103,6 +103,8 @@ class StreamingTable(Step):
 
     def declare(self, run: Run) -> Refresh:
         rows = self.rows(run)
+        if self.per_delivery and dict(rows.dtypes).get(DELIVERY) not in ("int", "bigint"):
+            raise ValueError(f"{self.name} needs an integer column named {DELIVERY}")
         gate = Gate(
             run.audit, self.name, rows, RuleSet(self.rules), self.comment, leave_out=self.leave_out
         )

@@ -94,6 +94,21 @@ def test_mistakes_in_a_feed_are_refused(spark):
         ChangeFeed(["id"], "seq", leave_out=["ID"])
     with pytest.raises(ValueError, match="opp"):
         ChangeFeed(["id"], "seq", leave_out=["opp"]).current(literal_rows(spark, [], COLUMNS))
+    with pytest.raises(ValueError, match="valid_to"):
+        FEED.history(literal_rows(spark, [], f"{COLUMNS}, valid_to date"))
+
+
+def test_values_that_spark_cannot_order_are_merged_too(spark, store):
+    changes = [(1, {"a": 1}, "U", 1), (1, {"a": 3}, "U", 2), (1, {"a": 2}, "U", 2)]
+    columns = "id int, town map<string,int>, op string, seq int"
+    current, history = both_targets(store, literal_rows(spark, [], columns), FEED)
+    for label, batch in (("first", changes[:1]), ("second", changes[1:])):
+        current.merge(literal_rows(spark, batch, columns), label)
+        history.merge(literal_rows(spark, batch, columns), label)
+    assert current.table.read().collect() == [(1, {"a": 3})]
+    assert current.net_changes("second").collect() == [(1, "update", {"a": 3})]
+    versions = history.table.read().orderBy("valid_from").collect()
+    assert versions == [(1, {"a": 1}, 1, 2), (1, {"a": 3}, 2, None)]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -134,7 +149,7 @@ def test_the_csv_jobs_survive_a_crash_at_every_step(spark, store, tmp_path):
     assert bag(store.table(users.HISTORY).drop("user_name")) == bag(
         [(1, "Elm", 9, 10), (1, " Ash ", 10, None), (2, "Fir", 7, 8), (3, "Yew", 3, None)]
     )
-    rejects = store.table(f"{users.CURRENT}_rejects").select("user_id", "reason")
+    rejects = store.table(f"{users.CURRENT}_rejects").select("user_id", "reject_reason")
     assert bag(rejects) == bag([(4, "null_sequence")])
     assert store.table(users.CHANGES).count() == len(first + late)
 

@@ -98,8 +98,9 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, store, monkeypatch,
         reopened().merge(spark.range(200), "load", toggle)
         reopened().merge(spark.range(200, 201), "grow", toggle)
     table = reopened()
-    table.merge(spark.range(7, 8), "one", toggle)
-    table.merge(spark.range(7, 8), "one", toggle)
+    narrower = spark.range(7, 8).selectExpr("int(id) AS id")
+    table.merge(narrower, "one", toggle)
+    table.merge(narrower, "one", toggle)
     before, after = map(ids, table.before_and_after("one"))
     assert len(before) < 100
     assert set(before) - set(after) == {7}

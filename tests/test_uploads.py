@@ -1,4 +1,6 @@
+from siltgate import Files, StreamingTable, Workflow
 from siltgate.operators import json_schema
+from siltgate.operators.raw_lines import parse_json_lines
 from siltgate.plans import uploads
 from siltgate.sources.literals import literal_rows
 from tests.comparing import bag
@@ -49,6 +51,15 @@ def test_drifting_and_broken_lines_keep_their_text(store, tmp_path):
     assert bag(raw) == bag(expected)
 
 
+def test_untrusted_json_files_can_be_streamed_as_text(store, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text('{"n": 1}\nnot a record\n')
+    files = Files("lines", str(tmp_path / "in"), "text", "raw_line string")
+    raw = StreamingTable("raw", reads=files, query=lambda lines: parse_json_lines(lines, ["n"]))
+    loaded = Workflow("uploads", [raw]).run(store).table("raw")
+    assert bag(loaded) == bag([(True, "1", "", None), (False, None, None, "not a record")])
+
+
 def test_csv_lines_of_any_length_are_loaded_or_set_aside(spark, store):
     quotes, commas = '"' + 'x""' * 100_000 + '",1', "," * 100_000
     lines = literal_rows(spark, numbered("a.csv", 1, "FIRST NAME,Year", quotes, commas), COLUMNS)

@@ -1,4 +1,5 @@
 import os
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -77,6 +78,22 @@ def test_a_full_refresh_rebuilds_dependents_and_spares_the_inputs(store, numbers
     assert dict(workflow(9).declare(elsewhere).table("tally").collect()) == {1: 1, 5: 2}
 
 
+def test_decimal_sums_keep_one_type_over_many_merges(store, tmp_path):
+    sales = ParquetFeed(tmp_path / "sales", "shop int, price decimal(6,2)")
+    summary = Summary(["shop"], sums={"revenue": "price"})
+    workflow = Workflow("sales", [SummaryTable("revenue", reads=sales.files, summary=summary)])
+    for _ in range(2):
+        sales.add([(1, Decimal("9999.99"))])
+        workflow.run(store)
+    assert bag(store.table("revenue")) == bag([(1, Decimal("19999.98"))])
+
+
+def test_updates_per_delivery_need_delivery_numbers(store, numbers):
+    step = StreamingTable("raw", reads=numbers.files, per_delivery=True)
+    with pytest.raises(ValueError, match="integer column named delivery"):
+        Workflow("numbers", [step]).run(store)
+
+
 def test_a_failing_check_stores_no_table_and_holds_back_later_steps(spark, store, numbers):
     unique = TableCheck(
         "uniqueness",
