@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops over passes or deliveries repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 # Without Hadoop's native library, each checksum file and each checkpoint rename on a local disk
 # starts a process. These settings avoid most of that.
