@@ -15,6 +15,7 @@ from siltgate.operators.joins import join_lookup
 UPDATE = ["workflow_id", "update_id"]
 EVENT_ORDER = ["event_time", "event_id"]
 PAYLOAD = "payload"
+# Where the payload of a create_update event holds the version of the runtime.
 RUNTIME_VERSION = "runtime_version.dbr_version"
 
 

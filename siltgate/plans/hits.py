@@ -20,6 +20,7 @@ from siltgate.streaming.workflow import Workflow, refusals_logged
 
 WORKFLOW, TARGET = "hits", "page_hits"
 
+# The rules for a hit. A time at or before the bound comes from a clock that was reset.
 VALID_TIMESTAMP = Rule("valid timestamp", "hit_time > TIMESTAMP_NTZ '2012-01-01 00:00:00'")
 VALID_COUNT = Rule("valid_count", "hit_count > 0")
 VALID_PAGE = required("valid_current_page", "current_page_id", "current_page_title")

@@ -37,14 +37,16 @@ GROUP BY dataset
 """
 
 STALE_DATASETS = f"""
-WITH {EVENT_TABLES}, refreshes AS (
-    SELECT defined.payload ->> '$.output_dataset' AS dataset, ended.event_time AS refreshed_at,
-           defined.payload ->> '$.input_datasets[*]' AS inputs
-    FROM log defined JOIN log ended USING (workflow_id, update_id)
-    WHERE defined.event_type = 'flow_definition' AND dataset IS NOT NULL
-      AND ended.event_type = 'update_progress' AND (ended.payload ->> '$.state') = 'COMPLETED'
-    QUALIFY row_number() OVER (PARTITION BY dataset
-        ORDER BY refreshed_at DESC, defined.event_time DESC, defined.event_id DESC) = 1
+WITH {EVENT_TABLES}, completions AS (
+    SELECT workflow_id, update_id, max(event_time) AS refreshed_at FROM log
+    WHERE event_type = 'update_progress' AND (payload ->> '$.state') = 'COMPLETED' GROUP BY ALL
+), refreshes AS (
+    SELECT payload ->> '$.output_dataset' AS dataset, refreshed_at,
+           payload ->> '$.input_datasets[*]' AS inputs
+    FROM log JOIN completions USING (workflow_id, update_id)
+    WHERE event_type = 'flow_definition' AND dataset IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY dataset ORDER BY refreshed_at DESC, event_time DESC, event_id DESC) = 1
 )
 SELECT own.dataset, own.refreshed_at, count(*) AS newer_inputs,
        (epoch_us(max(other.refreshed_at)) - epoch_us(own.refreshed_at)) / 3.6e9 AS hours_behind

@@ -18,6 +18,7 @@ from siltgate.sources.tables import SnapshotTable
 from siltgate.streaming.audit import AuditLog
 from siltgate.streaming.gate import Gate
 
+# What makes a listing valid and, together with a fresh edit, maintained.
 VALIDITY = RuleSet(
     [
         required("website_not_null", "website"),

@@ -101,10 +101,14 @@ FROM marked
 """
 
 CHANGE_FEED_LATENESS = """
-WITH behind AS (
-    SELECT delivery, user_id, max(sequence_num) OVER (PARTITION BY user_id ORDER BY delivery
-               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - sequence_num AS gap
-    FROM user_changes WHERE user_id IS NOT NULL AND sequence_num IS NOT NULL
+WITH highs AS (
+    SELECT user_id, delivery, max(sequence_num) AS high FROM user_changes GROUP BY ALL
+), behind AS (
+    SELECT delivery, user_id,
+           (SELECT max(high) FROM highs
+            WHERE highs.user_id = own.user_id AND highs.delivery < own.delivery)
+           - sequence_num AS gap
+    FROM user_changes own WHERE user_id IS NOT NULL AND sequence_num IS NOT NULL
 )
 SELECT delivery, count(*) AS changes, count(*) FILTER (gap > 0) AS late_changes,
        count(DISTINCT user_id) FILTER (gap > 0) AS late_users, max(gap) FILTER (gap > 0) AS max_lag

@@ -40,7 +40,8 @@ class Files:
     ``schema`` gives them their spelling and types.
 
     With ``numbered``, rows get a ``delivery`` column: the number in a ``delivery=<n>`` subfolder,
-    else the files' own column of that name, else null.
+    else the files' own column of that name, else null. ``options`` go to Spark's reader; one that
+    limits the size of a micro-batch can split a delivery into several updates.
     """
 
     name: str
