@@ -1,39 +1,59 @@
 """Joins in which one key may be on a large share of the rows."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import is_orderable, quoted
+from siltgate.functions.columns import all_of, is_orderable, quoted, union_all
 from siltgate.session import broadcast_bytes, shuffle_partitions, slice_rows
 from siltgate.sources.folders import Folders
-from siltgate.sources.scratch import materialize, scratch_folder
+from siltgate.sources.scratch import materialize_measuring, scratch_root
 
 SHARD = "_shard"
 # The keys that get shards, which bounds their broadcast. Any other is on under 0.1% of the rows.
 MAX_HOT_KEYS = 1000
+# What a row takes in memory at the very least, however well it compresses on storage.
+LEAST_ROW_BYTES = 16
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, within: str | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join with a ``lookup`` that has few rows per key.
 
-    The lookup is computed and stored first, which measures it. Within the session's broadcast
-    threshold, ``rows`` is never shuffled. Beyond it, keys that are frequent in a sample of ``rows``
-    are salted: their rows are spread over shards, and their lookup rows are copied to each.
+    The lookup is computed and stored first, ``within`` a workspace if one is given, which measures
+    it. Within the session's broadcast threshold, ``rows`` is never shuffled. Beyond it, rows with a
+    null in their key go around the join, and keys that are frequent in a sample of ``rows`` are
+    salted: their rows are spread over shards, and their lookup rows are copied to each.
     """
     spark, on = rows.sparkSession, list(on)
-    folder = scratch_folder(spark, "lookup")
-    lookup = materialize(lookup, folder)
-    if Folders(spark, folder).size(folder) <= broadcast_bytes(spark):
+    folder = f"{within or scratch_root(spark)}/lookup-{uuid4().hex}"
+    lookup, count = materialize_measuring(lookup, F.count("*"), folder)
+    if max(Folders(spark, folder).size(folder), count * LEAST_ROW_BYTES) <= broadcast_bytes(spark):
         return rows.join(F.broadcast(lookup), on, how)
 
-    sample = rows.select(whole_key(on)).sample(fraction=1 / slice_rows(spark), seed=0)
+    has_key = all_of(F.col(quoted(name)).isNotNull() for name in on)
+    joined = _salted_join(rows.where(has_key), lookup, on, how, folder)
+    keeps_unmatched = how.endswith(("left", "outer", "anti"))
+    return union_all([joined, rows.where(~has_key)]) if keeps_unmatched else joined
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, folder: str
+) -> DataFrame:
+    spark = rows.sparkSession
+    sample = rows.sample(fraction=1 / slice_rows(spark), seed=0).select(whole_key(on))
     frequent = sample.groupBy("_key").count().where("count > 1")
     shards = F.least("count", F.lit(8 * shuffle_partitions(spark))).alias("_shards")
-    hot = materialize(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_key", shards))
+    hottest = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_key", shards)
+    hot, count = materialize_measuring(hottest, F.count("*"), folder)
+    if not count:
+        return rows.join(lookup, on, how)
     content = [quoted(column.name) for column in rows.schema if is_orderable(column.dataType)]
-    salted = in_one_shard(rows, hot, on, by=content)
+    # The partition parts identical rows, and unlike a random number it is the same on a retry.
+    salted = in_one_shard(rows, hot, on, by=[*content, F.spark_partition_id()])
     return salted.join(in_every_shard(lookup, hot, on), [*on, SHARD], how).drop(SHARD)
 
 
@@ -43,7 +63,7 @@ def whole_key(on: Sequence[str]) -> Column:
 
 
 def in_one_shard(
-    rows: DataFrame, hot: DataFrame, on: Sequence[str], by: Sequence[str]
+    rows: DataFrame, hot: DataFrame, on: Sequence[str], by: Sequence[str | Column]
 ) -> DataFrame:
     """Put each row in one of its key's shards. ``hot`` lists a bounded set of ``_key, _shards``."""
     shard = F.when(F.col("_shards") > 1, F.pmod(F.hash(*by), "_shards")).otherwise(0)

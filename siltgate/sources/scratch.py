@@ -4,16 +4,19 @@ A written table cuts the lineage, survives the loss of any executor, and tells S
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from siltgate.session import settings
 from siltgate.sources.folders import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a table is stored, nothing needs the shuffle files that led to it.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -41,11 +44,14 @@ def workspace(spark: SparkSession) -> Iterator[str]:
         yield folder
 
 
-def materialize(rows: DataFrame, within: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, within: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``rows`` now and return a frame that reads the stored result."""
     spark = rows.sparkSession
     folder = f"{within}/{uuid4().hex}" if within else scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    with settings(spark, RELEASE_SHUFFLES):
+        rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

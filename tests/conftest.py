@@ -3,9 +3,8 @@ import os
 import pytest
 
 from siltgate import Store, build_session
-from siltgate.session import BUCKET_BYTES, SLICE_ROWS
+from siltgate.session import BUCKET_BYTES, SLICE_ROWS, settings
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

@@ -3,7 +3,6 @@
 import csv
 import json
 from collections.abc import Callable
-from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 from uuid import uuid4
@@ -15,21 +14,6 @@ from siltgate.sources.folders import Folders
 from siltgate.sources.literals import parquet_bytes
 
 
-@contextmanager
-def settings(spark, overrides):
-    before = {key: spark.conf.get(key, None) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltgate.operators.joins import join_lookup
+from siltgate.session import settings
 from tests.comparing import bag
-from tests.support import physical_plan, settings
+from tests.support import physical_plan
 
 
 @pytest.fixture

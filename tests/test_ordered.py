@@ -6,10 +6,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from siltgate.operators.ordered import MAX_CUTS, as_of, runs, with_next, with_previous
-from siltgate.session import SLICE_ROWS
+from siltgate.session import SLICE_ROWS, settings
 from siltgate.sources.literals import literal_rows
 from tests.comparing import bag
-from tests.support import settings
 
 COLUMNS = "key int, time int, value string"
 

@@ -7,12 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltgate import Store
-from siltgate.session import BUCKET_BYTES
+from siltgate.session import BUCKET_BYTES, settings
 from siltgate.sources import keyed_table
 from siltgate.sources.keyed_table import KeyedTable
 from siltgate.sources.scratch import materialize, scratch_root, workspace
 from siltgate.sources.tables import AppendTable, SnapshotTable
-from tests.support import settings
 
 
 def ids(rows) -> list[int]:
