@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import union_all
-from siltgate.operators.links import HOPS_PER_PASS, following, spread_minimum, store_links
+from siltgate.operators.links import HOPS_PER_PASS, Ledger, following, spread_minimum, store_links
 from siltgate.sources.scratch import materialize, materialize_measuring, workspace
 
 
@@ -15,22 +15,15 @@ def depths_and_cycles(edges: DataFrame) -> DataFrame:
     of a cycle. Every pass is linear in the graph; pairs of nodes are never listed.
     """
     with workspace(edges.sparkSession) as folder:
-        edges = materialize(edges, folder)
-        depths = _depths(edges, folder)
-        unbounded = F.col("depth").isNull()
+        edges, size = store_links(edges, folder)
+        depths = _depths(edges, size, folder)
         # Only a node that is both fed by a cycle and feeds one can be on one.
-        suspects = depths.where(unbounded).groupBy(F.col("node").alias("src")).count()
-        suspects = suspects.where("count = 2").select("src")
-        core = edges.join(suspects, "src", "semi").join(suspects.toDF("dst"), "dst", "semi")
-        cyclic = _nodes_on_cycles(core, folder)
-        flagged = union_all(
-            [depths.where("search = 'down'"), cyclic.withColumn("on_cycle", F.lit(True))]
-        )
-        return materialize(
-            flagged.groupBy("node").agg(
-                F.max("depth").alias("depth"), (F.count("on_cycle") > 0).alias("on_cycle")
-            )
-        )
+        turned = _left_over(edges, depths).selectExpr("dst AS src", "src AS dst")
+        turned, size = store_links(turned, folder)
+        core = _left_over(turned, _depths(turned, size, folder)) if size else turned
+        cyclic = _nodes_on_cycles(core, folder).withColumn("on_cycle", F.lit(True))
+        facts = [F.max("depth").alias("depth"), (F.count("on_cycle") > 0).alias("on_cycle")]
+        return materialize(union_all([depths, cyclic]).groupBy("node").agg(*facts))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -42,30 +35,34 @@ def _nodes(links: DataFrame) -> DataFrame:
     return links.select("search", F.explode(F.array("node", "dst")).alias("node")).distinct()
 
 
-def _depths(edges: DataFrame, folder: str) -> DataFrame:
-    """The longest walk that ends in each node, both ways; null where a cycle makes it endless.
+def _depths(edges: DataFrame, size: int, folder: str) -> DataFrame:
+    """Peel the graph from its sources. The nodes that are never freed have a null ``depth``.
 
-    Level k holds the ends of all walks of k edges, and a node's depth is the last level it is in.
-    Levels only shrink, and once one is as large as the one before, so are all that follow.
+    A ledger starts with the edges that each node is ``waiting`` for, and takes them off as their
+    sources are peeled. So every edge is followed once.
     """
-    links, size = store_links(_both_ways(edges), folder)
-    level, reached, settled, depth = _nodes(links), 0, [], F.col("depth")
-    with following(links, size, ["search", "node"], folder) as follow:
-        while True:
-            levels = [level.withColumn("depth", F.lit(reached))]
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("waiting", "node"))
+    waiting, depth = F.sum("waiting").alias("waiting"), F.max("depth").alias("depth")
+    ledger = Ledger(ends.groupBy("node").agg(waiting, F.lit(0).alias("depth")), folder)
+    reached, pending = 0, True
+    with following(edges.withColumnRenamed("src", "node"), size, ["node"], folder) as follow:
+        while pending:
+            stored, entries = ledger.read(), []
             for _ in range(HOPS_PER_PASS):
+                balance = union_all([stored, *entries]).groupBy("node").agg(waiting, depth)
+                freed = balance.where(f"waiting = 0 AND depth = {reached}").select("node")
                 reached += 1
-                level = follow(level).select("search", F.col("dst").alias("node")).distinct()
-                levels.append(level.withColumn("depth", F.lit(reached)))
-            deepest, dropped_out = materialize_measuring(
-                union_all(levels).groupBy("search", "node").agg(F.max(depth).alias("depth")),
-                F.count_if(depth == reached - 1),
-                folder,
-            )
-            settled.append(deepest.where(depth < reached))
-            level = deepest.where(depth == reached).drop("depth")
-            if not dropped_out:
-                return union_all([*settled, level])
+                entry = ["dst AS node", "-1L AS waiting", f"{reached} AS depth"]
+                entries.append(follow(freed).selectExpr(*entry))
+            new = union_all(entries).groupBy("node").agg(waiting, depth)
+            _, pending = ledger.add(new, F.col("depth") == reached)
+    balance = ledger.read().groupBy("node").agg(waiting, depth)
+    return balance.select("node", F.when(F.col("waiting") == 0, F.col("depth")).alias("depth"))
+
+
+def _left_over(edges: DataFrame, depths: DataFrame) -> DataFrame:
+    """The edges that leave, and therefore also reach, a node that peeling did not free."""
+    return edges.join(depths.where("depth IS NULL").selectExpr("node AS src"), "src", "semi")
 
 
 def _nodes_on_cycles(edges: DataFrame, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def distances_from(
     step = F.struct((F.col("value.hops") + 1).alias("hops"), F.col("node").alias("via"))
     with workspace(edges.sparkSession) as folder:
         links, size = store_links(edges.withColumnRenamed("src", "node"), folder)
-        seeds = materialize(origins.selectExpr("origin AS search", "origin AS node", start), folder)
+        seeds = origins.selectExpr("origin AS search", "origin AS node", start)
         with following(links, size, ["node"], folder) as follow:
             reached = spread_minimum(seeds, follow, step, folder, hops_per_pass)
         found = reached.selectExpr("search AS origin", "node", "value.*")

@@ -1,7 +1,6 @@
 """Joins in which one key may be on a large share of the rows."""
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from siltgate.functions.columns import all_of, is_orderable, quoted, union_all
 from siltgate.session import broadcast_bytes, shuffle_partitions, slice_rows
 from siltgate.sources.folders import Folders
-from siltgate.sources.scratch import materialize_measuring, scratch_root
+from siltgate.sources.scratch import materialize_measuring, table_folder
 
 SHARD = "_shard"
 # The keys that get shards, which bounds their broadcast. Any other is on under 0.1% of the rows.
@@ -29,7 +28,7 @@ def join_lookup(
     salted: their rows are spread over shards, and their lookup rows are copied to each.
     """
     spark, on = rows.sparkSession, list(on)
-    folder = f"{within or scratch_root(spark)}/lookup-{uuid4().hex}"
+    folder = table_folder(spark, within)
     lookup, count = materialize_measuring(lookup, F.count("*"), folder)
     if max(Folders(spark, folder).size(folder), count * LEAST_ROW_BYTES) <= broadcast_bytes(spark):
         return rows.join(F.broadcast(lookup), on, how)

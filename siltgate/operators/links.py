@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from siltgate.functions.columns import union_all
 from siltgate.operators.joins import SHARD, in_every_shard, in_one_shard, whole_key
 from siltgate.session import shuffle_partitions, slice_rows
-from siltgate.sources.scratch import materialize, materialize_measuring
+from siltgate.sources.scratch import materialize, materialize_measuring, table_folder
 
 Follow = Callable[[DataFrame], DataFrame]
 
 # A graph of no more slices than this is not worth laying out: none of its nodes can be a burden.
 SMALL_GRAPH_SLICES = 25
-# Links followed in one pass. More means fewer passes, but more nodes that are visited again.
-HOPS_PER_PASS = 5
+# Links followed in one pass. More means fewer writes, but longer plans.
+HOPS_PER_PASS = 3
 
 
 def store_links(links: DataFrame, folder: str) -> tuple[DataFrame, int]:
@@ -53,26 +53,42 @@ def following(links: DataFrame, size: int, on: Sequence[str], folder: str) -> It
         laid_out.unpersist()
 
 
+class Ledger:
+    """A table in a workspace that only grows, so that a pass stores just its own new rows."""
+
+    def __init__(self, first: DataFrame, folder: str):
+        self._folder, self._schema = table_folder(first.sparkSession, folder), first.schema
+        self._reader = first.sparkSession.read.option("recursiveFileLookup", "true")
+        materialize(first, self._folder)
+
+    def add(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        """Append ``rows``; return those for which ``condition`` holds, and their number."""
+        stored, count = materialize_measuring(rows, F.count_if(condition), self._folder)
+        return stored.where(condition), count
+
+    def read(self) -> DataFrame:
+        return self._reader.schema(self._schema).parquet(self._folder)
+
+
 def spread_minimum(
-    state: DataFrame, follow: Follow, step: Column, folder: str, hops_per_pass: int = HOPS_PER_PASS
+    seeds: DataFrame, follow: Follow, step: Column, folder: str, hops_per_pass: int = HOPS_PER_PASS
 ) -> DataFrame:
     """Send ``step`` along the links until each ``node`` has the least ``value`` it can get.
 
-    Rows with different values of ``search`` share the passes but do not affect one another.
+    Only a value that beats all stored ones of its node is stored and sent on. Rows with different
+    values of ``search`` share the passes but do not affect one another.
     """
-    frontier, place = state, ["search", "node"]
-    # A value that was first offered before the last hop of a pass has already been sent on.
-    unsent = F.col("hop") == hops_per_pass
-    while True:
-        offers = [state.withColumn("hop", F.lit(0))]
+    ledger, place = Ledger(seeds, folder), ["search", "node"]
+    frontier, pending = ledger.read(), True
+    is_beaten = F.expr("search = _search AND node = _node AND _value <= value")
+    while pending:
+        known, offers = ledger.read().select(*place, "value").toDF("_search", "_node", "_value"), []
         for hop in range(1, hops_per_pass + 1):
             sent = follow(frontier).select("search", "dst", step).toDF(*place, "value")
-            frontier = sent.groupBy(*place).agg(F.min("value").alias("value"))
-            offers.append((frontier if hop < hops_per_pass else sent).withColumn("hop", F.lit(hop)))
+            least = sent.groupBy(*place).agg(F.min("value").alias("value"))
+            frontier = least.join(known, is_beaten, "anti")
+            offers.append(frontier.withColumn("hop", F.lit(hop)))
         best = union_all(offers).groupBy(*place).agg(F.min(F.struct("value", "hop")).alias("best"))
-        stored, pending = materialize_measuring(
-            best.select(*place, "best.*"), F.count_if(unsent), folder
-        )
-        state, frontier = stored.drop("hop"), stored.where(unsent).drop("hop")
-        if not pending:
-            return state
+        # A value that was first offered before the last hop of a pass has already been sent on.
+        frontier, pending = ledger.add(best.select(*place, "best.*"), F.col("hop") == hops_per_pass)
+    return ledger.read().groupBy(*place).agg(F.min("value").alias("value"))

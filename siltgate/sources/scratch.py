@@ -6,6 +6,7 @@ A written table cuts the lineage, survives the loss of any executor, and tells S
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from siltgate.sources.folders import Folders
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once a table is stored, nothing needs the shuffle files that led to it.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -44,12 +46,31 @@ def workspace(spark: SparkSession) -> Iterator[str]:
         yield folder
 
 
+@contextmanager
+def leaving_nothing(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all intermediate tables that operators made within it.
+
+    This is for jobs that store their results: frames from inside must not be read afterwards.
+    """
+    with workspace(spark) as folder:
+        before = _JOB_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _JOB_FOLDER.reset(before)
+
+
+def table_folder(spark: SparkSession, within: str | None = None) -> str:
+    """A new path for an intermediate table, in the given workspace or that of the running job."""
+    return f"{within or _JOB_FOLDER.get() or scratch_root(spark)}/rows-{uuid4().hex}"
+
+
 def materialize(
     rows: DataFrame, within: str | None = None, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Compute ``rows`` now and return a frame that reads the stored result."""
     spark = rows.sparkSession
-    folder = f"{within}/{uuid4().hex}" if within else scratch_folder(spark, "rows")
+    folder = table_folder(spark, within)
     with settings(spark, RELEASE_SHUFFLES):
         rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from siltgate.operators.cycles import depths_and_cycles
 from siltgate.operators.distances import all_distances, distances_from
-from siltgate.operators.links import following, store_links
+from siltgate.operators.links import Ledger, following, store_links
 from siltgate.operators.page_rank import page_rank
 from siltgate.sources.literals import literal_rows
 from siltgate.sources.scratch import workspace
@@ -72,6 +72,21 @@ def test_depths_and_cycles(edges):
     assert bag(depths_and_cycles(edges)) == bag((n, depth(n), n in cyclic) for n in REACHED)
 
 
+def test_passes_over_a_deep_chain_store_each_node_once(spark, monkeypatch):
+    stored, read = {}, Ledger.read
+
+    def counting_read(ledger):
+        stored[ledger] = read(ledger).count()
+        return read(ledger)
+
+    monkeypatch.setattr(Ledger, "read", counting_read)
+    edges = literal_rows(spark, chain(*range(31)), "src int, dst int")
+    assert bag(depths_and_cycles(edges)) == bag((node, node, False) for node in range(31))
+    found = distances_from(literal_rows(spark, [(0,)], "origin int"), edges)
+    assert bag(found) == bag((0, node, node, node - 1) for node in range(1, 31))
+    assert list(stored.values()) == [31, 31]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_page_rank_with_a_sharded_hub_and_dead_ends(spark):
     generator = random.Random(5)
