@@ -13,9 +13,6 @@ from siltgate.operators.raw_lines import LINE_ID
 from siltgate.sources.files import DELIVERY
 
 RESCUED = "rescued_line"
-# Records that use ids as field names must not give a table of millions of columns. Fields beyond
-# this many get no column; their records keep their whole text instead.
-MAX_COLUMNS = 500
 
 # Leaves are text and objects are maps, so a nested field that appears later needs no new schema.
 _TYPE_OF_KIND = {
@@ -80,7 +77,7 @@ def settle_schema(fields: DataFrame) -> StructType:
 
     Names are made snake_case and, since JSON tells ``Id`` from ``id`` and Spark does not, unique.
     """
-    fullest = fields.orderBy(F.desc("filled_rows"), "column_name").limit(MAX_COLUMNS)
+    fullest = fields.orderBy(F.desc("filled_rows"), "column_name")
     schema, taken = StructType(), {*LINE_ID, DELIVERY, RESCUED}
     for field in fullest.collect():
         stem = snake_case_name(field.column_name) or "field"
@@ -120,5 +117,13 @@ def load_records(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def load_maps(lines: DataFrame) -> DataFrame:
+    """The records as one map of ``fields`` each, for feeds that use ids as field names."""
+    names = F.array_distinct("fields.names")
+    values = F.transform(names, lambda name: last_field(F.col("fields"), name))
+    fields = F.map_from_arrays(names, values).alias("fields")
+    return _records(lines).select(*LINE_ID, DELIVERY, fields)
+
+
 def _records(lines: DataFrame) -> DataFrame:
     return with_json_fields(lines, "raw_line", "fields").where(F.col("fields").isNotNull())

@@ -1,21 +1,18 @@
 """Reusable rules, kept in a table of ``rule_name``, ``constraint_sql`` and ``tag``."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import how_many
 from siltgate.operators.rules import InvalidRule, Rule, RuleSet
 from siltgate.sources.literals import literal_rows
 
-# Rules become part of a query plan, so a catalog beyond this size is refused rather than loaded.
-MAX_RULES = 10_000
-
 SCORECARD_COLUMNS = (
     "rule_name string, tag string, passed_records bigint, failed_records bigint, "
     "tag_passed_records bigint, sole_failures bigint"
@@ -24,9 +21,7 @@ SCORECARD_COLUMNS = (
 
 def load_catalog(catalog: DataFrame) -> dict[str, RuleSet]:
     """The rules of every tag. Tags compare exactly."""
-    entries = catalog.select("tag", "rule_name", "constraint_sql").take(MAX_RULES + 1)
-    if len(entries) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules: select the ones for this table first")
+    entries = catalog.select("tag", "rule_name", "constraint_sql").collect()
     by_tag = {}
     for tag, name, condition in sorted(entries):
         by_tag.setdefault(tag, []).append(Rule(name, condition))
@@ -65,18 +60,20 @@ def scorecard(rows: DataFrame, by_tag: Mapping[str, RuleSet]) -> DataFrame:
     rules = RuleSet(chain.from_iterable(by_tag.values()))
     if not rules:
         return literal_rows(rows.sparkSession, [], SCORECARD_COLUMNS)
+    # Each row gives one entry per tag and broken rule, so the counters do not grow with the rules.
+    by_place = F.posexplode(F.array(*(tagged.broken_places() for tagged in by_tag.values())))
     with naming_faulty_rule(rules, rows):
-        flagged, flags = rules.evaluated_on(rows)
-        breaks = {flag.name: ~flag.holds() for flag in flags}
-        tallies, scores = {}, []
-        for tag, tagged in by_tag.items():
-            tally = f"_broken_in_tag_{len(tallies)}"
-            tallies[tally] = how_many(breaks[rule.name] for rule in tagged)
-            scores += [_score(rule.name, tag, breaks[rule.name], F.col(tally)) for rule in tagged]
-        per_rule = flagged.withColumns(tallies).agg(*scores).first()
-    return literal_rows(rows.sparkSession, per_rule, SCORECARD_COLUMNS)
-
-
-def _score(name: str, tag: str, broken: Column, broken_in_tag: Column) -> Column:
-    counted = (~broken, broken, broken_in_tag == 0, broken & (broken_in_tag == 1))
-    return F.struct(F.lit(name), F.lit(tag), *map(F.count_if, counted))
+        entries = rows.select(by_place.alias("tag", "broken")).select(
+            "tag", F.size("broken").alias("breaks"), F.posexplode_outer("broken").alias("nth", "rule")
+        )
+        is_first = F.coalesce("nth", F.lit(0)) == 0
+        counters = (F.count("*"), F.count_if(F.col("breaks") == 1), F.count_if(is_first))
+        counted = entries.groupBy("tag", "rule").agg(*counters).collect()
+    records = sum(first for tag, *_, first in counted if tag == 0)
+    counts = defaultdict(lambda: (0, 0), {row[:2]: row[2:4] for row in counted})
+    scores = []
+    for number, (tag, tagged) in enumerate(by_tag.items()):
+        for place, rule in enumerate(tagged):
+            (failed, sole), (passed_all, _) = counts[number, place], counts[number, None]
+            scores.append((rule.name, tag, records - failed, failed, passed_all, sole))
+    return literal_rows(rows.sparkSession, scores, SCORECARD_COLUMNS)

@@ -12,12 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import as_column, is_true, quoted, sql_string
+from siltgate.functions.columns import as_column, is_true, quoted, sql_string, total
 from siltgate.operators.profiling import value_counts
-from siltgate.operators.ranking import top_per_group
 from siltgate.operators.rule_catalog import naming_faulty_rule
 from siltgate.operators.rules import Rule, RuleSet
 from siltgate.sources.literals import literal_rows
+from siltgate.sources.scratch import materialize, workspace
 
 SUGGESTION_COLUMNS = (
     "rule_name string, constraint_sql string, tag string, column_name string, "
@@ -25,10 +25,9 @@ SUGGESTION_COLUMNS = (
 )
 # Text that people type where they have nothing to enter.
 FILLERS = ("", "-", "n/a", "na", "none", "null", "unknown")
-# The most alternatives that a readable rule lists, and the least share that each must have.
-MAX_VALUES, MIN_VALUE_SHARE = 64, 0.002
-MAX_SHAPES, MIN_SHAPE_SHARE = 4, 0.02
-MAX_LISTED_LENGTH = 80
+# The share of a column's values that a trait needs to be listed in a rule. No more than 500 values
+# and 50 shapes can have it.
+LEAST_SHARE = {"presence": 0.0, "value": 0.002, "shape": 0.02}
 
 # A value's shape has "a" for a word, "w" for several words and "9" for a number.
 _SHAPE_PATTERNS = {"a": r"[\p{L}\p{M}]+", "w": r"[\p{L}\p{M} ]+", "9": "[0-9]+"}
@@ -55,19 +54,24 @@ def suggest_rules(rows: DataFrame, existing: RuleSet, support: float = 0.95) ->
         for kind, condition in _conditions(quoted(column), traits, support)
     ]
     candidates = [new for new in candidates if not any(_states(old, new.rule) for old in existing)]
+    covered = set()
     with naming_faulty_rule(existing, rows):
-        counters = (_score(candidate, existing) for candidate in candidates)
-        records, *scores = rows.agg(F.count("*"), *counters).first()
+        for group in existing.groups():
+            counters = (_score(candidate, group) for candidate in candidates)
+            records, *scores = rows.agg(F.count("*"), *counters).first()
+            for candidate, (failed, *missed) in zip(candidates, scores):
+                if failed and not all(missed):
+                    covered.add(candidate)
     suggestions = [
         (rule.name, rule.condition, kind, column, records - failed, failed, 1 - failed / records)
-        for (column, kind, rule), (failed, *missed) in zip(candidates, scores)
-        if not failed or all(missed)
+        for (column, kind, rule), (failed, *_) in zip(candidates, scores)
+        if (column, kind, rule) not in covered
     ]
     return literal_rows(rows.sparkSession, suggestions, SUGGESTION_COLUMNS)
 
 
 def _common_traits(rows: DataFrame) -> dict[str, Traits]:
-    """Per column and aspect, the row counts of at most :data:`MAX_VALUES` most common traits."""
+    """Per column and aspect, the row counts of the traits that have their :data:`LEAST_SHARE`."""
     value, shape = F.col("value"), F.col("value")
     for pattern, symbol in ((_SHAPE_PATTERNS["a"], "a"), ("a(?: a)++", "w"), ("[0-9]+", "9")):
         shape = F.regexp_replace(shape, pattern, symbol)
@@ -81,13 +85,19 @@ def _common_traits(rows: DataFrame) -> dict[str, Traits]:
     )
     counts = (
         aspects.unpivot(["column_name", "rows"], None, "aspect", "trait")
-        .where(F.length("trait") <= MAX_LISTED_LENGTH)
+        .where(F.col("trait").isNotNull())
         .groupBy("column_name", "aspect", "trait")
         .agg(F.sum("rows").alias("rows"))
     )
-    common = top_per_group(counts, ["column_name", "aspect"], [F.desc("rows"), "trait"], MAX_VALUES)
+    is_filled = (F.col("aspect") == "presence") & (F.col("trait") != "null")
+    share = F.create_map(*(F.lit(part) for pair in LEAST_SHARE.items() for part in pair))
+    with workspace(rows.sparkSession) as folder:
+        counts = materialize(counts, folder)
+        filled = total(F.when(is_filled, F.col("rows"))).alias("filled")
+        sized = counts.join(F.broadcast(counts.groupBy("column_name").agg(filled)), "column_name")
+        common = sized.where(F.col("rows") >= share[F.col("aspect")] * F.col("filled")).collect()
     traits = defaultdict(lambda: defaultdict(dict))
-    for row in common.collect():
+    for row in common:
         traits[row.column_name][row.aspect][row.trait] = row.rows
     return traits
 
@@ -97,11 +107,9 @@ def _conditions(column: str, traits: Traits, support: float) -> Iterator[tuple[s
     records = sum(traits["presence"].values())
     filled = records - traits["presence"].get("null", 0)
 
-    def usual(aspect: str, most: int, least_share: float) -> list[str]:
-        counts = traits[aspect]
-        recurring = (trait for trait in counts if counts[trait] >= max(2, least_share * filled))
-        chosen = sorted(recurring, key=lambda trait: (-counts[trait], trait))[:most]
-        return sorted(chosen) if sum(counts[trait] for trait in chosen) >= support * filled else []
+    def usual(aspect: str) -> list[str]:
+        recurring = {trait: count for trait, count in traits[aspect].items() if count > 1}
+        return sorted(recurring) if sum(recurring.values()) >= support * filled else []
 
     def listed(texts: Iterable[str]) -> str:
         return f"({', '.join(map(sql_string, texts))})"
@@ -110,9 +118,9 @@ def _conditions(column: str, traits: Traits, support: float) -> Iterator[tuple[s
         yield "required", f"{column} IS NOT NULL"
     if 0 < traits["presence"].get("filler", 0) <= (1 - support) * filled:
         yield "no_filler", f"{column} IS NULL OR lower(trim({column})) NOT IN {listed(FILLERS)}"
-    if values := usual("value", MAX_VALUES, MIN_VALUE_SHARE):
+    if values := usual("value"):
         yield "allowed_values", f"{column} IS NULL OR {column} IN {listed(values)}"
-    elif shapes := usual("shape", MAX_SHAPES, MIN_SHAPE_SHARE):
+    elif shapes := usual("shape"):
         pattern = rf"\A(?:{'|'.join(map(_pattern_of, shapes))})\z"
         yield "format", f"{column} IS NULL OR {column} RLIKE {sql_string(pattern)}"
 

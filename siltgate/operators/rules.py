@@ -6,6 +6,7 @@ same rows, before any is dropped, so each rule's passed and failed counts add up
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from siltgate.functions.columns import Expression, all_of, is_true, quoted, total
 
 FAILED_RULES = "failed_rules"
+# The rules that share one aggregation where a set has to be scored in several.
+RULES_PER_GROUP = 200
 
 
 class Action(StrEnum):
@@ -93,13 +96,22 @@ class RuleSet:
     def with_action(self, *actions: Action) -> "RuleSet":
         return RuleSet(rule for rule in self if rule.action in actions)
 
+    def groups(self) -> list["RuleSet"]:
+        """The rules in at least one set, each small enough for Spark to compile its counters."""
+        starts = range(0, len(self) or 1, RULES_PER_GROUP)
+        return [RuleSet(self._rules[start : start + RULES_PER_GROUP]) for start in starts]
+
     def check_against(self, rows: DataFrame) -> None:
         """Raise :class:`InvalidRule` for a condition that is not a predicate on these columns."""
-        for rule in self:
-            try:
-                rows.where(rule.holds())
-            except PySparkException as error:
-                raise InvalidRule(rule.name, error) from error
+        for group in self.groups():
+            with suppress(PySparkException):
+                rows.where(group.all_hold())
+                continue
+            for rule in group:
+                try:
+                    rows.where(rule.holds())
+                except PySparkException as error:
+                    raise InvalidRule(rule.name, error) from error
 
     def evaluated_on(self, rows: DataFrame) -> tuple[DataFrame, "RuleSet"]:
         """``rows`` with each rule's outcome in a column, and the same rules reading only those.
@@ -111,7 +123,14 @@ class RuleSet:
         return flagged, RuleSet(Rule(rule.name, flag, rule.action) for flag, rule in flags.items())
 
     def all_hold(self) -> Column:
-        return all_of(rule.holds() for rule in self)
+        if len(self) <= RULES_PER_GROUP:
+            return all_of(rule.holds() for rule in self)
+        return F.size(self.broken_places()) == 0
+
+    def broken_places(self) -> Column:
+        """The places in the set of the rules that a row breaks. Spark compiles no code for them."""
+        outcomes = F.array(*(rule.holds() for rule in self)).cast("array<boolean>")
+        return F.array_compact(F.transform(outcomes, lambda holds, place: F.when(~holds, place)))
 
     def keeps(self) -> Column:
         """Whether a row is neither dropped nor quarantined."""

@@ -1,5 +1,7 @@
 """Loading uploaded JSON and CSV data that have no declared schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,32 +22,29 @@ NAME_FIELDS = ("year", "first_name", "county", "sex", "count")
 
 
 def ingest_folder(spark: SparkSession, source: str, storage: str, file_format: str) -> DataFrame:
-    """Append the new, well-formed files of a folder to a raw table whose columns are inferred."""
+    """Append the new files of a folder to a raw table whose columns are inferred."""
     files = Files("uploaded_files", source, file_format, numbered=True)
     raw = StreamingTable("uploaded_rows", reads=files, comment="The files' values, as text.")
     return Workflow("uploads", [raw]).run(Store(spark, storage)).table(raw.name)
 
 
-def load_json_uploads(store: Store, lines: DataFrame) -> DataFrame:
+def load_json_uploads(store: Store, lines: DataFrame, as_map: bool = False) -> DataFrame:
     """Append the JSON records of new deliveries to ``uploads_raw``, and report all their fields.
 
     The columns are inferred at the first run and kept for later ones. The report shows what has
-    appeared since; such fields are not lost, because their records keep their text.
+    appeared since; such fields are not lost, because their records keep their text. Where field
+    names are ids, ``as_map`` stores each record as one map instead.
     """
     lines = of_file_type(lines, ".json")
     comment = "How often each field is filled in each delivery, and with what."
     counts = append_new_deliveries(store, "upload_fields", lines, json_schema.count_fields, comment)
     fields = json_schema.describe_fields(counts.read())
-    schema = store.remembered_schema(
-        store.home("uploads_raw"), "records", lambda: json_schema.settle_schema(fields)
-    )
-    append_new_deliveries(
-        store,
-        "uploads_raw",
-        lines,
-        lambda new_lines: json_schema.load_records(new_lines, schema),
-        "Uploaded JSON records in the columns inferred for them.",
-    )
+    load = json_schema.load_maps
+    if not as_map:
+        settle = partial(json_schema.settle_schema, fields)
+        schema = store.remembered_schema(store.home("uploads_raw"), "records", settle)
+        load = partial(json_schema.load_records, schema=schema)
+    append_new_deliveries(store, "uploads_raw", lines, load, "Uploaded JSON records.")
     return fields
 
 

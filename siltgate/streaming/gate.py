@@ -1,7 +1,8 @@
 """Publishing batches to a table under quality rules."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -47,15 +48,14 @@ class Gate:
         """Publish ``rows`` as one update, or raise :class:`RuleViolation` and publish nothing.
 
         The rules are counted while the rows are being staged, so the batch is read only once.
+        Hundreds of rules are counted apart instead, with one pass for each group of them.
         """
         if not self.rules:
             self.table.write(rows, label)
         elif not self.table.holds(label):
-            counts = Observation()
-            flagged, flags = self.rules.evaluated_on(rows)
-            judged = flagged.withColumn("_kept", flags.keeps()).observe(counts, *_counters(flags))
-            with self.table.writing(judged.where("_kept"), label):
-                verdict = Verdict(self.rules, **counts.get)
+            kept, verdict_of_write = self._judged(rows)
+            with self.table.writing(kept, label):
+                verdict = verdict_of_write()
                 self._record({label: verdict})
                 if verdict.broken_rules:
                     raise RuleViolation(self.table.name, [verdict])
@@ -96,6 +96,30 @@ class Gate:
             raise RuleViolation(self.table.name, refused)
         return {*published, *(verdict.delivery for verdict in judged.values())}
 
+    def _judged(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], Verdict]]:
+        """The rows to keep, and what gives the verdict once they have been written."""
+        if len(self.rules.groups()) > 1:
+            return rows.where(self.rules.keeps()), lambda: self._verdicts(rows, [])[0]
+        counts = Observation()
+        flagged, flags = self.rules.evaluated_on(rows)
+        judged = flagged.withColumn("_kept", flags.keeps()).observe(counts, *_counters(flags))
+        return judged.where("_kept"), lambda: Verdict(self.rules, **counts.get)
+
+    def _verdicts(self, rows: DataFrame, by: Sequence[str]) -> list[Verdict]:
+        grouped, groups = rows.groupBy(*by), self.rules.groups()
+        input_rows, failed_rows, failures, kept_rows = _counters(self.rules)
+        if len(groups) == 1:
+            counted = grouped.agg(input_rows, failed_rows, failures, kept_rows).collect()
+            return [Verdict(self.rules, **counts.asDict()) for counts in counted]
+        per_rule = defaultdict(list)
+        for group in groups:
+            for counts in grouped.agg(*group.counters()).collect():
+                per_rule[counts[: len(by)]] += counts.failures
+        return [
+            Verdict(self.rules, **counts.asDict(), failures=per_rule[counts[: len(by)]])
+            for counts in grouped.agg(input_rows, failed_rows, kept_rows).collect()
+        ]
+
     def _published_deliveries(self, prefix: str) -> set[Delivery]:
         labels = (label for label in self.table.labels() if label.startswith(prefix))
         return {json.loads(label.removeprefix(prefix)) for label in labels}
@@ -106,9 +130,8 @@ class Gate:
         """One verdict per unpublished delivery, ascending. Rows without a number come first."""
         unpublished = ~is_among(F.col(DELIVERY), published)
         verdicts = {number: Verdict.of_no_rows(self.rules, number) for number in expected}
-        per_delivery = rows.where(unpublished).groupBy(DELIVERY).agg(*_counters(self.rules))
-        for counts in per_delivery.collect():
-            verdicts[counts[DELIVERY]] = Verdict(self.rules, **counts.asDict())
+        for verdict in self._verdicts(rows.where(unpublished), [DELIVERY]):
+            verdicts[verdict.delivery] = verdict
         order = sorted(verdicts.keys() - published, key=lambda number: (number is not None, number))
         return [verdicts[number] for number in order]
 

@@ -89,3 +89,23 @@ def test_suggestions_respect_the_catalog(spark, sample_dir, empty_dir):
     assert {"state_name_required", "update_time_format"} <= names
     assert "market_name_required" not in names
     assert markets.suggest_quality_rules(spark, empty_dir).isEmpty()
+
+
+def test_a_list_of_a_hundred_long_codes_is_suggested(spark):
+    rows = spark.range(1000).selectExpr("repeat(md5(string(id % 100)), 4) AS code")
+    rules = {row.tag: row for row in suggest_rules(rows, RuleSet()).collect()}
+    assert rules["allowed_values"].constraint_sql.count(",") == 99
+    assert rules["allowed_values"].failed_records == 0
+
+
+def test_a_catalog_of_any_size_is_applied_whole(spark, store):
+    def catalog(size):
+        entry = ["string(id) AS rule_name", "'id <> ' || id AS constraint_sql", "'tag' AS tag"]
+        return spark.range(size).selectExpr(*entry)
+
+    assert len(rule_catalog.rules_tagged(catalog(12_000), "tag")) == 12_000
+    rows, expected = spark.range(-2, 450), dict.fromkeys(map(str, range(450)), 1)
+    assert markets.keep_passing_listings(store, rows, catalog(450), "tag").count() == 2
+    assert dict(recorded_counts(store).select("expectation", "failed_records").collect()) == expected
+    scores = rule_catalog.scorecard(rows, rule_catalog.load_catalog(catalog(450)))
+    assert bag(scores) == bag((name, "tag", 451, 1, 2, 1) for name in expected)
