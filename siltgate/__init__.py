@@ -14,6 +14,7 @@ from siltgate.streaming.steps import (
     StreamingTable,
     SummaryTable,
     TableCheck,
+    TaggedRules,
 )
 from siltgate.streaming.summaries import Summary
 from siltgate.streaming.verdicts import RuleViolation
@@ -36,6 +37,7 @@ __all__ = [
     "Summary",
     "SummaryTable",
     "TableCheck",
+    "TaggedRules",
     "Workflow",
     "any_present",
     "build_session",

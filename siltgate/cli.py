@@ -1,4 +1,4 @@
-"""The command line: run a workflow from its TOML file, list its tables, report on its runs."""
+"""The command line: run a workflow from a TOML file, list or compact its tables, report on its runs."""
 
 import argparse
 import logging
@@ -43,6 +43,11 @@ def _list_tables(store: Store, options: argparse.Namespace) -> None:
     workflow.declare(store).inventory(names).show(len(names), truncate=False)
 
 
+def _compact(store: Store, options: argparse.Namespace) -> None:
+    for folder in _workflow(options).compact(store):
+        print(folder)
+
+
 def _report(store: Store, options: argparse.Namespace) -> None:
     spark = store.spark
     into = Store(spark, options.into) if options.into else Store.scratch(spark, "reports")
@@ -95,6 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     listing = commands.add_parser("tables", parents=[defined], help="list the workflow's tables")
     listing.set_defaults(command=_list_tables)
 
+    about = "fold batches into merged tables, and list the folders that are no longer read"
+    commands.add_parser("compact", parents=[defined], help=about).set_defaults(command=_compact)
+
     report = commands.add_parser("report", parents=[located], help="report on the audit table")
     report.set_defaults(command=_report)
     subject = report.add_mutually_exclusive_group(required=True)

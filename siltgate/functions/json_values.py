@@ -10,8 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.text import to_double
+from siltgate.session import prefer_setting
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# From where the last match ended: strings, integers and punctuation, and then one other number.
+_UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*+[,\]}])"
+)
 
 
 def _computed_once(value: Column) -> Column:
@@ -19,8 +25,21 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def fractions_quoted(text: Column | str, mark: Column | None = None) -> Column:
+    """JSON with every number but the integers as a string, so that no parser rounds or trims it.
+
+    With a ``mark``, the digits stand between ``<mark`` and ``mark>``.
+    """
+    number = F.lit("$2") if mark is None else F.format_string("<%s$2%s>", mark, mark)
+    return F.regexp_replace(text, _UP_TO_FRACTION, F.concat(F.lit('$1"'), number, F.lit('"')))
+
+
 def with_json_value(rows: DataFrame, text: str, name: str, path: str = "") -> DataFrame:
-    """Add the variant at ``path`` (such as ``.a.b``) of a JSON column; null for invalid JSON."""
+    """Add the variant at ``path`` (such as ``.a.b``) of a JSON column; null for invalid JSON.
+
+    Of a repeated name, the last value counts. Spark has only a session setting for that.
+    """
+    prefer_setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     intact = F.try_variant_get(name, "$[1]", "bigint") == seal
@@ -32,15 +51,25 @@ def with_json_value(rows: DataFrame, text: str, name: str, path: str = "") -> Da
 def with_json_fields(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the top-level fields of a JSON object as parallel arrays ``names`` and ``values``.
 
-    Values are text: strings unescaped, anything else as compact JSON. Fields keep their order and
-    their repeats. The column is null unless the text is exactly one valid object.
+    Values are text: strings unescaped, anything else as compact JSON with numbers as written. Fields
+    keep their order and their repeats. The column is null unless the text is exactly one object.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
+    has_fractions = F.col(text).rlike("[0-9][.eE][-+0-9]")
+    exact = F.when(has_fractions, fractions_quoted(text, seal)).otherwise(F.col(text))
+    sealed = F.concat(F.lit("["), exact, F.lit(',{"seal":'), seal, F.lit("}]"))
     parsed = F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON)
     record = F.get(name, 0)
     intact = record.isNotNull() & (F.get(name, 1)["seal"] == seal)
-    fields = F.struct(F.map_keys(record).alias("names"), F.map_values(record).alias("values"))
+
+    def unmarked(value: Column) -> Column:
+        for mark in ('"<%s', '%s>"', "<%s", "%s>"):
+            value = F.replace(value, F.format_string(mark, seal))
+        return value
+
+    values = F.map_values(record)
+    values = F.when(has_fractions, F.transform(values, unmarked)).otherwise(values)
+    fields = F.struct(F.map_keys(record).alias("names"), values.alias("values"))
     return rows.withColumn(name, _computed_once(parsed)).withColumn(name, F.when(intact, fields))
 
 

@@ -12,9 +12,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from siltgate.functions.columns import Expression, all_of, as_column, is_orderable, is_true, quoted
-from siltgate.operators.ordered import runs, successions
+from siltgate.operators.ordered import runs, with_next
+from siltgate.sources.records import RESCUED
 
 SEQUENCE = "_sequence"
 DELETED = "_deleted"
@@ -28,6 +30,9 @@ class ChangeFeed:
 
     ``leave_out`` names the columns that targets do not get. A truncate needs no key: it voids all
     changes at or below its sequence, whenever they arrive. History ignores truncates.
+
+    A sequence that is text is refused, since "9" would come after "10", unless ``text_sequence``
+    says that the order of text is meant.
     """
 
     keys: Sequence[str]
@@ -35,6 +40,7 @@ class ChangeFeed:
     delete_when: Expression | None = None
     truncate_when: Expression | None = None
     leave_out: Sequence[str] = ()
+    text_sequence: bool = False
 
     def __post_init__(self):
         if isinstance(self.keys, str) or not self.keys:
@@ -70,16 +76,36 @@ class ChangeFeed:
         sequence = as_column(self.sequence_by).alias(SEQUENCE)
         return rows.where(self.is_truncate() & self.has_sequence()).select(sequence)
 
-    def changes(self, rows: DataFrame) -> DataFrame:
-        """Upserts and deletes: the target's columns, then ``_sequence`` and ``_deleted``."""
+    def changes(self, rows: DataFrame, with_truncates: bool = False) -> DataFrame:
+        """Upserts and deletes: the target's columns, then ``_sequence`` and ``_deleted``.
+
+        ``with_truncates`` adds the truncates, as deletes whose key is null.
+        """
         unknown = _lowered(self.leave_out) - _lowered(rows.columns)
         if unknown:
             raise ValueError(f"the feed has no such columns to leave out: {sorted(unknown)}")
-        return rows.where(self.has_sequence() & self.has_key() & ~self.is_truncate()).select(
-            *_columns_except(rows, self.leave_out),
+        truncate = self.is_truncate()
+        wanted = self.has_key() | truncate if with_truncates else self.has_key() & ~truncate
+        names = _names_except(rows.columns, [*self.leave_out, RESCUED])
+        columns = {name: F.col(quoted(name)) for name in names}
+        if with_truncates:
+            keys = (name for name in columns if name.lower() in _lowered(self.keys))
+            columns |= {name: F.when(~truncate, columns[name]).alias(name) for name in keys}
+        changes = rows.where(self.has_sequence() & wanted).select(
+            *columns.values(),
             as_column(self.sequence_by).alias(SEQUENCE),
-            is_true(self.delete_when).alias(DELETED),
+            (is_true(self.delete_when) | truncate).alias(DELETED),
         )
+        if isinstance(changes.schema[SEQUENCE].dataType, StringType) and not self.text_sequence:
+            raise ValueError("the sequence is text: give it a type, or set text_sequence")
+        return changes
+
+    def versions(self, rows: DataFrame) -> DataFrame:
+        """The :meth:`changes`, provided that they leave room for the columns of a history."""
+        changes = self.changes(rows)
+        if taken := _lowered(changes.columns) & {VALID_FROM, VALID_TO}:
+            raise ValueError(f"a history needs these column names for itself: {sorted(taken)}")
+        return changes
 
     def latest(self, changes: DataFrame, truncates: DataFrame | None = None) -> DataFrame:
         """Each key's winning change. Deletes stay, so that they go on beating late upserts."""
@@ -90,19 +116,7 @@ class ChangeFeed:
 
     def steps(self, rows: DataFrame) -> DataFrame:
         """The winning one of the :meth:`changes` for each key and sequence."""
-        changes = self.changes(rows)
-        if taken := _lowered(changes.columns) & {VALID_FROM, VALID_TO}:
-            raise ValueError(f"a history needs these column names for itself: {sorted(taken)}")
-        return _winners(changes, [*self.keys, SEQUENCE], [DELETED])
-
-    def chained(self, steps: DataFrame) -> DataFrame:
-        """Give :meth:`steps` their key's next sequence as ``valid_to``.
-
-        They may come from a few batches, and a change that is in several of them counts once.
-        """
-        steps = steps.drop(VALID_TO)
-        ties = [DELETED, *_sort_keys_except(steps, [*self.keys, SEQUENCE, DELETED])]
-        return successions(steps, self.key_columns, SEQUENCE, ties, VALID_TO)
+        return _winners(self.versions(rows), [*self.keys, SEQUENCE], [DELETED])
 
     def current(self, rows: DataFrame) -> DataFrame:
         """Type 1: the row of every key that is neither deleted nor truncated."""
@@ -112,8 +126,8 @@ class ChangeFeed:
 
     def history(self, rows: DataFrame) -> DataFrame:
         """Type 2: a version per upsert, from ``valid_from`` up to but excluding ``valid_to``."""
-        versions = self.chained(self.steps(rows)).where(~F.col(DELETED))
-        return versions.drop(DELETED).withColumnRenamed(SEQUENCE, VALID_FROM)
+        chained = with_next(self.steps(rows), self.key_columns, [SEQUENCE], F.col(SEQUENCE), VALID_TO)
+        return chained.where(~F.col(DELETED)).drop(DELETED).withColumnRenamed(SEQUENCE, VALID_FROM)
 
     def tracked_history(self, rows: DataFrame, tracked: Sequence[str]) -> DataFrame:
         """Type 2 over some columns: a version lasts until one of them changes or a delete comes.
@@ -128,10 +142,11 @@ class ChangeFeed:
     def history_at(self, rows: DataFrame, sequence: Any) -> DataFrame:
         """The versions in force at ``sequence``, by one aggregation instead of a whole history."""
         changes = self.changes(rows)
-        reached = F.col(SEQUENCE) <= F.lit(sequence)
-        around = changes.groupBy(*self.key_columns).agg(
-            _winner(changes, self.keys, [SEQUENCE, DELETED], among=reached),
-            F.min(F.when(~reached, F.col(SEQUENCE))).alias(VALID_TO),
+        winner = winner_sql(changes.schema, self.keys, [SEQUENCE, DELETED], among="_reached")
+        marked = changes.withColumn("_reached", F.col(SEQUENCE) <= F.lit(sequence))
+        around = marked.groupBy(*self.key_columns).agg(
+            F.expr(winner).alias("_winner"),
+            F.min(F.when(~F.col("_reached"), F.col(SEQUENCE))).alias(VALID_TO),
         )
         return (
             around.select(*self.key_columns, "_winner.*", VALID_TO)
@@ -144,7 +159,7 @@ class ChangeFeed:
 def net_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What turns one state of a keyed table into another: keys, ``change_type``, new values."""
     key_columns = [quoted(key) for key in keys]
-    content = F.struct(F.lit(True), *_sort_keys_except(after, keys))
+    content = F.struct(F.lit(True), *map(F.expr, sort_keys_except(after.schema, keys)))
     old, new = F.col("_old"), F.col("_new")
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
@@ -155,37 +170,44 @@ def net_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
-def _winners(changes: DataFrame, by: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    group = [quoted(name) for name in by]
-    # Spark sorts to take a maximum of structs, and sorts fast only on a telling first column.
-    spread = [F.hash(*group)] if len(group) > 1 else []
-    winners = changes.groupBy(*spread, *group).agg(_winner(changes, by, precedence, F.lit(True)))
-    return winners.select(*group, "_winner.*").select(*map(quoted, changes.columns))
+def winner_sql(
+    changes: StructType, by: Sequence[str], precedence: Sequence[str], among: str = "true"
+) -> str:
+    """The aggregate that gives the greatest change by ``precedence``, then by its other values."""
+    settled = [*by, *precedence]
 
+    def listed(values: Sequence[str]) -> str:
+        return f"if({among}, struct({', '.join([*precedence, *values])}), NULL)"
 
-def _winner(
-    changes: DataFrame, by: Sequence[str], precedence: Sequence[str], among: Column
-) -> Column:
-    """Aggregate ``_winner``: the greatest change by ``precedence``, then by its other values."""
-    settled = [*by, *precedence]
-    change = F.when(among, F.struct(*precedence, *_columns_except(changes, settled)))
-    if is_orderable(changes.schema):
-        return F.max(change).alias("_winner")
-    rank = F.when(among, F.struct(*precedence, *_sort_keys_except(changes, settled)))
-    return F.max_by(change, rank).alias("_winner")
+    change = listed([quoted(name) for name in _names_except(changes.names, settled)])
+    if is_orderable(changes):
+        return f"max({change})"
+    return f"max_by({change}, {listed(sort_keys_except(changes, settled))})"
 
 
-def _sort_keys_except(rows: DataFrame, names: Sequence[str]) -> list[Column]:
-    """The other columns, with JSON text standing in for those that Spark cannot order."""
+def sort_keys_except(schema: StructType, names: Sequence[str]) -> list[str]:
+    """The other columns as SQL, with JSON text standing in for those that Spark cannot order."""
     return [
-        F.col(quoted(each.name)) if is_orderable(each.dataType) else F.to_json(quoted(each.name))
-        for each in rows.schema
-        if each.name.lower() not in _lowered(names)
+        quoted(name) if is_orderable(schema[name].dataType) else f"to_json({quoted(name)})"
+        for name in _names_except(schema.names, names)
     ]
 
 
+def _winners(changes: DataFrame, by: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    group = [quoted(name) for name in by]
+    # Spark sorts to take a maximum of structs, and sorts fast only on a telling first column.
+    spread = [F.hash(*group)] if len(group) > 1 else []
+    winner = F.expr(winner_sql(changes.schema, by, precedence)).alias("_winner")
+    winners = changes.groupBy(*spread, *group).agg(winner)
+    return winners.select(*group, "_winner.*").select(*map(quoted, changes.columns))
+
+
 def _columns_except(rows: DataFrame, names: Sequence[str]) -> list[str]:
-    return [quoted(column) for column in rows.columns if column.lower() not in _lowered(names)]
+    return [quoted(column) for column in _names_except(rows.columns, names)]
+
+
+def _names_except(columns: Sequence[str], names: Sequence[str]) -> list[str]:
+    return [column for column in columns if column.lower() not in _lowered(names)]
 
 
 def _lowered(names: Sequence[str]) -> set[str]:

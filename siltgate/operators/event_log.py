@@ -9,7 +9,13 @@ Payloads are parsed once, and only after the filters and joins that can do witho
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.functions.json_values import json_array, json_integer, json_text, with_json_value
+from siltgate.functions.json_values import (
+    fractions_quoted,
+    json_array,
+    json_integer,
+    json_text,
+    with_json_value,
+)
 from siltgate.operators.joins import join_lookup
 
 UPDATE = ["workflow_id", "update_id"]
@@ -51,6 +57,13 @@ def payloads(events: DataFrame, event_type: str) -> DataFrame:
     return with_payload(of_type(events, event_type), event_type)
 
 
+def runtime_versions(events: DataFrame) -> DataFrame:
+    """The ``create_update`` events with their ``runtime_version`` as written, be it a bare 14.10."""
+    created = of_type(events, "create_update").withColumn("details", fractions_quoted("details"))
+    version = json_text(PAYLOAD, RUNTIME_VERSION)
+    return with_payload(created, "create_update").withColumn("runtime_version", version)
+
+
 def update_payloads(events: DataFrame, event_type: str) -> DataFrame:
     """Those :func:`payloads` that belong to an update."""
     return in_some_update(payloads(events, event_type))
@@ -81,15 +94,16 @@ def of_workflow(events: DataFrame, workflow_id: str) -> DataFrame:
     return events.where(F.col("origin.workflow_id") == workflow_id)
 
 
+def producers(events: DataFrame, table: str) -> DataFrame:
+    """The ``workflow_id`` of each workflow that has ever defined ``table`` as an output."""
+    definitions = payloads(events, "flow_definition")
+    defining = definitions.where(json_text(PAYLOAD, "output_dataset") == table)
+    return defining.select("workflow_id").distinct()
+
+
 def of_producers(events: DataFrame, table: str) -> DataFrame:
-    """All events of the workflows that have ever defined ``table`` as an output."""
-    producers = (
-        payloads(events, "flow_definition")
-        .where(json_text(PAYLOAD, "output_dataset") == table)
-        .select("workflow_id")
-        .distinct()
-    )
-    return _with_origin_in(events, producers)
+    """All events of the :func:`producers` of ``table``."""
+    return _with_origin_in(events, producers(events, table))
 
 
 def of_latest_updates(events: DataFrame) -> DataFrame:

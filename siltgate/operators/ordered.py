@@ -5,7 +5,8 @@ cut into consecutive *slices* at some of its own rows, windows run per slice, an
 the border of a slice is handed over separately. A key with few rows is a single slice.
 
 Where the cuts fall has no effect on any result. They are picked by hash rather than at random, so
-a task that is run again picks the same ones.
+a task that is run again picks the same ones. The input is stored first, so that drawing the cuts
+does not compute it again; pass only the columns that are needed.
 """
 
 from collections.abc import Sequence
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 
 from siltgate.functions.columns import quoted, union_all
 from siltgate.session import slice_rows
+from siltgate.sources.scratch import materialize
 
 # Cuts over all keys together, which bounds their broadcast. With more rows, slices get longer.
 MAX_CUTS = 8191
+# A row's slice is the number of cuts that it has passed, found by an unrolled binary search.
+_STRIDES = [2**bit for bit in reversed(range(MAX_CUTS.bit_length()))]
 
 
 def with_next(
@@ -27,12 +31,30 @@ def with_next(
     return _with_neighbour(rows, keys, order, value, name, "lead").drop("_slice", "_slices")
 
 
-def successions(
-    rows: DataFrame, keys: Sequence[str], order: str, ties: Sequence[str | Column], name: str
-) -> DataFrame:
-    """Keep, per key and ``order``, the row that is last by ``ties``, and add the next ``order``."""
-    chained = _with_neighbour(rows, keys, [order], F.col(order), name, "lead", ties)
-    return chained.where(~F.col(name).eqNullSafe(F.col(order))).drop("_slice", "_slices")
+def successions_sql(
+    rows: str, keys: Sequence[str], order: str, ties: Sequence[str], name: str, per_slice: int
+) -> str:
+    """Keep, per key and ``order``, the row that is last by ``ties``; ``name`` gets the next order.
+
+    This is :func:`with_next` as the text of a query over the relation ``rows``, for use in views.
+    """
+    listed = ", ".join(keys)
+    drawn = f"""
+        SELECT DISTINCT struct({listed}) AS _key, {order} AS _cut FROM {rows}
+        WHERE pmod(xxhash64({listed}, {order}), {per_slice}) = 0
+        ORDER BY hash(_key, _cut), _key, _cut LIMIT {MAX_CUTS}"""
+    cuts = f"SELECT _key, sort_array(collect_list(_cut)) AS _cuts FROM ({drawn}) GROUP BY _key"
+    placed = f"""
+        SELECT /*+ BROADCAST(cuts) */ * EXCEPT (_key, {name}), 0 AS _slice
+        FROM {rows} LEFT JOIN ({cuts}) AS cuts ON struct({listed}) = _key"""
+    for stride in _STRIDES:
+        step = f"if(get(_cuts, _slice + {stride - 1}) <= {order}, {stride}, 0)"
+        placed = f"SELECT * EXCEPT (_slice), _slice + {step} AS _slice FROM ({placed})"
+    in_slice = f"PARTITION BY {listed}, _slice ORDER BY {', '.join([order, *ties])}"
+    chained = f"""
+        SELECT * EXCEPT (_slice, _across), lead({order}, 1, _across) OVER ({in_slice}) AS {name}
+        FROM (SELECT * EXCEPT (_cuts), get(_cuts, _slice) AS _across FROM ({placed}))"""
+    return f"SELECT * FROM ({chained}) WHERE NOT {name} <=> {order}"
 
 
 def with_previous(
@@ -70,7 +92,8 @@ def as_of(
     is never null, and in ``history`` it is unique within a key. A null key matches nothing.
     """
     states = history.dropna(subset=list(keys)).select(*keys, time, F.struct(value).alias("_state"))
-    timeline = union_all([rows, states])
+    timeline = materialize(union_all([rows, states]))
+    states = timeline.where(F.col("_state").isNotNull()).select(*states.columns)
     cuts = _cuts(timeline, keys, [time])
 
     # The state in force at the end of a slice is repeated in the slices that follow it.
@@ -128,8 +151,7 @@ def _sliced(
         {"_key": F.struct(*keys), "_position": F.struct(*order), "_slice": F.lit(0)}
     ).join(F.broadcast(cuts), "_key", "left")
     passed = "<=" if cut_opens_slice else "<"
-    # The slice is the number of cuts that the row has passed, found by an unrolled binary search.
-    for stride in (2**bit for bit in reversed(range(MAX_CUTS.bit_length()))):
+    for stride in _STRIDES:
         beyond = f"get(_cuts, _slice + {stride - 1}).position {passed} _position"
         placed = placed.withColumn("_slice", F.expr(f"_slice + if({beyond}, {stride}, 0)"))
     slices = F.coalesce(F.array_size("_cuts"), F.lit(0)) + 1
@@ -147,11 +169,12 @@ def _with_neighbour(
 ) -> DataFrame:
     """The neighbour across the border of a slice is the cut itself, which carries its value."""
     forward = shift == "lead"
-    cuts = _cuts(rows, keys, order, value.alias("value"))
+    rows = materialize(rows.withColumn("_own", value))
+    cuts = _cuts(rows, keys, order, F.col("_own").alias("value"))
     border = F.get("_cuts", F.col("_slice") if forward else F.col("_slice") - 1)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order, *ties)
     return (
-        _sliced(rows.withColumn("_own", value), cuts, keys, order, cut_opens_slice=forward)
+        _sliced(rows, cuts, keys, order, cut_opens_slice=forward)
         .withColumn("_across", border["value"])
         .drop("_cuts")
         .withColumn(name, F.expr(f"{shift}(_own, 1, _across)").over(in_slice))

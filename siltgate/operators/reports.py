@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.json_values import json_number, json_text
-from siltgate.operators.event_log import PAYLOAD, RUNTIME_VERSION, UPDATE, payloads, rule_results
+from siltgate.operators import event_log
+from siltgate.operators.event_log import PAYLOAD, UPDATE, payloads, rule_results
 
 # The statuses of a resize, and the column that shows the executors requested under each.
 AUTOSCALE_COLUMNS = {
@@ -85,5 +86,4 @@ def user_actions(events: DataFrame) -> DataFrame:
 
 def runtime_versions(events: DataFrame) -> DataFrame:
     """The runtime version that each update was started with."""
-    version = json_text(PAYLOAD, RUNTIME_VERSION).alias("runtime_version")
-    return payloads(events, "create_update").select(*UPDATE, version)
+    return event_log.runtime_versions(events).select(*UPDATE, "runtime_version")

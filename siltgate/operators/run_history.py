@@ -141,9 +141,8 @@ def lineage_changes(events: DataFrame) -> DataFrame:
 
 def runtime_upgrades(events: DataFrame) -> DataFrame:
     """The ``create_update`` events whose runtime version differs from the workflow's last one."""
-    version = json_text(PAYLOAD, event_log.RUNTIME_VERSION).alias("runtime_version")
-    created = event_log.payloads(events, "create_update")
-    known = created.select("event_id", "workflow_id", "event_time", version).dropna()
+    created = event_log.runtime_versions(events)
+    known = created.select("event_id", "workflow_id", "event_time", "runtime_version").dropna()
     present = F.col("runtime_version")
     return (
         with_previous(known, ["workflow_id"], EVENT_ORDER, present, "previous_version")

@@ -86,7 +86,6 @@ def keep_hourly_rule_metrics(store: Store, hits: Source) -> DataFrame:
         summary=Summary(
             ["hour_start"],
             sums={name: condition.cast("bigint") for name, condition in counted.items()},
-            bucket_by=[F.to_date("hour_start")],
         ),
         comment="Page views and rule violations per hour.",
     )

@@ -13,9 +13,9 @@ from siltgate.operators import event_log, reports
 from siltgate.operators.event_log import EVENT_ORDER, UPDATE
 from siltgate.sources.datasets import dataset_files, read_dataset
 from siltgate.sources.files import Files
-from siltgate.sources.scratch import materialize
+from siltgate.sources.scratch import leaving_nothing, materialize
 from siltgate.sources.store import Store
-from siltgate.sources.tables import SnapshotTable, replace_table
+from siltgate.sources.tables import replace_table
 from siltgate.streaming.drain import drain
 from siltgate.streaming.steps import Source, SummaryTable
 from siltgate.streaming.summaries import Summary, SummaryTarget
@@ -39,6 +39,18 @@ REPORTS = {
     "user_actions": Report(reports.user_actions, False, "Who did what, and when."),
     "runtime_versions": Report(reports.runtime_versions, False, "The runtime of each update."),
 }
+# The newest update of a workflow wins, and of its standings the one from the last batch.
+_BOARD = Summary(
+    ["workflow_id"],
+    maximums={"latest": "struct(created, batch, update_id, passing_records, failing_records)"},
+    shown=[
+        "workflow_id",
+        "latest.update_id",
+        "latest.created.event_time AS started_at",
+        "coalesce(latest.passing_records, 0) AS passing_records",
+        "coalesce(latest.failing_records, 0) AS failing_records",
+    ],
+)
 
 
 def store_reports(
@@ -52,19 +64,24 @@ def store_reports(
     if (table is None) == (workflow_id is None):
         raise ValueError("give either a table or a workflow id")
     if table is None:
-        selected = materialize(event_log.of_workflow(events, workflow_id))
+        offered = event_log.of_workflow(events, workflow_id)
     else:
-        selected = materialize(event_log.of_producers(events, table))
-    latest = (
-        event_log.of_type(selected, "create_update")
-        .select(*UPDATE, *EVENT_ORDER)
-        .orderBy(*map(F.desc, EVENT_ORDER))
-        .limit(1)
-    )
-    selected.createOrReplaceTempView("selected_events")
-    latest.createOrReplaceTempView("latest_update")
+        producers = event_log.producers(events, table)
+        offered = events.join(producers, F.col("origin.workflow_id") == F.col("workflow_id"), "semi")
+    offered.createOrReplaceTempView("selected_events")
+    _newest_update(offered).createOrReplaceTempView("latest_update")
+    with leaving_nothing(store.spark):
+        selected = offered if table is None else event_log.of_producers(events, table)
+        return _store_reports(store, materialize(selected))
+
+
+def _newest_update(events: DataFrame) -> DataFrame:
+    created = event_log.of_type(events, "create_update").select(*UPDATE, *EVENT_ORDER)
+    return created.orderBy(*map(F.desc, EVENT_ORDER)).limit(1)
+
 
-    update_ids = [row.update_id for row in latest.collect()]
+def _store_reports(store: Store, selected: DataFrame) -> DataFrame:
+    update_ids = [row.update_id for row in _newest_update(selected).collect()]
     in_latest = selected.where(F.col("origin.update_id").isin(update_ids))
 
     def store_report(name: str, report: Report) -> DataFrame:
@@ -84,24 +101,27 @@ def store_reports(
 def keep_quality_board(store: Store, events: Files) -> DataFrame:
     """Keep each workflow's latest update and its rule totals current from new events.
 
-    Totals are kept for every update, since progress may arrive before the update's own start.
+    Totals are kept for every update, since progress may arrive before the update's own start. Only
+    the updates that a batch names are offered to the board again.
     """
     summary = Summary(
         UPDATE,
         sums={"passing_records": "passed_records", "failing_records": "failed_records"},
         maximums={"created": "created"},
     )
-    facts = _board_facts(events.stream(store, "update_totals"))
+    new = events.arrivals(store, "update_totals")
+    facts = _board_facts(new.like)
     totals = SummaryTarget(store, "update_totals", facts, summary, "Rule totals of every update.")
-    schema, comment = _board(totals.table.read()).schema, "Rule totals of each latest update."
-    board = SnapshotTable(store, "quality_board", schema, comment, owner=totals.table)
+    like, comment = _standings(totals.table.read(), "0"), "Rule totals of each latest update."
+    board = SummaryTarget(store, "quality_board", like, _BOARD, comment, owner=totals.table)
 
     def update(batch: DataFrame, label: str) -> None:
-        totals.merge(batch, label)
-        board.write(_board(totals.table.read()), label)
+        totals.merge(_board_facts(batch), label)
+        _, changed = totals.table.before_and_after(label)
+        board.merge(_standings(changed, label), label)
 
-    drain(facts, totals.table, update)
-    return board.read()
+    drain(new, totals.table, update)
+    return board.table.read()
 
 
 def keep_utilization_windows(store: Store, events: Source) -> DataFrame:
@@ -121,7 +141,6 @@ def keep_utilization_windows(store: Store, events: Source) -> DataFrame:
             sums={"samples": F.lit(1), "total": "utilization"},
             maximums={"max_utilization": "utilization"},
             shown=[*keys, "samples", "total / samples AS avg_utilization", "max_utilization"],
-            bucket_by=[F.to_date("window_start"), F.hour("window_start")],
         ),
         comment="Task-slot utilization of each workflow over sliding periods.",
     )
@@ -230,13 +249,5 @@ def _board_facts(events: DataFrame) -> DataFrame:
     )
 
 
-def _board(totals: DataFrame) -> DataFrame:
-    counters = ["passing_records", "failing_records"]
-    return (
-        totals.where(F.col("created").isNotNull())
-        .groupBy("workflow_id")
-        .agg(F.max(F.struct("created", "update_id", *counters)).alias("latest"))
-        .select("workflow_id", "latest.*")
-        .select(*UPDATE, F.col("created.event_time").alias("started_at"), *counters)
-        .fillna(0, counters)
-    )
+def _standings(totals: DataFrame, label: str) -> DataFrame:
+    return totals.where("created IS NOT NULL").withColumn("batch", F.lit(label).cast("bigint"))

@@ -1,5 +1,6 @@
 """Births per year, first name, county and sex: the loading job and the tables kept from it."""
 
+from collections.abc import Mapping
 from datetime import date
 from importlib import resources
 
@@ -14,7 +15,8 @@ from siltgate.operators.ranking import position_among, top_per_group
 from siltgate.operators.rules import Action, Rule, RuleSet, required
 from siltgate.sources.datasets import dataset_files, read_dataset
 from siltgate.sources.files import DELIVERY, Files
-from siltgate.sources.scratch import materialize
+from siltgate.sources.records import RESCUED
+from siltgate.sources.scratch import leaving_nothing, materialize
 from siltgate.sources.store import Store
 from siltgate.sources.tables import replace_table
 from siltgate.streaming.audit import delivery_status
@@ -41,15 +43,24 @@ def name_rules(max_year: int | None = None, action: Action = Action.FAIL) -> Rul
     )
 
 
-def ingest_names(spark: SparkSession, source: str, storage: str) -> Store:
+def ingest_names(
+    spark: SparkSession, source: str, storage: str, options: Mapping[str, str] | None = None
+) -> Store:
     """Append the CSV files that are new in ``source`` to the bronze table, with their load time."""
-    return Workflow("names", [_bronze_table(source)]).run(Store(spark, storage))
+    return Workflow("names", [_bronze_table(source, options)]).run(Store(spark, storage))
 
 
-def run_names_job(spark: SparkSession, source: str, storage: str, year: int = 2021) -> Store:
+def run_names_job(
+    spark: SparkSession,
+    source: str,
+    storage: str,
+    year: int = 2021,
+    options: Mapping[str, str] | None = None,
+) -> Store:
     """Take new CSV files through bronze and silver to ``top_baby_names_<year>``.
 
     A delivery with a bad count, or a year in the future, is refused and holds back later ones.
+    ``options`` go to the CSV reader.
     """
     top = MaterializedView(
         f"top_baby_names_{year}",
@@ -57,7 +68,7 @@ def run_names_job(spark: SparkSession, source: str, storage: str, year: int = 20
         query=lambda silver: most_given_names(silver, year),
         comment=f"The ten most given names of {year}.",
     )
-    steps = [_bronze_table(source), _silver_table(BRONZE, name_rules()), top]
+    steps = [_bronze_table(source, options), _silver_table(BRONZE, name_rules()), top]
     return Workflow("names", steps).run(Store(spark, storage))
 
 
@@ -172,17 +183,21 @@ def scd1_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_names_per_year(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Store the most given names of every year, with where each stood the year before."""
-    totals = materialize(_named_totals(read_dataset(spark, data_dir, "baby_names")))
+    with leaving_nothing(spark):
+        totals = materialize(_named_totals(read_dataset(spark, data_dir, "baby_names")))
+        ranking, comment = _yearly_ranking(totals, size), "The most given names of every year."
+        return replace_table(Store.scratch(spark, "names"), "top_names", ranking, comment)
+
+
+def _yearly_ranking(totals: DataFrame, size: int) -> DataFrame:
     standing = F.struct((-F.col("total_count")).alias("shortfall"), "first_name")
     year_after = (F.col("year").cast("bigint") + 1).alias("year")
     earlier = totals.select(year_after, "first_name", standing.alias("standing"))
     leaders = top_per_group(totals, ["year"], [standing], size)
     leaders = leaders.join(earlier, ["year", "first_name"], "left")
-    ranking = position_among(leaders, earlier, ["year"], "standing", "previous_position").select(
+    return position_among(leaders, earlier, ["year"], "standing", "previous_position").select(
         "year", "position", "first_name", "total_count", "previous_position"
     )
-    comment = "The most given names of every year."
-    return replace_table(Store.scratch(spark, "names"), "top_names", ranking, comment)
 
 
 def name_count_forecast(spark: SparkSession, data_dir: str, last_year: int = 2024) -> DataFrame:
@@ -218,13 +233,13 @@ def _named_totals(names: DataFrame) -> DataFrame:
     return _yearly_totals(counted(names).where(F.col("first_name").isNotNull()))
 
 
-def _bronze_table(source: str) -> StreamingTable:
+def _bronze_table(source: str, options: Mapping[str, str] | None) -> StreamingTable:
     def stamp(files: DataFrame) -> DataFrame:
         return snake_case_columns(files).withColumn("ingestion_timestamp", F.current_timestamp())
 
     return StreamingTable(
         BRONZE,
-        reads=Files("name_files", source, "csv", FILE_COLUMNS, numbered=True),
+        reads=Files("name_files", source, "csv", FILE_COLUMNS, numbered=True, options=options or {}),
         query=stamp,
         comment="Name counts as the files brought them, with their load time.",
     )
@@ -237,6 +252,6 @@ def _silver_table(bronze: Source, rules: RuleSet) -> StreamingTable:
         query=typed,
         rules=rules,
         per_delivery=True,
-        leave_out=[DELIVERY],
+        leave_out=[DELIVERY, RESCUED],
         comment="Name counts with a checked, typed year and count.",
     )

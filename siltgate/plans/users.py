@@ -1,5 +1,6 @@
 """The change feed of a user table: current state, history, and the health of the feed itself."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from siltgate.operators.rules import Action, Rule
 from siltgate.sources.datasets import dataset_files, read_dataset
 from siltgate.sources.files import DELIVERY, Files
 from siltgate.sources.literals import literal_rows
+from siltgate.sources.scratch import leaving_nothing
 from siltgate.sources.store import Store
 from siltgate.sources.tables import AppendTable, replace_table
 from siltgate.streaming.deliveries import for_each_new_delivery
@@ -38,9 +40,11 @@ FEED = ChangeFeed(
 )
 
 
-def change_files(source: str) -> Files:
+def change_files(
+    source: str, columns: str = FILE_COLUMNS, options: Mapping[str, str] | None = None
+) -> Files:
     """A landing folder of CSV changes. They are typed, so that sequences compare as numbers."""
-    return Files("change_files", source, "csv", FILE_COLUMNS, numbered=True)
+    return Files("change_files", source, "csv", columns, numbered=True, options=options or {})
 
 
 def current_table(name: str = CURRENT, feed: ChangeFeed = FEED) -> CurrentTable:
@@ -58,19 +62,34 @@ def user_workflow(changes: Source, *targets: Step) -> Workflow:
 
 
 def run_current_users_job(
-    spark: SparkSession, source: str, storage: str, target: str = CURRENT, feed: ChangeFeed = FEED
+    spark: SparkSession,
+    source: str,
+    storage: str,
+    target: str = CURRENT,
+    feed: ChangeFeed = FEED,
+    columns: str = FILE_COLUMNS,
+    options: Mapping[str, str] | None = None,
 ) -> Store:
-    """Merge the new CSV changes in ``source`` into ``target``, a table of current users."""
-    workflow = user_workflow(change_files(source), current_table(target, feed))
-    return workflow.run(Store(spark, storage))
+    """Merge the new CSV changes in ``source`` into ``target``, a table of current users.
+
+    ``columns`` names and types the columns of the files, in the order in which they settle ties.
+    """
+    table = current_table(target, _without_delivery(feed))
+    return user_workflow(change_files(source, columns, options), table).run(Store(spark, storage))
 
 
 def run_user_history_job(
-    spark: SparkSession, source: str, storage: str, target: str = HISTORY, feed: ChangeFeed = FEED
+    spark: SparkSession,
+    source: str,
+    storage: str,
+    target: str = HISTORY,
+    feed: ChangeFeed = FEED,
+    columns: str = FILE_COLUMNS,
+    options: Mapping[str, str] | None = None,
 ) -> Store:
-    """Merge the new CSV changes in ``source`` into ``target``, a table of all user versions."""
-    workflow = user_workflow(change_files(source), history_table(target, feed))
-    return workflow.run(Store(spark, storage))
+    """Like :func:`run_current_users_job`, but ``target`` is a table of all user versions."""
+    table = history_table(target, _without_delivery(feed))
+    return user_workflow(change_files(source, columns, options), table).run(Store(spark, storage))
 
 
 def keep_validated_users(store: Store, changes: Source) -> DataFrame:
@@ -90,11 +109,11 @@ def keep_validated_users(store: Store, changes: Source) -> DataFrame:
 def keep_users_per_city(store: Store, changes: Files) -> DataFrame:
     """Merge new changes into the current users, and adjust the count of each city to match.
 
-    Users in the rewritten buckets are taken off as they were and added as they are, so moves,
+    The batch's users are taken off as they were and added as they are, so moves,
     deletes and truncates need no handling of their own.
     """
-    stream = changes.stream(store, CURRENT)
-    users = CurrentTarget(store, CURRENT, stream, FEED, "The current users.")
+    new = changes.arrivals(store, CURRENT)
+    users = CurrentTarget(store, CURRENT, new.like, FEED, "The current users.")
 
     def weighted(rows: DataFrame, weight: int) -> DataFrame:
         return rows.select("city", F.lit(weight).alias("weight"))
@@ -105,10 +124,10 @@ def keep_users_per_city(store: Store, changes: Files) -> DataFrame:
 
     def update(batch: DataFrame, label: str) -> None:
         users.merge(batch, label)
-        before, after = users.table.before_and_after(label)
+        before, after = users.before_and_after(label)
         cities.merge(union_all([weighted(before, -1), weighted(after, 1)]), label)
 
-    drain(stream, users.table, update)
+    drain(new, users.table, update)
     return cities.table.read()
 
 
@@ -222,12 +241,13 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the feed's offending rows aside in a table, and count them by problem."""
     content = ["user_id", "sequence_num", "operation", "user_name", "city"]
     changes = read_dataset(spark, data_dir, "user_changes")
-    problems = replace_table(
-        Store.scratch(spark, WORKFLOW),
-        "change_problems",
-        feed_checks.feed_problems(changes, FEED, content, F.col("operation").isin(*OPERATIONS)),
-        "Offending changes, with their problem and the number of rows concerned.",
-    )
+    with leaving_nothing(spark):
+        problems = replace_table(
+            Store.scratch(spark, WORKFLOW),
+            "change_problems",
+            feed_checks.feed_problems(changes, FEED, content, F.col("operation").isin(*OPERATIONS)),
+            "Offending changes, with their problem and the number of rows concerned.",
+        )
     listed = literal_rows(spark, zip(feed_checks.PROBLEMS), "problem string")
     by_problem = union_all([problems, listed]).groupBy("problem")
     return by_problem.agg(total("row_count").alias("row_count"))
@@ -244,3 +264,8 @@ def change_feed_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     compacted = compact_feed(read_dataset(spark, data_dir, "user_changes"))
     comment = "The changes that still matter."
     return replace_table(Store.scratch(spark, WORKFLOW), "compacted_changes", compacted, comment)
+
+
+def _without_delivery(feed: ChangeFeed) -> ChangeFeed:
+    """The ingest adds the delivery, so a caller's own feed does not know to leave it out."""
+    return replace(feed, leave_out=[*feed.leave_out, DELIVERY])

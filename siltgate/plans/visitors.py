@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import is_true, union_all
+from siltgate.functions.columns import is_true
 from siltgate.operators.changes import DELETED, SEQUENCE
 from siltgate.operators.ordered import as_of
 from siltgate.plans.users import FEED
@@ -14,18 +14,17 @@ from siltgate.sources.files import DELIVERY
 def hits_by_city_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and views per day and the city that the user lived in at the time of each hit."""
     hits = read_dataset(spark, data_dir, "page_hits")
-    hits = hits.where("hit_time IS NOT NULL AND hit_count > 0").select(
-        "user_id", "hit_time", F.lit(1).alias("hits"), F.col("hit_count").alias("views")
-    )
-    sums = [F.sum("hits").alias("hits"), F.sum("views").alias("views")]
-    known = hits.where("user_id IS NOT NULL").groupBy("user_id", "hit_time").agg(*sums)
+    hits = hits.where("hit_time IS NOT NULL AND hit_count > 0")
+    # An anonymous hit has no city at any time, so all those of a day are folded into one row.
+    day = F.to_date("hit_time")
+    time = F.when(F.col("user_id").isNull(), day).otherwise(F.col("hit_time")).alias("hit_time")
+    tally = [F.count("*").alias("hits"), F.sum("hit_count").alias("views")]
     moves = _moves(read_dataset(spark, data_dir, "user_changes"))
     moves = moves.withColumnRenamed("changed_at", "hit_time")
-    placed = as_of(known, moves, ["user_id"], "hit_time", "city")
     return (
-        union_all([placed, hits.where("user_id IS NULL")])
-        .groupBy(F.to_date("hit_time").alias("hit_date"), "city")
-        .agg(*sums)
+        as_of(hits.groupBy("user_id", time).agg(*tally), moves, ["user_id"], "hit_time", "city")
+        .groupBy(day.alias("hit_date"), "city")
+        .agg(F.sum("hits").alias("hits"), F.sum("views").alias("views"))
     )
 
 

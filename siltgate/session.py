@@ -26,7 +26,7 @@ LOCAL_SETTINGS = {
 }
 
 SLICE_ROWS = "spark.siltgate.sliceRows"
-BUCKET_BYTES = "spark.siltgate.bucketBytes"
+BATCH_BYTES = "spark.siltgate.batchBytes"
 
 
 def build_session(
@@ -57,14 +57,20 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def prefer_setting(spark: SparkSession, key: str, value: str) -> None:
+    """Set what a lazy frame will need when it runs, unless the session has made its own choice."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def slice_rows(spark: SparkSession) -> int:
     """The least number of rows, on average, in the pieces that a hot key is split into."""
     return int(spark.conf.get(SLICE_ROWS, "20000"))
 
 
-def bucket_bytes(spark: SparkSession) -> int:
-    """The average size of a bucket beyond which a merged table doubles its buckets."""
-    return int(spark.conf.get(BUCKET_BYTES, str(256 * 2**20)))
+def batch_bytes(spark: SparkSession) -> int:
+    """The input after which a step commits, so that a late failure does not repeat a backlog."""
+    return int(spark.conf.get(BATCH_BYTES, str(2**40)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,7 +1,8 @@
-"""Landing folders of JSON, CSV or Parquet files, read as a stream or as a whole."""
+"""Landing folders of JSON, CSV or Parquet files, read as they arrive or as a whole."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -9,39 +10,48 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from siltgate.sources.folders import Folders
+from siltgate.sources.records import csv_columns, json_records, read_csv_files
 from siltgate.sources.store import Store
 
 DELIVERY = "delivery"
-
-# Values load as text, so that a bad number reaches the quality rules instead of breaking the load.
-# A broken record, or a header that differs from the settled one, stops the load: nothing is lost
-# or put into the wrong column. Feeds where that is routine belong in ``operators.raw_lines``.
-_FORMAT_OPTIONS = {
-    "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
-    "csv": {
-        "header": "true",
-        "enforceSchema": "false",
-        "multiLine": "true",
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "mode": "FAILFAST",
-    },
-}
 # Spark's default passes over a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Arrivals(NamedTuple):
+    """A ``stream`` whose micro-batches stand for new rows ``like`` the given ones.
+
+    ``rows_of`` gives the rows for a micro-batch. Without it, the stream holds the rows themselves.
+    """
+
+    stream: DataFrame
+    like: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame] | None = None
+
+    def rows(self, batch: DataFrame) -> DataFrame:
+        return self.rows_of(batch) if self.rows_of else batch
+
+
+def table_arrivals(store: Store, name: str, limits: Mapping[str, str] | None = None) -> Arrivals:
+    """The new rows of one of the store's append-only tables."""
+    reader = store.spark.readStream.options(**ANY_FILE_AGE, **(limits or {}))
+    rows = reader.table(store.identifier(name))
+    return Arrivals(rows, rows)
 
 
 @dataclass(frozen=True)
 class Files:
     """A folder that files keep arriving in. ``name`` stands for it in SQL and in the lineage.
 
-    Without a ``schema``, a stream's columns are inferred from the files that are there at its first
-    run, and kept until a full refresh. CSV columns are always found that way, by their header;
-    ``schema`` gives them their spelling and types.
+    Without a ``schema``, the columns are those of the files that are there at the first run, as
+    text, until a full refresh. Each CSV file is read by its own header and line ending. Nothing in
+    a JSON or CSV file stops the load or is lost: a broken record, a field without a column or a
+    value that does not fit its type is kept in the column ``rescued_data``.
 
     With ``numbered``, rows get a ``delivery`` column: the number in a ``delivery=<n>`` subfolder,
-    else the files' own column of that name, else null. ``options`` go to Spark's reader; one that
-    limits the size of a micro-batch can split a delivery into several updates.
+    else the files' own column of that name, else null. ``options`` go to Spark's reader. A CSV file
+    is read by one task, unless they set ``multiLine`` to false for files without quoted line breaks.
     """
 
     name: str
@@ -51,44 +61,69 @@ class Files:
     numbered: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, store: Store, table: str) -> DataFrame:
-        """The files as a stream that feeds ``table``, with which their schema is remembered."""
+    def arrivals(self, store: Store, table: str, limits: Mapping[str, str] | None = None) -> Arrivals:
+        """The new files for ``table``, with which their schema is remembered."""
         spark, path = store.spark, self.path
-
-        def remembered() -> StructType:
-            return store.remembered_schema(store.home(table), self.name, lambda: self._infer(spark))
-
-        reader = spark.readStream.options(**ANY_FILE_AGE).schema(self._schema(spark, remembered))
+        if self.schema:
+            schema = StructType.fromDDL(self.schema)
+        else:
+            schema = store.remembered_schema(store.home(table), self.name, lambda: self._infer(spark))
         folders = Folders(spark, path)
         if folders.is_file(path):
             # A file stream takes a folder or a pattern, but not a single file.
             parent, _, name = folders.absolute(path).rpartition("/")
             path = f"{parent}/{{{name}}}"
-        return self._number(self._load(reader, path))
+        reader = spark.readStream.options(**ANY_FILE_AGE)
+        if not any(option.lower().endswith("pertrigger") for option in self.options):
+            reader = reader.options(**(limits or {}))
+        if self.format != "csv":
+            rows = self._load(reader, path, schema)
+            return Arrivals(rows, rows)
+
+        def rows_of(listing: DataFrame) -> DataFrame:
+            return self._load_csv(spark, _paths(listing), schema)
+
+        return Arrivals(self._list(reader, path), self._load_csv(spark, [], schema), rows_of)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All the files that are there now."""
-        reader = spark.read.schema(self._schema(spark, lambda: self._infer(spark)))
-        return self._number(self._load(reader, self.path))
-
-    def _load(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        options = {**_FORMAT_OPTIONS.get(self.format, {}), **self.options}
-        return reader.format(self.format).options(**options).load(path)
+        schema = StructType.fromDDL(self.schema) if self.schema else self._infer(spark)
+        if self.format == "csv":
+            return self._load_csv(spark, _paths(self._list(spark.read, self.path)), schema)
+        return self._load(spark.read, self.path, schema)
 
     def _infer(self, spark: SparkSession) -> StructType:
-        return self._load(spark.read, self.path).schema
-
-    def _schema(self, spark: SparkSession, found: Callable[[], StructType]) -> StructType:
-        if not self.schema:
-            return found()
-        declared = StructType.fromDDL(self.schema)
-        if self.format != "csv" or not Folders(spark, self.path).has_files(self.path):
-            return declared
-        by_name = {column.name.lower(): column for column in declared}
-        return StructType([by_name.get(column.name.lower(), column) for column in found()])
+        if self.format == "csv":
+            schema = csv_columns(spark, _paths(self._list(spark.read, self.path)), self.options)
+        else:
+            options = {"primitivesAsString": "true", "mode": "DROPMALFORMED", **self.options}
+            schema = spark.read.load(self.path, self.format, **options).schema
+        if not set(schema.names) - {DELIVERY}:
+            raise ValueError(f"{self.name} needs a schema as long as its files show no columns")
+        return schema
+
+    def _list(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        options = {**self.options, "recursiveFileLookup": "true"}
+        return reader.load(path, "binaryFile", _LISTING, **options).select("path")
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+    ) -> DataFrame:
+        if self.format == "json" and "multiline" not in map(str.lower, self.options):
+            lines = reader.load(path, "text", "_line string", **self.options)
+            return self._number(json_records(lines, "_line", schema, self.options))
+        return self._number(reader.load(path, self.format, schema, **self.options))
+
+    def _load_csv(self, spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+        from_folders = [DELIVERY] if self.numbered else []
+        return self._number(read_csv_files(spark, paths, schema, self.options, from_folders))
 
     def _number(self, rows: DataFrame) -> DataFrame:
         if not self.numbered:
             return rows
         number = F.col(DELIVERY) if DELIVERY in rows.columns else F.lit(None)
-        return rows.withColumn(DELIVERY, number.cast("int"))
+        return rows.withColumn(DELIVERY, number.try_cast("int"))
+
+
+def _paths(listing: DataFrame) -> list[str]:
+    return sorted(path for (path,) in listing.collect())

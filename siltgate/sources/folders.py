@@ -1,5 +1,6 @@
 """Folder operations on whichever Hadoop-compatible file system holds a location."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -7,6 +8,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folders:
     """The file system behind ``location``, reached with the session's own settings."""
 
@@ -30,8 +36,10 @@ class Folders:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
-    def has_files(self, folder: str) -> bool:
-        return self.exists(folder) and self._fs.listFiles(self._path(folder), True).hasNext()
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths of a folder's entries whose names match a glob ``pattern``."""
+        found = self._fs.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))
+        return [entry.getPath().toString() for entry in found or ()]
 
     def size(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
@@ -46,10 +54,10 @@ class Folders:
         if not self._fs.rename(self._path(source), self._path(destination)):
             raise OSError(f"cannot move {source} to {destination}")
 
-    def read(self, path: str) -> bytes:
+    def read(self, path: str, limit: int = 2**31 - 1) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 

@@ -1,45 +1,35 @@
 """Upserts on plain Parquet, which has no ``MERGE INTO``.
 
-Rows are partitioned by a hash bucket of their key. A merge reads only the buckets that its batch
-touches, writes them as new partitions, and then swaps the view through which readers see them.
+A merge reduces its batch to one row per key and appends it, without reading the table. Readers go
+through a view that combines the *base* with the batches since. An occasional compaction stores that
+combination as the next base.
 """
 
-import json
-from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltgate.functions.columns import quoted, sql_string, union_all
-from siltgate.session import bucket_bytes
+from siltgate.functions.columns import quoted, sql_string
 from siltgate.sources.store import Store
 from siltgate.sources.tables import StoredTable, Versions
 
-MAX_BUCKETS = 4096
-# Up to this many rows, a batch's key hashes are broadcast, so that other keys skip the combining.
+# Up to this many new rows have their key hashes broadcast, so that other keys are never shuffled.
 MAX_BROADCAST_KEYS = 2_000_000
+# The label of the versions that compaction writes. The first batch is a base as well.
+_BASE = "compacted"
 
-
-class Partition(NamedTuple):
-    bucket: int
-    version: str
-    size: int
-
-
-class Layout(NamedTuple):
-    """The partitions that make up one version of the table."""
-
-    buckets: int = 1
-    partitions: frozenset[Partition] = frozenset()
+Combine = Callable[[str], str]
 
 
 class KeyedTable(StoredTable):
-    """A table that batches are merged into. Its number of buckets doubles as it grows.
+    """A table that batches are merged into, at a cost that follows the batch.
 
-    ``bucket_by`` must be equal on all rows that a merge has to see together. Readers get the
-    ``shown`` columns of the rows for which ``shown_when`` holds; the rest is bookkeeping.
+    ``combine(name)`` is the SQL that reduces the rows of a named relation, ``keys`` by ``keys``, to
+    rows of the same columns; applying it in stages must change nothing. Readers get the ``shown``
+    columns of the rows for which ``shown_when`` holds, and compaction keeps those for which
+    ``needed_when`` does. Both conditions may query ``stored``, the rows before they are combined.
     """
 
     def __init__(
@@ -48,153 +38,148 @@ class KeyedTable(StoredTable):
         name: str,
         schema: StructType,
         comment: str,
-        bucket_by: Sequence[str | Column],
+        keys: Sequence[str],
+        combine: Combine,
         *,
         shown: Sequence[str] | None = None,
         shown_when: str = "true",
+        needed_when: str = "true",
         owner: StoredTable | None = None,
     ):
-        self._key_hash = F.xxhash64(*bucket_by)
-        self._shown = shown or [quoted(column) for column in schema.names]
-        self._shown_when = shown_when
+        self._key_hash = f"xxhash64({', '.join(map(quoted, keys)) or 0})"
+        self._columns, self._combine = ", ".join(map(quoted, schema.names)), combine
+        self._shown = ", ".join(shown) if shown else self._columns
+        self._shown_when, self._needed_when = shown_when, needed_when
         super().__init__(store, name, schema, comment, owner=owner)
 
     def holds(self, label: str) -> bool:
         return self._versions.position(label) is not None
 
-    def merge(
-        self,
-        batch: DataFrame,
-        label: str,
-        combine: Callable[[DataFrame], DataFrame],
-        *,
-        everywhere: bool = False,
-    ) -> None:
-        """Replace the touched buckets by ``combine`` of their rows and the batch, once per label.
-
-        ``everywhere`` is for a batch that also affects keys which it does not name.
-        """
-        if self.holds(label):
-            return
-        # A key's hash depends on its type, so the batch has to have the table's types.
-        batch, buckets = batch.to(self.schema), self._buckets_needed()
-        touched, small_batch = self._layout.partitions, False
-        if 1 < buckets == self._layout.buckets and not everywhere:
-            numbers, size = batch.agg(F.collect_set(self._bucket(buckets)), F.count("*")).first()
-            named, small_batch = set(numbers), size <= MAX_BROADCAST_KEYS
-            touched = frozenset(each for each in touched if each.bucket in named)
-
-        stored = self._rows_of(touched)
-        if small_batch:
-            hashes = F.broadcast(batch.select(self._key_hash.alias("_hash")).distinct())
-            in_batch = self._key_hash == F.col("_hash")
-            merged = combine(union_all([stored.join(hashes, in_batch, "semi"), batch]))
-            rows = merged.unionByName(stored.join(hashes, in_batch, "anti"))
-        else:
-            rows = combine(union_all([stored, batch]))
-        self._publish(rows, label, Layout(buckets, self._layout.partitions - touched))
-
-    def before_and_after(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """What readers saw, in the buckets that one merge rewrote, before and after it."""
-        position = self._versions.position(label)
-        if position is None:
-            raise KeyError(f"{self.name} has no batch labelled {label!r}")
-        old, new = self._layout_at(position - 1).partitions, self._layout_at(position).partitions
+    def merge(self, batch: DataFrame, label: str) -> None:
+        """Append the batch, reduced by key, once per label."""
+        if label == _BASE:
+            raise ValueError(f"the label {_BASE!r} is reserved")
+        if not self.holds(label):
+            reduced = self._combine("batch").replace("{", "{{").replace("}", "}}")
+            statement = f"WITH batch AS (SELECT * FROM {{rows}}) SELECT * FROM ({reduced})"
+            self._publish(batch.sparkSession.sql(statement, rows=batch.to(self.schema)), label)
+
+    def compact(self) -> None:
+        """Fold the batches into a new base. Readers see the same rows, and get them faster."""
+        if len(current := self._state(len(self._versions.names))) > 1:
+            query = self._query(current, self._columns, self._needed_when)
+            self._publish(self.store.spark.sql(query), _BASE)
+
+    def batch_and_earlier(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of one batch, and those that it was merged into."""
+        at = self._position(label)
+        batch, earlier = (map(self._folder, each) for each in ([at], self._state(at)))
+        return self.store.read_folders(self.schema, batch), self.store.read_folders(self.schema, earlier)
+
+    def before_and_after(self, label: str, everywhere: bool = False) -> tuple[DataFrame, DataFrame]:
+        """What readers saw of one batch's keys, or else ``everywhere``, before and after it."""
+        at = self._position(label)
+        self._register([*self._state(at), at])
+        among = None if everywhere or not at else [at]
         before, after = (
-            self._rows_of(partitions).where(self._shown_when).selectExpr(*self._shown)
-            for partitions in (old - new, new - old)
+            self.store.spark.sql(self._query(self._state(end), self._shown, self._shown_when, among))
+            for end in (at, at + 1)
         )
         return before, after
 
     def superseded_folders(self) -> list[str]:
-        """Partitions of all but the last two versions. A version's own folder keeps its label."""
-        layouts = [self._layout_at(at).partitions for at in range(len(self._versions.names))]
-        unused = frozenset().union(*layouts[:-2]).difference(*layouts[-2:])
-        return [*super().superseded_folders(), *map(self._folder, sorted(unused))]
-
-    def _buckets_needed(self) -> int:
-        limit = bucket_bytes(self.store.spark)
-        size, buckets = sum(each.size for each in self._layout.partitions), self._layout.buckets
-        while size > buckets * limit and buckets < MAX_BUCKETS:
-            buckets *= 2
-        return buckets
-
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(self._key_hash, F.lit(buckets)).cast("int")
-
-    def _publish(self, rows: DataFrame, label: str, kept: Layout) -> None:
-        version = self._versions.next_name(label)
+        """Rows that neither readers nor a retry of the last merge need. Their labels stay."""
+        labels = self._versions.labels()
+        last_merge = max((at for at, label in enumerate(labels) if label != _BASE), default=0)
+        unused = range(self._state(last_merge).start)
+        return [*super().superseded_folders(), *map(self._folder, unused)]
+
+    def _position(self, label: str) -> int:
+        if not self.holds(label):
+            raise KeyError(f"{self.name} has no batch labelled {label!r}")
+        return self._versions.position(label)
+
+    def _state(self, end: int) -> range:
+        """The versions that made up the table before the one at ``end``: a base, then batches."""
+        bases = (at for at, label in enumerate(self._versions.labels()[:end]) if label == _BASE)
+        return range(max(bases, default=0), end)
+
+    def _query(
+        self, versions: range, columns: str, condition: str, among: Sequence[int] | None = None
+    ) -> str:
+        """SQL for the combined ``versions``, if need be only for the keys ``among`` some others."""
+        base, batches = versions[:1], versions[1:]
+        meeting, untouched = self._select(versions), ""
+        if among:
+            meeting = self._matching(versions, "SEMI", among)
+        elif batches and self._size(batches) <= min(MAX_BROADCAST_KEYS, self._size(base) // 2):
+            meeting = f"{self._matching(base, 'SEMI', batches)} UNION ALL {self._select(batches)}"
+            untouched = f"UNION ALL {self._matching(base, 'ANTI', batches)}"
+        combined = f"({self._combine('meeting')})" if batches else "meeting"
+        return (
+            f"WITH stored AS ({self._select(versions)}), meeting AS ({meeting}) SELECT {columns} "
+            f"FROM (SELECT {self._columns} FROM {combined} {untouched}) WHERE {condition}"
+        )
+
+    def _select(self, versions: Sequence[int]) -> str:
+        listed = ", ".join(map(self._partition, versions)) or "NULL"
+        return f"SELECT {self._columns} FROM {self._backing} WHERE _partition IN ({listed})"
+
+    def _matching(self, versions: Sequence[int], how: str, others: Sequence[int]) -> str:
+        hint = "/*+ BROADCAST(named) */" if self._size(others) <= MAX_BROADCAST_KEYS else ""
+        named = f"SELECT {self._key_hash} AS _hash FROM ({self._select(others)})"
+        return (
+            f"SELECT {hint} * FROM ({self._select(versions)}) "
+            f"LEFT {how} JOIN ({named}) AS named ON {self._key_hash} = _hash"
+        )
+
+    def _size(self, versions: Sequence[int]) -> int:
+        for at in set(versions) - self._sizes.keys():
+            self._sizes[at] = int(self._folders.read(f"{self._folder(at)}/_rows"))
+        return sum(self._sizes[at] for at in versions)
+
+    def _folder(self, at: int) -> str:
+        return f"{self._versions.folder(self._versions.names[at])}/rows"
+
+    def _partition(self, at: int) -> str:
+        return f"'{self.generation}.{self._versions.names[at]}'"
+
+    def _publish(self, rows: DataFrame, label: str) -> None:
+        at, written = len(self._versions.names), Observation()
         with self.store.staging() as staged:
-            self._write(rows.to(self.schema), staged, kept.buckets)
-            added = self._partitions_in(staged, version)
-            layout = Layout(kept.buckets, kept.partitions | added)
-            listing = {"buckets": layout.buckets, "partitions": sorted(layout.partitions)}
-            self._folders.write(f"{staged}/_layout.json", json.dumps(listing).encode())
-            self._versions.publish(staged, version)
-        self._layout = layout
-        self._show(added)
-
-    def _write(self, rows: DataFrame, folder: str, buckets: int) -> None:
-        """Many tasks may share one bucket: the rebalance splits any that is too large for one."""
-        if buckets == 1:
-            rows.write.parquet(f"{folder}/_bucket=0")
-        else:
-            bucketed = rows.withColumn("_bucket", self._bucket(buckets))
-            bucketed.hint("rebalance", "_bucket").write.parquet(folder, partitionBy="_bucket")
-
-    def _partitions_in(self, folder: str, version: str) -> set[Partition]:
-        buckets = (int(name.removeprefix("_bucket=")) for name in self._folders.names(folder))
-        return {
-            Partition(bucket, version, self._folders.size(f"{folder}/_bucket={bucket}"))
-            for bucket in buckets
-        }
-
-    def _rows_of(self, partitions: Iterable[Partition]) -> DataFrame:
-        return self.store.read_folders(self.schema, map(self._folder, partitions))
-
-    def _folder(self, partition: Partition) -> str:
-        return f"{self._versions.folder(partition.version)}/_bucket={partition.bucket}"
-
-    def _layout_at(self, position: int) -> Layout:
-        if position < 0:
-            return Layout()
-        folder = self._versions.folder(self._versions.names[position])
-        listing = json.loads(self._folders.read(f"{folder}/_layout.json"))
-        return Layout(listing["buckets"], frozenset(Partition(*p) for p in listing["partitions"]))
-
-    @property
-    def _backing_table(self) -> str:
-        return f"{self.name}__partitions"
+            counted = rows.to(self.schema).observe(written, F.count("*").alias("rows"))
+            counted.write.parquet(f"{staged}/rows")
+            self._folders.write(f"{staged}/rows/_rows", b"%d" % written.get["rows"])
+            self._versions.publish(staged, self._versions.next_name(label))
+        self._register([at])
+        self._show()
 
     def _declare(self) -> None:
         self._refuse_retyped_columns()
-        self._versions = Versions(self._folders, self._data)
-        self._layout = self._layout_at(len(self._versions.names) - 1)
+        self._versions, self._sizes = Versions(self._folders, self._data), {}
+        self._backing = self.store.identifier(f"{self.name}__partitions")
         self.store.declare_table(
-            self._backing_table,
+            f"{self.name}__partitions",
             StructType([*self.schema]).add("_partition", "string"),
             self._data,
-            f"The partitions behind {self.name}, current and superseded.",
+            f"The bases and batches behind {self.name}, current and superseded.",
             "PARTITIONED BY (_partition)",
         )
-        self._show(self._layout.partitions)
-
-    def _show(self, added: Iterable[Partition]) -> None:
-        """Register new partitions, then switch all readers over with one change of the view."""
+        self._register(self._state(len(self._versions.names)))
+        self._show()
 
-        def value(partition: Partition) -> str:
-            return f"'{self.generation}.{partition.version}.{partition.bucket}'"
-
-        spark, backing = self.store.spark, self.store.identifier(self._backing_table)
+    def _register(self, versions: Sequence[int]) -> None:
         specs = " ".join(
-            f"PARTITION (_partition = {value(each)}) LOCATION {sql_string(self._folder(each))}"
-            for each in added
+            f"PARTITION (_partition = {self._partition(at)}) LOCATION {sql_string(self._folder(at))}"
+            for at in versions
         )
         if specs:
-            spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {specs}")
-        current = ", ".join(map(value, sorted(self._layout.partitions))) or "NULL"
-        spark.sql(
+            self.store.spark.sql(f"ALTER TABLE {self._backing} ADD IF NOT EXISTS {specs}")
+
+    def _show(self) -> None:
+        """Switch all readers over with one change of the view."""
+        query = self._query(self._state(len(self._versions.names)), self._shown, self._shown_when)
+        self.store.spark.sql(
             f"CREATE OR REPLACE VIEW {self.store.identifier(self.name)} "
-            f"COMMENT {sql_string(self.comment)} AS SELECT {', '.join(self._shown)} "
-            f"FROM {backing} WHERE _partition IN ({current}) AND ({self._shown_when})"
+            f"COMMENT {sql_string(self.comment)} AS {query}"
         )

@@ -27,6 +27,11 @@ def parquet_bytes(rows: Records, schema: StructType) -> bytes:
     return content.getvalue().to_pybytes()
 
 
+def parquet_column(content: bytes, name: str) -> list:
+    """One column out of the content of a small Parquet file."""
+    return pq.ParquetFile(pa.BufferReader(content)).read([name])[name].to_pylist()
+
+
 def _arrow_table(rows: Records, schema: StructType) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from siltgate.functions.columns import quoted, sql_string, union_all
 from siltgate.sources.folders import Folders
+from siltgate.sources.literals import literal_rows
 from siltgate.sources.scratch import scratch_folder
 
 
@@ -27,6 +28,8 @@ class Store:
         self.location = self.folders.absolute(location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:12]
         self.database = database or f"siltgate_{digest}"
+        # The stored tables that have been declared through this object, by name.
+        self.tables = {}
         # The database gets an empty folder of its own, so that dropping it cannot delete any rows.
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} "
@@ -49,7 +52,7 @@ class Store:
         """The Parquet rows in any number of folders, also none."""
         if paths := list(folders):
             return self.spark.read.schema(schema).parquet(*paths)
-        return self.spark.createDataFrame([], schema).limit(0)
+        return literal_rows(self.spark, [], schema)
 
     def inventory(self, names: Iterable[str]) -> DataFrame:
         """``table_name``, ``comment``, ``column_names`` and ``row_count`` of declared tables."""
@@ -73,6 +76,11 @@ class Store:
         root = f"{self.location}/{name}"
         return f"{root}/{max(self.generations(root), default=0)}"
 
+    def commits(self, name: str) -> list[str]:
+        """The paths of the batches or versions that a table's present generation has published."""
+        data = f"{self.home(name)}/data"
+        return [f"{data}/{each}" for each in self.folders.names(data)]
+
     def start_over(self, name: str) -> None:
         """Open a table's next generation: no rows, no progress, no schema and no side tables."""
         root = f"{self.location}/{name}"

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from siltgate.functions.columns import is_among, quoted
 from siltgate.sources.folders import Folders
-from siltgate.sources.literals import parquet_bytes
+from siltgate.sources.literals import parquet_bytes, parquet_column
 from siltgate.sources.store import Store
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -47,6 +47,7 @@ class StoredTable(ABC):
         self.generation = max(store.generations(self._root), default=0)
         self._folders.make(self._data)
         self._declare()
+        store.tables[name] = self
 
     @property
     def home(self) -> str:
@@ -143,14 +144,16 @@ class AppendTable(WritableTable):
                 self._folders.move(part, self._folder(label))
         self._refresh()
 
-    def write_records(self, batches: Mapping[str, Sequence[Mapping]]) -> None:
-        """Publish, by label, a few records that this process holds, without waiting for a task."""
-        for label, records in batches.items():
-            if not self.holds(label):
-                with self.store.staging() as staged:
-                    self._folders.write(staged, parquet_bytes(records, self.schema))
-                    self._folders.move(staged, self._folder(label))
-        self._refresh()
+    def write_records(self, records: Sequence[Mapping], label: str) -> None:
+        """Publish a few records that this process holds as one file, without waiting for a task."""
+        with self.store.staging() as staged:
+            self._folders.write(staged, parquet_bytes(records, self.schema))
+            self._publish(staged, label)
+
+    def written_values(self, column: str, pattern: str) -> set:
+        """A column of the records that :meth:`write_records` published under matching labels."""
+        files = map(self._folders.read, self._folders.matching(self._data, f"batch-{pattern}"))
+        return {value for content in files for value in parquet_column(content, column)}
 
     def rewrite(self, rows: DataFrame) -> None:
         """Open a generation that holds only ``rows``, yet still knows the published labels.
@@ -188,8 +191,11 @@ class Versions:
         self._folders, self._parent = folders, parent
         self.names = [name.removeprefix("_version=") for name in folders.names(parent)]
 
+    def labels(self) -> list[str]:
+        return [name.partition("-")[2] for name in self.names]
+
     def position(self, label: str) -> int | None:
-        labels = [name.partition("-")[2] for name in self.names]
+        labels = self.labels()
         return labels.index(label) if label in labels else None
 
     def folder(self, name: str) -> str:
@@ -210,6 +216,9 @@ class SnapshotTable(WritableTable):
     def holds(self, label: str) -> bool:
         return self._versions.position(label) is not None
 
+    def latest_label(self) -> str | None:
+        return next(reversed(self._versions.labels()), None)
+
     def superseded_folders(self) -> list[str]:
         replaced = map(self._versions.folder, self._versions.names[:-1])
         return [*super().superseded_folders(), *replaced]

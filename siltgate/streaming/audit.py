@@ -1,7 +1,8 @@
 """The audit table of a store, laid out as the event log that the monitoring reports read."""
 
+import hashlib
 import json
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
@@ -33,7 +34,7 @@ def audit_table(store: Store) -> AppendTable:
 
 
 class _Event(NamedTuple):
-    """Events with the same ``label`` are published together, and only once."""
+    """An event's id follows from its ``label``, so that a retry does not publish it again."""
 
     label: str
     delivery: int | None
@@ -46,7 +47,8 @@ class AuditLog:
     """Records one run of a workflow. ``lineage`` maps each of its datasets to those it reads.
 
     Each delivery that the run judges is an update, named ``run_id`` followed by the delivery's
-    number. Work that is not tied to a delivery counts towards the run's most recent update.
+    number. Work that is not tied to a delivery counts towards the run's most recent update. A run
+    that neither judges, takes in nor fails at anything leaves no event.
     """
 
     def __init__(
@@ -65,6 +67,11 @@ class AuditLog:
         self._full_refresh = full_refresh
         self._deliveries: list[int | None] = []
         self._refused: set[int | None] = set()
+        self._has_worked = False
+
+    def note_work(self) -> None:
+        """Make the run an update even if it judges nothing."""
+        self._has_worked = True
 
     def record(self, dataset: str, verdicts: Mapping[str, Verdict]) -> None:
         """Store rule counts by batch label. A batch that is judged again is not counted again."""
@@ -77,7 +84,8 @@ class AuditLog:
                 label = f"{label}.refused.{self._run_id}"
             counts = _progress(dataset, verdict)
             events.append(_Event(f"{dataset}.{label}", delivery, "flow_progress", dataset, counts))
-        self._append(events)
+        # All attempts at a batch have labels that begin with the same generation and batch name.
+        self._append(events, topic=[dataset, *next(iter(verdicts), "").split(".")[:2]])
 
     def __enter__(self) -> "AuditLog":
         return self
@@ -85,14 +93,16 @@ class AuditLog:
     def __exit__(self, error_type, error, traceback) -> None:
         """Store how the updates ended. An error that no rule raised fails the most recent one."""
         failed = error is not None and not isinstance(error, RuleViolation)
+        if not (failed or self._has_worked or self._deliveries):
+            return
         events = self._opening(self._current())
         if failed:
             self._refused.add(self._current())
-        label = f"end.{self._update_id(self._current())}.{len(self._refused)}"
         for delivery in self._deliveries:
-            state = {"state": "FAILED" if delivery in self._refused else "COMPLETED"}
-            events.append(_Event(label, delivery, "update_progress", None, state))
-        self._append(events)
+            state = "FAILED" if delivery in self._refused else "COMPLETED"
+            label = f"{state}.{self._workflow_id}.{self._update_id(delivery)}"
+            events.append(_Event(label, delivery, "update_progress", None, {"state": state}))
+        self._append(events, topic=[self._run_id])
 
     def _current(self) -> int | None:
         return self._deliveries[-1] if self._deliveries else None
@@ -112,23 +122,32 @@ class AuditLog:
         for dataset, inputs in self._lineage.items():
             definition = {"output_dataset": dataset, "input_datasets": list(inputs)}
             events.append(("flow_definition", dataset, definition))
-        return [_Event(f"start.{self._update_id(delivery)}", delivery, *event) for event in events]
-
-    def _append(self, events: Sequence[_Event]) -> None:
-        now, batches = datetime.now(UTC).replace(tzinfo=None), defaultdict(list)
+        label = f"start.{self._workflow_id}.{self._update_id(delivery)}"
+        return [_Event(label, delivery, *event) for event in events]
+
+    def _append(self, events: Sequence[_Event], topic: Sequence[str]) -> None:
+        """Publish as one file the events that are in no file of the same run or ``topic`` yet."""
+        run, subject = _digest(self._run_id)[:12], _digest(*topic)[:12]
+        published = self.table.written_values("event_id", f"{{{run}-*,*-{subject}-*}}")
+        now, records, uses = datetime.now(UTC).replace(tzinfo=None), [], Counter()
         for position, event in enumerate(events):
-            origin = (self._workflow_id, self._update_id(event.delivery), event.dataset)
-            batches[event.label].append(
-                {
-                    "event_id": uuid4().hex,
-                    "event_time": now + timedelta(microseconds=position),
-                    "event_type": event.event_type,
-                    "origin": origin,
-                    "details": json.dumps({event.event_type: event.payload}),
-                    "delivery": event.delivery,
-                }
-            )
-        self.table.write_records(batches)
+            uses[event.label] += 1
+            record = {
+                "event_id": _digest(event.label, uses[event.label]),
+                "event_time": now + timedelta(microseconds=position),
+                "event_type": event.event_type,
+                "origin": (self._workflow_id, self._update_id(event.delivery), event.dataset),
+                "details": json.dumps({event.event_type: event.payload}),
+                "delivery": event.delivery,
+            }
+            if record["event_id"] not in published:
+                records.append(record)
+        if records:
+            self.table.write_records(records, f"{run}-{subject}-{uuid4().hex[:12]}")
+
+
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()[:32]
 
 
 def _progress(dataset: str, verdict: Verdict) -> dict[str, Any]:

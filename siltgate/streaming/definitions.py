@@ -32,7 +32,8 @@ def load_workflow(
 
     Every ``[files.<name>]`` section holds the arguments of a :class:`Files`, and every
     ``[tables.<name>]`` section a ``kind`` and the arguments of that step. ``paths`` (by the name of
-    the files) and ``parameters`` take precedence over those in the text.
+    the files) and ``parameters`` take precedence over those in the text. An entry of ``rules``
+    has a ``name`` and a ``condition``, or else a ``catalog`` and the ``tag`` of the rules in it.
     """
     definition = tomllib.loads(text)
     landing = definition.get("files", {})
@@ -67,10 +68,13 @@ def _step(name: str, files: Mapping[str, Files], kind: str, **arguments: Any) ->
     def sources(names: str | list[str]) -> list[steps.Source]:
         return [files.get(each, each) for each in ([names] if isinstance(names, str) else names)]
 
+    def rule(catalog: str | None = None, **given: Any) -> Rule | steps.TaggedRules:
+        return steps.TaggedRules(*sources(catalog), **given) if catalog else Rule(**given)
+
     readers = {
         "reads": sources,
         "lookups": sources,
-        "rules": lambda rules: [Rule(**rule) for rule in rules],
+        "rules": lambda rules: [rule(**each) for each in rules],
         "feed": lambda feed: ChangeFeed(**feed),
         "summary": lambda summary: Summary(**summary),
     }

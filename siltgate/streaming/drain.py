@@ -5,31 +5,33 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from siltgate.sources.files import Arrivals
 from siltgate.sources.tables import StoredTable
 
 
 def drain(
-    stream: DataFrame,
+    arrivals: Arrivals,
     target: StoredTable,
     handle: Callable[[DataFrame, str], object],
     output_mode: str = "append",
-) -> None:
+) -> bool:
     """Pass each new micro-batch and its label to ``handle``, keeping progress with ``target``.
 
     A batch that did not finish comes again, with the same rows and label, at the next call. An
-    error of ``handle`` is raised as it is, not wrapped by Spark.
+    error of ``handle`` is raised as it is, not wrapped by Spark. Tells if anything was new.
     """
-    errors = []
+    errors, handled = [], []
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         try:
-            handle(batch, str(batch_id))
+            handle(arrivals.rows(batch), str(batch_id))
+            handled.append(batch_id)
         except Exception as error:
             errors.append(error)
             raise
 
     query = (
-        stream.writeStream.foreachBatch(handle_batch)
+        arrivals.stream.writeStream.foreachBatch(handle_batch)
         .outputMode(output_mode)
         .queryName(f"{target.store.database}.{target.name}")
         .option("checkpointLocation", target.checkpoint)
@@ -45,3 +47,4 @@ def drain(
         query.stop()
     if errors:
         raise errors[0]
+    return bool(handled)

@@ -1,12 +1,11 @@
 """Dropping the rows that a stream sends again, however much later."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import quoted
+from siltgate.session import settings
+from siltgate.sources.files import Arrivals, table_arrivals
 from siltgate.sources.tables import AppendTable
 from siltgate.streaming.drain import drain
 
@@ -20,7 +19,7 @@ _STATE_ON_DISK = {
 }
 
 
-def append_first_seen(stream: DataFrame, target: AppendTable, arrival: str) -> None:
+def append_first_seen(new: Arrivals, target: AppendTable, arrival: str) -> bool:
     """Append each distinct row once, with the smallest ``arrival`` of the batch that brings it.
 
     Rows are the same if they are equal in every column but ``arrival``. The cost of a batch does
@@ -28,6 +27,13 @@ def append_first_seen(stream: DataFrame, target: AppendTable, arrival: str) -> N
     ``dropDuplicates``, because an aggregation folds a flood of copies before the shuffle and can
     say which copy stays. A row is new if only the present micro-batch has ever seen it.
     """
+    store, stream = target.store, new.stream
+    if new.rows_of:
+        # Spark can only keep state for a stream of the rows themselves.
+        name, about = f"{target.name}_arrivals", f"All rows that were offered to {target.name}."
+        offered = AppendTable(store, name, new.like.schema, about, owner=target)
+        drain(new, offered, offered.write)
+        stream = table_arrivals(store, name).stream
     identity = [quoted(column) for column in stream.columns if column != arrival]
     first_seen = (
         stream.withColumn("_batch_time", F.current_timestamp())
@@ -38,18 +44,6 @@ def append_first_seen(stream: DataFrame, target: AppendTable, arrival: str) -> N
         )
         .where("_new")
     )
-    with _unless_set(stream.sparkSession, _STATE_ON_DISK):
-        drain(first_seen, target, target.write, output_mode="update")
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings on which the session has no opinion."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+    chosen = {key: store.spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+    with settings(store.spark, chosen):
+        return drain(Arrivals(first_seen, first_seen), target, target.write, output_mode="update")

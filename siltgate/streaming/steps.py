@@ -1,19 +1,23 @@
 """The kinds of dataset that a workflow keeps up to date."""
 
+import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import partial
 from typing import Any, ClassVar, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from siltgate.functions.columns import quoted
+from siltgate.functions.columns import quoted, union_all
 from siltgate.functions.text import register_sql_functions
 from siltgate.operators.changes import ChangeFeed
-from siltgate.operators.rules import Rule, RuleSet
-from siltgate.sources.files import ANY_FILE_AGE, DELIVERY, Files
+from siltgate.operators.rule_catalog import rules_tagged
+from siltgate.operators.rules import Action, Rule, RuleSet
+from siltgate.session import batch_bytes
+from siltgate.sources.files import DELIVERY, Arrivals, Files, table_arrivals
 from siltgate.sources.store import Store
 from siltgate.sources.tables import AppendTable, SnapshotTable
 from siltgate.streaming.audit import AuditLog
@@ -26,13 +30,28 @@ from siltgate.streaming.verdicts import RuleViolation, Verdict
 
 Source = str | Files
 Query = str | Callable[..., DataFrame]
-Refresh = Callable[[], None]
+# Brings a dataset up to date, and tells whether there was anything new for it.
+Refresh = Callable[[], bool]
 
 
 class Run(NamedTuple):
+    """``after_refusal`` tells a step that a table which it depends on has just refused an update."""
+
     store: Store
     audit: AuditLog
     parameters: Mapping[str, Any]
+    after_refusal: bool = False
+
+
+class TaggedRules(NamedTuple):
+    """Stands for all rules with a ``tag`` in a rule catalog, which is read anew by every run."""
+
+    catalog: Source
+    tag: str
+    action: Action = Action.WARN
+
+
+Rules = RuleSet | Sequence[Rule | TaggedRules]
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,7 +60,8 @@ class Step(ABC):
 
     ``reads`` and ``lookups`` hold landing folders or names of tables in the store. An incremental
     step takes only the new rows of ``reads``; ``lookups`` are always read whole. ``query`` is a
-    function that gets one frame for each, or a Spark SQL ``SELECT`` that uses their names.
+    function that gets one frame for each, or a Spark SQL ``SELECT`` that uses their names. Over
+    CSV files, the query is run on each batch apart.
     """
 
     name: str
@@ -67,9 +87,10 @@ class Step(ABC):
     def declare(self, run: Run) -> Refresh:
         """Create the dataset, empty, if it is missing, and return what brings it up to date."""
 
-    def rows(self, run: Run) -> DataFrame:
-        frames = [self._open(source, run.store, self.incremental) for source in self.feeds]
-        frames += [self._open(source, run.store, False) for source in self.lookups]
+    def rows(self, run: Run, frames: Sequence[DataFrame] | None = None) -> DataFrame:
+        """The query's result for the given frames of ``reads``, or else for all their rows."""
+        sources = self.lookups if frames else [*self.feeds, *self.lookups]
+        frames = [*(frames or ()), *(_read(source, run.store) for source in sources)]
         if callable(self.query):
             return self.query(*frames)
         if self.query:
@@ -78,12 +99,29 @@ class Step(ABC):
             raise ValueError(f"{self.name} needs a query, since it does not have exactly one input")
         return frames[0]
 
-    def _open(self, source: Source, store: Store, streaming: bool) -> DataFrame:
+    def arrivals(self, run: Run, in_pieces: bool = True) -> Arrivals:
+        """The query's result for what is new. A backlog may come ``in_pieces``, or all at once."""
+        limits = {"maxBytesPerTrigger": str(batch_bytes(run.store.spark))} if in_pieces else {}
+        feeds = [self._follow(source, run.store, limits) for source in self.feeds]
+        if not any(feed.rows_of for feed in feeds):
+            rows = self.rows(run, [feed.stream for feed in feeds])
+            return Arrivals(rows, rows)
+
+        # Some stream only names files. Each travels in a column of its own up to the micro-batch.
+        named = {f"feed_{number}": feed for number, feed in enumerate(feeds)}
+        stream = union_all(feed.stream.select(F.struct("*").alias(n)) for n, feed in named.items())
+
+        def rows_of(batch: DataFrame) -> DataFrame:
+            own = (batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in named)
+            return self.rows(run, [feed.rows(part) for feed, part in zip(feeds, own)])
+
+        like = self.rows(run, [run.store.read_folders(feed.like.schema, []) for feed in feeds])
+        return Arrivals(stream, like, rows_of)
+
+    def _follow(self, source: Source, store: Store, limits: Mapping[str, str]) -> Arrivals:
         if isinstance(source, Files):
-            return source.stream(store, self.name) if streaming else source.read(store.spark)
-        if streaming:
-            return store.spark.readStream.options(**ANY_FILE_AGE).table(store.identifier(source))
-        return store.table(source)
+            return source.arrivals(store, self.name, limits)
+        return table_arrivals(store, source, limits)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -95,21 +133,19 @@ class StreamingTable(Step):
     the quarantine keeps them, but the table does not get them.
     """
 
-    rules: RuleSet | Sequence[Rule] = ()
+    rules: Rules = ()
     per_delivery: bool = False
     leave_out: Sequence[str] = ()
 
     append_only = True
 
     def declare(self, run: Run) -> Refresh:
-        rows = self.rows(run)
-        if self.per_delivery and dict(rows.dtypes).get(DELIVERY) not in ("int", "bigint"):
+        new, rules = self.arrivals(run, not self.per_delivery), _rule_set(self.rules, run.store)
+        if self.per_delivery and dict(new.like.dtypes).get(DELIVERY) not in ("int", "bigint"):
             raise ValueError(f"{self.name} needs an integer column named {DELIVERY}")
-        gate = Gate(
-            run.audit, self.name, rows, RuleSet(self.rules), self.comment, leave_out=self.leave_out
-        )
+        gate = Gate(run.audit, self.name, new.like, rules, self.comment, leave_out=self.leave_out)
         publish = gate.publish_deliveries if self.per_delivery else gate.publish
-        return partial(drain, rows, gate.table, publish)
+        return partial(drain, new, gate.table, publish)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -121,9 +157,9 @@ class DistinctTable(Step):
     append_only = True
 
     def declare(self, run: Run) -> Refresh:
-        rows = self.rows(run)
-        table = AppendTable(run.store, self.name, rows.schema, self.comment)
-        return partial(append_first_seen, rows, table, self.arrival)
+        new = self.arrivals(run, in_pieces=False)
+        table = AppendTable(run.store, self.name, new.like.schema, self.comment)
+        return partial(append_first_seen, new, table, self.arrival)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -133,9 +169,9 @@ class CurrentTable(Step):
     feed: ChangeFeed
 
     def declare(self, run: Run) -> Refresh:
-        rows = self.rows(run)
-        target = CurrentTarget(run.store, self.name, rows, self.feed, self.comment)
-        return partial(drain, rows, target.table, target.merge)
+        new = self.arrivals(run)
+        target = CurrentTarget(run.store, self.name, new.like, self.feed, self.comment)
+        return partial(drain, new, target.table, target.merge)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -145,9 +181,9 @@ class HistoryTable(Step):
     feed: ChangeFeed
 
     def declare(self, run: Run) -> Refresh:
-        rows = self.rows(run)
-        target = HistoryTarget(run.store, self.name, rows, self.feed, self.comment)
-        return partial(drain, rows, target.table, target.merge)
+        new = self.arrivals(run)
+        target = HistoryTarget(run.store, self.name, new.like, self.feed, self.comment)
+        return partial(drain, new, target.table, target.merge)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -157,23 +193,36 @@ class SummaryTable(Step):
     summary: Summary
 
     def declare(self, run: Run) -> Refresh:
-        rows = self.rows(run)
-        target = SummaryTarget(run.store, self.name, rows, self.summary, self.comment)
-        return partial(drain, rows, target.table, target.merge)
+        new = self.arrivals(run)
+        target = SummaryTarget(run.store, self.name, new.like, self.summary, self.comment)
+        return partial(drain, new, target.table, target.merge)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class MaterializedView(Step):
-    """Stores the result of any batch query, replacing the previous one if ``rules`` allow."""
+    """Stores the result of any batch query, replacing the previous one if ``rules`` allow.
 
-    rules: RuleSet | Sequence[Rule] = ()
+    After a refusal upstream, that happens only if its tables have commits that it has not taken in.
+    """
+
+    rules: Rules = ()
 
     incremental = False
 
     def declare(self, run: Run) -> Refresh:
-        rows, rules = self.rows(run), RuleSet(self.rules)
+        rows, rules = self.rows(run), _rule_set(self.rules, run.store)
         gate = Gate(run.audit, self.name, rows, rules, self.comment, kind=SnapshotTable)
-        return partial(gate.publish, rows, uuid4().hex)
+        tables = (source for source in [*self.feeds, *self.lookups] if isinstance(source, str))
+        state = _digest([commit for table in tables for commit in run.store.commits(table)])
+        is_behind = not (gate.table.latest_label() or _digest([])).startswith(state)
+        reads_files = any(isinstance(source, Files) for source in self.feeds)
+
+        def refresh() -> bool:
+            if is_behind or not run.after_refusal:
+                gate.publish(rows, f"{state}-{uuid4().hex}")
+            return is_behind or reads_files
+
+        return refresh
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -183,22 +232,40 @@ class TableCheck(Step):
     With ``weight``, each row of the result stands for as many records as that column says.
     """
 
-    rules: RuleSet | Sequence[Rule]
+    rules: Rules
     weight: str | None = None
 
     incremental = False
 
     def declare(self, run: Run) -> Refresh:
-        rows, rules = self.rows(run), RuleSet(self.rules)
+        rows, rules = self.rows(run), _rule_set(self.rules, run.store)
         rules.check_against(rows)
         return partial(self._check, rows, rules, run.audit)
 
-    def _check(self, rows: DataFrame, rules: RuleSet, audit: AuditLog) -> None:
+    def _check(self, rows: DataFrame, rules: RuleSet, audit: AuditLog) -> bool:
         counts = rows.agg(*rules.counters(self.weight)).first()
         verdict = Verdict(rules, **counts.asDict(), kept_rows=0)
         audit.record(self.name, {uuid4().hex: verdict})
         if verdict.broken_rules:
             raise RuleViolation(self.name, [verdict])
+        return True
+
+
+def _read(source: Source, store: Store) -> DataFrame:
+    return source.read(store.spark) if isinstance(source, Files) else store.table(source)
+
+
+def _rule_set(rules: Rules, store: Store) -> RuleSet:
+    def listed(entry: Rule | TaggedRules) -> Iterable[Rule]:
+        if isinstance(entry, Rule):
+            return [entry]
+        return rules_tagged(_read(entry.catalog, store), entry.tag).on_violation(entry.action)
+
+    return RuleSet(rule for entry in rules for rule in listed(entry))
+
+
+def _digest(commits: Sequence[str]) -> str:
+    return hashlib.sha256("\n".join(commits).encode()).hexdigest()[:16]
 
 
 def _select(run: Run, text: str, frames: Mapping[str, DataFrame]) -> DataFrame:

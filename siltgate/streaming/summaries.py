@@ -5,9 +5,11 @@ The stored table is the only state, so there is no watermark: a row counts howev
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltgate.functions.columns import Expression, as_column, quoted
 from siltgate.sources.keyed_table import KeyedTable
@@ -20,8 +22,7 @@ class Summary:
     """Sums, minimums and maximums per key, which all merge with earlier results of their kind.
 
     ``shown`` is the SQL of the columns that readers get (a mean, say, from a sum and a count), and
-    ``shown_when`` picks their rows. ``bucket_by`` may name something coarser than the keys, such
-    as the day of a time key, so that a batch of recent rows rewrites only a few buckets.
+    ``shown_when`` picks their rows.
     """
 
     keys: Sequence[str]
@@ -30,7 +31,6 @@ class Summary:
     maximums: Mapping[str, Expression] = field(default_factory=dict)
     shown: Sequence[str] | None = None
     shown_when: str = "true"
-    bucket_by: Sequence[Expression] | None = None
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         """Each row as a summary of just itself."""
@@ -39,10 +39,20 @@ class Summary:
         return rows.select(*map(quoted, self.keys), *values)
 
     def combine(self, parts: DataFrame) -> DataFrame:
-        kinds = ((F.sum, self.sums), (F.min, self.minimums), (F.max, self.maximums))
-        return parts.groupBy(*map(quoted, self.keys)).agg(
-            *(merge(quoted(name)).alias(name) for merge, names in kinds for name in names)
-        )
+        merged = (F.expr(merge).alias(name) for name, merge in self._merges().items())
+        return parts.groupBy(*map(quoted, self.keys)).agg(*merged)
+
+    def combine_sql(self, schema: StructType, parts: str) -> str:
+        """:meth:`combine` as a query over a named relation, keeping the types of its ``schema``."""
+        keys, merges = [quoted(key) for key in self.keys], self._merges()
+        for name in self.sums:
+            merges[name] = f"CAST({merges[name]} AS {schema[name].dataType.simpleString()})"
+        merged = (f"{merge} AS {quoted(name)}" for name, merge in merges.items())
+        return f"SELECT {', '.join([*keys, *merged])} FROM {parts} GROUP BY ALL"
+
+    def _merges(self) -> dict[str, str]:
+        kinds = {"sum": self.sums, "min": self.minimums, "max": self.maximums}
+        return {name: f"{kind}({quoted(name)})" for kind, names in kinds.items() for name in names}
 
 
 class SummaryTarget:
@@ -59,12 +69,14 @@ class SummaryTarget:
         owner: StoredTable | None = None,
     ):
         self._summary = summary
+        schema = summary.combine(summary.contributions(like)).schema
         self.table = KeyedTable(
             store,
             name,
-            summary.combine(summary.contributions(like)).schema,
+            schema,
             comment,
-            [as_column(each) for each in summary.bucket_by or map(quoted, summary.keys)],
+            summary.keys,
+            partial(summary.combine_sql, schema),
             shown=summary.shown,
             shown_when=summary.shown_when,
             owner=owner,
@@ -72,4 +84,4 @@ class SummaryTarget:
 
     def merge(self, rows: DataFrame, label: str) -> None:
         """Add a batch. Its label is published along with the new totals, so it is added once."""
-        self.table.merge(self._summary.contributions(rows), label, self._summary.combine)
+        self.table.merge(self._summary.contributions(rows), label)

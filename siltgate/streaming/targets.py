@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,11 @@ from siltgate.operators.changes import (
     VALID_TO,
     ChangeFeed,
     net_changes,
+    sort_keys_except,
+    winner_sql,
 )
+from siltgate.operators.ordered import successions_sql
+from siltgate.session import slice_rows
 from siltgate.sources.keyed_table import KeyedTable
 from siltgate.sources.store import Store
 from siltgate.sources.tables import AppendTable
@@ -24,68 +28,101 @@ class ChangeTarget(ABC):
     """A target, and ``<name>_rejects`` for the rows that lack a key or a sequence.
 
     ``like`` shows the columns of the feed. Deletes are stored but hidden from readers, which is
-    what keeps a late, older upsert from undoing them. A merge never reads earlier batches again.
+    what keeps a late, older upsert from undoing them. A merge reads nothing but its batch.
     """
 
     def __init__(self, store: Store, name: str, like: DataFrame, feed: ChangeFeed, comment: str):
         self._feed = feed
-        schema, shown = self._columns(feed.changes(like).schema)
-        self.table = KeyedTable(
-            store, name, schema, comment, feed.key_columns, shown=shown, shown_when=f"NOT {DELETED}"
-        )
+        changes = self._stored(like).schema
+        shown = [quoted(column) for column in changes.names if column not in (SEQUENCE, DELETED)]
+        self.table = self._open(store, name, changes, shown, comment)
         about = f"Changes that could not be merged into {name}, with the reason."
         defective = feed.defective(like).schema
         self.rejects = AppendTable(store, f"{name}_rejects", defective, about, owner=self.table)
 
-    @abstractmethod
     def merge(self, rows: DataFrame, label: str) -> None:
         """Merge one batch of the feed. Doing so again, also after a crash, changes nothing."""
+        self.rejects.write(self._feed.defective(rows), label)
+        self.table.merge(self._stored(rows), label)
+
+    @abstractmethod
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """The changes that the table takes from some rows of the feed."""
 
-    @staticmethod
-    def _columns(changes: StructType) -> tuple[StructType, list[str]]:
-        """The stored columns, and the SQL of those that readers see."""
-        return changes, [quoted(name) for name in changes.names if name not in (SEQUENCE, DELETED)]
+    @abstractmethod
+    def _open(
+        self, store: Store, name: str, changes: StructType, shown: list[str], comment: str
+    ) -> KeyedTable:
+        """The table, which knows how such changes combine."""
 
 
 class CurrentTarget(ChangeTarget):
-    """Slowly changing dimension of type 1: the latest row of each key."""
+    """Slowly changing dimension of type 1: the latest row of each key.
 
-    def __init__(self, store: Store, name: str, like: DataFrame, feed: ChangeFeed, comment: str):
-        super().__init__(store, name, like, feed, comment)
-        schema, about = feed.truncates(like).schema, f"The sequences at which {name} was truncated."
-        self._truncates = AppendTable(store, f"{name}_truncates", schema, about, owner=self.table)
+    The greatest truncate is stored as a delete without a key. Readers use it as a cutoff.
+    """
 
-    def merge(self, rows: DataFrame, label: str) -> None:
-        if self.table.holds(label):
-            return
-        feed, seen = self._feed, Observation()
-        counter = F.count_if(feed.is_truncate() & feed.has_sequence()).alias("truncates")
-        with self.rejects.writing(feed.defective(rows.observe(seen, counter)), label):
-            truncating = seen.get["truncates"] > 0
-        if truncating:
-            self._truncates.write(feed.truncates(rows), label)
-        truncates = self._truncates.read() if self._truncates.labels() else None
-        self.table.merge(
-            feed.changes(rows),
-            label,
-            lambda changes: feed.latest(changes, truncates),
-            everywhere=truncating,
-        )
+    def before_and_after(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that one merge may have changed: all only if it brought the greatest truncate."""
+        is_truncate = ~self._feed.has_key()
+        batch, earlier = (rows.where(is_truncate) for rows in self.table.batch_and_earlier(label))
+        newer = F.coalesce(F.col(SEQUENCE) > earlier.agg(F.max(SEQUENCE)).scalar(), F.lit(True))
+        return self.table.before_and_after(label, everywhere=not batch.where(newer).isEmpty())
 
     def net_changes(self, label: str) -> DataFrame:
         """The inserts, updates and deletes that one merge amounted to for readers."""
-        return net_changes(*self.table.before_and_after(label), self._feed.keys)
+        return net_changes(*self.before_and_after(label), self._feed.keys)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return self._feed.changes(rows, with_truncates=True)
+
+    def _open(
+        self, store: Store, name: str, changes: StructType, shown: list[str], comment: str
+    ) -> KeyedTable:
+        keys, listed = self._feed.keys, ", ".join(self._feed.key_columns)
+        winner = winner_sql(changes, keys, [SEQUENCE, DELETED])
+
+        def combine(rows: str) -> str:
+            winners = f"SELECT {listed}, {winner} AS _winner FROM {rows} GROUP BY {listed}"
+            return f"SELECT {listed}, _winner.* FROM ({winners})"
+
+        cutoff = f"(SELECT max({SEQUENCE}) FROM stored WHERE {quoted(keys[0])} IS NULL)"
+        cutoff = "NULL" if self._feed.truncate_when is None else cutoff
+        return KeyedTable(
+            store,
+            name,
+            changes,
+            comment,
+            keys,
+            combine,
+            shown=shown,
+            shown_when=f"NOT {DELETED} AND coalesce({SEQUENCE} > {cutoff}, true)",
+            needed_when=f"coalesce({SEQUENCE} >= {cutoff}, true)",
+        )
 
 
 class HistoryTarget(ChangeTarget):
     """Slowly changing dimension of type 2: every version of each key."""
 
-    def merge(self, rows: DataFrame, label: str) -> None:
-        self.rejects.write(self._feed.defective(rows), label)
-        self.table.merge(self._feed.steps(rows), label, self._feed.chained)
-
-    @staticmethod
-    def _columns(changes: StructType) -> tuple[StructType, list[str]]:
-        _, shown = ChangeTarget._columns(changes)
-        stored = StructType([*changes]).add(VALID_TO, changes[SEQUENCE].dataType)
-        return stored, [*shown, f"{SEQUENCE} AS {VALID_FROM}", VALID_TO]
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return self._feed.versions(rows)
+
+    def _open(
+        self, store: Store, name: str, changes: StructType, shown: list[str], comment: str
+    ) -> KeyedTable:
+        feed, per_slice = self._feed, slice_rows(store.spark)
+        ties = [DELETED, *sort_keys_except(changes, [*feed.keys, SEQUENCE, DELETED])]
+
+        def combine(rows: str) -> str:
+            return successions_sql(rows, feed.key_columns, SEQUENCE, ties, VALID_TO, per_slice)
+
+        return KeyedTable(
+            store,
+            name,
+            StructType([*changes]).add(VALID_TO, changes[SEQUENCE].dataType),
+            comment,
+            feed.keys,
+            combine,
+            shown=[*shown, f"{SEQUENCE} AS {VALID_FROM}", VALID_TO],
+            shown_when=f"NOT {DELETED}",
+        )

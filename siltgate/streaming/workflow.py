@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
+from siltgate.sources.keyed_table import KeyedTable
+from siltgate.sources.scratch import leaving_nothing
 from siltgate.sources.store import Store
 from siltgate.streaming.audit import AUDIT_TABLE, AuditLog
 from siltgate.streaming.steps import Run, Step
@@ -38,10 +40,22 @@ class Workflow:
     def declare(self, store: Store) -> Store:
         """Make all tables readable in this session, as they are, without refreshing any."""
         run = Run(store, AuditLog(store, self.name), self.parameters)
-        for step in self.steps:
-            step.declare(run)
+        with leaving_nothing(store.spark):
+            for step in self.steps:
+                step.declare(run)
         return store
 
+    def compact(self, store: Store) -> list[str]:
+        """Fold the batches of all merged tables into their bases, as an occasional job of its own.
+
+        Returns the folders that no table reads any more, for the storage's retention job.
+        """
+        tables = self.declare(store).tables.values()
+        for table in tables:
+            if isinstance(table, KeyedTable):
+                table.compact()
+        return [folder for table in tables for folder in table.superseded_folders()]
+
     def run(
         self,
         store: Store,
@@ -56,6 +70,7 @@ class Workflow:
 
         When a streaming table refuses an update, later steps still take in the updates before it,
         and :class:`RuleViolation` is raised at the end. Any other failure ends the run at once.
+        A run that finds nothing new records nothing.
         """
         unknown = {*(only or ()), *full_refresh} - {step.name for step in self.steps}
         if unknown:
@@ -65,21 +80,24 @@ class Workflow:
             store.start_over(name)
 
         lineage = {step.name: step.inputs for step in self.steps}
-        violations = []
-        with AuditLog(store, self.name, lineage, full_refresh=bool(full_refresh)) as audit:
+        violations = {}
+        audit = AuditLog(store, self.name, lineage, full_refresh=bool(full_refresh))
+        with audit, leaving_nothing(store.spark):
             for step in self.steps:
-                refresh = step.declare(Run(store, audit, self.parameters))
+                after_refusal = step.name in self._with_dependents(violations)
+                refresh = step.declare(Run(store, audit, self.parameters, after_refusal))
                 if only is not None and step.name not in only:
                     continue
                 logger.info("refreshing %s.%s", store.database, step.name)
                 try:
-                    refresh()
+                    if refresh():
+                        audit.note_work()
                 except RuleViolation as violation:
                     if not step.incremental:
                         raise
-                    violations.append(violation)
+                    violations[step.name] = violation
         if violations:
-            raise violations[0]
+            raise next(iter(violations.values()))
         return store
 
     def _with_dependents(self, names: Collection[str]) -> list[str]:

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from siltgate import Store, build_session
-from siltgate.session import BUCKET_BYTES, SLICE_ROWS, settings
+from siltgate.session import SLICE_ROWS, settings
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -32,12 +32,12 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -55,9 +55,14 @@ def as_if_large(spark):
     """Make small inputs take the paths meant for large ones, in a zone with daylight saving."""
     overrides = {
         SLICE_ROWS: "3",
-        BUCKET_BYTES: "1000",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/New_York",
     }
     with settings(spark, overrides):
         yield
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -1,5 +1,7 @@
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -94,6 +96,9 @@ def test_mistakes_in_a_feed_are_refused(spark):
         ChangeFeed(["id"], "seq", leave_out=["ID"])
     with pytest.raises(ValueError, match="opp"):
         ChangeFeed(["id"], "seq", leave_out=["opp"]).current(literal_rows(spark, [], COLUMNS))
+    with pytest.raises(ValueError, match="sequence is text"):
+        ChangeFeed(["id"], "town").current(literal_rows(spark, [], COLUMNS))
+    ChangeFeed(["id"], "town", text_sequence=True).current(literal_rows(spark, [], COLUMNS))
     with pytest.raises(ValueError, match="valid_to"):
         FEED.history(literal_rows(spark, [], f"{COLUMNS}, valid_to date"))
 
@@ -126,6 +131,8 @@ def test_targets_are_right_after_every_batch_in_any_order(spark, store):
         for target, expected in zip(targets, replay(so_far)):
             target.merge(literal_rows(spark, changes, COLUMNS), str(number))
             assert bag(target.table.read()) == bag(expected)
+            if changes == [late_truncate]:
+                target.table.compact()
     keyless = [(*change, "null_key") for change in so_far if change[0] is None and change[2] != "T"]
     assert [bag(target.rejects.read()) for target in targets] == [bag(keyless)] * 2
 
@@ -140,7 +147,7 @@ def test_the_csv_jobs_survive_a_crash_at_every_step(spark, store, tmp_path):
     late += [(3, "C", "Yew", "INSERT", 3)]
 
     land_csv(source, USER_HEADER, [(*change, "") for change in first])
-    assert run_with_crashes(lambda: workflow.run(store, only=[users.CHANGES, users.CURRENT])) == 3
+    assert run_with_crashes(lambda: workflow.run(store, only=[users.CHANGES, users.CURRENT])) == 2
     assert store.table(users.HISTORY).isEmpty()
     land_csv(source, USER_HEADER, [(*change, "") for change in late])
     assert run_with_crashes(lambda: workflow.run(store)) == 4
@@ -192,3 +199,56 @@ def test_net_changes_are_published_once_however_often_the_job_runs(spark, store)
     assert run_with_crashes(lambda: users.publish_net_changes(store, rows)) == 2
     published = users.publish_net_changes(store, rows)
     assert bag(published) == bag([(1, 1, "insert", "A", "Ash"), (2, 2, "insert", "B", "Elm")])
+
+
+def test_a_merge_writes_no_more_rows_than_its_batch_has(spark, store):
+    def changes(ids, op, seq):
+        return ids.selectExpr("int(id) AS id", f"'{op}' AS town", f"'{op}' AS op", f"{seq} AS seq")
+
+    def stored_rows():
+        files = Path(store.location.removeprefix("file:")).rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    load, scattered = changes(spark.range(50_000), "I", 5), changes(spark.range(0, 50_000, 1000), "U", 6)
+    current, history = both_targets(store, load, FEED)
+    for target, shown in ((current, 50_000), (history, 50_050)):
+        target.merge(load, "load")
+        loaded = stored_rows()
+        target.merge(scattered, "scattered")
+        target.merge(changes(spark.range(1), "T", 1), "old_truncate")
+        assert stored_rows() - loaded <= 51
+        assert dict(target.table.read().groupBy("town").count().collect()) == {"U": 50, "I": shown - 50}
+    assert [rows.count() for rows in current.before_and_after("scattered")] == [50, 50]
+
+
+def test_a_key_and_a_sequence_that_cannot_be_null_are_merged(spark, store):
+    rows = spark.range(4).selectExpr("concat_ws('-', id % 2) AS key", "id AS ts", "1 AS no")
+    current, history = both_targets(store, rows, ChangeFeed(["key"], "struct(ts, no)"))
+    current.merge(rows, "all")
+    history.merge(rows, "all")
+    assert bag(current.table.read()) == bag([("0", 2, 1), ("1", 3, 1)])
+    assert history.table.read().count() == 4
+
+
+def test_the_csv_jobs_take_a_feed_with_columns_of_its_own(spark, store, tmp_path):
+    feed = ChangeFeed(["Id"], "Seq", "Op = 'D'", "Op = 'T'", leave_out=["Op", "Seq", "At"])
+    columns, source = "Id int, Name string, Town string, Op string, Seq int, At date", tmp_path / "in"
+
+    def targets():
+        for job, name in ((users.run_current_users_job, "now"), (users.run_user_history_job, "ever")):
+            job(spark, str(source), store.location, name, feed, columns)
+        return bag(store.table("now")), bag(store.table("ever"))
+
+    first = [(1, "Ann", "Ash", "I", 1, "soon"), (2, "Bo", "Elm", "I", 2, ""), (3, "Cy", "Oak", "I", 2, "")]
+    first += [(1, "", "", "D", 10, ""), (2, "Abe", "Zzz", "U", 10, ""), (4, "Di", "Fir", "I", "x", "")]
+    land_csv(source, ["id", "name", "town", "op", "seq", "at"], first)
+    late = [(10, "Aaa", "Zed", 2, "U"), (9, "Yew", "Bo", 2, "U"), (9, "Bay", "Ann", 1, "U")]
+    land_csv(source, ["SEQ", "TOWN", "NAME", "ID", "OP"], late)
+    versions = [(1, "Ann", "Ash", 1, 9), (1, "Ann", "Bay", 9, 10), (3, "Cy", "Oak", 2, None)]
+    versions += [(2, "Bo", "Elm", 2, 9), (2, "Bo", "Yew", 9, 10), (2, "Zed", "Aaa", 10, None)]
+    assert targets() == (bag([(2, "Zed", "Aaa"), (3, "Cy", "Oak")]), bag(versions))
+    rejects = store.table("now_rejects").select("Id", "rescued_data", "reject_reason")
+    assert bag(rejects) == bag([(4, '{"seq":"x"}', "null_sequence")])
+
+    land_csv(source, ["op", "seq"], [("T", 3)])
+    assert targets() == (bag([(2, "Zed", "Aaa")]), bag(versions))

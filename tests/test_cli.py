@@ -19,6 +19,7 @@ def test_the_example_runs_refuses_and_reports(store, tmp_path, capsys):
     assert main(run) == 0
     assert bag(store.table("customers_per_country")) == bag([("NO", 2)])
     assert bag(store.table("change_volume")) == bag([("put", 3, 3)])
+    assert main(["compact", *run[1:]]) == 0
     assert main(["tables", *run[1:]]) == 0
     assert "|id,country,seq,delivery|3|" in capsys.readouterr().out.replace(" ", "")
 

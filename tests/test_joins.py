@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltgate.operators.joins import join_lookup
-from siltgate.session import settings
+from siltgate.session import SLICE_ROWS, settings
 from tests.comparing import bag
 from tests.support import physical_plan
 
@@ -29,6 +29,16 @@ def test_salting_changes_no_row_and_evens_out_the_tasks(spark, rows, lookup, how
     assert max(loads) < sum(loads) / 4
 
 
+@pytest.mark.parametrize("hot_key", ["NULL", "-1"])
+def test_identical_hot_rows_are_spread_without_adaptive_execution(spark, lookup, hot_key):
+    rows = spark.range(0, 64_000, 1, 32).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
+    overrides = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, overrides | {SLICE_ROWS: "100"}):
+        joined = join_lookup(rows, lookup, ["key"], "anti")
+        loads = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(loads) == 64_000 and max(loads) < 16_000
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, rows, lookup):
     assert "SortMergeJoin" not in physical_plan(join_lookup(rows, lookup, ["key"], "left"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):

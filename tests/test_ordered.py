@@ -1,14 +1,18 @@
 import random
 from itertools import groupby
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from siltgate.operators import ordered
 from siltgate.operators.ordered import MAX_CUTS, as_of, runs, with_next, with_previous
+from siltgate.plans import visitors
 from siltgate.session import SLICE_ROWS, settings
 from siltgate.sources.literals import literal_rows
 from tests.comparing import bag
+from tests.support import physical_plan
 
 COLUMNS = "key int, time int, value string"
 
@@ -78,3 +82,11 @@ def test_a_hot_key_is_spread_over_the_tasks(spark):
         chained = with_next(rows, ["key"], ["id"], F.col("id"), "next")
         loads = chained.groupBy(F.spark_partition_id()).agg(F.count("next")).collect()
     assert max(load for _, load in loads) < 25_000
+
+
+def test_an_as_of_join_scans_each_table_once(spark, sample_dir):
+    with patch.object(ordered, "materialize", wraps=ordered.materialize) as stored:
+        result = visitors.hits_by_city_as_of(spark, sample_dir)
+    (timeline,) = (call.args[0] for call in stored.call_args_list)
+    assert physical_plan(timeline).count("FileScan") == 2
+    assert not any(sample_dir in path for path in result.inputFiles())

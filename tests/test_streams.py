@@ -68,3 +68,12 @@ def test_a_retried_update_is_audited_once(spark, store, awkward_dir):
     seen = recorded_counts(store).groupBy("dataset").sum("input_rows")
     reached = {"hits_checked": rows.count(), "hits_counted": store.table("hits_checked").count()}
     assert dict(seen.collect()) == reached
+
+    events = bag(store.table(AUDIT_TABLE))
+    hits.audit_hit_updates(store, rows)
+    assert bag(store.table(AUDIT_TABLE)) == events
+
+
+def test_the_audit_table_gets_one_file_per_publish(spark, store, sample_dir):
+    hits.audit_hit_updates(store, read_dataset(spark, sample_dir, "page_hits"))
+    assert len(store.table(AUDIT_TABLE).inputFiles()) == 3

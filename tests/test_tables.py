@@ -1,17 +1,16 @@
 import os
-import re
 import shutil
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from siltgate import Store
-from siltgate.session import BUCKET_BYTES, settings
+from siltgate import Store, Summary
 from siltgate.sources import keyed_table
-from siltgate.sources.keyed_table import KeyedTable
-from siltgate.sources.scratch import materialize, scratch_root, workspace
+from siltgate.sources.scratch import leaving_nothing, materialize, scratch_root, workspace
 from siltgate.sources.tables import AppendTable, SnapshotTable
+from siltgate.streaming.summaries import SummaryTarget
+from tests.support import physical_plan
 
 
 def ids(rows) -> list[int]:
@@ -84,33 +83,30 @@ def test_names_cannot_leave_their_folder(spark, store, name):
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, store, monkeypatch, broadcast_limit):
+def test_merged_rows_outlast_compaction_and_expiry(spark, store, monkeypatch, broadcast_limit):
     monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", broadcast_limit)
-
-    def toggle(rows):
-        return rows.groupBy("id").count().where("count = 1").drop("count")
+    odd = Summary(["id"], sums={"times": "1"}, shown=["id"], shown_when="times % 2 = 1")
 
     def reopened():
-        return KeyedTable(store, "numbers", spark.range(0).schema, "", ["id"])
-
-    with settings(spark, {BUCKET_BYTES: "200"}):
-        reopened().merge(spark.range(200), "load", toggle)
-        reopened().merge(spark.range(200, 201), "grow", toggle)
-    table = reopened()
-    narrower = spark.range(7, 8).selectExpr("int(id) AS id")
-    table.merge(narrower, "one", toggle)
-    table.merge(narrower, "one", toggle)
-    before, after = map(ids, table.before_and_after("one"))
-    assert len(before) < 100
-    assert set(before) - set(after) == {7}
-
-    table.merge(spark.range(201).where(F.col("id").isin(after)), "empty_the_bucket", toggle)
-    expired = table.superseded_folders()
-    assert sorted(re.search(r"-(\w+)/_bucket", folder)[1] for folder in expired) == ["grow", "load"]
+        return SummaryTarget(store, "numbers", spark.range(0), odd, "")
+
+    reopened().merge(spark.range(200), "load")
+    target, narrower = reopened(), spark.range(199, 201).selectExpr("int(id) AS id")
+    target.merge(narrower, "two")
+    target.merge(narrower, "two")
+    assert ("BroadcastHashJoin" in physical_plan(target.table.read())) == bool(broadcast_limit)
+    assert ids(target.table.read()) == [*range(199), 200]
+    target.table.compact()
+    assert "Exchange" not in physical_plan(target.table.read())
+    assert target.table.superseded_folders() == []
+    assert [*map(ids, reopened().table.before_and_after("two"))] == [[199], [200]]
+
+    target.merge(spark.range(100), "last")
+    assert len(expired := target.table.superseded_folders()) == 2
     for folder in expired:
         shutil.rmtree(folder.removeprefix("file:"))
-    reopened().merge(spark.range(200), "load", toggle)
-    assert ids(reopened().read()) == sorted(set(range(201)) - set(before))
+    reopened().merge(spark.range(200), "load")
+    assert ids(reopened().table.read()) == [*range(100, 199), 200]
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_workspaces_are_removed(spark):
@@ -120,6 +116,15 @@ def test_scratch_tables_go_to_the_shared_folder_and_workspaces_are_removed(spark
     assert not os.path.exists(folder)
 
 
+def test_a_job_removes_its_own_intermediate_tables_only(spark):
+    outside = materialize(spark.range(1))
+    before = os.listdir(scratch_root(spark))
+    with leaving_nothing(spark):
+        assert ids(materialize(outside.union(outside))) == [0, 0]
+    assert sorted(os.listdir(scratch_root(spark))) == sorted(before)
+    assert ids(outside) == [0]
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,5 +1,6 @@
+import json
+
 from siltgate import Files, StreamingTable, Workflow
-from siltgate.operators import json_schema
 from siltgate.operators.raw_lines import parse_json_lines
 from siltgate.plans import uploads
 from siltgate.sources.literals import literal_rows
@@ -31,12 +32,31 @@ def test_later_fields_are_reported_and_rescued_but_change_no_column(spark, store
     ]
 
 
-def test_fields_beyond_the_widest_table_are_rescued(spark, store, monkeypatch):
-    monkeypatch.setattr(json_schema, "MAX_COLUMNS", 1)
-    lines = literal_rows(spark, numbered("a.json", 1, '{"a": 1}', '{"a": 2, "b": 3}'), COLUMNS)
-    assert uploads.load_json_uploads(store, lines).count() == 2
-    loaded = store.table("uploads_raw").select("a", "rescued_line")
-    assert bag(loaded) == bag([("1", None), ("2", '{"a": 2, "b": 3}')])
+def test_every_field_of_a_wide_record_gets_a_column(spark, store):
+    record = {f"field_{number}": str(number) for number in range(600)}
+    lines = literal_rows(spark, numbered("a.json", 1, json.dumps(record)), COLUMNS)
+    assert uploads.load_json_uploads(store, lines).count() == 600
+    assert (record | {"rescued_line": None}).items() < store.table("uploads_raw").first().asDict().items()
+
+
+def test_fields_that_are_ids_can_be_kept_as_a_map(spark, store):
+    lines = literal_rows(spark, numbered("a.json", 1, '{"7": 1, "8": [2], "7": 3}'), COLUMNS)
+    uploads.load_json_uploads(store, lines, as_map=True)
+    assert store.table("uploads_raw").first().fields == {"7": "3", "8": "[2]"}
+
+
+def test_numbers_keep_their_own_digits(spark):
+    values = {
+        "0.1234567890123456789012": "0.1234567890123456789012",
+        "1e400": "1e400",
+        '[ -0.50 , {"a": 1E+2, "b": "2.50 ]"}, 7 ]': '[-0.50,{"a":1E+2,"b":"2.50 ]"},7]',
+        r'"\" 1.50,"': '" 1.50,',
+        "01.5": None,
+        "1.5.5": None,
+    }
+    lines = [(value, f'{{"x": 1.0, "n": {value}}}') for value in values]
+    parsed = parse_json_lines(literal_rows(spark, lines, "given string, raw_line string"), ["n"])
+    assert dict(parsed.select("given", "n").collect()) == values
 
 
 def test_drifting_and_broken_lines_keep_their_text(store, tmp_path):

@@ -2,7 +2,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from siltgate import (
     Action,
@@ -18,9 +17,10 @@ from siltgate import (
     Workflow,
 )
 from siltgate.operators import event_log, reports, run_history
+from siltgate.session import BATCH_BYTES, settings
 from siltgate.streaming.audit import AUDIT_TABLE
 from tests.comparing import bag
-from tests.support import ParquetFeed, land_csv, land_json
+from tests.support import ParquetFeed, land_json
 
 
 @pytest.fixture
@@ -39,21 +39,78 @@ def test_an_inferred_schema_is_kept_until_a_full_refresh(store, tmp_path):
     workflow.run(store)
     long_ago = land_json(source, [{"a": "x", "b": True}])
     os.utime(long_ago, (0, 0))
-    assert bag(workflow.run(store).table("raw")) == bag([("1",), ("x",)])
+    late = ("x", '{"a": "x", "b": true}')
+    assert bag(workflow.run(store).table("raw")) == bag([("1", None), late])
     workflow.run(store, full_refresh=["raw"])
-    assert bag(store.table("raw")) == bag([("1", None), ("x", "true")])
+    assert bag(store.table("raw")) == bag([("1", None, None), ("x", "true", None)])
 
 
-def test_csv_columns_go_by_header_and_a_changed_order_is_refused(store, tmp_path):
+def test_json_that_does_not_fit_its_columns_keeps_its_text(spark, tmp_path):
+    # The broken records are made up for the test.
+    lines = ['{"n": "x"}', '{"n": 2', "[1]", '{"geo": {"x": 1, "y": 2}}']
+    fitting = ['\ufeff{"n": 1, "geo": {"x": 2}}', "", '{"n": null, "other": null}']
+    (tmp_path / "a.json").write_text("\n".join(fitting + lines))
+    rows = Files("files", str(tmp_path), "json", "n int, geo struct<x: int>").read(spark)
+    assert [row.rescued_data for row in rows.collect()] == [None, None, *lines]
+    assert rows.first() == (1, (2,), None)
+
+
+def test_every_csv_file_is_read_by_its_own_header_and_line_ending(store, tmp_path):
     source = tmp_path / "in"
+    source.mkdir()
     workflow = ingest(Files("files", str(source), "csv", "a int, b string"))
-    land_csv(source, ["B", "A"], [("1", 2)])
-    land_csv(source, ["b", "a"], [("3", 4)])
-    assert bag(workflow.run(store).table("raw").select("a", "b")) == bag([(2, "1"), (4, "3")])
-    land_csv(source, ["a", "b"], [(5, "6")])
-    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+    for name in ("_SUCCESS", "empty.csv"):
+        (source / name).touch()
+        assert workflow.run(store).table("raw").isEmpty()
+    # Some of these records are broken on purpose.
+    contents = {
+        "plain [1].csv": b"a,b\n1,one\n",
+        "turned.csv": b'\xef\xbb\xbfB,A\r\n"x\r\ny",2\r\n"x\ny",3\r\n',
+        "wider.csv": b"a,c,b\n4,new,four\n5,,five\nsix,,6\n7,short\n8,too,long,here\n",
+        "narrower.csv": b"b\nnine",
+    }
+    for name, content in contents.items():
+        (source / name).write_bytes(content)
+    whole = [(1, "one"), (2, "x\r\ny"), (3, "x\ny"), (5, "five"), (None, "nine")]
+    rescued = [(4, "four", '{"c":"new"}'), (None, "6", '{"a":"six"}')]
+    rescued += [(None, None, "7,short"), (None, None, "8,too,long,here")]
+    assert bag(workflow.run(store).table("raw")) == bag([(*row, None) for row in whole] + rescued)
+
+
+def test_no_columns_are_remembered_from_empty_files(store, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").touch()
+    workflow = ingest(Files("files", str(tmp_path / "in"), "csv", options={"sep": ";"}))
+    with pytest.raises(ValueError, match="needs a schema"):
         workflow.run(store)
-    assert store.table("raw").count() == 2
+    (tmp_path / "in" / "b.csv").write_text("x;y\n1;2\n")
+    assert bag(workflow.run(store).table("raw").select("x", "y")) == bag([("1", "2")])
+
+
+def test_a_backlog_is_committed_in_pieces(spark, store, numbers):
+    numbers.add([(1,)])
+    numbers.add([(2,)])
+    with settings(spark, {BATCH_BYTES: "1"}):
+        assert bag(ingest(numbers.files).run(store).table("raw")) == bag([(1,), (2,)])
+    assert len(store.commits("raw")) == 2
+
+
+def test_refused_and_idle_runs_publish_nothing_but_a_lagging_view_catches_up(store, numbers):
+    clean = StreamingTable("clean", reads=numbers.files, rules=[Rule("positive", "n > 0", "fail")])
+    workflow = Workflow("numbers", [clean, MaterializedView("top", reads="clean")])
+    numbers.add([(1,)])
+    events = bag(workflow.run(store).table(AUDIT_TABLE))
+    assert bag(workflow.run(store).table(AUDIT_TABLE)) == events
+
+    numbers.add([(2,)])
+    workflow.run(store, only=["clean"])
+    numbers.add([(0,)])
+    versions = len(store.commits("top"))
+    for _ in range(2):
+        with pytest.raises(RuleViolation):
+            workflow.run(store)
+        assert len(store.commits("top")) == versions + 1
+    assert bag(store.table("top")) == bag([(1,), (2,)])
 
 
 def test_a_full_refresh_rebuilds_dependents_and_spares_the_inputs(store, numbers):
