@@ -6,6 +6,8 @@ from siltgate.session import build_session
 from siltgate.sources.files import Files
 from siltgate.sources.store import Store
 from siltgate.streaming.definitions import load_workflow
+from siltgate.streaming.landing import ingest_landing_folder
+from siltgate.streaming.replication import Replica, replicate
 from siltgate.streaming.steps import (
     CurrentTable,
     DistinctTable,
@@ -29,6 +31,7 @@ __all__ = [
     "HistoryTable",
     "InvalidRule",
     "MaterializedView",
+    "Replica",
     "Rule",
     "RuleSet",
     "RuleViolation",
@@ -41,6 +44,8 @@ __all__ = [
     "Workflow",
     "any_present",
     "build_session",
+    "ingest_landing_folder",
     "load_workflow",
+    "replicate",
     "required",
 ]

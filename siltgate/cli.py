@@ -1,4 +1,4 @@
-"""The command line: run a workflow from a TOML file, list or compact its tables, report on its runs."""
+"""The command line: run a TOML workflow, list or compact its tables, report on its runs."""
 
 import argparse
 import logging

@@ -9,10 +9,14 @@ comes out in second place only if nothing stands between the value and the end o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siltgate.functions.columns import let
 from siltgate.functions.text import to_double
 from siltgate.session import prefer_setting
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s"\[\]{},:]++'
+# A fraction, a negative zero or a nested value, all of which Spark's parser would write anew.
+_MAY_BE_REWRITTEN = r"[0-9][.eE][-+0-9]|:\s*+(?:-0|[\[{])"
 # From where the last match ended: strings, integers and punctuation, and then one other number.
 _UP_TO_FRACTION = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
@@ -25,13 +29,9 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def fractions_quoted(text: Column | str, mark: Column | None = None) -> Column:
-    """JSON with every number but the integers as a string, so that no parser rounds or trims it.
-
-    With a ``mark``, the digits stand between ``<mark`` and ``mark>``.
-    """
-    number = F.lit("$2") if mark is None else F.format_string("<%s$2%s>", mark, mark)
-    return F.regexp_replace(text, _UP_TO_FRACTION, F.concat(F.lit('$1"'), number, F.lit('"')))
+def fractions_quoted(text: Column | str) -> Column:
+    """JSON with every number but the integers as a string, so that no parser rounds or trims it."""
+    return F.regexp_replace(text, _UP_TO_FRACTION, '$1"$2"')
 
 
 def with_json_value(rows: DataFrame, text: str, name: str, path: str = "") -> DataFrame:
@@ -51,28 +51,49 @@ def with_json_value(rows: DataFrame, text: str, name: str, path: str = "") -> Da
 def with_json_fields(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the top-level fields of a JSON object as parallel arrays ``names`` and ``values``.
 
-    Values are text: strings unescaped, anything else as compact JSON with numbers as written. Fields
-    keep their order and their repeats. The column is null unless the text is exactly one object.
+    Values are text: strings unescaped, anything else as written, less the white space. Fields keep
+    their order and their repeats. The column is null unless the text is exactly one object.
     """
     seal = F.xxhash64(text).cast("string")
-    has_fractions = F.col(text).rlike("[0-9][.eE][-+0-9]")
-    exact = F.when(has_fractions, fractions_quoted(text, seal)).otherwise(F.col(text))
-    sealed = F.concat(F.lit("["), exact, F.lit(',{"seal":'), seal, F.lit("}]"))
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
     parsed = F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON)
     record = F.get(name, 0)
     intact = record.isNotNull() & (F.get(name, 1)["seal"] == seal)
 
-    def unmarked(value: Column) -> Column:
-        for mark in ('"<%s', '%s>"', "<%s", "%s>"):
-            value = F.replace(value, F.format_string(mark, seal))
-        return value
+    def unless_string(read: Column, written: Column) -> Column:
+        return F.when(read.isNull() | written.startswith('"'), read).otherwise(written)
 
-    values = F.map_values(record)
-    values = F.when(has_fractions, F.transform(values, unmarked)).otherwise(values)
+    exact = F.zip_with(F.map_values(record), _written_values(F.col(text)), unless_string)
+    values = F.when(F.col(text).rlike(_MAY_BE_REWRITTEN), exact).otherwise(F.map_values(record))
     fields = F.struct(F.map_keys(record).alias("names"), values.alias("values"))
     return rows.withColumn(name, _computed_once(parsed)).withColumn(name, F.when(intact, fields))
 
 
+def _written_values(record: Column) -> Column:
+    """The tokens of each top-level value of a valid JSON object, joined."""
+
+    def advance(state: Column, token: Column) -> Column:
+        change = token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        ends_field = (state.depth == 1) & token.isin(",", "}")
+        ends = F.when(ends_field, F.array_append(state.ends, state.place)).otherwise(state.ends)
+        fields = {"place": state.place + 1, "depth": state.depth + change, "ends": ends}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def cut(tokens: Column, ends: Column) -> Column:
+        def value(end: Column, field: Column) -> Column:
+            # A value starts after the brace or comma, its name and a colon.
+            start = F.coalesce(F.get(ends, field - 1), F.lit(1)) + 3
+            return F.array_join(F.slice(tokens, start, end - start), "")
+
+        return F.transform(ends, value)
+
+    first = F.expr("named_struct('place', 1, 'depth', 0, 'ends', CAST(array() AS array<int>))")
+    return let(
+        F.regexp_extract_all(record, F.lit(_TOKEN), 0),
+        lambda tokens: F.aggregate(tokens, first, advance, lambda last: cut(tokens, last.ends)),
+    )
+
+
 def last_field(fields: Column, name: str | Column) -> Column:
     """One value out of :func:`with_json_fields`. Of a repeated name, the last value counts."""
     from_end = F.array_position(F.reverse(fields["names"]), name).cast("int")

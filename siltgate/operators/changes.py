@@ -31,12 +31,12 @@ class ChangeFeed:
     ``leave_out`` names the columns that targets do not get. A truncate needs no key: it voids all
     changes at or below its sequence, whenever they arrive. History ignores truncates.
 
-    A sequence that is text is refused, since "9" would come after "10", unless ``text_sequence``
-    says that the order of text is meant.
+    ``sequence_by`` is an expression, or a list of columns that all need a value. Text is refused,
+    since "9" would come after "10", unless ``text_sequence`` says that the order of text is meant.
     """
 
     keys: Sequence[str]
-    sequence_by: Expression
+    sequence_by: Expression | Sequence[str]
     delete_when: Expression | None = None
     truncate_when: Expression | None = None
     leave_out: Sequence[str] = ()
@@ -52,8 +52,17 @@ class ChangeFeed:
     def key_columns(self) -> list[str]:
         return [quoted(key) for key in self.keys]
 
+    def sequence(self) -> Column:
+        parts = self._sequence_parts()
+        return F.struct(*parts) if len(parts) > 1 else parts[0]
+
     def has_sequence(self) -> Column:
-        return as_column(self.sequence_by).isNotNull()
+        return all_of(part.isNotNull() for part in self._sequence_parts())
+
+    def _sequence_parts(self) -> list[Column]:
+        if isinstance(self.sequence_by, Expression):
+            return [as_column(self.sequence_by)]
+        return [F.col(quoted(name)) for name in self.sequence_by]
 
     def has_key(self) -> Column:
         return all_of(F.col(key).isNotNull() for key in self.key_columns)
@@ -73,7 +82,7 @@ class ChangeFeed:
 
     def truncates(self, rows: DataFrame) -> DataFrame:
         """The sequences at which the feed truncates."""
-        sequence = as_column(self.sequence_by).alias(SEQUENCE)
+        sequence = self.sequence().alias(SEQUENCE)
         return rows.where(self.is_truncate() & self.has_sequence()).select(sequence)
 
     def changes(self, rows: DataFrame, with_truncates: bool = False) -> DataFrame:
@@ -93,10 +102,12 @@ class ChangeFeed:
             columns |= {name: F.when(~truncate, columns[name]).alias(name) for name in keys}
         changes = rows.where(self.has_sequence() & wanted).select(
             *columns.values(),
-            as_column(self.sequence_by).alias(SEQUENCE),
+            self.sequence().alias(SEQUENCE),
             (is_true(self.delete_when) | truncate).alias(DELETED),
         )
-        if isinstance(changes.schema[SEQUENCE].dataType, StringType) and not self.text_sequence:
+        kind = changes.schema[SEQUENCE].dataType
+        kinds = [part.dataType for part in kind] if len(self._sequence_parts()) > 1 else [kind]
+        if StringType() in kinds and not self.text_sequence:
             raise ValueError("the sequence is text: give it a type, or set text_sequence")
         return changes
 
@@ -126,7 +137,8 @@ class ChangeFeed:
 
     def history(self, rows: DataFrame) -> DataFrame:
         """Type 2: a version per upsert, from ``valid_from`` up to but excluding ``valid_to``."""
-        chained = with_next(self.steps(rows), self.key_columns, [SEQUENCE], F.col(SEQUENCE), VALID_TO)
+        steps = self.steps(rows)
+        chained = with_next(steps, self.key_columns, [SEQUENCE], F.col(SEQUENCE), VALID_TO)
         return chained.where(~F.col(DELETED)).drop(DELETED).withColumnRenamed(SEQUENCE, VALID_FROM)
 
     def tracked_history(self, rows: DataFrame, tracked: Sequence[str]) -> DataFrame:

@@ -58,7 +58,7 @@ def payloads(events: DataFrame, event_type: str) -> DataFrame:
 
 
 def runtime_versions(events: DataFrame) -> DataFrame:
-    """The ``create_update`` events with their ``runtime_version`` as written, be it a bare 14.10."""
+    """The ``create_update`` events with their ``runtime_version`` as written, quoted or not."""
     created = of_type(events, "create_update").withColumn("details", fractions_quoted("details"))
     version = json_text(PAYLOAD, RUNTIME_VERSION)
     return with_payload(created, "create_update").withColumn("runtime_version", version)

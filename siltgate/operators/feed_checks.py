@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import as_column, is_true, total, union_all
+from siltgate.functions.columns import is_true, total, union_all
 from siltgate.operators.changes import SEQUENCE, ChangeFeed
 from siltgate.operators.joins import join_lookup
 from siltgate.sources.files import DELIVERY
@@ -25,7 +25,7 @@ def feed_problems(
     """
     slot, unknown = [*feed.keys, SEQUENCE], ~is_true(known_operation)
     # Most rows are alone in their slot and sound in themselves. A shuffle of hashes weeds them out.
-    hashed = rows.withColumn("_slot", F.xxhash64(*feed.keys, as_column(feed.sequence_by)))
+    hashed = rows.withColumn("_slot", F.xxhash64(*feed.keys, feed.sequence()))
     crowded = hashed.groupBy("_slot").agg((F.count("*") > 1).alias("_crowded")).where("_crowded")
     suspect = F.col("_crowded") | feed.defect().isNotNull() | unknown
     suspects = join_lookup(hashed, crowded, ["_slot"], "left").where(suspect)
@@ -34,7 +34,7 @@ def feed_problems(
     changes = suspects.groupBy(*content).agg(
         F.count("*").alias("copies"), *(value.alias(name) for name, value in span.items())
     )
-    changes = materialize(changes.withColumn(SEQUENCE, as_column(feed.sequence_by)))
+    changes = materialize(changes.withColumn(SEQUENCE, feed.sequence()))
     contested = (
         changes.where(feed.has_key() & feed.has_sequence())
         .groupBy(*slot)
@@ -64,7 +64,7 @@ def lateness(rows: DataFrame, feed: ChangeFeed) -> DataFrame:
     """
     slot = [*feed.keys, DELIVERY]
     changes = rows.where(feed.has_key() & feed.has_sequence()).select(
-        *slot, as_column(feed.sequence_by).alias(SEQUENCE)
+        *slot, feed.sequence().alias(SEQUENCE)
     )
     earlier = (
         Window.partitionBy(*feed.keys).orderBy(DELIVERY).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,5 +1,6 @@
 """Finding the columns of JSON records that have no declared schema, and loading them."""
 
+from collections.abc import Container
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -80,14 +81,19 @@ def settle_schema(fields: DataFrame) -> StructType:
     fullest = fields.orderBy(F.desc("filled_rows"), "column_name")
     schema, taken = StructType(), {*LINE_ID, DELIVERY, RESCUED}
     for field in fullest.collect():
-        stem = snake_case_name(field.column_name) or "field"
-        spellings = (stem if attempt == 1 else f"{stem}_{attempt}" for attempt in count(1))
-        name = next(spelling for spelling in spellings if spelling not in taken)
+        name = unused_name(field.column_name, taken)
         taken.add(name)
         schema.add(name, _TYPE_OF_KIND[field.column_kind], metadata={"field": field.column_name})
     return schema
 
 
+def unused_name(field: str, taken: Container[str]) -> str:
+    """A field's name in snake_case, with a number if that is ``taken``."""
+    stem = snake_case_name(field) or "field"
+    spellings = (stem if attempt == 1 else f"{stem}_{attempt}" for attempt in count(1))
+    return next(spelling for spelling in spellings if spelling not in taken)
+
+
 def load_records(lines: DataFrame, schema: StructType) -> DataFrame:
     """The records in the columns of a settled schema.
 

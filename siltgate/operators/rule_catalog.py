@@ -63,9 +63,9 @@ def scorecard(rows: DataFrame, by_tag: Mapping[str, RuleSet]) -> DataFrame:
     # Each row gives one entry per tag and broken rule, so the counters do not grow with the rules.
     by_place = F.posexplode(F.array(*(tagged.broken_places() for tagged in by_tag.values())))
     with naming_faulty_rule(rules, rows):
-        entries = rows.select(by_place.alias("tag", "broken")).select(
-            "tag", F.size("broken").alias("breaks"), F.posexplode_outer("broken").alias("nth", "rule")
-        )
+        each_break = F.posexplode_outer("broken").alias("nth", "rule")
+        per_tag = rows.select(by_place.alias("tag", "broken"))
+        entries = per_tag.select("tag", F.size("broken").alias("breaks"), each_break)
         is_first = F.coalesce("nth", F.lit(0)) == 0
         counters = (F.count("*"), F.count_if(F.col("breaks") == 1), F.count_if(is_first))
         counted = entries.groupBy("tag", "rule").agg(*counters).collect()

@@ -1,22 +1,25 @@
 """Listings in a directory of markets, judged by reusable rules."""
 
 from datetime import date
+from importlib import resources
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import is_true
+from siltgate.functions.columns import is_true, total, union_all
 from siltgate.functions.times import parse_us_time
 from siltgate.operators import rule_catalog
 from siltgate.operators.profiling import profile_text_columns
 from siltgate.operators.rule_suggestions import suggest_rules
 from siltgate.operators.rules import Action, RuleSet, any_present, required
-from siltgate.sources.datasets import read_dataset
+from siltgate.sources.datasets import dataset_files, read_dataset
 from siltgate.sources.store import Store
 from siltgate.sources.tables import SnapshotTable
-from siltgate.streaming.audit import AuditLog
+from siltgate.streaming.audit import AuditLog, recorded_counts
+from siltgate.streaming.definitions import load_workflow
 from siltgate.streaming.gate import Gate
+from siltgate.streaming.workflow import Workflow
 
 # What makes a listing valid and, together with a fresh edit, maintained.
 VALIDITY = RuleSet(
@@ -47,6 +50,44 @@ def keep_passing_listings(
     return gate.table.read()
 
 
+def tagged_workflow(listings: str, catalog: str, definition: str | None = None) -> Workflow:
+    """A chain of SQL tables over the Parquet ``listings``, with rules from a ``catalog`` by tag.
+
+    ``definition`` is TOML with each table's SQL, comment and tags; the default is ``markets.toml``.
+    """
+    definition = definition or resources.files(__package__).joinpath("markets.toml").read_text()
+    return load_workflow(definition, {"markets": listings, "quality_rules": catalog})
+
+
+def tagged_rule_report(store: Store, workflow: Workflow, catalog: DataFrame) -> DataFrame:
+    """Per table of a :func:`tagged_workflow` and rule: its counts so far, and the table's rows."""
+    applied = union_all(
+        catalog.where(F.col("tag") == entry.tag).select(
+            F.lit(step.name).alias("dataset"),
+            F.col("rule_name").alias("expectation"),
+            "tag",
+            F.lit(str(entry.action)).alias("action"),
+            store.table(step.name).agg(F.count("*")).scalar().alias("published_rows"),
+        )
+        for step in workflow.steps
+        for entry in step.rules
+    )
+    counters = ["passed_records", "failed_records"]
+    committed = recorded_counts(store).where("status = 'committed'")
+    sums = (total(name).alias(name) for name in counters)
+    counts = committed.groupBy("dataset", "expectation").agg(*sums)
+    report = applied.join(counts, ["dataset", "expectation"], "left").fillna(0, counters)
+    return report.select("dataset", "expectation", "tag", "action", *counters, "published_rows")
+
+
+def markets_sql_tagged_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the listings through the tables of ``markets.toml``, and report on every rule."""
+    listings, catalog = (dataset_files(data_dir, name) for name in ("markets", "quality_rules"))
+    workflow = tagged_workflow(listings.path, catalog.path)
+    store = workflow.run(Store.scratch(spark, "markets"))
+    return tagged_rule_report(store, workflow, catalog.read(spark))
+
+
 def rule_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the listings that lack a website, a location or a state."""
     return VALIDITY.score(read_dataset(spark, data_dir, "markets"))

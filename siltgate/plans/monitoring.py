@@ -67,7 +67,7 @@ def store_reports(
         offered = event_log.of_workflow(events, workflow_id)
     else:
         producers = event_log.producers(events, table)
-        offered = events.join(producers, F.col("origin.workflow_id") == F.col("workflow_id"), "semi")
+        offered = events.join(producers, F.expr("origin.workflow_id = workflow_id"), "semi")
     offered.createOrReplaceTempView("selected_events")
     _newest_update(offered).createOrReplaceTempView("latest_update")
     with leaving_nothing(store.spark):

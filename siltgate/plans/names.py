@@ -239,7 +239,9 @@ def _bronze_table(source: str, options: Mapping[str, str] | None) -> StreamingTa
 
     return StreamingTable(
         BRONZE,
-        reads=Files("name_files", source, "csv", FILE_COLUMNS, numbered=True, options=options or {}),
+        reads=Files(
+            "name_files", source, "csv", FILE_COLUMNS, numbered=True, options=options or {}
+        ),
         query=stamp,
         comment="Name counts as the files brought them, with their load time.",
     )

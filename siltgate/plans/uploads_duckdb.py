@@ -1,6 +1,6 @@
 """The results of :mod:`siltgate.plans.uploads`, stated in DuckDB SQL."""
 
-_FIELDS = """json_lines AS (
+JSON_FIELDS = """json_lines AS (
     SELECT *, CASE WHEN json_type(CASE WHEN json_valid(raw_line) THEN raw_line END) = 'OBJECT'
                    THEN raw_line END AS record
     FROM landing_lines WHERE ends_with(source_file, '.json') AND raw_line <> ''
@@ -14,7 +14,7 @@ _FIELDS = """json_lines AS (
 )"""
 
 JSON_INFERRED_SCHEMA = f"""
-WITH {_FIELDS}
+WITH {JSON_FIELDS}
 SELECT name AS column_name,
        CASE list(DISTINCT type) FILTER (type <> 'NULL')
            WHEN ['OBJECT'] THEN 'struct' WHEN ['ARRAY'] THEN 'array' ELSE 'string'
@@ -24,7 +24,7 @@ FROM fields GROUP BY name
 """
 
 JSON_INGEST_WITH_DRIFT = f"""
-WITH {_FIELDS}
+WITH {JSON_FIELDS}
 SELECT source_file, line_no, record IS NOT NULL AS well_formed,
        max(value) FILTER (name = 'curr_title') AS curr_title,
        max(value) FILTER (name = 'prev_title') AS prev_title,
@@ -41,8 +41,7 @@ _CSV_COLUMNS = ", ".join(
     f"if(well_formed, nullif(cells[list_position(names, '{name}')], ''), NULL) AS {name}"
     for name in ("year", "first_name", "county", "sex", "count")
 )
-CSV_INGEST_BY_HEADER = f"""
-WITH split AS (
+CSV_CELLS = f"""split AS (
     SELECT source_file, line_no, raw_line,
            CASE WHEN regexp_full_match(raw_line, '{_CSV_FIELD}(,{_CSV_FIELD})*') THEN [
                if(starts_with(cell, '"'), replace(cell[2:-2], '""', '"'), cell)
@@ -53,7 +52,10 @@ WITH split AS (
            [trim(regexp_replace(lower(cell), '[^a-z0-9]+', '_', 'g'), '_')
             FOR cell IN cells] AS names
     FROM split WHERE line_no = 1
-)
+)"""
+
+CSV_INGEST_BY_HEADER = f"""
+WITH {CSV_CELLS}
 SELECT source_file, line_no,
        coalesce(len(cells) = len(names) AND list_unique(names) = len(names), false) AS well_formed,
        {_CSV_COLUMNS}

@@ -51,7 +51,7 @@ class Files:
 
     With ``numbered``, rows get a ``delivery`` column: the number in a ``delivery=<n>`` subfolder,
     else the files' own column of that name, else null. ``options`` go to Spark's reader. A CSV file
-    is read by one task, unless they set ``multiLine`` to false for files without quoted line breaks.
+    is read by one task, unless ``multiLine`` is false because it has no quoted line breaks.
     """
 
     name: str
@@ -61,13 +61,16 @@ class Files:
     numbered: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def arrivals(self, store: Store, table: str, limits: Mapping[str, str] | None = None) -> Arrivals:
+    def arrivals(
+        self, store: Store, table: str, limits: Mapping[str, str] | None = None
+    ) -> Arrivals:
         """The new files for ``table``, with which their schema is remembered."""
         spark, path = store.spark, self.path
         if self.schema:
             schema = StructType.fromDDL(self.schema)
         else:
-            schema = store.remembered_schema(store.home(table), self.name, lambda: self._infer(spark))
+            home = store.home(table)
+            schema = store.remembered_schema(home, self.name, lambda: self._infer(spark))
         folders = Folders(spark, path)
         if folders.is_file(path):
             # A file stream takes a folder or a pattern, but not a single file.

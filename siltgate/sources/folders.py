@@ -71,12 +71,13 @@ class Folders:
 
     @contextmanager
     def temporary(self, parent: str) -> Iterator[str]:
-        """A fresh, randomly named path under ``parent``; what is left there is removed on exit.
-
-        This is the only place where the library deletes anything.
-        """
+        """A new, randomly named path under ``parent``, which is removed on exit."""
         folder = f"{parent}/{uuid4().hex}"
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own(folder)
+
+    def remove_own(self, folder: str) -> None:
+        """Delete a folder that this run has made, at or below a random name of its own choice."""
+        self._fs.delete(self._path(folder), True)

@@ -73,26 +73,26 @@ class KeyedTable(StoredTable):
     def batch_and_earlier(self, label: str) -> tuple[DataFrame, DataFrame]:
         """The stored rows of one batch, and those that it was merged into."""
         at = self._position(label)
-        batch, earlier = (map(self._folder, each) for each in ([at], self._state(at)))
-        return self.store.read_folders(self.schema, batch), self.store.read_folders(self.schema, earlier)
+        folders = (map(self._folder, versions) for versions in ([at], self._state(at)))
+        batch, earlier = (self.store.read_folders(self.schema, each) for each in folders)
+        return batch, earlier
 
     def before_and_after(self, label: str, everywhere: bool = False) -> tuple[DataFrame, DataFrame]:
         """What readers saw of one batch's keys, or else ``everywhere``, before and after it."""
         at = self._position(label)
         self._register([*self._state(at), at])
         among = None if everywhere or not at else [at]
-        before, after = (
-            self.store.spark.sql(self._query(self._state(end), self._shown, self._shown_when, among))
-            for end in (at, at + 1)
-        )
+        states = self._state(at), self._state(at + 1)
+        queries = (self._query(state, self._shown, self._shown_when, among) for state in states)
+        before, after = map(self.store.spark.sql, queries)
         return before, after
 
     def superseded_folders(self) -> list[str]:
         """Rows that neither readers nor a retry of the last merge need. Their labels stay."""
         labels = self._versions.labels()
         last_merge = max((at for at, label in enumerate(labels) if label != _BASE), default=0)
-        unused = range(self._state(last_merge).start)
-        return [*super().superseded_folders(), *map(self._folder, unused)]
+        unused = map(self._folder, range(self._state(last_merge).start))
+        return [*super().superseded_folders(), *filter(self._folders.exists, unused)]
 
     def _position(self, label: str) -> int:
         if not self.holds(label):
@@ -170,7 +170,8 @@ class KeyedTable(StoredTable):
 
     def _register(self, versions: Sequence[int]) -> None:
         specs = " ".join(
-            f"PARTITION (_partition = {self._partition(at)}) LOCATION {sql_string(self._folder(at))}"
+            f"PARTITION (_partition = {self._partition(at)}) "
+            f"LOCATION {sql_string(self._folder(at))}"
             for at in versions
         )
         if specs:

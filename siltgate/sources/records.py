@@ -53,7 +53,9 @@ def json_records(
     return _named(lines.withColumn("_record", parsed), columns)
 
 
-def csv_columns(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]) -> StructType:
+def csv_columns(
+    spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]
+) -> StructType:
     """A text column for every name in any of the files' headers, whatever its case."""
     names = {}
     for layout in _by_layout(spark, paths, _lowered(options)):
@@ -82,7 +84,9 @@ def read_csv_files(
         _read_alike(spark, alike, layout, schema, options, from_folders)
         for layout, alike in _by_layout(spark, paths, options).items()
     ]
-    return union_all(parts or [literal_rows(spark, [], StructType([*schema]).add(RESCUED, "string"))])
+    if not parts:
+        return literal_rows(spark, [], StructType([*schema]).add(RESCUED, "string"))
+    return union_all(parts)
 
 
 def _read_alike(
@@ -115,7 +119,8 @@ def _read_alike(
 
     columns[RESCUED] = F.col("_broken")
     if left_over:
-        listed = F.to_json(F.struct(*(text.alias(layout.header[at]) for at, text in left_over.items())))
+        by_header = (text.alias(layout.header[place]) for place, text in left_over.items())
+        listed = F.to_json(F.struct(*by_header))
         needed = any_of(text.isNotNull() for text in left_over.values())
         columns[RESCUED] = F.coalesce("_broken", F.when(needed, listed))
     return _named(rows, columns)

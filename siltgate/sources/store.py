@@ -36,10 +36,10 @@ class Store:
             f"LOCATION {sql_string(self.location + '/_database')}"
         )
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
+    @staticmethod
+    def scratch(spark: SparkSession, purpose: str) -> "ScratchStore":
         """A new, empty store in the cluster's checkpoint folder, for a one-off run."""
-        return cls(spark, scratch_folder(spark, purpose))
+        return ScratchStore(spark, purpose)
 
     def identifier(self, name: str) -> str:
         """The name by which Spark SQL finds one of the store's tables."""
@@ -124,3 +124,16 @@ class Store:
     def move_table(self, name: str, folder: str) -> None:
         """Point a declared table at another folder, in one step for its readers."""
         self.spark.sql(f"ALTER TABLE {self.identifier(name)} SET LOCATION {sql_string(folder)}")
+
+
+class ScratchStore(Store):
+    """A store that this run has made under a random name, and may therefore delete from."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, scratch_folder(spark, purpose))
+
+    def discard_superseded(self) -> None:
+        """Delete what the store's tables no longer read."""
+        for table in self.tables.values():
+            for folder in table.superseded_folders():
+                self.folders.remove_own(folder)

@@ -201,9 +201,11 @@ class Versions:
     def folder(self, name: str) -> str:
         return f"{self._parent}/_version={name}"
 
+    def next_number(self) -> int:
+        return int(self.names[-1].partition("-")[0]) + 1 if self.names else 0
+
     def next_name(self, label: str) -> str:
-        number = int(self.names[-1].partition("-")[0]) + 1 if self.names else 0
-        return f"{number:09d}-{_checked(label)}"
+        return f"{self.next_number():09d}-{_checked(label)}"
 
     def publish(self, staged: str, name: str) -> None:
         self._folders.move(staged, self.folder(name))
@@ -216,12 +218,17 @@ class SnapshotTable(WritableTable):
     def holds(self, label: str) -> bool:
         return self._versions.position(label) is not None
 
+    @property
+    def version(self) -> str:
+        """A name for the present rows, which changes with every write."""
+        return f"{self.generation}.{self._versions.next_number()}"
+
     def latest_label(self) -> str | None:
         return next(reversed(self._versions.labels()), None)
 
     def superseded_folders(self) -> list[str]:
         replaced = map(self._versions.folder, self._versions.names[:-1])
-        return [*super().superseded_folders(), *replaced]
+        return [*super().superseded_folders(), *filter(self._folders.exists, replaced)]
 
     def _latest_folder(self) -> str:
         names = self._versions.names

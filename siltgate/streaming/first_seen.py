@@ -1,6 +1,5 @@
 """Dropping the rows that a stream sends again, however much later."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import quoted

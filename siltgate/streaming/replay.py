@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from siltgate.functions.columns import quoted
 from siltgate.operators.rules import FAILED_RULES, Action
+from siltgate.sources.scratch import leaving_nothing
 from siltgate.sources.tables import AppendTable
 from siltgate.streaming.gate import Gate
 
@@ -28,11 +29,11 @@ def replay_quarantine(gate: Gate, repair: Callable[[DataFrame, DataFrame], DataF
     place = F.struct("_metadata.file_path", "_metadata.row_index").alias("quarantined_at")
     held = quarantine.read().select("*", F.struct("*").alias("original"), place)
     binding = gate.rules.with_action(Action.DROP, Action.QUARANTINE, Action.FAIL)
-    passing = repair(held.drop(FAILED_RULES), trusted).where(binding.all_hold())
-
-    about = f"Repaired rows that were let into {clean.name}, and what they were before."
-    log = AppendTable(clean.store, f"{clean.name}_released", passing.schema, about, owner=clean)
-    log.write(passing, label)
+    name, about = f"{clean.name}_released", f"Repaired rows of {clean.name}, and what they were."
+    with leaving_nothing(clean.store.spark):
+        passing = repair(held.drop(FAILED_RULES), trusted).where(binding.all_hold())
+        log = AppendTable(clean.store, name, passing.schema, about, owner=clean)
+        log.write(passing, label)
     released = log.read_batches([label])
     clean.write(released, label)
     quarantine.rewrite(held.join(released, "quarantined_at", "anti").select("original.*"))

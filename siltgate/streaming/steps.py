@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from siltgate.functions.columns import quoted, union_all
 from siltgate.functions.text import register_sql_functions
 from siltgate.operators.changes import ChangeFeed
-from siltgate.operators.rule_catalog import rules_tagged
+from siltgate.operators.rule_catalog import naming_faulty_rule, rules_tagged
 from siltgate.operators.rules import Action, Rule, RuleSet
 from siltgate.session import batch_bytes
 from siltgate.sources.files import DELIVERY, Arrivals, Files, table_arrivals
@@ -35,7 +35,7 @@ Refresh = Callable[[], bool]
 
 
 class Run(NamedTuple):
-    """``after_refusal`` tells a step that a table which it depends on has just refused an update."""
+    """``after_refusal`` tells a step that a table upstream of it has just refused an update."""
 
     store: Store
     audit: AuditLog
@@ -145,7 +145,13 @@ class StreamingTable(Step):
             raise ValueError(f"{self.name} needs an integer column named {DELIVERY}")
         gate = Gate(run.audit, self.name, new.like, rules, self.comment, leave_out=self.leave_out)
         publish = gate.publish_deliveries if self.per_delivery else gate.publish
-        return partial(drain, new, gate.table, publish)
+
+        def publish_naming_faults(batch: DataFrame, label: str) -> None:
+            with naming_faulty_rule(rules, batch):
+                publish(batch, label)
+
+        is_tagged = any(isinstance(entry, TaggedRules) for entry in self.rules)
+        return partial(drain, new, gate.table, publish_naming_faults if is_tagged else publish)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)

@@ -63,7 +63,7 @@ class CurrentTarget(ChangeTarget):
     """
 
     def before_and_after(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that one merge may have changed: all only if it brought the greatest truncate."""
+        """The rows that a merge may have changed: all only if it brought the greatest truncate."""
         is_truncate = ~self._feed.has_key()
         batch, earlier = (rows.where(is_truncate) for rows in self.table.batch_and_earlier(label))
         newer = F.coalesce(F.col(SEQUENCE) > earlier.agg(F.max(SEQUENCE)).scalar(), F.lit(True))

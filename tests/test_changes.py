@@ -209,7 +209,8 @@ def test_a_merge_writes_no_more_rows_than_its_batch_has(spark, store):
         files = Path(store.location.removeprefix("file:")).rglob("*.parquet")
         return sum(pq.read_metadata(file).num_rows for file in files)
 
-    load, scattered = changes(spark.range(50_000), "I", 5), changes(spark.range(0, 50_000, 1000), "U", 6)
+    load = changes(spark.range(50_000), "I", 5)
+    scattered = changes(spark.range(0, 50_000, 1000), "U", 6)
     current, history = both_targets(store, load, FEED)
     for target, shown in ((current, 50_000), (history, 50_050)):
         target.merge(load, "load")
@@ -217,7 +218,8 @@ def test_a_merge_writes_no_more_rows_than_its_batch_has(spark, store):
         target.merge(scattered, "scattered")
         target.merge(changes(spark.range(1), "T", 1), "old_truncate")
         assert stored_rows() - loaded <= 51
-        assert dict(target.table.read().groupBy("town").count().collect()) == {"U": 50, "I": shown - 50}
+        by_town = target.table.read().groupBy("town").count()
+        assert dict(by_town.collect()) == {"U": 50, "I": shown - 50}
     assert [rows.count() for rows in current.before_and_after("scattered")] == [50, 50]
 
 
@@ -232,15 +234,18 @@ def test_a_key_and_a_sequence_that_cannot_be_null_are_merged(spark, store):
 
 def test_the_csv_jobs_take_a_feed_with_columns_of_its_own(spark, store, tmp_path):
     feed = ChangeFeed(["Id"], "Seq", "Op = 'D'", "Op = 'T'", leave_out=["Op", "Seq", "At"])
-    columns, source = "Id int, Name string, Town string, Op string, Seq int, At date", tmp_path / "in"
+    columns = "Id int, Name string, Town string, Op string, Seq int, At date"
+    source = tmp_path / "in"
+    jobs = {"now": users.run_current_users_job, "ever": users.run_user_history_job}
 
     def targets():
-        for job, name in ((users.run_current_users_job, "now"), (users.run_user_history_job, "ever")):
+        for name, job in jobs.items():
             job(spark, str(source), store.location, name, feed, columns)
         return bag(store.table("now")), bag(store.table("ever"))
 
-    first = [(1, "Ann", "Ash", "I", 1, "soon"), (2, "Bo", "Elm", "I", 2, ""), (3, "Cy", "Oak", "I", 2, "")]
-    first += [(1, "", "", "D", 10, ""), (2, "Abe", "Zzz", "U", 10, ""), (4, "Di", "Fir", "I", "x", "")]
+    first = [(1, "Ann", "Ash", "I", 1, "soon"), (2, "Bo", "Elm", "I", 2, "")]
+    first += [(3, "Cy", "Oak", "I", 2, ""), (1, "", "", "D", 10, "")]
+    first += [(2, "Abe", "Zzz", "U", 10, ""), (4, "Di", "Fir", "I", "x", "")]
     land_csv(source, ["id", "name", "town", "op", "seq", "at"], first)
     late = [(10, "Aaa", "Zed", 2, "U"), (9, "Yew", "Bo", 2, "U"), (9, "Bay", "Ann", 1, "U")]
     land_csv(source, ["SEQ", "TOWN", "NAME", "ID", "OP"], late)

@@ -32,8 +32,8 @@ def test_salting_changes_no_row_and_evens_out_the_tasks(spark, rows, lookup, how
 @pytest.mark.parametrize("hot_key", ["NULL", "-1"])
 def test_identical_hot_rows_are_spread_without_adaptive_execution(spark, lookup, hot_key):
     rows = spark.range(0, 64_000, 1, 32).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
-    overrides = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, overrides | {SLICE_ROWS: "100"}):
+    overrides = {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS: "100"}
+    with settings(spark, overrides | {"spark.sql.adaptive.enabled": "false"}):
         joined = join_lookup(rows, lookup, ["key"], "anti")
         loads = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(loads) == 64_000 and max(loads) < 16_000

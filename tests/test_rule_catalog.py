@@ -8,6 +8,7 @@ from siltgate.sources.datasets import read_dataset
 from siltgate.sources.literals import literal_rows
 from siltgate.streaming.audit import recorded_counts
 from tests.comparing import assert_same_as_sql, bag, duck
+from tests.support import ParquetFeed
 
 CATALOG_COLUMNS = "rule_name string, constraint_sql string, tag string"
 
@@ -106,6 +107,30 @@ def test_a_catalog_of_any_size_is_applied_whole(spark, store):
     assert len(rule_catalog.rules_tagged(catalog(12_000), "tag")) == 12_000
     rows, expected = spark.range(-2, 450), dict.fromkeys(map(str, range(450)), 1)
     assert markets.keep_passing_listings(store, rows, catalog(450), "tag").count() == 2
-    assert dict(recorded_counts(store).select("expectation", "failed_records").collect()) == expected
+    recorded = recorded_counts(store).select("expectation", "failed_records")
+    assert dict(recorded.collect()) == expected
     scores = rule_catalog.scorecard(rows, rule_catalog.load_catalog(catalog(450)))
     assert bag(scores) == bag((name, "tag", 451, 1, 2, 1) for name in expected)
+
+
+def test_sql_tables_take_their_rules_from_the_catalog_at_every_run(spark, store, tmp_path):
+    listings = ParquetFeed(tmp_path / "markets", "id int")
+    catalog = ParquetFeed(tmp_path / "rules", CATALOG_COLUMNS)
+    workflow = markets.tagged_workflow(listings.files.path, catalog.files.path)
+    listings.add(zip([None, 1, 2, 2]))
+    catalog.add([("known", "ID > 0", "validity"), ("odd", "id % 2 = 1", "format")])
+    workflow.run(store)
+    listings.add(zip([3, 9]))
+    catalog.add([("small", "id < 5", "maintained"), ("unused", "nonsense(", "Validity")])
+    report = markets.tagged_rule_report(workflow.run(store), workflow, catalog.files.read(spark))
+    assert bag(report) == bag(
+        [
+            ("markets_valid", "known", "validity", "drop", 5, 1, 5),
+            ("markets_valid", "odd", "format", "warn", 3, 3, 5),
+            ("markets_maintained", "small", "maintained", "drop", 1, 1, 4),
+        ]
+    )
+    listings.add(zip([4]))
+    catalog.add([("guilty", "1 / (id - 4) > 0", "format")])
+    with pytest.raises(InvalidRule, match="guilty"):
+        workflow.run(store)

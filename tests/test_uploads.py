@@ -36,7 +36,8 @@ def test_every_field_of_a_wide_record_gets_a_column(spark, store):
     record = {f"field_{number}": str(number) for number in range(600)}
     lines = literal_rows(spark, numbered("a.json", 1, json.dumps(record)), COLUMNS)
     assert uploads.load_json_uploads(store, lines).count() == 600
-    assert (record | {"rescued_line": None}).items() < store.table("uploads_raw").first().asDict().items()
+    loaded = store.table("uploads_raw").first().asDict()
+    assert (record | {"rescued_line": None}).items() < loaded.items()
 
 
 def test_fields_that_are_ids_can_be_kept_as_a_map(spark, store):
