@@ -19,8 +19,8 @@ from siltgate.llm.queries import word_vocabulary
 from siltgate.sources.datasets import read_dataset
 from siltgate.sources.scratch import materialize, workspace
 
-# Text in a known language scores near 1, and text that resembles none near 0.
-MIN_LANGUAGE_SCORE = 0.2
+# Text in a known language scores near 1, and a scrap or text that resembles none near 0.
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
