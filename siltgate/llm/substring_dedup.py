@@ -6,7 +6,8 @@ q-gram in it with the smallest hash. Neighbouring windows mostly share their anc
 together as one *segment* of text. Within a bucket, bucket-pointer refinement sorts the suffixes.
 
 Only buckets with several windows are fetched, and equal segments are sorted once. A bucket that is
-too large for a task is split by longer q-grams, in the end by the whole window.
+too large for a task is sorted in slices. Each slice passes on one window of every kind, and these
+are put in new buckets by longer q-grams, in the end by the whole window.
 """
 
 import numpy as np
@@ -14,18 +15,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.functions.columns import union_all
+from siltgate.functions.columns import let, union_all
 from siltgate.llm import spans
 from siltgate.llm.blocks import (
     Batches,
+    binaries,
     flat_bytes,
     map_blocks,
+    offsets_of,
     ranges_within,
     run_offsets,
     spread,
     whole_groups,
 )
-from siltgate.llm.documents import ROW_KEY, let, row_key, whole_text
+from siltgate.llm.documents import ROW_KEY, row_key, whole_text
 from siltgate.llm.suffix_sort import bucket_pointers
 from siltgate.llm.words import eight_byte_view, extend, low_bytes
 from siltgate.operators.joins import join_lookup
@@ -60,11 +63,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, bucket_bytes: int = 2
         for gram in sorted({1 + min_length // 6, min_length - min_length // 10, min_length}):
             segments = materialize(_shared_segments(pieces, gram, min_length, folder), folder)
             limit = bucket_bytes if gram < min_length else float("inf")
-            copied, unsettled, crowded = _tally_buckets(segments, limit, folder)
-            found += [copied, _sort_buckets(unsettled.where("NOT crowded"), min_length, bucket_bytes)]
-            if not crowded:
+            copied, unsettled = _tally_buckets(segments, limit, folder)
+            outcome = _sort_buckets(unsettled, min_length, bucket_bytes)
+            outcome, passed_on = materialize_measuring(outcome, F.count("text"), folder)
+            found += [copied, outcome.where("copies IS NULL").select(*PLACE, "end")]
+            if not passed_on:
                 break
-            pieces = unsettled.where("crowded").select(*PLACE, "copies", "text")
+            pieces = outcome.where("copies IS NOT NULL").drop("end")
         ranges = F.collect_set(F.struct("start", "end"))
         removed = union_all(found).groupBy(ROW_KEY).agg(spans.merged(ranges).alias("removed"))
         marked = join_lookup(texts, removed, [ROW_KEY], "left")
@@ -98,13 +103,11 @@ def _shared_segments(pieces: DataFrame, gram: int, length: int, folder: str) ->
     return segments.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
-def _tally_buckets(
-    segments: DataFrame, limit: float, folder: str
-) -> tuple[DataFrame, DataFrame, int]:
+def _tally_buckets(segments: DataFrame, limit: float, folder: str) -> tuple[DataFrame, DataFrame]:
     """Fold equal segments into one, and tell which buckets are left to sort.
 
-    Returns the ranges of the segments that have copies, one segment of each kind in the buckets
-    where some have none, and how many of the latter lie in ``crowded`` buckets beyond ``limit``.
+    Returns the ranges of the segments that have copies, and one segment of each kind in the buckets
+    where some have none. It lies in one of its bucket's ``slices`` of about ``limit`` bytes.
     """
     tally = [F.sum("copies").alias("copies"), F.min(F.struct(*PLACE)).alias("first")]
     kinds = materialize(segments.groupBy("anchor", "digest", "size").agg(*tally), folder)
@@ -112,38 +115,55 @@ def _tally_buckets(
     copied = join_lookup(segments, repeated, ["digest"], "left_semi", folder)
     copied = copied.select(*PLACE, (F.col("start") + F.col("size")).alias("end"))
 
-    measures = [(F.sum("size") > limit).alias("crowded"), F.min("copies").alias("fewest")]
-    buckets = kinds.groupBy("anchor").agg(*measures).where("fewest = 1").drop("fewest")
-    chosen = join_lookup(kinds, buckets, ["anchor"], "inner", folder)
-    chosen = chosen.select("first.*", "copies", "crowded")
+    slices = (1 + F.floor(F.sum("size") / limit)).alias("slices")
+    fewest = F.min("copies").alias("fewest")
+    buckets = kinds.groupBy("anchor").agg(slices, fewest).where("fewest = 1")
+    chosen = join_lookup(kinds, buckets.drop("fewest"), ["anchor"], "inner", folder).select(
+        "first.*", "copies", "slices", F.pmod(F.xxhash64("digest"), "slices").alias("slice")
+    )
     texts = join_lookup(segments.select(*PLACE, "anchor", "text"), chosen, PLACE, "inner", folder)
-    return copied, *materialize_measuring(texts.dropDuplicates(PLACE), F.count_if("crowded"), folder)
+    return copied, texts.dropDuplicates(PLACE)
 
 
 def _sort_buckets(segments: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
-    """The ranges that repeated windows cover. Small buckets share one suffix array."""
+    """The ranges that repeated windows cover, and with ``copies`` and ``text`` what is passed on.
+
+    Small buckets share one suffix array.
+    """
 
     def search(batches: Batches) -> Batches:
-        for batch, buckets in whole_groups(batches, ["anchor"]):
+        for batch, buckets in whole_groups(batches, ["anchor", "slice"]):
             for first, last in ranges_within(flat_bytes(batch["text"])[1][buckets], bucket_bytes):
-                yield _repeated_ranges(batch[buckets[first] : buckets[last]], length)
+                yield from _sort_suffixes(batch[buckets[first] : buckets[last]], length)
 
-    dealt = segments.repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(search, f"{ROW_KEY} binary, start long, end long")
+    dealt = segments.repartition("anchor", "slice").sortWithinPartitions("anchor", "slice")
+    schema = f"{ROW_KEY} binary, start long, end long, copies long, text binary"
+    return dealt.mapInArrow(search, schema)
 
 
-def _repeated_ranges(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _sort_suffixes(segments: pa.RecordBatch, length: int) -> Batches:
     data, bounds = flat_bytes(segments["text"])
     counts = np.diff(bounds) - length + 1
     windows, rows = spread(bounds[:-1], counts), np.repeat(np.arange(len(segments)), counts)
     buckets = bucket_pointers(data, length)[windows]
     repeated = np.bincount(buckets, segments["copies"].to_numpy()[rows])[buckets] > 1
-    windows, rows = windows[repeated], rows[repeated]
-    offsets = run_offsets(rows, windows - np.arange(len(windows)))
-    rows = rows[offsets[:-1]]
-    starts = segments["start"].to_numpy()[rows] + windows[offsets[:-1]] - bounds[rows]
-    ends = starts + np.diff(offsets) + length - 1
-    return pa.record_batch({ROW_KEY: segments[ROW_KEY].take(rows), "start": starts, "end": ends})
+
+    def stretches(chosen: np.ndarray, with_text: bool) -> pa.RecordBatch:
+        offsets = run_offsets(rows[chosen], repeated[chosen], chosen - np.arange(len(chosen)))
+        firsts, sizes = chosen[offsets[:-1]], np.diff(offsets) + length - 1
+        starts = segments["start"].to_numpy()[rows[firsts]] + windows[firsts] - bounds[rows[firsts]]
+        copies, texts = pa.nulls(len(firsts), pa.int64()), pa.nulls(len(firsts), pa.binary())
+        if with_text:
+            copies = 1 + repeated[firsts]
+            texts = binaries(data[spread(windows[firsts], sizes)], offsets_of(sizes))
+        columns = [segments[ROW_KEY].take(rows[firsts]), starts, starts + sizes, copies, texts]
+        return pa.record_batch(columns, [*PLACE, "end", "copies", "text"])
+
+    yield stretches(np.flatnonzero(repeated), with_text=False)
+    sliced = np.flatnonzero(segments["slices"].to_numpy()[rows] > 1)
+    if len(sliced):
+        one_of_each = np.unique(buckets[sliced], return_index=True)[1]
+        yield stretches(sliced[np.sort(one_of_each)], with_text=True)
 
 
 def _anchor_rows(pieces: pa.RecordBatch, gram: int, length: int) -> pa.RecordBatch:
