@@ -1,8 +1,7 @@
-"""Language-model scores from a log-frequency Bloom filter (Talbot and Osborne, 2007).
+"""Language-model scores from a log-frequency Bloom filter of n-gram counts.
 
-An n-gram seen ``c`` times is entered at the levels 1 to ``1 + floor(log2 c)``. Its count is read
-back by probing level after level until one is missing, so it is never too low by a whole level,
-and each level too high needs one more false positive. Single words are counted exactly.
+The filter is built from the whole corpus and broadcast. A text's n-grams get their quantised counts
+from repeated membership probes, and the orders are interpolated. Single words are counted exactly.
 """
 
 from typing import NamedTuple
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 from siltgate.functions.columns import total
 from siltgate.llm.blocks import offsets_of, owners
 from siltgate.llm.key_counts import Finish, KeyTable, count_keys, find, map_with_lookups
+from siltgate.llm.log_bloom import build_filter, read_levels, typical_count
 from siltgate.llm.words import extend, split_words, word_hashes
 
 # The key of the token that ends a text and stands before its first word. Keys of single tokens are
@@ -38,13 +38,11 @@ def fit_bloom_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10) -
     """Count every n-gram of up to ``order`` tokens in all of ``docs``.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and an end token. The
-    filter grows with the corpus, so its rate of false positives stays at ``0.62 ** bits_per_entry``.
-    A null text is an empty one, repeated rows count each time, and no rows give a model that knows
-    nothing.
+    filter grows with the corpus, so its rate of false positives stays the same. A null text is an
+    empty one, repeated rows count each time, and no rows give a model that knows nothing.
     """
     if order < 1 or bits_per_entry < 1:
         raise ValueError("order and bits_per_entry must be positive")
-    probes = max(1, round(bits_per_entry * np.log(2)))
 
     def counted_keys(texts: pa.Array) -> np.ndarray:
         keys, _, _ = _ngrams(texts, order)
@@ -55,7 +53,7 @@ def fit_bloom_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10) -
         return {
             "words": keys[single].tobytes(),
             "counts": counts[single].tobytes(),
-            "bits": _build_filter(keys[~single], counts[~single], bits_per_entry, probes),
+            "bits": build_filter(keys[~single], counts[~single], bits_per_entry),
             "tokens": int(counts[single].sum()),
             "vocabulary": int(single.sum()),
         }
@@ -63,7 +61,7 @@ def fit_bloom_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10) -
     def answer(shard: dict, keys: np.ndarray) -> np.ndarray:
         single, answers = (keys & 1) == 1, np.zeros(len(keys), np.int64)
         answers[single] = find(keys[single], shard["words"], np.frombuffer(shard["counts"], "i8"))
-        answers[~single] = _read_levels(keys[~single], shard["bits"], probes)
+        answers[~single] = read_levels(keys[~single], shard["bits"])
         return answers
 
     columns = "words binary, counts binary, bits binary, tokens long, vocabulary long"
@@ -98,7 +96,7 @@ def score_texts(docs: DataFrame, model: BloomModel, prior: float = 20_000.0) ->
                 at = np.flatnonzero(places >= history)
                 contexts = counts[at - 1]
                 # No n-gram is more frequent than its parts, which undoes many false positives.
-                counts[at] = np.minimum(_typical_count(levels), np.minimum(contexts, counts[at]))
+                counts[at] = np.minimum(typical_count(levels), np.minimum(contexts, counts[at]))
                 chances[at] = (counts[at] + prior * chances[at]) / (contexts + prior)
 
             def per_text(values: np.ndarray) -> np.ndarray:
@@ -136,42 +134,3 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray,
         grams = extend(np.roll(grams, 1), tokens) << 1
         keys.append(grams[places >= history])
     return keys, places, offsets
-
-
-def _build_filter(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int, probes: int) -> bytes:
-    levels = np.frexp(counts)[1]
-    bits = np.zeros(8 * (128 + int(levels.sum()) * bits_per_entry // 8), bool)
-    for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        entries = extend(keys, level)
-        for probe in range(probes):
-            bits[_bit_of(entries, probe, len(bits))] = True
-    return np.packbits(bits, bitorder="little").tobytes()
-
-
-def _read_levels(keys: np.ndarray, packed: bytes, probes: int) -> np.ndarray:
-    """How many levels in a row, from the first on, the filter holds for each key."""
-    bits = np.frombuffer(packed, np.uint8)
-    levels, present = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    for level in range(1, 64):
-        if not len(present):
-            break
-        entries = extend(keys[present], level)
-        found = np.ones(len(present), np.uint8)
-        for probe in range(probes):
-            at = _bit_of(entries, probe, 8 * len(bits))
-            found &= bits[at >> 3] >> (at.astype(np.uint8) & 7)
-        present = present[found.view(bool)]
-        levels[present] = level
-    return levels
-
-
-def _bit_of(entries: np.ndarray, probe: int, size: int) -> np.ndarray:
-    """Double hashing: one half of an entry's hash is the first bit, and the other the stride."""
-    halves = entries.view(np.uint32)
-    return ((halves[::2] + probe * halves[1::2]) % np.uint32(size)).astype(np.int64)
-
-
-def _typical_count(levels: np.ndarray) -> np.ndarray:
-    """The middle of the counts that share a level."""
-    return np.where(levels > 0, np.ldexp(0.75, levels) - 0.5, 0.0)

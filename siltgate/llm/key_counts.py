@@ -16,8 +16,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siltgate.functions.columns import total, union_all
-from siltgate.llm.blocks import Batches, binaries, flat_bytes, map_blocks, run_offsets, runs
+from siltgate.llm.blocks import (
+    Batches,
+    binaries,
+    flat_bytes,
+    map_blocks,
+    opens_run,
+    run_offsets,
+    runs,
+)
 from siltgate.llm.documents import text_bytes
+from siltgate.session import shuffle_partitions
 from siltgate.sources.scratch import materialize
 
 # The text whose keys make one shard, and the size up to which all shards are broadcast.
@@ -77,7 +86,7 @@ def count_keys(
         yield pa.RecordBatch.from_pylist([row], arrow_schema)
 
     packets = map_blocks(docs.select("text"), count_block, "shard int, keys binary, counts binary")
-    rows = packets.groupBy("shard").applyInArrow(count_shard, schema)
+    rows = _dealt(packets, shards).groupBy("shard").applyInArrow(count_shard, schema)
     return KeyTable(materialize(rows, within, _LARGE_ROWS), shards, answer)
 
 
@@ -102,13 +111,12 @@ def map_with_lookups(
 
     def compute(block: pa.RecordBatch) -> pa.RecordBatch:
         keys, finish = prepare(block)
-        homes = _shard_of(keys, shards).astype(np.min_scalar_type(shards))
-        order, answers = np.argsort(homes, kind="stable"), np.zeros(len(keys), np.int64)
-        for start, end in runs(homes[order]):
-            asked = order[start:end]
-            if shard := shared.value.get(int(homes[asked[0]])):
-                answers[asked] = answer(shard, keys[asked])
-        return finish(answers)
+        keys, places = _distinct(keys)
+        homes, answers = _shard_of(keys, shards), np.zeros(len(keys), np.int64)
+        for start, end in runs(homes):
+            if shard := shared.value.get(int(homes[start])):
+                answers[start:end] = answer(shard, keys[start:end])
+        return finish(answers[places])
 
     return map_blocks(docs, compute, schema)
 
@@ -134,8 +142,8 @@ def _map_by_shuffle(
     def ask(batches: Batches) -> Batches:
         for batch in batches:
             for number, block in zip(batch["block"], batch["rows"]):
-                keys = np.sort(prepare(_unpack(block))[0])
-                packets = _packets(shards, keys[run_offsets(keys)[:-1]])
+                keys, _ = prepare(_unpack(block))
+                packets = _packets(shards, _distinct(keys)[0])
                 yield packets.append_column("block", pa.repeat(number, len(packets)))
 
     def reply(batches: Batches) -> Batches:
@@ -155,7 +163,7 @@ def _map_by_shuffle(
     def complete(block: pa.Table, replies: pa.Table) -> pa.Table:
         keys, finish = prepare(_unpack(block["rows"][0]))
         answers = flat_bytes(replies.sort_by("shard")["answers"], np.int64)[0]
-        return pa.table(finish(answers[np.unique(keys, return_inverse=True)[1]]))
+        return pa.table(finish(answers[_distinct(keys)[1]]))
 
     # Blocks are stored under their numbers, so that a retry cuts and numbers them no differently.
     blocks = map_blocks(docs, _pack, "rows binary")
@@ -164,11 +172,31 @@ def _map_by_shuffle(
     questions = blocks.mapInArrow(ask, "shard int, keys binary, block long")
     met = union_all([rows.select("shard", F.struct("*").alias("content")), questions])
     # A shard's own row has no block and sorts first; the questions then stream past it.
-    met = met.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
+    met = _dealt(met, shards).sortWithinPartitions("shard", "block")
     replies = met.mapInArrow(reply, "block long, shard int, answers binary")
+    replies = materialize(replies, within, _LARGE_ROWS | {"compression": "zstd"})
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(complete, schema)
 
 
+def _dealt(rows: DataFrame, shards: int) -> DataFrame:
+    """Shards are equally large, so dealing them in turn is more even than dealing them by hash."""
+    return rows.repartitionById(min(shards, 4 * shuffle_partitions(rows.sparkSession)), "shard")
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order of their shards and with hardly any repeats, and the place of each there.
+
+    Sorting plain integers is far faster than finding their order, so a key's position travels in
+    its lowest bits.
+    """
+    mask = np.uint64(2 ** len(keys).bit_length() - 1)
+    order = (np.sort(keys & ~mask | np.arange(len(keys), dtype=np.uint64)) & mask).view(np.int64)
+    keys, places = keys[order], np.empty(len(keys), np.int64)
+    opens = opens_run(keys)
+    places[order] = np.cumsum(opens) - 1
+    return keys[opens], places
+
+
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (((keys >> 32) * np.uint64(shards)) >> 32).astype(np.int32)
 

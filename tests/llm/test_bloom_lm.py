@@ -5,9 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from siltgate.llm import bloom_lm
 from siltgate.llm.bloom_lm import fit_bloom_model, score_texts
 from siltgate.llm.key_counts import MODEL_BROADCAST_BYTES, SHARD_TEXT_BYTES
+from siltgate.llm.log_bloom import build_filter, read_levels
 from siltgate.session import settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, words_of
@@ -74,8 +74,8 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     chance = np.random.default_rng(0)
     keys = chance.integers(2**64, size=40_000, dtype=np.uint64)
     counts = np.append(chance.zipf(2.0, 20_000), np.zeros(20_000, int))
-    bits = bloom_lm._build_filter(keys[:20_000], counts[:20_000], 10, 7)
-    excess = bloom_lm._read_levels(keys, bits, 7) - np.frexp(counts)[1]
+    bits = build_filter(keys[:20_000], counts[:20_000], 10)
+    excess = read_levels(keys, bits) - np.frexp(counts)[1]
     assert excess.min() == 0 and np.mean(excess > 0) < 0.015
 
 
