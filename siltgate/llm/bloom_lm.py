@@ -69,7 +69,7 @@ def fit_bloom_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10) -
     return BloomModel(table, order, *table.rows.agg(total("tokens"), total("vocabulary")).first())
 
 
-def score_texts(docs: DataFrame, model: BloomModel, prior: float = 20_000.0) -> DataFrame:
+def score_texts(docs: DataFrame, model: BloomModel, prior: float = 500.0) -> DataFrame:
     """The log10 probability of every whole text, one row for each row of ``docs``.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
