@@ -34,7 +34,8 @@ from siltgate.llm.blocks import (
 )
 from siltgate.llm.components import connected_components
 from siltgate.llm.documents import ROW_KEY, keep_rows, row_key
-from siltgate.llm.key_counts import Finish, count_keys, find, map_with_lookups
+from siltgate.llm.key_counts import Finish, count_keys, map_with_lookups
+from siltgate.llm.log_bloom import build_filter, read_levels
 from siltgate.llm.prefix_filter import Sets, link_sets, prefix_lengths
 from siltgate.llm.words import extend, split_words, word_hashes
 from siltgate.operators.joins import join_lookup
@@ -44,6 +45,7 @@ TILE = ["cell", "low", "high"]
 _SETS = "n_shingles long, digest binary, prefix array<long>, shared binary"
 # A set weighs at least as much as this many shingles, which bounds the pairs in a tile.
 _LEAST_WEIGHT = 256
+_FILTER_BITS = 12
 
 
 def similar_groups(
@@ -62,10 +64,10 @@ def similar_groups(
     documents linked to it directly). Without it, pairs that are known to be connected are skipped,
     and a group of near copies takes linear time. ``slice_shingles`` only bounds a task's memory.
 
-    Null, empty and blank texts have no shingles and no links; long ones are compared whole. Repeated
-    rows are linked, and all kept or none. A null id names a component only if it has no other, and
-    of different texts with the same smallest id one is kept. Other columns are ignored, and no rows
-    give no rows.
+    Null, empty and blank texts have no shingles and no links; long ones are compared whole.
+    Repeated rows are linked, and all kept or none. A null id names a component only if it has no
+    other, and of different texts with the same smallest id one is kept. Other columns are ignored,
+    and no rows give no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -111,13 +113,11 @@ def _ordered_sets(docs: DataFrame, words: int, least: Fraction, folder: str) ->
     """Each document's set. If its prefix has shingles of others, also all those, rarest first."""
 
     def summarize(keys: np.ndarray, counts: np.ndarray) -> dict:
-        # Any order gives the same links, so frequencies are rounded to a byte.
-        shared = counts > 1
-        levels = np.minimum(np.ceil(3 * np.log2(counts[shared])), 127).astype(np.int8)
-        return {"shingles": keys[shared].tobytes(), "levels": levels.tobytes()}
+        # Any order gives the same links, so a frequency may be rounded, and now and then too high.
+        return {"bits": build_filter(keys[counts > 1], counts[counts > 1] // 2, _FILTER_BITS)}
 
     def answer(shard: dict, keys: np.ndarray) -> np.ndarray:
-        return find(keys, shard["shingles"], np.frombuffer(shard["levels"], np.int8))
+        return read_levels(keys, shard["bits"])
 
     def prepare(block: pa.RecordBatch) -> tuple[np.ndarray, Finish]:
         shingles, offsets = _shingle_sets(block["text"], words)
@@ -146,8 +146,7 @@ def _ordered_sets(docs: DataFrame, words: int, least: Fraction, folder: str) ->
     def shingles_of(texts: pa.Array) -> np.ndarray:
         return _shingle_sets(texts, words)[0]
 
-    columns = "shingles binary, levels binary"
-    frequencies = count_keys(docs, shingles_of, summarize, columns, answer, folder)
+    frequencies = count_keys(docs, shingles_of, summarize, "bits binary", answer, folder)
     texts = docs.select("doc_id", row_key().alias(ROW_KEY), "text")
     schema = StructType([*texts.schema[:2], *StructType.fromDDL(_SETS)])
     return map_with_lookups(texts, frequencies, prepare, schema, folder)
@@ -204,14 +203,15 @@ def _join_cells(
     slice_shingles: int,
     folder: str,
 ) -> DataFrame:
-    """Rows of ``cell``, ``node``, the smallest ``root`` that it reaches in a tile, and ``links``."""
+    """Per tile: ``cell``, ``node``, the smallest ``root`` that it reaches there, and ``links``."""
 
     def verified(tiles: DataFrame) -> DataFrame:
         return materialize(_verify(tiles, nodes, least, count_links), folder)
 
     def sliced(members: DataFrame) -> DataFrame:
         """Open sets go to the first slices of their cell, and ``settled`` ones to the others."""
-        weights = [total(F.when(F.col("settled") == each, F.col("weight"))) for each in (False, True)]
+        kinds = (~F.col("settled"), F.col("settled"))
+        weights = [total(F.when(kind, F.col("weight"))) for kind in kinds]
         opened, closed = (F.ceil(weight / slice_shingles) for weight in weights)
         cells = members.groupBy("cell").agg(opened.alias("open"), (opened + closed).alias("all"))
         cells = cells.where("all > 1")
