@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltgate.session import prefer_setting
+
 # A block has this many bytes of text at most, or a single longer text.
 BLOCK_BYTES = 2 * 2**20
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -51,8 +53,7 @@ def block_function(
 
 def prefer_small_batches(spark: SparkSession) -> None:
     """Hand Python 8 MB at a time rather than 64, unless the session has made its own choice."""
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, "8m")
+    prefer_setting(spark, ARROW_BATCH_BYTES, "8m")
 
 
 def _block_ranges(texts: pa.Array, block_bytes: int) -> Iterator[tuple[int, int]]:

@@ -77,13 +77,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) ->
     and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-    fields = {"token_ids": "binary", "n_tokens": "long"} | ({"decoded": "string"} if and_decode else {})
+    fields = {"token_ids": "binary", "n_tokens": "long"}
+    if and_decode:
+        fields["decoded"] = "string"
 
     def encode_block(texts: pa.Array) -> pa.Array:
         known = Vocabulary(*shared.value)
         ids, offsets = _encode_texts(texts, known)
         decoded = [_decode_ids(ids, offsets, known)] if and_decode else []
-        return pa.StructArray.from_arrays([binaries(ids, offsets), np.diff(offsets), *decoded], [*fields])
+        columns = [binaries(ids, offsets), np.diff(offsets), *decoded]
+        return pa.StructArray.from_arrays(columns, list(fields))
 
     returns = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     encoded = block_function(docs.sparkSession, encode_block, returns, _BLOCK_BYTES)

@@ -34,5 +34,6 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a root is in no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("outgoing", "end"))
-    degrees = ends.groupBy("end").agg(F.max("outgoing").alias("outgoing"), F.count("*").alias("all"))
+    tally = [F.max("outgoing").alias("outgoing"), F.count("*").alias("all")]
+    degrees = ends.groupBy("end").agg(*tally)
     return not degrees.where("outgoing = 1 AND all > 1").count()

@@ -63,9 +63,9 @@ def find_contamination(
     hit), in place of any columns of these names. A benchmark is broadcast in blocks of
     ``benchmark_bytes``, with one pass over the documents for each.
 
-    Null and empty texts have no words and no hits, and long ones are indexed whole. Every row stays,
-    repeated or not. An item id is listed once however often it occurs, a null one as the empty
-    string. An empty benchmark hits nothing, and no documents give no rows.
+    Null and empty texts have no words and no hits, and long ones are indexed whole. Every row
+    stays, repeated or not. An item id is listed once however often it occurs, a null one as the
+    empty string. An empty benchmark hits nothing, and no documents give no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")

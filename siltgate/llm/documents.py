@@ -59,11 +59,6 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({each: F.col(f"{name}.{quoted(each)}") for each in fields}).drop(name)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, not anew for each element in a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def bisect(count: int, is_before: Callable[[Column], Column]) -> Column:
     """By binary search, how many of the indexes below ``count`` satisfy ``is_before``."""
     steps = F.array(*[F.lit(1 << bit) for bit in range(count.bit_length(), -1, -1)])

@@ -13,15 +13,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltgate.llm.documents import (
-    ROW_KEY,
-    bisect,
-    eight_bytes,
-    keep_rows,
-    let,
-    row_key,
-    whole_text,
-)
+from siltgate.functions.columns import let
+from siltgate.llm.documents import ROW_KEY, bisect, eight_bytes, keep_rows, row_key, whole_text
 from siltgate.session import shuffle_partitions
 from siltgate.sources.scratch import materialize
 

@@ -73,7 +73,8 @@ def fit_language_model(
             """A task's share of K'K and K'Y, with K the kernel between texts and landmarks."""
             marks, sums = _landmark_matrix(shared.value), 0.0
             for batch in batches:
-                kernel = np.vstack([rows @ marks for rows in _presence(batch["text"], longest_gram)])
+                matrices = _presence(batch["text"], longest_gram)
+                kernel = np.vstack([rows @ marks for rows in matrices])
                 labels = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
                 targets = labels[:, None] == np.arange(len(languages))
                 sums = sums + kernel.T.astype(float) @ np.hstack((kernel, targets))

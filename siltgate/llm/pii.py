@@ -9,8 +9,9 @@ value as its best pattern. So "reach me at" vouches for a handle that no fixed f
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siltgate.functions.columns import let
 from siltgate.llm import spans
-from siltgate.llm.documents import ROW_KEY, fresh_name, let, row_key
+from siltgate.llm.documents import ROW_KEY, fresh_name, row_key
 from siltgate.operators.joins import join_lookup
 from siltgate.sources.scratch import materialize, workspace
 

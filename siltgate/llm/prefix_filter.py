@@ -57,7 +57,8 @@ def link_sets(sets: Sets, least: Fraction, every_pair: bool) -> tuple[np.ndarray
         met = postings[spread(starts, counts)]
         theirs = np.full(row, len(tokens))
         np.minimum.at(theirs, rows[met], met)
-        others = np.flatnonzero((theirs < len(tokens)) & (one_slice | (slices[:row] != slices[row])))
+        in_tile = one_slice | (slices[:row] != slices[row])
+        others = np.flatnonzero((theirs < len(tokens)) & in_tile)
         theirs = theirs[others]
         mine = probes[np.searchsorted(tokens[probes], tokens[theirs])]
 

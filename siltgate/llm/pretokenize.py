@@ -35,7 +35,7 @@ _MAY_BE_SPACE = np.isin(np.arange(256), [*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
 def check_supported(rules: dict) -> None:
     """Refuse a tokenizer that would not be followed exactly."""
     model, decoder = rules["model"], rules["decoder"] or {"type": "ByteLevel"}
-    switches = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    switches = [*map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))]
     for token in rules["added_tokens"]:
         switches += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
         switches.append(regex.search(r"\s", token["content"]))

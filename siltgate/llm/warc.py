@@ -113,7 +113,7 @@ def assemble_captures(records: DataFrame, within: str | None = None) -> DataFram
 
     No record is lost: one that joins nothing, such as one with a null id, is a capture without a
     response. A repeated response gives a repeated row, and other repeated records count once. No
-    rows give no rows. The records are parsed once and stored, ``within`` a workspace if one is given.
+    rows give no rows. The records are parsed once and stored, ``within`` any given workspace.
     """
     records = materialize(records, within)
     record = F.struct(*map(quoted, records.columns))

@@ -79,7 +79,9 @@ def test_removal_spans_are_merged_and_cut_out(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 4), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 4), min_size=1, max_size=4)
+)
 def test_the_index_locates_every_occurrence(symbols, phrase):
     index = FmIndex(np.array(symbols, int), alphabet=4)
     (first,), (count,) = index.search(np.array([phrase + [0]]))

@@ -7,7 +7,8 @@ from siltgate.llm.exact_dedup import drop_exact_copies, exact_groups
 from tests.comparing import bag
 from tests.llm.corpora import documents, lowered, odd_rows, prose
 
-TEXTS = ["The same text"] * 150 + ["THE SAME text", "The same text ", "Été", "ÉTé", "éTé", "İI", "İi"]
+TEXTS = ["The same text"] * 150 + ["THE SAME text", "The same text "]
+TEXTS += ["Été", "ÉTé", "éTé", "İI", "İi"]
 TEXTS += [prose(0, 100) + ending for ending in "abAB"] + [prose(n % 70, 5) for n in range(200)]
 ROWS = list(enumerate(TEXTS)) + odd_rows() + [(None, "the same text")] * 40 + [(7, "one row")] * 60
 

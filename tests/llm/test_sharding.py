@@ -24,12 +24,13 @@ def smallest_capacity(sizes, shards):
     def best(start, left):
         if left == 1:
             return ends[-1] - ends[start]
-        return min(max(ends[at] - ends[start], best(at, left - 1)) for at in range(start, len(ends)))
+        cuts = range(start, len(ends))
+        return min(max(ends[at] - ends[start], best(at, left - 1)) for at in cuts)
 
     return best(0, shards)
 
 
-@pytest.mark.parametrize("rows", [EVEN, SKEWED, EVEN[:2], []], ids=["even", "skewed", "few", "none"])
+@pytest.mark.parametrize("rows", [EVEN, SKEWED, EVEN[:2], []], ids=["even", "hot", "few", "none"])
 def test_the_largest_shard_is_as_small_as_it_can_be(spark, rows):
     docs = documents(spark, rows)
     assigned = assign_shards(docs, 6, slices=4)
@@ -73,5 +74,5 @@ def test_fetching_some_pages_finds_the_best_cuts(pages, shards):
 def test_written_shards_hold_their_rows_in_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, EVEN), 3), str(tmp_path / "out"))
     shards = [sorted((tmp_path / "out" / f"shard={n}").glob("*.parquet")) for n in range(3)]
-    slots = [[s for file in files for s in pq.read_table(file)["slot"].to_pylist()] for files in shards]
+    slots = [pq.read_table(files)["slot"].to_pylist() for files in shards]
     assert all(each == list(range(len(each))) for each in slots) and sum(map(len, slots)) == 400

@@ -20,7 +20,8 @@ def by_every_window(rows, length):
         for at in range(len(data) - length + 1):
             if seen[data[at : at + length]] > 1:
                 gone[at : at + length] = b"\1" * length
-        runs = [list(run) for removed, run in groupby(range(len(data)), gone.__getitem__) if removed]
+        stretches = groupby(range(len(data)), gone.__getitem__)
+        runs = [list(run) for removed, run in stretches if removed]
         kept = bytes(byte for byte, removed in zip(data, gone) if not removed)
         yield doc_id, len(data), tuple((run[0], run[-1] + 1) for run in runs), kept
 

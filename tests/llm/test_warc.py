@@ -78,7 +78,8 @@ def test_records_of_other_writers_are_assembled_across_files(spark, tmp_path):
     second = [record("request", "q1"), record("metadata", "m1", ["q1"]), record("resource", "r2")]
     second += [record("metadata", "m0", ["r1", "q1"])] * 2
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, first)))
-    (tmp_path / "b.warc").write_bytes(b"".join(second) + record("response", "cut", block=b"abc")[:-6])
+    second.append(record("response", "cut", block=b"abc")[:-6])
+    (tmp_path / "b.warc").write_bytes(b"".join(second))
 
     captures = assemble_captures(read_records(spark, str(tmp_path)))
     ids = captures.select("response.payload", "request.record_id", "metadata.record_id").collect()
