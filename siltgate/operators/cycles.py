@@ -1,9 +1,12 @@
 """Depths and circular dependencies in a graph given as distinct edges from ``src`` to ``dst``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import union_all
+from siltgate.operators.chains import search_any_depth
 from siltgate.operators.links import HOPS_PER_PASS, Ledger, following, spread_minimum, store_links
 from siltgate.sources.scratch import materialize, materialize_measuring, workspace
 
@@ -15,12 +18,12 @@ def depths_and_cycles(edges: DataFrame) -> DataFrame:
     of a cycle. Every pass is linear in the graph; pairs of nodes are never listed.
     """
     with workspace(edges.sparkSession) as folder:
-        edges, size = store_links(edges, folder)
-        depths = _depths(edges, size, folder)
+        edges = materialize(edges, folder)
+        depths = _depths(edges, folder)
         # Only a node that is both fed by a cycle and feeds one can be on one.
         turned = _left_over(edges, depths).selectExpr("dst AS src", "src AS dst")
         turned, size = store_links(turned, folder)
-        core = _left_over(turned, _depths(turned, size, folder)) if size else turned
+        core = _left_over(turned, _depths(turned, folder)) if size else turned
         cyclic = _nodes_on_cycles(core, folder).withColumn("on_cycle", F.lit(True))
         facts = [F.max("depth").alias("depth"), (F.count("on_cycle") > 0).alias("on_cycle")]
         return materialize(union_all([depths, cyclic]).groupBy("node").agg(*facts))
@@ -35,29 +38,38 @@ def _nodes(links: DataFrame) -> DataFrame:
     return links.select("search", F.explode(F.array("node", "dst")).alias("node")).distinct()
 
 
-def _depths(edges: DataFrame, size: int, folder: str) -> DataFrame:
+def _depths(edges: DataFrame, folder: str) -> DataFrame:
+    return search_any_depth(edges, partial(_peel, folder=folder), folder)
+
+
+def _peel(links: DataFrame, size: int, passes: float, folder: str) -> DataFrame | None:
     """Peel the graph from its sources. The nodes that are never freed have a null ``depth``.
 
-    A ledger starts with the edges that each node is ``waiting`` for, and takes them off as their
-    sources are peeled. So every edge is followed once.
+    A ledger starts with the links that each node is ``waiting`` for, and takes them off ``step`` by
+    step as their sources are peeled. So every link is followed once.
     """
-    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("waiting", "node"))
-    waiting, depth = F.sum("waiting").alias("waiting"), F.max("depth").alias("depth")
-    ledger = Ledger(ends.groupBy("node").agg(waiting, F.lit(0).alias("depth")), folder)
-    reached, pending = 0, True
-    with following(edges.withColumnRenamed("src", "node"), size, ["node"], folder) as follow:
+    ends = links.select(F.posexplode(F.array("node", "dst")).alias("waiting", "node"))
+    ends = ends.selectExpr("*", "0 AS depth", "0 AS step")
+
+    def balance(*entries: DataFrame) -> DataFrame:
+        latest = (F.max(name).alias(name) for name in ("depth", "step"))
+        return union_all(entries).groupBy("node").agg(F.sum("waiting").alias("waiting"), *latest)
+
+    ledger, step, pending = Ledger(balance(ends), folder), 0, size
+    with following(links, size, ["node"], folder) as follow:
         while pending:
+            if (passes := passes - 1) < 0:
+                return None
             stored, entries = ledger.read(), []
             for _ in range(HOPS_PER_PASS):
-                balance = union_all([stored, *entries]).groupBy("node").agg(waiting, depth)
-                freed = balance.where(f"waiting = 0 AND depth = {reached}").select("node")
-                reached += 1
-                entry = ["dst AS node", "-1L AS waiting", f"{reached} AS depth"]
-                entries.append(follow(freed).selectExpr(*entry))
-            new = union_all(entries).groupBy("node").agg(waiting, depth)
-            _, pending = ledger.add(new, F.col("depth") == reached)
-    balance = ledger.read().groupBy("node").agg(waiting, depth)
-    return balance.select("node", F.when(F.col("waiting") == 0, F.col("depth")).alias("depth"))
+                freed = balance(stored, *entries).where(f"waiting = 0 AND step = {step}")
+                step += 1
+                entry = ["dst AS node", "-1L AS waiting", "depth + length AS depth"]
+                entries.append(follow(freed).selectExpr(*entry, f"{step} AS step"))
+            _, pending = ledger.add(balance(*entries), F.col("step") == step)
+
+    depth = F.when(F.col("waiting") == 0, F.col("depth")).alias("depth")
+    return balance(ledger.read()).select("node", depth)
 
 
 def _left_over(edges: DataFrame, depths: DataFrame) -> DataFrame:

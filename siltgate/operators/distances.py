@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltgate.operators.links import HOPS_PER_PASS, following, spread_minimum, store_links
+from siltgate.operators.chains import search_any_depth
+from siltgate.operators.links import HOPS_PER_PASS, following, spread_minimum
 from siltgate.sources.scratch import materialize, materialize_measuring, workspace
 
 
@@ -31,15 +32,18 @@ def distances_from(
     """Breadth-first search from each distinct ``origin``, to every other ``node`` it reaches.
 
     ``hops`` is the distance and ``via`` the smallest node that precedes it on a shortest path. The
-    denser the graph, the fewer hops per pass pay off; with one, no edge is followed twice.
+    denser the graph, the fewer hops per pass pay off.
     """
     start = "named_struct('hops', 0, 'via', origin) AS value"
-    step = F.struct((F.col("value.hops") + 1).alias("hops"), F.col("node").alias("via"))
+    step = F.expr("named_struct('hops', value.hops + length, 'via', via)")
     with workspace(edges.sparkSession) as folder:
-        links, size = store_links(edges.withColumnRenamed("src", "node"), folder)
-        seeds = origins.selectExpr("origin AS search", "origin AS node", start)
-        with following(links, size, ["node"], folder) as follow:
-            reached = spread_minimum(seeds, follow, step, folder, hops_per_pass)
+        seeds = materialize(origins.selectExpr("origin AS search", "origin AS node", start), folder)
+
+        def search(links: DataFrame, size: int, passes: float) -> DataFrame | None:
+            with following(links, size, ["node"], folder) as follow:
+                return spread_minimum(seeds, follow, step, folder, hops_per_pass, passes)
+
+        reached = search_any_depth(materialize(edges, folder), search, folder, pinned=seeds)
         found = reached.selectExpr("search AS origin", "node", "value.*")
         return materialize(found.where("hops > 0"))
 

@@ -4,6 +4,7 @@ Each pass is one Spark query whose result is stored, which keeps plans short, su
 executors, and lets Spark plan with measured sizes.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -71,17 +72,25 @@ class Ledger:
 
 
 def spread_minimum(
-    seeds: DataFrame, follow: Follow, step: Column, folder: str, hops_per_pass: int = HOPS_PER_PASS
-) -> DataFrame:
+    seeds: DataFrame,
+    follow: Follow,
+    step: Column,
+    folder: str,
+    hops_per_pass: int = HOPS_PER_PASS,
+    passes: float = math.inf,
+) -> DataFrame | None:
     """Send ``step`` along the links until each ``node`` has the least ``value`` it can get.
 
     Only a value that beats all stored ones of its node is stored and sent on. Rows with different
-    values of ``search`` share the passes but do not affect one another.
+    values of ``search`` share the passes but do not affect one another. The result is None if
+    more ``passes`` would be needed.
     """
     ledger, place = Ledger(seeds, folder), ["search", "node"]
     frontier, pending = ledger.read(), True
     is_beaten = F.expr("search = _search AND node = _node AND _value <= value")
     while pending:
+        if (passes := passes - 1) < 0:
+            return None
         known, offers = ledger.read().select(*place, "value").toDF("_search", "_node", "_value"), []
         for hop in range(1, hops_per_pass + 1):
             sent = follow(frontier).select("search", "dst", step).toDF(*place, "value")

@@ -4,6 +4,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
+from siltgate.operators import chains
 from siltgate.operators.cycles import depths_and_cycles
 from siltgate.operators.distances import all_distances, distances_from
 from siltgate.operators.links import Ledger, following, store_links
@@ -47,11 +48,17 @@ def edges(spark):
     return literal_rows(spark, EDGES + EDGES[:3], "src int, dst int")
 
 
+@pytest.fixture(params=[0, chains.SHALLOW_PASSES], ids=["with_shortcuts", "plain"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(chains, "SHALLOW_PASSES", request.param)
+
+
 def test_all_distances(edges):
     expected = [(a, b, hops) for a in REACHED for b, (hops, _) in REACHED[a].items() if a != b]
     assert bag(all_distances(edges)) == bag(expected)
 
 
+@pytest.mark.usefixtures("either_way")
 @pytest.mark.parametrize("hops_per_pass", [1, 4])
 def test_distances_from_several_origins(spark, edges, hops_per_pass):
     origins = [7, 20, 30, 100, 999]
@@ -60,6 +67,7 @@ def test_distances_from_several_origins(spark, edges, hops_per_pass):
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.usefixtures("either_way")
 def test_depths_and_cycles(edges):
     cyclic = {node for node in REACHED if node in REACHED[node]}
 
@@ -72,7 +80,15 @@ def test_depths_and_cycles(edges):
     assert bag(depths_and_cycles(edges)) == bag((n, depth(n), n in cyclic) for n in REACHED)
 
 
-def test_passes_over_a_deep_chain_store_each_node_once(spark, monkeypatch):
+def test_a_chain_of_a_thousand_edges(spark):
+    edges = literal_rows(spark, chain(*range(1001)), "src int, dst int")
+    assert bag(depths_and_cycles(edges)) == bag((node, node, False) for node in range(1001))
+    found = distances_from(literal_rows(spark, zip([0, 400]), "origin int"), edges)
+    expected = [(a, b, b - a, b - 1) for a in (0, 400) for b in range(a + 1, 1001)]
+    assert bag(found) == bag(expected)
+
+
+def test_passes_over_a_deep_ladder_store_only_new_rows(spark, monkeypatch):
     stored, read = {}, Ledger.read
 
     def counting_read(ledger):
@@ -80,11 +96,12 @@ def test_passes_over_a_deep_chain_store_each_node_once(spark, monkeypatch):
         return read(ledger)
 
     monkeypatch.setattr(Ledger, "read", counting_read)
-    edges = literal_rows(spark, chain(*range(31)), "src int, dst int")
-    assert bag(depths_and_cycles(edges)) == bag((node, node, False) for node in range(31))
+    rungs = [(src, dst) for src in range(20) for dst in range(20) if dst // 2 == src // 2 + 1]
+    edges = literal_rows(spark, rungs, "src int, dst int")
+    assert bag(depths_and_cycles(edges)) == bag((node, node // 2, False) for node in range(20))
     found = distances_from(literal_rows(spark, [(0,)], "origin int"), edges)
-    assert bag(found) == bag((0, node, node, node - 1) for node in range(1, 31))
-    assert list(stored.values()) == [31, 31]
+    assert bag(found) == bag((0, node, node // 2, node // 2 * 2 - 2) for node in range(2, 20))
+    assert list(stored.values()) == [20 + 18, 1 + 18]
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -100,9 +100,9 @@ def test_lineage_changes_and_stale_datasets(spark, tmp_path):
 
 def test_an_anomaly_lies_three_deviations_above_the_earlier_mean(spark):
     earlier = [(failed, f"u{failed}", *counted(10 - failed, failed)) for failed in (1, 2, 3)]
-    later = [(2000, f"u{failed}", *counted(10 - failed, failed)) for failed in (4, 5)]
+    later = [(2000, f"u{failed}", *counted(10 - failed, failed)) for failed in (5, 6)]
     found = run_models.quality_anomalies(log(spark, *earlier, *later), date(2026, 1, 2))
-    expected = [("w", "u4", "d", "r", 0.4, 0.4, False), ("w", "u5", "d", "r", 0.5, 0.4, True)]
+    expected = [("w", "u5", "d", "r", 0.5, 0.5, False), ("w", "u6", "d", "r", 0.6, 0.5, True)]
     assert_same_rows(found, expected)
 
 
