@@ -1,7 +1,7 @@
 """Reusable rules, kept in a table of ``rule_name``, ``constraint_sql`` and ``tag``."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import chain
 
@@ -37,16 +37,22 @@ def naming_faulty_rule(rules: RuleSet, rows: DataFrame) -> Iterator[None]:
     """Raise :class:`InvalidRule` if a rule cannot be evaluated, be it only on some of the rows.
 
     Spark's error for, say, a division by zero does not say which rule it was, so after a failure
-    of the block the rules are tried one by one.
+    of the block the rules are tried group by group, and then one by one.
     """
+
+    def failure(some: Iterable[Rule]) -> Exception | None:
+        try:
+            rows.agg(F.count("*"), *(F.count_if(rule.holds()) for rule in some)).first()
+        except (PySparkException, Py4JJavaError) as error:
+            return error
+        return None
+
     rules.check_against(rows)
     try:
         yield
     except (PySparkException, Py4JJavaError):
-        for rule in rules:
-            try:
-                rows.agg(F.count_if(rule.holds())).first()
-            except (PySparkException, Py4JJavaError) as error:
+        for rule in chain.from_iterable(filter(failure, rules.groups())):
+            if error := failure([rule]):
                 raise InvalidRule(rule.name, error) from error
         raise
 

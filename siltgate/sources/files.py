@@ -118,8 +118,9 @@ class Files:
         return self._number(reader.load(path, self.format, schema, **self.options))
 
     def _load_csv(self, spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-        from_folders = [DELIVERY] if self.numbered else []
-        return self._number(read_csv_files(spark, paths, schema, self.options, from_folders))
+        if self.numbered and DELIVERY not in schema.names:
+            schema = StructType([*schema]).add(DELIVERY, "string")
+        return self._number(read_csv_files(spark, paths, schema, self.options))
 
     def _number(self, rows: DataFrame) -> DataFrame:
         if not self.numbered:

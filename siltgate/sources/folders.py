@@ -2,7 +2,8 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,10 @@ class Folders:
     """The file system behind ``location``, reached with the session's own settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path = self._hadoop.fs.Path
+        self._fs = self._path(location).getFileSystem(self._settings)
 
     def absolute(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
@@ -54,12 +57,20 @@ class Folders:
         if not self._fs.rename(self._path(source), self._path(destination)):
             raise OSError(f"cannot move {source} to {destination}")
 
-    def read(self, path: str, limit: int = 2**31 - 1) -> bytes:
+    def read(self, path: str) -> bytes:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def read_start(self, path: str, size: int) -> bytes:
+        """The first bytes of a file's content, decompressed if its name calls for that."""
+        codec = self._codecs.getCodec(self._path(path))
         stream = self._fs.open(self._path(path))
-        try:
-            return bytes(stream.readNBytes(limit))
-        finally:
-            stream.close()
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(size))
+
+    @cached_property
+    def _codecs(self):
+        return self._hadoop.io.compress.CompressionCodecFactory(self._settings)
 
     def write(self, path: str, content: bytes) -> None:
         """Write a small new file; an existing one is an error."""

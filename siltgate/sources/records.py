@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from siltgate.functions.columns import any_of, how_many, quoted, union_all
+from siltgate.functions.json_values import fractions_quoted
 from siltgate.sources.folders import Folders, literal_glob
 from siltgate.sources.literals import literal_rows
 
@@ -20,6 +21,7 @@ RESCUED = "rescued_data"
 _CSV_OPTIONS = {"multiline": "true", "escape": '"', "chartoescapequoteescaping": '"'}
 # The end of the name of a JSON field that has a value.
 _FILLED_FIELD = r'"\s*+:\s*+(?!null)'
+_BARE_FRACTION = r"[:,\[]\s*+-?[0-9]++[.eE]"
 
 
 class Layout(NamedTuple):
@@ -39,7 +41,11 @@ def json_records(
     others = [name for name in lines.columns if name != text]
     fields = StructType([column for column in schema if column.name not in others])
     lenient = {**options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RESCUED}
-    parsed = F.from_json(text, StructType([*fields]).add(RESCUED, "string"), lenient)
+    with_rescued = StructType([*fields]).add(RESCUED, "string")
+    # Unless a column asks for a rounded number, fractions keep their own digits.
+    has_floats = re.search(r'"(float|double)"', fields.json())
+    exact = F.when(F.col(text).rlike(_BARE_FRACTION), fractions_quoted(text)).otherwise(F.col(text))
+    parsed = F.from_json(text if has_floats else exact, with_rescued, lenient)
     record = F.col("_record")
     if all(isinstance(column.dataType, AtomicType) for column in fields):
         taken = how_many(record[name].isNotNull() for name in fields.names)
@@ -65,23 +71,17 @@ def csv_columns(
 
 
 def read_csv_files(
-    spark: SparkSession,
-    paths: Sequence[str],
-    schema: StructType,
-    options: Mapping[str, str],
-    from_folders: Sequence[str] = (),
+    spark: SparkSession, paths: Sequence[str], schema: StructType, options: Mapping[str, str]
 ) -> DataFrame:
     """The ``schema``'s columns from CSV files, each by its own header, in any case and order.
 
     A column that a file lacks is null. ``rescued_data`` has, as JSON, the values without a column
     or of the wrong type; a record with too few or too many fields is there whole, and nowhere else.
-    Columns named in ``from_folders`` come from a ``<name>=<value>`` folder, if a file is in one.
+    A ``<column>=<value>`` folder gives that value to all rows of the files in it.
     """
     options = _CSV_OPTIONS | _lowered(options)
-    unlisted = (name for name in from_folders if name not in map(str.lower, schema.names))
-    schema = StructType([*schema, *(StructField(name, StringType()) for name in unlisted)])
     parts = [
-        _read_alike(spark, alike, layout, schema, options, from_folders)
+        _read_alike(spark, alike, layout, schema, options)
         for layout, alike in _by_layout(spark, paths, options).items()
     ]
     if not parts:
@@ -95,7 +95,6 @@ def _read_alike(
     layout: Layout,
     schema: StructType,
     options: Mapping[str, str],
-    from_folders: Sequence[str],
 ) -> DataFrame:
     cells = [f"_{place}" for place in range(len(layout.header))]
     fixed = {"header": "true", "mode": "PERMISSIVE", "columnnameofcorruptrecord": "_broken"}
@@ -112,8 +111,9 @@ def _read_alike(
             text = F.when(F.col("_broken").isNull(), left_over.pop(place))
             if column.dataType != StringType():
                 left_over[place] = F.when(text.try_cast(column.dataType).isNull(), text)
-        if column.name.lower() in from_folders:
-            folder = F.regexp_extract("_metadata.file_path", f"/{column.name.lower()}=([^/]+)/", 1)
+        if any(f"/{column.name}=" in path for path in paths):
+            pattern = f"/{re.escape(column.name)}=([^/]+)/"
+            folder = F.url_decode(F.regexp_extract("_metadata.file_path", pattern, 1))
             text = F.coalesce(F.nullif(folder, F.lit("")), text)
         columns[column.name] = text.try_cast(column.dataType)
 
@@ -145,7 +145,7 @@ def _layout(folders: Folders, path: str, options: Mapping[str, str]) -> Layout:
     mark = re.escape(quote)
     first_line = re.compile(rf"\ufeff?[\r\n]*((?:{mark}[^{mark}]*{mark}?|[^\r\n])*+)(\r\n|\r|\n|)")
     while True:
-        start = folders.read(path, size)
+        start = folders.read_start(path, size)
         text = start.decode(options.get("encoding", "utf-8"), errors="replace")
         found = first_line.match(text)
         if len(start) < size or found.end() < len(text):

@@ -105,7 +105,7 @@ class HistoryTarget(ChangeTarget):
     """Slowly changing dimension of type 2: every version of each key."""
 
     def _stored(self, rows: DataFrame) -> DataFrame:
-        return self._feed.versions(rows)
+        return self._feed.steps(rows)
 
     def _open(
         self, store: Store, name: str, changes: StructType, shown: list[str], comment: str

@@ -1,3 +1,4 @@
+import gzip
 import os
 from decimal import Decimal
 
@@ -55,6 +56,13 @@ def test_json_that_does_not_fit_its_columns_keeps_its_text(spark, tmp_path):
     assert rows.first() == (1, (2,), None)
 
 
+def test_fractions_in_json_files_keep_their_digits(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"price": 1.50, "sizes": [0.1234567890123456789012]}')
+    assert Files("files", str(tmp_path), "json", "price double").read(spark).first().price == 1.5
+    as_text = Files("files", str(tmp_path), "json").read(spark)
+    assert as_text.collect() == [("1.50", ["0.1234567890123456789012"], None)]
+
+
 def test_every_csv_file_is_read_by_its_own_header_and_line_ending(store, tmp_path):
     source = tmp_path / "in"
     source.mkdir()
@@ -67,7 +75,7 @@ def test_every_csv_file_is_read_by_its_own_header_and_line_ending(store, tmp_pat
         "plain [1].csv": b"a,b\n1,one\n",
         "turned.csv": b'\xef\xbb\xbfB,A\r\n"x\r\ny",2\r\n"x\ny",3\r\n',
         "wider.csv": b"a,c,b\n4,new,four\n5,,five\nsix,,6\n7,short\n8,too,long,here\n",
-        "narrower.csv": b"b\nnine",
+        "narrower.csv.gz": gzip.compress(b"b\nnine"),
     }
     for name, content in contents.items():
         (source / name).write_bytes(content)
