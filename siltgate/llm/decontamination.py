@@ -16,14 +16,7 @@ from pyspark.sql import functions as F
 
 from siltgate.functions.columns import union_all
 from siltgate.llm import spans
-from siltgate.llm.blocks import (
-    block_function,
-    flat_bytes,
-    lists,
-    owners,
-    run_offsets,
-    spread,
-)
+from siltgate.llm.blocks import block_function, flat_bytes, lists, owners, run_offsets, spread
 from siltgate.llm.documents import fresh_name, row_key, with_fields
 from siltgate.llm.fm_index import FmIndex
 from siltgate.llm.words import spellings, split_words

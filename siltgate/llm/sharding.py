@@ -78,9 +78,8 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     Many tasks write a large shard; its files, by name, hold the rows in slot order.
     """
     with workspace(assigned.sparkSession) as folder:
-        materialize(assigned, folder).orderBy("shard", "slot").write.parquet(
-            path, partitionBy="shard"
-        )
+        in_order = materialize(assigned, folder).orderBy("shard", "slot")
+        in_order.write.parquet(path, partitionBy="shard")
 
 
 def _place(parts: DataFrame, shards: int, pages: int) -> DataFrame:
