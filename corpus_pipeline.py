@@ -19,12 +19,12 @@ from siltgate.llm.queries import word_vocabulary
 from siltgate.sources.datasets import read_dataset
 from siltgate.sources.scratch import materialize, workspace
 
-# Text in a known language scores near 1, and a scrap or text that resembles none near 0.
-MIN_LANGUAGE_SCORE = 0.3
+# Below this score, every language's own classifier counts a text among the rest.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, empty and letterless texts, and those like none of the languages in ``lang``.
+    """Drop null, empty and letterless texts, and those that no language in ``lang`` claims.
 
     A row without a ``lang`` is judged like any other. If no row has one, any letter is enough.
     """
