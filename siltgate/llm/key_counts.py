@@ -6,10 +6,12 @@ its shard one entry per block. Shards grow in number with the corpus, not in siz
 """
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,6 +34,7 @@ from siltgate.sources.scratch import materialize
 # The text whose keys make one shard, and the size up to which all shards are broadcast.
 SHARD_TEXT_BYTES = "spark.siltgate.shardTextBytes"
 MODEL_BROADCAST_BYTES = "spark.siltgate.modelBroadcastBytes"
+_SHARDS_PER_BROADCAST = 8
 # A shard adds up what it has received whenever this many new entries are waiting.
 _WAITING_KEYS = 2**21
 # Rows of a megabyte need small row groups, since Spark reads thousands of rows at once.
@@ -107,15 +110,15 @@ def map_with_lookups(
     sizes = [total(F.octet_length(name)) for name, kind in rows.dtypes if kind == "binary"]
     if sum(rows.agg(*sizes).first()) > int(spark.conf.get(MODEL_BROADCAST_BYTES, str(2**27))):
         return _map_by_shuffle(docs, table, prepare, schema, within)
-    shared = spark.sparkContext.broadcast({row.shard: row.asDict() for row in rows.collect()})
+    shared = _broadcast_shards(rows)
 
     def compute(block: pa.RecordBatch) -> pa.RecordBatch:
         keys, finish = prepare(block)
         keys, places = _distinct(keys)
         homes, answers = _shard_of(keys, shards), np.zeros(len(keys), np.int64)
         for start, end in runs(homes):
-            if shard := shared.value.get(int(homes[start])):
-                answers[start:end] = answer(shard, keys[start:end])
+            if (shard := int(homes[start])) in shared:
+                answers[start:end] = answer(shared[shard].value[shard], keys[start:end])
         return finish(answers[places])
 
     return map_blocks(docs, compute, schema)
@@ -130,6 +133,14 @@ def find(keys: np.ndarray, known: bytes, values: np.ndarray) -> np.ndarray:
     return np.where(known[places] == keys, values[places], 0)
 
 
+def _broadcast_shards(rows: DataFrame) -> dict[int, Broadcast]:
+    """The broadcast that holds each shard. Only a few shards are in this process at a time."""
+    remaining, shared = rows.toLocalIterator(prefetchPartitions=True), {}
+    while some := {row.shard: row.asDict() for row in islice(remaining, _SHARDS_PER_BROADCAST)}:
+        shared |= dict.fromkeys(some, rows.sparkSession.sparkContext.broadcast(some))
+    return shared
+
+
 def _map_by_shuffle(
     docs: DataFrame,
     table: KeyTable,
