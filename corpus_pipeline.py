@@ -5,7 +5,8 @@ The first four drop whole rows and return the others unchanged, with all their c
 other null columns are carried along, long texts are judged whole, and no rows give no rows.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from siltgate.llm.exact_dedup import drop_exact_copies
 from siltgate.llm.jaccard_join import drop_near_copies
 from siltgate.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
 from siltgate.llm.queries import word_vocabulary
+from siltgate.session import build_session
 from siltgate.sources.datasets import read_dataset
-from siltgate.sources.scratch import materialize, workspace
+from siltgate.sources.scratch import leaving_nothing, materialize, workspace
 
 # Below this score, every language's own classifier counts a text among the rest.
 MIN_LANGUAGE_SCORE = 0.5
@@ -90,9 +92,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or ``spark-submit``, and store its result."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    options, spark = parser.parse_args(arguments), build_session()
+    with leaving_nothing(spark):
+        run(spark, options.tables).write.parquet(options.output)
+
+
 def _keep_where(
     docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column
 ) -> DataFrame:
     """Filter on what an operator says of each text, without letting it replace any column."""
     annotated = annotate(docs.select("doc_id", "text", F.struct("*").alias("whole")))
     return annotated.where(condition).select("whole.*")
+
+
+if __name__ == "__main__":
+    main()
