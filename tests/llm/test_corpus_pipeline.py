@@ -1,8 +1,9 @@
 import random
+from pathlib import Path
 
 import corpus_pipeline
 from siltgate.sources.literals import literal_rows
-from siltgate.sources.scratch import materialize
+from siltgate.sources.scratch import materialize, scratch_root
 from tests.llm.corpora import documents
 
 COLUMNS = "doc_id long, text string, lang string, score string, contaminated string"
@@ -47,6 +48,10 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all(len(row.token_ids) == 4 * row.n_tokens > 0 for row in tokens)
 
 
-def test_a_run_over_no_documents(spark, tmp_path):
+def test_a_run_over_no_documents_leaves_only_its_empty_result(spark, tmp_path):
     write_tables(spark, tmp_path, [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    shared = Path(scratch_root(spark))
+    before = set(shared.glob("*"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
+    assert spark.read.parquet(str(tmp_path / "tokens")).count() == 0
+    assert set(shared.glob("*")) == before
