@@ -6,6 +6,9 @@ whose second element is a seal: the text's own hash, which the text cannot suppl
 comes out in second place only if nothing stands between the value and the end of the text.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from siltgate.session import prefer_setting
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s"\[\]{},:]++'
 # A fraction, a negative zero or a nested value, all of which Spark's parser would write anew.
-_MAY_BE_REWRITTEN = r"[0-9][.eE][-+0-9]|:\s*+(?:-0|[\[{])"
+_REWRITTEN_VALUE = r'"\s*+:\s*+(?:-?[0-9]++[.eE]|-0|[\[{])'
 # From where the last match ended: strings, integers and punctuation, and then one other number.
 _UP_TO_FRACTION = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
@@ -48,11 +51,14 @@ def with_json_value(rows: DataFrame, text: str, name: str, path: str = "") -> Da
     )
 
 
-def with_json_fields(rows: DataFrame, text: str, name: str) -> DataFrame:
+def with_json_fields(
+    rows: DataFrame, text: str, name: str, wanted: Sequence[str] | None = None
+) -> DataFrame:
     """Add the top-level fields of a JSON object as parallel arrays ``names`` and ``values``.
 
     Values are text: strings unescaped, anything else as written, less the white space. Fields keep
     their order and their repeats. The column is null unless the text is exactly one object.
+    If only some fields are ``wanted``, the others may come out as Spark would write them.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
@@ -64,7 +70,10 @@ def with_json_fields(rows: DataFrame, text: str, name: str) -> DataFrame:
         return F.when(read.isNull() | written.startswith('"'), read).otherwise(written)
 
     exact = F.zip_with(F.map_values(record), _written_values(F.col(text)), unless_string)
-    values = F.when(F.col(text).rlike(_MAY_BE_REWRITTEN), exact).otherwise(F.map_values(record))
+    # A name with an escape in it may spell a wanted one.
+    names = "" if wanted is None else "|".join([*map(re.escape, wanted), r'\\[^"\\]*+'])
+    is_affected = F.col(text).rlike(f"(?:{names}){_REWRITTEN_VALUE}")
+    values = F.when(is_affected, exact).otherwise(F.map_values(record))
     fields = F.struct(F.map_keys(record).alias("names"), values.alias("values"))
     return rows.withColumn(name, _computed_once(parsed)).withColumn(name, F.when(intact, fields))
 

@@ -15,7 +15,6 @@ from siltgate.operators.joins import join_lookup
 from siltgate.operators.links import store_links
 from siltgate.sources.scratch import materialize_measuring
 
-
 # Most graphs are shallow, and are searched to the end within this many passes.
 SHALLOW_PASSES = 8
 

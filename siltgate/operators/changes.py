@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from siltgate.functions.columns import Expression, all_of, as_column, is_orderable, is_true, quoted
-from siltgate.operators.ordered import runs, with_next
+from siltgate.operators.ordered import runs, successions
 from siltgate.sources.records import RESCUED
 
 SEQUENCE = "_sequence"
@@ -133,8 +133,7 @@ class ChangeFeed:
 
     def history(self, rows: DataFrame) -> DataFrame:
         """Type 2: a version per upsert, from ``valid_from`` up to but excluding ``valid_to``."""
-        steps = self.steps(rows)
-        chained = with_next(steps, self.key_columns, [SEQUENCE], F.col(SEQUENCE), VALID_TO)
+        chained = successions(self.steps(rows), self.key_columns, SEQUENCE, VALID_TO)
         return chained.where(~F.col(DELETED)).drop(DELETED).withColumnRenamed(SEQUENCE, VALID_FROM)
 
     def tracked_history(self, rows: DataFrame, tracked: Sequence[str]) -> DataFrame:

@@ -31,12 +31,18 @@ def with_next(
     return _with_neighbour(rows, keys, order, value, name, "lead").drop("_slice", "_slices")
 
 
+def successions(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Add the key's next ``order``. Nothing is stored: the cuts need only these columns."""
+    chained = _with_neighbour(rows, keys, [order], F.col(order), name, "lead", store_first=False)
+    return chained.drop("_slice", "_slices")
+
+
 def successions_sql(
     rows: str, keys: Sequence[str], order: str, ties: Sequence[str], name: str, per_slice: int
 ) -> str:
     """Keep, per key and ``order``, the row that is last by ``ties``; ``name`` gets the next order.
 
-    This is :func:`with_next` as the text of a query over the relation ``rows``, for use in views.
+    This is :func:`successions` as the text of a query over the relation ``rows``, for views.
     """
     listed = ", ".join(keys)
     drawn = f"""
@@ -165,10 +171,12 @@ def _with_neighbour(
     value: Column,
     name: str,
     shift: str,
+    store_first: bool = True,
 ) -> DataFrame:
     """The neighbour across the border of a slice is the cut itself, which carries its value."""
     forward = shift == "lead"
-    rows = materialize(rows.withColumn("_own", value))
+    rows = rows.withColumn("_own", value)
+    rows = materialize(rows) if store_first else rows
     cuts = _cuts(rows, keys, order, F.col("_own").alias("value"))
     border = F.get("_cuts", F.col("_slice") if forward else F.col("_slice") - 1)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)

@@ -29,7 +29,8 @@ def parse_json_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     fields = F.col("fields")
     extra = F.sort_array(F.array_except(fields["names"], F.lit(list(columns))))
-    return with_json_fields(lines.where(F.col("raw_line") != ""), "raw_line", "fields").select(
+    filled = lines.where(F.col("raw_line") != "")
+    return with_json_fields(filled, "raw_line", "fields", columns).select(
         *(quoted(name) for name in lines.columns if name != "raw_line"),
         fields.isNotNull().alias("well_formed"),
         *(last_field(fields, name).alias(name) for name in columns),

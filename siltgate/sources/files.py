@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from siltgate.sources.folders import Folders
-from siltgate.sources.records import csv_columns, json_records, read_csv_files
+from siltgate.sources.records import RESCUED, csv_columns, json_records, read_csv_files
 from siltgate.sources.store import Store
 
 DELIVERY = "delivery"
@@ -103,7 +103,7 @@ class Files:
             schema = spark.read.load(self.path, self.format, **options).schema
         if not set(schema.names) - {DELIVERY}:
             raise ValueError(f"{self.name} needs a schema as long as its files show no columns")
-        return schema
+        return StructType([column for column in schema if column.name.lower() != RESCUED])
 
     def _list(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         options = {**self.options, "recursiveFileLookup": "true"}

@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
 
 from siltgate.operators import reports
 from siltgate.operators.ranking import top_per_group
-from siltgate.plans import monitoring
+from siltgate.plans import hits, monitoring, names, users
 from siltgate.sources.datasets import read_dataset
+from siltgate.sources.scratch import scratch_root
 from tests.comparing import bag
 from tests.support import physical_plan
 
@@ -23,6 +26,23 @@ def test_stored_reports_equal_the_single_ones_and_a_rerun_replaces_them(spark, s
         monitoring.store_reports(store, events)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitoring.monitoring_reports,
+        users.change_feed_audit,
+        names.top_names_per_year,
+        hits.quarantine_replay,
+    ],
+)
+def test_a_job_that_stores_its_result_leaves_only_its_store(spark, sample_dir, job):
+    shared = Path(scratch_root(spark))
+    before = set(shared.glob("*"))
+    assert job(spark, sample_dir).count()
+    (left,) = set(shared.glob("*")) - before
+    assert (left / "_database").exists()
+
+
 def test_a_report_parses_each_payload_once_and_filters_at_the_scan(spark, sample_dir):
     events = read_dataset(spark, sample_dir, "run_events")
     plan = physical_plan(reports.executors(events).where("current_executors > 1"))
