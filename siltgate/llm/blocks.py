@@ -44,7 +44,10 @@ def block_function(
 
     def run(texts: pa.Array) -> pa.Array:
         ranges = _block_ranges(texts, block_bytes)
-        return pa.concat_arrays([compute(texts[start:end]) for start, end in ranges])
+        values = pa.concat_arrays([compute(texts[start:end]) for start, end in ranges])
+        # Workers are reused, and would otherwise hold their peak through all later jobs.
+        pa.default_memory_pool().release_unused()
+        return values
 
     prefer_small_batches(spark)
     # Otherwise Spark runs the function a second time for a filter on its result.

@@ -24,7 +24,8 @@ from siltgate.llm.pretokenize import BYTE_LETTERS, check_supported, split_chunks
 # Scanning takes time in the square of a word's length, so longer words use a heap of ranks.
 _WIDTHS = (4, 8, 12, 16, 32, 128)
 _NO_RANK = np.iinfo(np.int32).max
-_BLOCK_BYTES = 8 * 2**20
+# Larger blocks repeat less work on common words, but need more memory.
+_BLOCK_BYTES = 4 * 2**20
 
 
 class Vocabulary(NamedTuple):
