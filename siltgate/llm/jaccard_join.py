@@ -205,8 +205,8 @@ def _join_cells(
 ) -> DataFrame:
     """Per tile: ``cell``, ``node``, the smallest ``root`` that it reaches there, and ``links``."""
 
-    def verified(tiles: DataFrame) -> DataFrame:
-        return materialize(_verify(tiles, nodes, least, count_links), folder)
+    def verified(tiles: DataFrame, owning_all: bool = False) -> DataFrame:
+        return materialize(_verify(tiles, nodes, least, count_links, owning_all), folder)
 
     def sliced(members: DataFrame) -> DataFrame:
         """Open sets go to the first slices of their cell, and ``settled`` ones to the others."""
@@ -228,11 +228,12 @@ def _join_cells(
     if count_links:
         return verified(all_tiles(unsettled))
 
-    # Each slice of a large cell is first tried with the cell's own set. Those connected with it are
-    # settled, and need not be compared with each other.
+    # Each slice of a large cell is first tried with the cell's own set, whichever cell owns their
+    # pairs. Those connected with it are settled, and need not be compared with each other.
     large, is_home = unsettled.where("all > 1"), F.col("node") == F.col("cell")
     homes = large.where(is_home).withColumn("slice", _each_below(F.col("all")))
-    probed = verified(large.where(~is_home).union(homes).withColumn("partner", F.col("slice")))
+    trials = large.where(~is_home).union(homes).withColumn("partner", F.col("slice"))
+    probed = verified(trials, owning_all=True)
     settled = probed.where((F.col("root") == F.col("cell")) & ~is_home)
     settled = settled.select("cell", "node", F.lit(True).alias("settled"))
     members = members.join(settled, ["cell", "node"], "left").fillna(False, ["settled"])
@@ -243,11 +244,13 @@ def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
-def _verify(tiles: DataFrame, nodes: DataFrame, least: Fraction, count_links: bool) -> DataFrame:
+def _verify(
+    tiles: DataFrame, nodes: DataFrame, least: Fraction, count_links: bool, owning_all: bool
+) -> DataFrame:
     def join_tiles(batches: Batches) -> Batches:
         for batch, bounds in whole_groups(batches, TILE):
             tokens, offsets = flat_bytes(batch["shared"], np.int64)
-            places, owned = batch["owned"], np.zeros(len(tokens), bool)
+            places, owned = batch["owned"], np.full(len(tokens), owning_all)
             firsts = np.repeat(offsets[:-1], places.value_lengths())
             owned[firsts + places.flatten().to_numpy()] = True
             names = ("node", "n_shingles", "copies", "slice")

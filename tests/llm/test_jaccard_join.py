@@ -1,9 +1,11 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import DEFAULT, patch
 
 import pytest
 
+from siltgate.llm import jaccard_join
 from siltgate.llm.components import connected_components
 from siltgate.llm.jaccard_join import similar_groups
 from siltgate.llm.key_counts import MODEL_BROADCAST_BYTES, SHARD_TEXT_BYTES
@@ -63,6 +65,17 @@ def test_skipping_connected_pairs_loses_no_link_on_the_paths_for_large_data(spar
     assert bag(groups.drop("row_key")) == bag(row[:4] for row in by_all_pairs(corpus(), 5, "0.8"))
 
 
+def test_a_group_of_near_copies_is_connected_without_comparing_all_its_slices(spark):
+    rows = [(seed, f"{edited(prose(1, 200), seed, 1)} own{seed}") for seed in range(600)]
+    with patch.object(jaccard_join, "_verify", wraps=jaccard_join._verify) as verify:
+        sent = []
+        verify.side_effect = lambda tiles, *_: sent.append(tiles.count()) or DEFAULT
+        groups = similar_groups(documents(spark, rows), count_links=False, slice_shingles=3000)
+    assert bag(groups.select("component_id")) == bag([(0,)] * 600)
+    tried, compared = sent
+    assert compared < 2 * tried
+
+
 def test_empty_table(spark):
     assert similar_groups(documents(spark, [])).count() == 0
 
