@@ -1,7 +1,6 @@
 """Web archives (WARC 1.1): writing pages, reading records, and assembling them into captures."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -36,6 +35,10 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 _SPARK_DIGITS, _RFC_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _BATCH_RECORDS = 2000
+# The window setting with which zlib reads and writes gzip members.
+_GZIP = 16 + zlib.MAX_WBITS
+# The compressed bytes that are inflated at a time; most members are smaller.
+_INFLATED_AT_ONCE = 2**12
 
 
 def write_archives(
@@ -49,7 +52,8 @@ def write_archives(
 
     A page becomes a response, a request and a metadata record with its id and URL as JSON. Of equal
     payloads of ``min_revisit_bytes`` or more, only the page with the smallest id is a response, and
-    the others are revisits that refer to it.
+    the others are revisits that refer to it. Every record is a gzip member of its own, so that
+    indexing and replay tools can seek to it.
 
     A null ``html`` is empty, and a long one is written whole. A null URL is ``about:blank`` in the
     headers, where control characters become ``%20``. A null id comes last, tied ids go by URL, and
@@ -64,14 +68,16 @@ def write_archives(
     large = pages.where(F.octet_length("payload") >= min_revisit_bytes)
     repeated = large.groupBy("sha1").agg(first.alias("original"), F.count("*").alias("copies"))
     repeated = repeated.where("copies > 1").drop("copies")
-    options = {"lineSep": 2 * CRLF, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+    prefer_small_batches(spark)
     with workspace(spark) as scratch:
         captures = join_lookup(pages, repeated, ["sha1"], "left", scratch)
-        writer = _capture_texts(captures, captured_at).write
-        writer.options(**options, maxRecordsPerFile=pages_per_file).text(folder)
+        members = _capture_records(captures, captured_at).mapInArrow(_compress, "members binary")
+        # The text writer passes bytes on as they are, and commits each task's files exactly once.
+        writer = members.select(F.col("members").cast("string")).write
+        writer.option("maxRecordsPerFile", pages_per_file).text(folder, "none", lineSep="\0")
     folders = Folders(spark, folder)
     for name in folders.names(folder):
-        folders.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt.gz')}.warc.gz")
+        folders.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -165,8 +171,8 @@ def _membership(records: DataFrame, is_main: Column, folder: str) -> DataFrame:
     return nearest(direct.unionByName(reached_from(direct, 2))).drop("steps")
 
 
-def _capture_texts(pages: DataFrame, captured_at: str) -> DataFrame:
-    """The three records of each page as one text, without the blank lines after the last."""
+def _capture_records(pages: DataFrame, captured_at: str) -> DataFrame:
+    """The bytes of each page's ``response``, ``request`` and ``metadata`` record."""
     uri = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20\x7f]", "%20")
     is_revisit = is_true(F.col("original") != F.col("about"))
     pages = pages.withColumns(
@@ -189,7 +195,7 @@ def _capture_texts(pages: DataFrame, captured_at: str) -> DataFrame:
             "Content-Length": F.octet_length(block),
         }
         lines = [_joined(f"{name}: ", value) for name, value in fields.items()]
-        return F.concat_ws(CRLF, F.lit("WARC/1.1"), *lines, F.lit(""), block)
+        return F.concat_ws(CRLF, F.lit("WARC/1.1"), *lines, F.lit(""), block, F.lit(CRLF))
 
     host, path = (F.regexp_extract("uri", r"^[^:/]+://([^/?#]*)/?([^#]*)", part) for part in (1, 2))
     head = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "
@@ -212,7 +218,21 @@ def _capture_texts(pages: DataFrame, captured_at: str) -> DataFrame:
         record(1, "request", "application/http;msgtype=request", F.col("question"), link),
         record(2, "metadata", "application/json", F.col("about"), link),
     ]
-    return pages.select(F.concat_ws(2 * CRLF, *texts))
+    records = pages.select([text.cast("binary") for text in texts])
+    return records.toDF("response", "request", "metadata")
+
+
+def _compress(batches: Batches) -> Batches:
+    """Each row's records as gzip members, without the last zero, which is the line separator."""
+
+    def members(*records: bytes) -> bytes:
+        packed = b"".join([zlib.compress(record, zlib.Z_BEST_SPEED, _GZIP) for record in records])
+        # A member ends with the highest byte of its length. From 16 MB on, an empty one follows.
+        return (packed + zlib.compress(b"", wbits=_GZIP) if packed[-1] else packed)[:-1]
+
+    for batch in batches:
+        packed = map(members, *(column.to_pylist() for column in batch.columns))
+        yield pa.record_batch({"members": pa.array(packed, pa.binary())})
 
 
 def _joined(*parts: str | Column) -> Column:
@@ -232,11 +252,37 @@ def _base32(sha1: Column) -> Column:
     return F.translate(F.concat(*groups), _SPARK_DIGITS, _RFC_DIGITS)
 
 
+class _Inflater(io.RawIOBase):
+    """The content of gzip members. ``gzip.GzipFile`` copies a large buffer for each small one."""
+
+    def __init__(self, members: pa.Buffer):
+        self._rest, self._member = memoryview(members), None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        content = b""
+        while not content and (self._rest or self._member):
+            if not self._member and self._rest[0] == 0:
+                # Members may be padded with zeros.
+                self._rest = self._rest[1:]
+                continue
+            member = self._member or zlib.decompressobj(_GZIP)
+            piece = self._rest[:_INFLATED_AT_ONCE]
+            content = member.decompress(piece, len(target))
+            if not piece and not content:
+                raise EOFError("the last member is cut off")
+            unread = member.unused_data if member.eof else member.unconsumed_tail
+            self._rest = self._rest[len(piece) - len(unread) :]
+            self._member = None if member.eof else member
+        target[: len(content)] = content
+        return len(content)
+
+
 def _records(content: pa.Buffer) -> Iterator[dict]:
-    stream = pa.BufferReader(content)
-    if content[:2].to_pybytes() == b"\x1f\x8b":
-        stream = gzip.GzipFile(fileobj=stream, mode="rb")
-    stream = io.BufferedReader(stream, 2**18)
+    is_compressed = content[:2].to_pybytes() == b"\x1f\x8b"
+    stream = io.BufferedReader((_Inflater if is_compressed else pa.BufferReader)(content), 2**18)
     try:
         while line := stream.readline():
             if line.startswith(b"WARC/"):

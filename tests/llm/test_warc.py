@@ -4,10 +4,15 @@ import base64
 import gzip
 import hashlib
 import json
+import random
+import zlib
 from collections import Counter
+from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 
+from siltgate.llm import warc
 from siltgate.llm.queries import archived_pages
 from siltgate.llm.warc import assemble_captures, read_records, write_archives
 from tests.comparing import bag
@@ -92,3 +97,42 @@ def test_records_of_other_writers_are_assembled_across_files(spark, tmp_path):
             (None, None, (None,)),
         ]
     )
+
+
+def gzip_members(content):
+    while content:
+        member = zlib.decompressobj(wbits=31)
+        yield member.decompress(content)
+        assert member.eof
+        content = member.unused_data
+
+
+def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    write_archives(documents(spark, PAGES, COLUMNS), str(tmp_path / "archives"))
+    files = tmp_path.glob("archives/*.warc.gz")
+    members = [member for file in files for member in gzip_members(file.read_bytes())]
+    assert len(members) == 3 * len(PAGES)
+    for member in members:
+        head, _, rest = member.partition(b"\r\n\r\n")
+        assert head.startswith(b"WARC/1.1\r\n") and rest.endswith(b"\r\n\r\n")
+        assert head.endswith(b"\r\nContent-Length: %d" % (len(rest) - 4))
+
+
+@pytest.mark.parametrize("size", [0, 2**24 - 1, 2**24])
+def test_the_line_separator_completes_a_last_member_of_any_size(size):
+    (packed,) = warc._compress([pa.record_batch({"first": [b"a"], "last": [b"b" * size]})])
+    assert gzip.decompress(packed["members"][0].as_py() + b"\0") == b"a" + b"b" * size
+
+
+def test_a_compressed_file_that_is_cut_anywhere_says_so():
+    blocks = [random.Random(0).randbytes(9000), b"", bytes(600_000)]
+    members = [gzip.compress(record("resource", "r", block=block)) for block in blocks]
+    content, ends = b"".join(members), list(accumulate(map(len, members)))
+    for size in {*range(1, len(content), 7), *(end - back for end in ends for back in range(10))}:
+        found = list(warc._records(pa.py_buffer(content[:size])))
+        if size not in ends:
+            assert found.pop() == {"record_type": warc.DAMAGED}
+        assert [each["payload"] for each in found] == blocks[: len(found)]
+        assert len(found) >= sum(end <= size for end in ends)
+    padded = warc._records(pa.py_buffer(b"".join(member + bytes(9) for member in members)))
+    assert [each["payload"] for each in padded] == blocks
