@@ -18,7 +18,7 @@ from siltgate.functions.columns import is_true, quoted, union_all
 from siltgate.llm.blocks import BLOCK_BYTES, Batches, prefer_small_batches
 from siltgate.operators.joins import join_lookup
 from siltgate.sources.folders import Folders
-from siltgate.sources.scratch import materialize, workspace
+from siltgate.sources.scratch import materialize, materialize_measuring, workspace
 
 CRLF = "\r\n"
 # The record types that hold what was fetched. Every other record accompanies one of them.
@@ -107,7 +107,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(parse, schema)
 
 
-def assemble_captures(records: DataFrame, within: str | None = None) -> DataFrame:
+def assemble_captures(
+    records: DataFrame, within: str | None = None, records_per_row: int = 1000
+) -> DataFrame:
     """One nested row per capture: ``capture_id``, ``response``, ``request`` and ``metadata``.
 
     ``response`` is a response, revisit or resource, ``request`` a request, and ``metadata`` the
@@ -120,7 +122,12 @@ def assemble_captures(records: DataFrame, within: str | None = None) -> DataFram
     No record is lost: one that joins nothing, such as one with a null id, is a capture without a
     response. A repeated response gives a repeated row, and other repeated records count once. No
     rows give no rows. The records are parsed once and stored, ``within`` any given workspace.
+
+    A capture with more than ``records_per_row`` accompanying records might fit in no row. It is
+    spread over rows of about that many, with one ``capture_id`` and the response in one of them.
     """
+    if records_per_row < 1:
+        raise ValueError("records_per_row must be positive")
     records = materialize(records, within)
     record = F.struct(*map(quoted, records.columns))
     is_main = is_true(F.col("record_type").isin(*MAIN_TYPES))
@@ -130,17 +137,19 @@ def assemble_captures(records: DataFrame, within: str | None = None) -> DataFram
     entry = F.struct((~is_request).alias("is_other"), "record_id", "record")
 
     with workspace(records.sparkSession) as folder:
+        members = _in_parts(_membership(records, is_main, folder), records_per_row, folder)
         named = others.where(has_id).dropDuplicates(["record_id"])
-        named = named.join(_membership(records, is_main, folder), "record_id", "left")
-        by_capture = named.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
-        listed = by_capture.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        named = named.join(members, "record_id", "left")
+        by_row = named.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"), "part")
+        listed = by_row.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         listed = materialize(listed, within)
 
     responses = mains.select(F.col("record_id").alias("capture_id"), record.alias("response"))
+    beside_response = is_true("part = 0")
     captures = union_all(
         [
-            responses.join(listed, "capture_id", "left"),
-            listed.join(responses.select("capture_id").distinct(), "capture_id", "left_anti"),
+            responses.join(listed.where(beside_response), "capture_id", "left"),
+            listed.where(~beside_response),
             others.where(~has_id).select(F.array(entry).alias("entries")),
         ]
     )
@@ -154,21 +163,42 @@ def assemble_captures(records: DataFrame, within: str | None = None) -> DataFram
 
 def _membership(records: DataFrame, is_main: Column, folder: str) -> DataFrame:
     """The ``capture_id`` of each accompanying ``record_id`` within two links of a main record."""
-    named = records.select("record_id", F.explode("concurrent_to").alias("other"))
-    links = named.union(named.select("other", "record_id"))
-
-    def reached_from(members: DataFrame, steps: int) -> DataFrame:
-        known = members.select(F.col("record_id").alias("other"), "capture_id")
-        reached = join_lookup(links, known, ["other"], "inner", folder)
-        return reached.select("record_id", "capture_id", F.lit(steps).alias("steps"))
-
-    def nearest(reached: DataFrame) -> DataFrame:
-        best = F.min(F.struct("steps", "capture_id")).alias("best")
-        return reached.groupBy("record_id").agg(best).select("record_id", "best.*")
 
-    mains = records.where(is_main).select("record_id", F.col("record_id").alias("capture_id"))
-    direct = materialize(nearest(reached_from(mains.distinct(), 1)), folder)
-    return nearest(direct.unionByName(reached_from(direct, 2))).drop("steps")
+    def links_from(rows: DataFrame) -> DataFrame:
+        return rows.select("record_id", F.explode_outer("concurrent_to").alias("other"))
+
+    def smallest(reached: DataFrame) -> DataFrame:
+        return reached.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
+
+    records = records.where(F.col("record_id").isNotNull())
+    mains, links = records.where(is_main), links_from(records.where(~is_main))
+    main_ids = mains.select(F.col("record_id").alias("other")).distinct()
+    main_ids = main_ids.withColumn("is_main", F.lit(True))
+    naming = join_lookup(links, main_ids, ["other"], "left", folder)
+    naming = naming.select("record_id", F.expr("if(is_main, other, NULL) AS capture_id"))
+    named = links_from(mains).select("other", "record_id").dropna()
+    is_loose = F.col("capture_id").isNull()
+    direct = smallest(naming.union(named))
+    direct, loose_count = materialize_measuring(direct, F.count_if(is_loose), folder)
+    attached = direct.where(~is_loose)
+    if not loose_count:
+        return attached
+
+    # Only records without a link to a main one need the second step.
+    both_ways = links.union(links.select("other", "record_id")).dropna()
+    loose = direct.where(is_loose).select("record_id")
+    onward = join_lookup(both_ways, loose, ["record_id"], "left_semi", folder)
+    known = attached.withColumnRenamed("record_id", "other")
+    indirect = smallest(join_lookup(onward, known, ["other"], "inner", folder))
+    return attached.union(materialize(indirect, folder))
+
+
+def _in_parts(members: DataFrame, size: int, folder: str) -> DataFrame:
+    """Add ``part``, which is 0 but in captures of more than ``size`` members."""
+    parts = F.ceil(F.count("*") / size).alias("parts")
+    crowded = members.groupBy("capture_id").agg(parts).where("parts > 1")
+    members = join_lookup(members, crowded, ["capture_id"], "left", folder).fillna(1, ["parts"])
+    return members.withColumn("part", F.pmod(F.xxhash64("record_id"), "parts")).drop("parts")
 
 
 def _capture_records(pages: DataFrame, captured_at: str) -> DataFrame:

@@ -99,6 +99,20 @@ def test_records_of_other_writers_are_assembled_across_files(spark, tmp_path):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_crowded_capture_is_spread_over_rows_and_loses_no_record(spark):
+    notes = [(f"m{number}", "metadata", ["hot" if number % 2 else "m1"]) for number in range(400)]
+    rows = [("hot", "response", None), ("calm", "response", [None]), ("q", "request", ["calm"])]
+    columns = "record_id string, record_type string, concurrent_to array<string>"
+    records = spark.createDataFrame(rows + notes, columns)
+    calm, *hot = assemble_captures(records, records_per_row=20).orderBy("capture_id").collect()
+    assert (calm.response.record_id, calm.request.record_id, calm.metadata) == ("calm", "q", [])
+    assert {row.capture_id for row in hot} == {"hot"}
+    assert sum(row.response is not None for row in hot) == 1
+    assert max(len(row.metadata) for row in hot) < 40
+    assert sorted(tuple(note) for row in hot for note in row.metadata) == sorted(notes)
+
+
 def gzip_members(content):
     while content:
         member = zlib.decompressobj(wbits=31)
