@@ -24,6 +24,7 @@ def plain_scores(training, scored, order, prior):
         for end in range(2, len(tokens) + 1):
             counts.update(tuple(tokens[end - n : end]) for n in range(1, min(order, end) + 1))
     singles = [count for gram, count in counts.items() if len(gram) == 1]
+    total = sum(singles)
 
     def stored(gram):
         if len(gram) == 1 or not counts[gram]:
@@ -34,13 +35,13 @@ def plain_scores(training, scored, order, prior):
     for doc_id, text in scored:
         tokens, base, score = [None, *words_of(text), None], 0.0, 0.0
         for end in range(2, len(tokens) + 1):
-            chance = (counts[tokens[end - 1],] + 0.1) / (sum(singles) + 0.1 * (len(singles) + 1))
+            chance = (counts[tokens[end - 1],] + 0.1) / (total + 0.1 * (len(singles) + 1))
             base += math.log10(chance)
             for gram in (tuple(tokens[end - n : end]) for n in range(2, min(order, end) + 1)):
                 chance = (stored(gram) + prior * chance) / (stored(gram[:-1]) + prior)
             score += math.log10(chance)
         known = sum(counts[token,] > 0 for token in tokens[1:])
-        yield doc_id, len(tokens) - 1, known, sum(singles), base, score
+        yield doc_id, len(tokens) - 1, known, total, base, score
 
 
 @pytest.fixture(scope="module")
