@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import posixpath
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -34,6 +35,8 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS, _RFC_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+_IS_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]++)[ \t]*(?:;[^\r\n]*)?\r\n")
 _BATCH_RECORDS = 2000
 # The window setting with which zlib reads and writes gzip members.
 _GZIP = 16 + zlib.MAX_WBITS
@@ -53,7 +56,7 @@ def write_archives(
     A page becomes a response, a request and a metadata record with its id and URL as JSON. Of equal
     payloads of ``min_revisit_bytes`` or more, only the page with the smallest id is a response, and
     the others are revisits that refer to it. Every record is a gzip member of its own, so that
-    indexing and replay tools can seek to it.
+    indexing and replay tools can seek to it. The folder appears whole or not at all.
 
     A null ``html`` is empty, and a long one is written whole. A null URL is ``about:blank`` in the
     headers, where control characters become ``%20``. A null id comes last, tied ids go by URL, and
@@ -61,6 +64,9 @@ def write_archives(
     folder without records.
     """
     spark, payload = pages.sparkSession, F.coalesce("html", F.lit(""))
+    folders = Folders(spark, folder)
+    if folders.exists(folder):
+        raise FileExistsError(folder)
     about = F.to_json(F.struct("page_id", "url"))
     pages = pages.select("page_id", "url", payload.alias("payload"), about.alias("about"))
     pages = pages.withColumn("sha1", F.sha1("payload"))
@@ -69,23 +75,25 @@ def write_archives(
     repeated = large.groupBy("sha1").agg(first.alias("original"), F.count("*").alias("copies"))
     repeated = repeated.where("copies > 1").drop("copies")
     prefer_small_batches(spark)
-    with workspace(spark) as scratch:
+    parent = posixpath.dirname(folders.absolute(folder))
+    with workspace(spark) as scratch, folders.temporary(parent) as staged:
         captures = join_lookup(pages, repeated, ["sha1"], "left", scratch)
         members = _capture_records(captures, captured_at).mapInArrow(_compress, "members binary")
         # The text writer passes bytes on as they are, and commits each task's files exactly once.
         writer = members.select(F.col("members").cast("string")).write
-        writer.option("maxRecordsPerFile", pages_per_file).text(folder, "none", lineSep="\0")
-    folders = Folders(spark, folder)
-    for name in folders.names(folder):
-        folders.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+        writer.option("maxRecordsPerFile", pages_per_file).text(staged, "none", lineSep="\0")
+        for name in folders.names(staged):
+            folders.move(f"{staged}/{name}", f"{staged}/{name.removesuffix('.txt')}.warc.gz")
+        folders.move(staged, folder)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ``.warc`` and ``.warc.gz`` files at ``path``; see ``RECORDS``.
 
-    An HTTP message is split into ``http_head`` and ``payload``. ``payload_digest`` is the base-32
-    SHA-1 of the bytes read, or for a revisit the one it declares. Where a file is cut off or is no
-    archive, a last row of type ``damaged`` says so. A task holds one compressed file at a time.
+    An HTTP message is split into ``http_head`` and ``payload``, without the framing of a chunked
+    transfer. ``payload_digest`` is the payload's base-32 SHA-1, or for a revisit the one it
+    declares. Where a file is cut off or is no archive, a last row of type ``damaged`` says so. A
+    task holds one compressed file at a time.
     """
     schema = StructType.fromDDL(RECORDS)
     arrow_schema = to_arrow_schema(schema)
@@ -341,6 +349,7 @@ def _read_record(stream: BinaryIO) -> dict:
     head, kind = None, fields.get("warc-type")
     if fields.get("content-type", "").startswith("application/http"):
         head, payload, *_ = *_END_OF_HEAD.split(payload, maxsplit=1), b""
+        payload = _joined_chunks(payload) if _IS_CHUNKED.search(head) else payload
     if kind == "revisit":
         digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or None
     else:
@@ -358,3 +367,17 @@ def _read_record(stream: BinaryIO) -> dict:
         "payload_bytes": len(payload),
         "payload_digest": digest,
     }
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body. One that is cut off, or was stored joined, stays as it is."""
+    chunks, start = [], 0
+    while line := _CHUNK_SIZE.match(body, start):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        end = line.end() + size
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[line.end() : end])
+        start = end + 2
+    return body

@@ -8,6 +8,7 @@ import random
 import zlib
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -15,6 +16,7 @@ import pytest
 from siltgate.llm import warc
 from siltgate.llm.queries import archived_pages
 from siltgate.llm.warc import assemble_captures, read_records, write_archives
+from siltgate.sources.folders import Folders
 from tests.comparing import bag
 from tests.llm.corpora import documents
 
@@ -113,6 +115,32 @@ def test_a_crowded_capture_is_spread_over_rows_and_loses_no_record(spark):
     assert sorted(tuple(note) for row in hot for note in row.metadata) == sorted(notes)
 
 
+def test_a_failed_write_leaves_no_folder_and_an_existing_one_is_refused(spark, tmp_path):
+    pages = documents(spark, PAGES[:2], COLUMNS)
+    with patch.object(Folders, "move", side_effect=OSError("lost")), pytest.raises(OSError):
+        write_archives(pages, str(tmp_path / "archives"))
+    assert not list(tmp_path.iterdir())
+    with pytest.raises(FileExistsError):
+        write_archives(pages, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "encoding, body, payload",
+    [
+        (b"Chunked", b"3\r\na\r\n\r\nA;x=y\r\n0123456789\r\n0\r\n\r\n", b"a\r\n0123456789"),
+        (b"chunked", b"0\r\n\r\n", b""),
+        (b"chunked", b"<p>joined by the crawler</p>", None),
+        (b"chunked", b"1\r\na\r\n" + b"f" * 40 + b"\r\ncut off", None),
+        (b"identity", b"1\r\na\r\n0\r\n\r\n", None),
+    ],
+)
+def test_only_whole_chunked_bodies_are_joined(encoding, body, payload):
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: %b\r\n\r\n%b" % (encoding, body)
+    content = record("response", "r", block=block, more="Content-Type: application/http\r\n")
+    (found,) = warc._records(pa.py_buffer(content))
+    assert found["payload"] == (body if payload is None else payload)
+
+
 def gzip_members(content):
     while content:
         member = zlib.decompressobj(wbits=31)
