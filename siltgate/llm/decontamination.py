@@ -2,6 +2,9 @@
 
 The corpus is never shuffled. Each task indexes its shards word by word, searches backwards for all
 windows of the benchmark, and locates the occurrences. Spark merges them into removal spans.
+
+Neighbouring windows of an item have a run of words in common, their *core*. Cores are searched
+first, and one that a shard lacks rules out all its windows at once.
 """
 
 from collections.abc import Iterator
@@ -31,10 +34,15 @@ HITS = {"word_spans": spans.SPANS, "byte_spans": spans.SPANS, "item_ids": "array
 
 
 class Windows(NamedTuple):
-    """A benchmark's distinct windows as rows of symbols, each with a ragged list of its items."""
+    """A benchmark's distinct windows as rows of symbols, each with a ragged list of its items.
+
+    Window ``i`` contains the words ``cores[core_of[i]]``.
+    """
 
     vocabulary: pa.Array
     phrases: np.ndarray
+    cores: np.ndarray
+    core_of: np.ndarray
     items: np.ndarray
     item_offsets: np.ndarray
     item_ids: pa.Array
@@ -120,11 +128,22 @@ def _windows(items: list[Row], window: int) -> Windows:
     item_of, columns = np.repeat(np.arange(len(items), dtype=np.int32), counts), np.arange(window)
     phrases = np.lib.stride_tricks.sliding_window_view(symbols, window)
     phrases = phrases[spread(words.offsets[:-1], counts)] * (columns < lengths[item_of, None])
-    pairs = np.unique(np.column_stack((phrases, item_of)), axis=0)
+    pairs, firsts = np.unique(np.column_stack((phrases, item_of)), axis=0, return_index=True)
     offsets = run_offsets(*pairs.T[:-1])
     item_ids = pa.array([item.item_id for item in items], pa.string())
     phrases, listed = pairs[offsets[:-1], :-1], pairs[:, -1].copy()
-    return Windows(encoded.dictionary, phrases, listed, offsets, item_ids)
+    places = spread(np.zeros_like(counts), counts)[firsts[offsets[:-1]]]
+    return Windows(encoded.dictionary, phrases, *_cores(phrases, places), listed, offsets, item_ids)
+
+
+def _cores(phrases: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cores, and that of each window, given the windows' ``places`` in their items."""
+    window = phrases.shape[1]
+    length = 1 + window // 3
+    columns = (-places % (window - length + 1))[:, None] + np.arange(length)
+    pieces = np.take_along_axis(phrases, columns, axis=1)
+    cores, core_of = np.unique(pieces, axis=0, return_inverse=True)
+    return cores, core_of.ravel().astype(np.int32)
 
 
 def _stored_hits(docs: DataFrame, windows: Broadcast, key: str, folder: str) -> DataFrame:
@@ -153,10 +172,12 @@ def _search_shard(texts: pa.Array, windows: Windows) -> pa.Array:
     indexed = (symbols != OTHER) | (np.roll(symbols, 1) != OTHER)
     index = FmIndex(symbols[indexed], len(windows.vocabulary) + OTHER)
 
-    first_rows, counts = index.search(windows.phrases)
+    _, core_counts = index.search(windows.cores)
+    possible = np.flatnonzero(core_counts[windows.core_of])
+    first_rows, counts = index.search(windows.phrases[possible])
     starts = numbers[indexed][index.locate(spread(first_rows, counts))]
     order = np.argsort(starts)
-    starts, phrases = starts[order], np.repeat(np.arange(len(counts)), counts)[order]
+    starts, phrases = starts[order], np.repeat(possible, counts)[order]
     ends = np.maximum.accumulate(starts + np.count_nonzero(windows.phrases[phrases], axis=1))
     text_of = owners(words.offsets)[starts]
 

@@ -2,10 +2,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
+from siltgate.llm import decontamination
 from siltgate.llm.decontamination import find_contamination, text_without_hits
 from siltgate.llm.fm_index import FmIndex
 from siltgate.sources.literals import literal_rows
@@ -41,14 +44,14 @@ def benchmark(spark, items):
     return literal_rows(spark, items, "item_id long, text string")
 
 
-def by_sliding_windows(rows, items):
+def by_sliding_windows(rows, items, window=13):
     def split(text):
         return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text)))
 
     for doc_id, text in rows:
         words, hit, found = split(text), set(), set()
         for item_id, item in ((item_id, split(item)) for item_id, item in items if split(item)):
-            size = min(13, len(item))
+            size = min(window, len(item))
             windows = {item[at : at + size] for at in range(len(item) - size + 1)}
             for at in (at for at in range(len(words)) if words[at : at + size] in windows):
                 hit.update(range(at, at + size))
@@ -87,3 +90,28 @@ def test_the_index_locates_every_occurrence(symbols, phrase):
     (first,), (count,) = index.search(np.array([phrase + [0]]))
     expected = [at for at in range(len(symbols)) if symbols[at : at + len(phrase)] == phrase]
     assert sorted(index.locate(np.arange(first, first + count))) == expected
+
+
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.text("abcd", max_size=40), min_size=1, max_size=4),
+    st.lists(st.tuples(st.integers(0, 40), st.integers(0, 16)), min_size=1, max_size=5),
+    st.integers(1, 14),
+)
+def test_cores_rule_out_no_window_that_occurs(letters, excerpts, window):
+    items = [Row(item_id=str(number), text=" ".join(each)) for number, each in enumerate(letters)]
+    texts = [" ".join(each[at : at + size]) for each in letters for at, size in excerpts]
+    found = decontamination._search_shard(pa.array(texts), decontamination._windows(items, window))
+    plain = by_sliding_windows(enumerate(texts), items, window)
+    for hits, expected in zip(found.to_pylist(), plain, strict=True):
+        hit = {at for span in hits["word_spans"] for at in range(span["start"], span["end"])}
+        assert (hits["n_words"], len(hit), tuple(hits["item_ids"])) == expected[1:4]
+
+
+def test_each_window_of_an_item_is_found_on_its_own():
+    words = [f"n{number}" for number in range(45)]
+    texts = pa.array([" ".join(words[at : at + 13]) for at in range(len(words))])
+    windows = decontamination._windows([Row(item_id="1", text=" ".join(words))], 13)
+    found = decontamination._search_shard(texts, windows).field("word_spans").to_pylist()
+    assert found == [[{"start": 0, "end": 13}]] * 33 + [[]] * 12
+    assert len(windows.cores) == 5
