@@ -1,6 +1,7 @@
 """Joins in which one key may be on a large share of the rows."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from siltgate.session import broadcast_bytes, shuffle_partitions, slice_rows
 from siltgate.sources.folders import Folders
 from siltgate.sources.scratch import materialize_measuring, table_folder
 
-SHARD = "_shard"
+# The columns that salting adds for a while, under names that no input has.
+KEY, SHARD, SHARDS = (f"_{name}_{uuid4().hex}" for name in ("key", "shard", "shards"))
 # The keys that get shards, which bounds their broadcast. Any other is on under 0.1% of the rows.
 MAX_HOT_KEYS = 1000
 # What a row takes in memory at the very least, however well it compresses on storage.
@@ -44,9 +46,9 @@ def _salted_join(
 ) -> DataFrame:
     spark = rows.sparkSession
     sample = rows.sample(fraction=1 / slice_rows(spark), seed=0).select(whole_key(on))
-    frequent = sample.groupBy("_key").count().where("count > 1")
-    shards = F.least("count", F.lit(8 * shuffle_partitions(spark))).alias("_shards")
-    hottest = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_key", shards)
+    frequent = sample.groupBy(KEY).count().where("count > 1")
+    shards = F.least("count", F.lit(8 * shuffle_partitions(spark))).alias(SHARDS)
+    hottest = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(KEY, shards)
     hot, count = materialize_measuring(hottest, F.count("*"), folder)
     if not count:
         return rows.join(lookup, on, how)
@@ -58,22 +60,22 @@ def _salted_join(
 
 def whole_key(on: Sequence[str]) -> Column:
     """A key as one value that equals itself even with nulls in it, since those can be hot too."""
-    return F.struct(*on).alias("_key")
+    return F.struct(*on).alias(KEY)
 
 
 def in_one_shard(
     rows: DataFrame, hot: DataFrame, on: Sequence[str], by: Sequence[str | Column]
 ) -> DataFrame:
-    """Put each row in one of its key's shards. ``hot`` lists a bounded set of ``_key, _shards``."""
-    shard = F.when(F.col("_shards") > 1, F.pmod(F.hash(*by), "_shards")).otherwise(0)
+    """Put each row in one of its key's shards. ``hot`` lists a bounded set of ``KEY, SHARDS``."""
+    shard = F.when(F.col(SHARDS) > 1, F.pmod(F.hash(*by), SHARDS)).otherwise(0)
     return _sharded(rows, hot, on, shard)
 
 
 def in_every_shard(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
     """Copy each row to all of its key's shards."""
-    return _sharded(rows, hot, on, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+    return _sharded(rows, hot, on, F.explode(F.sequence(F.lit(0), F.col(SHARDS) - 1)))
 
 
 def _sharded(rows: DataFrame, hot: DataFrame, on: Sequence[str], shard: Column) -> DataFrame:
-    marked = rows.select("*", whole_key(on)).join(F.broadcast(hot), "_key", "left")
-    return marked.fillna(1, ["_shards"]).withColumn(SHARD, shard).drop("_key", "_shards")
+    marked = rows.select("*", whole_key(on)).join(F.broadcast(hot), KEY, "left")
+    return marked.fillna(1, [SHARDS]).withColumn(SHARD, shard).drop(KEY, SHARDS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltgate.functions.columns import union_all
-from siltgate.operators.joins import SHARD, in_every_shard, in_one_shard, whole_key
+from siltgate.operators.joins import SHARD, SHARDS, in_every_shard, in_one_shard, whole_key
 from siltgate.session import shuffle_partitions, slice_rows
 from siltgate.sources.scratch import materialize, materialize_measuring, table_folder
 
@@ -44,8 +44,8 @@ def following(links: DataFrame, size: int, on: Sequence[str], folder: str) -> It
     partitions, key = shuffle_partitions(spark), [*on, SHARD]
     # A shard holds 1/32 of a partition's links and a hub has over 4 shards, so there are fewer than
     # 8 hubs per partition, whatever the size of the graph.
-    shards = F.ceil(F.count("*") / (size / (32 * partitions))).alias("_shards")
-    hubs = materialize(links.groupBy(whole_key(on)).agg(shards).where("_shards > 4"), folder)
+    shards = F.ceil(F.count("*") / (size / (32 * partitions))).alias(SHARDS)
+    hubs = materialize(links.groupBy(whole_key(on)).agg(shards).where(F.col(SHARDS) > 4), folder)
     laid_out = in_one_shard(links, hubs, on, by=["dst"]).repartition(partitions, *key)
     laid_out = laid_out.sortWithinPartitions(*key).persist()
     try:

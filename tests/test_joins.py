@@ -43,3 +43,14 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, rows, lookup):
     assert "SortMergeJoin" not in physical_plan(join_lookup(rows, lookup, ["key"], "left"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
         assert "SortMergeJoin" in physical_plan(join_lookup(rows, lookup, ["key"], "left"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_salting_leaves_columns_of_any_name_alone(spark):
+    own = {name: F.lit("own") for name in ("_key", "_shard", "_shards", "count")}
+    rows = spark.range(300).select((F.col("id") % 2).alias("key")).withColumns(own)
+    lookup = spark.range(1).select(F.col("id").alias("key"), F.lit("found").alias("value"))
+    joined = join_lookup(rows, lookup, ["key"], "left")
+    assert joined.columns == ["key", *own, "value"]
+    expected = [(key, *["own"] * 4, value) for key, value in [(0, "found"), (1, None)]]
+    assert sorted(map(tuple, joined.collect())) == sorted(expected * 150)
