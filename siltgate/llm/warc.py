@@ -2,7 +2,6 @@
 
 import base64
 import hashlib
-import io
 import posixpath
 import re
 import zlib
@@ -17,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from siltgate.functions.columns import is_true, quoted, union_all
 from siltgate.llm.blocks import BLOCK_BYTES, Batches, prefer_small_batches
+from siltgate.llm.file_streams import GZIP, GZIP_MAGIC, Chunks, each_file, open_content, read_pieces
 from siltgate.operators.joins import join_lookup
 from siltgate.sources.folders import Folders
 from siltgate.sources.scratch import materialize, materialize_measuring, workspace
@@ -38,10 +38,8 @@ _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]++)[ \t]*(?:;[^\r\n]*)?\r\n")
 _BATCH_RECORDS = 2000
-# The window setting with which zlib reads and writes gzip members.
-_GZIP = 16 + zlib.MAX_WBITS
-# The compressed bytes that are inflated at a time; most members are smaller.
-_INFLATED_AT_ONCE = 2**12
+# How the name of each kind of archive ends, and bytes that come with each of its records.
+_RECURRING = {".warc": b"\r\n\r\n", ".warc.gz": GZIP_MAGIC}
 
 
 def write_archives(
@@ -92,27 +90,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     An HTTP message is split into ``http_head`` and ``payload``, without the framing of a chunked
     transfer. ``payload_digest`` is the payload's base-32 SHA-1, or for a revisit the one it
-    declares. Where a file is cut off or is no archive, a last row of type ``damaged`` says so. A
-    task holds one compressed file at a time.
+    declares. Where a file is cut off or is no archive, a last row of type ``damaged`` says so.
+    Files may be of any size: each streams through one task, which holds a few megabytes of it.
     """
     schema = StructType.fromDDL(RECORDS)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Batches) -> Batches:
         rows, size = [], 0
-        for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in _records(content.as_buffer()):
-                    rows.append(record | {"archive": archive})
-                    size += record.get("payload_bytes", 0)
-                    if size >= BLOCK_BYTES or len(rows) >= _BATCH_RECORDS:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, size = [], 0
+        for archive, chunks in each_file(batches):
+            for record in _records(chunks):
+                rows.append(record | {"archive": archive})
+                size += record.get("payload_bytes", 0)
+                if size >= BLOCK_BYTES or len(rows) >= _BATCH_RECORDS:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     prefer_small_batches(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    return files.select("path", "content").mapInArrow(parse, schema)
+    pieces = union_all(read_pieces(spark, path, *kind) for kind in _RECURRING.items())
+    return pieces.mapInArrow(parse, schema)
 
 
 def assemble_captures(
@@ -264,9 +261,9 @@ def _compress(batches: Batches) -> Batches:
     """Each row's records as gzip members, without the last zero, which is the line separator."""
 
     def members(*records: bytes) -> bytes:
-        packed = b"".join([zlib.compress(record, zlib.Z_BEST_SPEED, _GZIP) for record in records])
+        packed = b"".join([zlib.compress(record, zlib.Z_BEST_SPEED, GZIP) for record in records])
         # A member ends with the highest byte of its length. From 16 MB on, an empty one follows.
-        return (packed + zlib.compress(b"", wbits=_GZIP) if packed[-1] else packed)[:-1]
+        return (packed + zlib.compress(b"", wbits=GZIP) if packed[-1] else packed)[:-1]
 
     for batch in batches:
         packed = map(members, *(column.to_pylist() for column in batch.columns))
@@ -290,37 +287,8 @@ def _base32(sha1: Column) -> Column:
     return F.translate(F.concat(*groups), _SPARK_DIGITS, _RFC_DIGITS)
 
 
-class _Inflater(io.RawIOBase):
-    """The content of gzip members. ``gzip.GzipFile`` copies a large buffer for each small one."""
-
-    def __init__(self, members: pa.Buffer):
-        self._rest, self._member = memoryview(members), None
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, target: memoryview) -> int:
-        content = b""
-        while not content and (self._rest or self._member):
-            if not self._member and self._rest[0] == 0:
-                # Members may be padded with zeros.
-                self._rest = self._rest[1:]
-                continue
-            member = self._member or zlib.decompressobj(_GZIP)
-            piece = self._rest[:_INFLATED_AT_ONCE]
-            content = member.decompress(piece, len(target))
-            if not piece and not content:
-                raise EOFError("the last member is cut off")
-            unread = member.unused_data if member.eof else member.unconsumed_tail
-            self._rest = self._rest[len(piece) - len(unread) :]
-            self._member = None if member.eof else member
-        target[: len(content)] = content
-        return len(content)
-
-
-def _records(content: pa.Buffer) -> Iterator[dict]:
-    is_compressed = content[:2].to_pybytes() == b"\x1f\x8b"
-    stream = io.BufferedReader((_Inflater if is_compressed else pa.BufferReader)(content), 2**18)
+def _records(chunks: Chunks) -> Iterator[dict]:
+    stream = open_content(chunks)
     try:
         while line := stream.readline():
             if line.startswith(b"WARC/"):

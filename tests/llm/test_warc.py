@@ -14,8 +14,11 @@ import pyarrow as pa
 import pytest
 
 from siltgate.llm import warc
+from siltgate.llm.blocks import ARROW_BATCH_BYTES
+from siltgate.llm.file_streams import GZIP_MAGIC, read_pieces
 from siltgate.llm.queries import archived_pages
 from siltgate.llm.warc import assemble_captures, read_records, write_archives
+from siltgate.session import settings
 from siltgate.sources.folders import Folders
 from tests.comparing import bag
 from tests.llm.corpora import documents
@@ -137,7 +140,7 @@ def test_a_failed_write_leaves_no_folder_and_an_existing_one_is_refused(spark, t
 def test_only_whole_chunked_bodies_are_joined(encoding, body, payload):
     block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: %b\r\n\r\n%b" % (encoding, body)
     content = record("response", "r", block=block, more="Content-Type: application/http\r\n")
-    (found,) = warc._records(pa.py_buffer(content))
+    (found,) = warc._records([content])
     assert found["payload"] == (body if payload is None else payload)
 
 
@@ -171,10 +174,38 @@ def test_a_compressed_file_that_is_cut_anywhere_says_so():
     members = [gzip.compress(record("resource", "r", block=block)) for block in blocks]
     content, ends = b"".join(members), list(accumulate(map(len, members)))
     for size in {*range(1, len(content), 7), *(end - back for end in ends for back in range(10))}:
-        found = list(warc._records(pa.py_buffer(content[:size])))
+        found = list(warc._records([content[:size]]))
         if size not in ends:
             assert found.pop() == {"record_type": warc.DAMAGED}
         assert [each["payload"] for each in found] == blocks[: len(found)]
         assert len(found) >= sum(end <= size for end in ends)
-    padded = warc._records(pa.py_buffer(b"".join(member + bytes(9) for member in members)))
+    padded = warc._records([b"".join(member + bytes(9) for member in members)])
     assert [each["payload"] for each in padded] == blocks
+
+
+@pytest.mark.parametrize("split_bytes", ["5000", "1g"])
+def test_files_stream_whole_through_small_splits_and_batches(spark, tmp_path, split_bytes):
+    chance, inner = random.Random(0), b"\r\n\r\n" + record("request", "inner") + GZIP_MAGIC
+    blocks = [chance.randbytes(chance.randrange(900)) + inner * (n % 3) for n in range(200)]
+    plain = [record("resource", "r", block=block) for block in blocks]
+    packed = b"".join(gzip.compress(each, compresslevel=n % 2) for n, each in enumerate(plain))
+    files = {
+        "plain 100%+.warc": b"".join(plain),
+        "members.warc.gz": packed,
+        "one member.warc.gz": gzip.compress(b"".join(plain)),
+        "cut.warc.gz": packed + GZIP_MAGIC,
+        "broken.warc": b"".join([*plain, b"no record\r\n", *plain]),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "empty.warc").touch()
+
+    sizes = {"spark.sql.files.maxPartitionBytes": split_bytes, ARROW_BATCH_BYTES: "3000"}
+    with settings(spark, sizes | {"spark.sql.files.minPartitionNum": "1"}):
+        found = read_records(spark, str(tmp_path)).collect()
+    for name in files:
+        payloads = [row.payload for row in found if row.archive == f"file:{tmp_path / name}"]
+        assert payloads == blocks + [None] * name.startswith(("cut", "broken"))
+    assert len(found) == len(files) * len(blocks) + 2
+    pieces = read_pieces(spark, str(tmp_path / "members.warc.gz"), ".warc.gz", GZIP_MAGIC)
+    assert max(len(row.piece) for row in pieces.collect()) < 2000
