@@ -19,9 +19,18 @@ from pyspark.sql import functions as F
 
 from siltgate.functions.columns import union_all
 from siltgate.llm import spans
-from siltgate.llm.blocks import block_function, flat_bytes, lists, owners, run_offsets, spread
+from siltgate.llm.blocks import (
+    block_function,
+    flat_bytes,
+    lists,
+    offsets_of,
+    owners,
+    run_offsets,
+    spread,
+)
 from siltgate.llm.documents import fresh_name, row_key, with_fields
 from siltgate.llm.fm_index import FmIndex
+from siltgate.llm.suffix_sort import bucket_pointers
 from siltgate.llm.words import spellings, split_words
 from siltgate.operators.joins import join_lookup
 from siltgate.sources.scratch import materialize, workspace
@@ -34,13 +43,15 @@ HITS = {"word_spans": spans.SPANS, "byte_spans": spans.SPANS, "item_ids": "array
 
 
 class Windows(NamedTuple):
-    """A benchmark's distinct windows as rows of symbols, each with a ragged list of its items.
+    """A benchmark's distinct windows, each with a ragged list of its items.
 
-    Window ``i`` contains the words ``cores[core_of[i]]``.
+    Window ``i`` is the ``width`` symbols from ``starts[i]`` on, and contains ``cores[core_of[i]]``.
     """
 
     vocabulary: pa.Array
-    phrases: np.ndarray
+    symbols: np.ndarray
+    width: int
+    starts: np.ndarray
     cores: np.ndarray
     core_of: np.ndarray
     items: np.ndarray
@@ -53,7 +64,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 13,
     min_percent: int = 5,
-    benchmark_bytes: int = 2**21,
+    benchmark_bytes: int = 2**23,
 ) -> DataFrame:
     """Mark the words of each document that lie in an occurrence of a benchmark window.
 
@@ -72,7 +83,7 @@ def find_contamination(
         raise ValueError("window must be positive")
     spark = docs.sparkSession
     found, key, more = fresh_name(), fresh_name(), fresh_name()
-    blocks = _benchmark_blocks(benchmark, benchmark_bytes)
+    blocks = _benchmark_blocks(benchmark, window, benchmark_bytes)
     shared = (spark.sparkContext.broadcast(tuple(_windows(items, window))) for items in blocks)
     marked = docs.withColumn(found, _search(spark, next(shared)))
     hits = {name: F.col(found)[name] for name in HITS}
@@ -104,13 +115,14 @@ def text_without_hits() -> Column:
     return F.when(F.col("text").isNotNull(), rest)
 
 
-def _benchmark_blocks(benchmark: DataFrame, limit: int) -> Iterator[list[Row]]:
+def _benchmark_blocks(benchmark: DataFrame, window: int, limit: int) -> Iterator[list[Row]]:
     """The distinct items in at least one block, each within ``limit`` bytes or a single item."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, "text").where(F.col("text").isNotNull()).distinct()
-    size = (F.octet_length("text") + F.octet_length("item_id")).alias("size")
+    # An item takes the room of one window at least, and a word with its separator two bytes.
+    size = F.greatest(F.octet_length("text"), F.lit(2 * window)) + F.octet_length("item_id")
     block, filled = [], 0
-    for item in items.select("*", size).toLocalIterator(prefetchPartitions=True):
+    for item in items.withColumn("size", size).toLocalIterator(prefetchPartitions=True):
         if block and filled + item.size > limit:
             yield block
             block, filled = [], 0
@@ -119,31 +131,43 @@ def _benchmark_blocks(benchmark: DataFrame, limit: int) -> Iterator[list[Row]]:
     yield block
 
 
-def _windows(items: list[Row], window: int) -> Windows:
-    words = split_words(pa.array([item.text for item in items], pa.string()), SEPARATORS)
-    encoded = spellings(words).dictionary_encode()
-    symbols = np.append(encoded.indices.to_numpy() + OTHER + 1, np.zeros(window, np.int32))
-    lengths = np.diff(words.offsets)
-    counts = np.where(lengths > 0, np.maximum(lengths - window + 1, 1), 0)
-    item_of, columns = np.repeat(np.arange(len(items), dtype=np.int32), counts), np.arange(window)
-    phrases = np.lib.stride_tricks.sliding_window_view(symbols, window)
-    phrases = phrases[spread(words.offsets[:-1], counts)] * (columns < lengths[item_of, None])
-    pairs, firsts = np.unique(np.column_stack((phrases, item_of)), axis=0, return_index=True)
-    offsets = run_offsets(*pairs.T[:-1])
+def _windows(items: list[Row], width: int) -> Windows:
+    vocabulary, symbols, bounds = _spelled_out([item.text for item in items], width)
+    counts = np.maximum(np.diff(bounds) - width + 1, 0)
+    kinds = bucket_pointers(symbols, width)
+    starts, item_of = spread(bounds[:-1], counts), owners(offsets_of(counts))
+    distinct = np.unique(kinds[starts] * len(items) + item_of, return_index=True)[1]
+    starts, item_of = starts[distinct].astype(np.int32), item_of[distinct].astype(np.int32)
+    offsets = run_offsets(kinds[starts]).astype(np.int32)
+    starts, origins = starts[offsets[:-1]], bounds[item_of[offsets[:-1]]]
+    cores, core_of = _cores(symbols, starts, origins, width)
     item_ids = pa.array([item.item_id for item in items], pa.string())
-    phrases, listed = pairs[offsets[:-1], :-1], pairs[:, -1].copy()
-    places = spread(np.zeros_like(counts), counts)[firsts[offsets[:-1]]]
-    return Windows(encoded.dictionary, phrases, *_cores(phrases, places), listed, offsets, item_ids)
+    return Windows(vocabulary, symbols, width, starts, cores, core_of, item_of, offsets, item_ids)
 
 
-def _cores(phrases: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cores, and that of each window, given the windows' ``places`` in their items."""
-    window = phrases.shape[1]
-    length = 1 + window // 3
-    columns = (-places % (window - length + 1))[:, None] + np.arange(length)
-    pieces = np.take_along_axis(phrases, columns, axis=1)
-    cores, core_of = np.unique(pieces, axis=0, return_inverse=True)
-    return cores, core_of.ravel().astype(np.int32)
+def _spelled_out(texts: list[str], width: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, and the texts as ragged symbols. Zeros fill up a short text's window."""
+    words = split_words(pa.array(texts, pa.string()), SEPARATORS)
+    encoded, lengths = spellings(words).dictionary_encode(), np.diff(words.offsets)
+    bounds = offsets_of(np.where(lengths > 0, np.maximum(lengths, width), 0))
+    symbols = np.zeros(bounds[-1], np.int32)
+    symbols[spread(bounds[:-1], lengths)] = encoded.indices.to_numpy() + OTHER + 1
+    return encoded.dictionary, symbols, bounds
+
+
+def _cores(
+    symbols: np.ndarray, starts: np.ndarray, origins: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cores, and that of each window. ``origins`` are where their items start."""
+    length = 1 + width // 3
+    places = starts + (origins - starts) % (width - length + 1)
+    places, place_of = np.unique(places, return_inverse=True)
+    cores, core_at = np.unique(_phrases(symbols, places, length), axis=0, return_inverse=True)
+    return cores, core_at.ravel().astype(np.int32)[place_of]
+
+
+def _phrases(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return symbols[starts[:, None] + np.arange(length, dtype=np.int32)]
 
 
 def _stored_hits(docs: DataFrame, windows: Broadcast, key: str, folder: str) -> DataFrame:
@@ -174,11 +198,12 @@ def _search_shard(texts: pa.Array, windows: Windows) -> pa.Array:
 
     _, core_counts = index.search(windows.cores)
     possible = np.flatnonzero(core_counts[windows.core_of])
-    first_rows, counts = index.search(windows.phrases[possible])
+    phrases = _phrases(windows.symbols, windows.starts[possible], windows.width)
+    first_rows, counts = index.search(phrases)
     starts = numbers[indexed][index.locate(spread(first_rows, counts))]
     order = np.argsort(starts)
-    starts, phrases = starts[order], np.repeat(possible, counts)[order]
-    ends = np.maximum.accumulate(starts + np.count_nonzero(windows.phrases[phrases], axis=1))
+    starts, matched = starts[order], owners(offsets_of(counts))[order]
+    ends = np.maximum.accumulate(starts + np.count_nonzero(phrases, axis=1)[matched])
     text_of = owners(words.offsets)[starts]
 
     def per_text(values: pa.Array, rows: np.ndarray) -> pa.Array:
@@ -188,8 +213,8 @@ def _search_shard(texts: pa.Array, windows: Windows) -> pa.Array:
         sides = [first - origins[text_of], last - origins[text_of]]
         return per_text(pa.StructArray.from_arrays(sides, ["start", "end"]), text_of)
 
-    rows, found = np.unique([text_of, phrases], axis=1)
-    listed = np.diff(windows.item_offsets)[found]
+    rows, found = np.unique([text_of, possible[matched]], axis=1)
+    listed = windows.item_offsets[found + 1] - windows.item_offsets[found]
     items = windows.items[spread(windows.item_offsets[found], listed)]
     rows, items = np.unique([np.repeat(rows, listed), items], axis=1)
     bounds = flat_bytes(texts)[1]
