@@ -32,9 +32,9 @@ def exact_groups(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     Returns, for each row of ``docs``: ``doc_id``, ``row_key``, ``keep_id`` (the group's smallest or
     largest id), ``group_size``, ``kept`` and ``text_sha256`` of the normalised text.
 
-    A null text is an empty one, and long texts are compared whole. Exactly one row of a group is
-    kept, also among repeated rows or tied ids; one with a null id only if all ids are null. Other
-    columns are ignored, and no rows give no rows.
+    A null text is an empty one. Long texts are compared whole, and bytes that are no UTF-8 as they
+    are. Exactly one row of a group is kept, also among repeated rows or tied ids; one with a null
+    id only if all ids are null. Other columns are ignored, and no rows give no rows.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
@@ -67,10 +67,15 @@ def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
 
 
 def _normalised() -> Column:
+    def lowered(letters: Column) -> Column:
+        return F.translate(letters, ascii_uppercase, ascii_lowercase)
+
     text = whole_text()
+    # String functions would make all broken bytes alike. In Latin-1, each is a character.
+    bytewise = F.encode(lowered(F.decode(text.cast("binary"), "ISO-8859-1")), "ISO-8859-1")
     # On ASCII, ``lower`` does the same as ``translate`` in a fraction of the time.
-    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text))
-    return lowered.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase)).cast("binary")
+    valid = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(lowered(text))
+    return F.when(F.is_valid_utf8(text), valid.cast("binary")).otherwise(bytewise)
 
 
 def _range_key() -> Column:

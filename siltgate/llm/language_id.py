@@ -100,7 +100,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Columns of these names are replaced. A text that is null, empty or without a letter is ``und``
     with score 0, and so is every text if the model knows no language. Of tied languages the first
-    in alphabetical order wins. Every row stays, repeated or not, and no rows give no rows.
+    in alphabetical order wins. Bytes that are no UTF-8 count as U+FFFD. Every row stays, repeated
+    or not, and no rows give no rows.
     """
     names, longest_gram = [*model.languages, UNDETERMINED], model.longest_gram
     factors = docs.sparkSession.sparkContext.broadcast(model.factors)
@@ -116,13 +117,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
     predicted = block_function(docs.sparkSession, predict, "lang_pred string, score double")
-    return with_fields(docs, predicted(F.col("text")))
+    return with_fields(docs, predicted(F.make_valid_utf8("text")))
 
 
 def _balanced_sample(docs: DataFrame, size: int, folder: str) -> DataFrame:
     """``text`` and ``lang`` of the ``size`` examples whose ``turn`` comes first."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select("text", F.col("lang").cast("string"))
+    usable = usable.select(F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string"))
     examples = usable.withColumn("example", F.xxhash64("text", "lang"))
     distinct = materialize(examples.select("example", "lang").distinct(), folder)
     counted = join_lookup(distinct, distinct.groupBy("lang").count(), ["lang"], "inner", folder)

@@ -44,7 +44,7 @@ def find_pii(docs: DataFrame, passes: int = 3, min_confidence: float = 0.7) -> D
 
     Null and empty texts have no spans, and long ones are searched whole. Every row stays, whatever
     its id; a value counts once per pattern, so repeated rows add no evidence. A column named
-    ``pii`` is replaced, and no rows give no rows.
+    ``pii`` is replaced, and no rows give no rows. Bytes that are no UTF-8 count as U+FFFD.
     """
     key, found = fresh_name(), fresh_name()
     with workspace(docs.sparkSession) as folder:
@@ -62,13 +62,14 @@ def find_pii(docs: DataFrame, passes: int = 3, min_confidence: float = 0.7) -> D
 
 def redacted_text(mask: str = "[PII]") -> Column:
     """On the result of :func:`find_pii`, the text with ``mask`` in place of each run of spans."""
-    masked = spans.without(F.col("text"), spans.merged(F.col("pii")), mask)
+    masked = spans.without(F.make_valid_utf8("text"), spans.merged(F.col("pii")), mask)
     return F.when(F.col("text").isNotNull(), masked)
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
     """Every seed and possible identifier, with its place and the text before it."""
     texts = docs.where(F.col("text").rlike("[0-9@_]")).select(row_key().alias(ROW_KEY), "text")
+    texts = texts.withColumn("text", F.make_valid_utf8("text"))
     by_form = F.array(*(_matches(kind, form) for kind, form in FORMS.items()))
     matches = texts.select(ROW_KEY, F.posexplode(by_form).alias("form", "matches"))
     matches = matches.select(ROW_KEY, "form", F.posexplode("matches").alias("number", "match"))

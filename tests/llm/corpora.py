@@ -39,3 +39,9 @@ def documents(spark, rows, columns="doc_id long, text string"):
     """The rows in several partitions, with extra columns whose names might get in the way."""
     docs = literal_rows(spark, rows, columns).coalesce(3)
     return docs.withColumns({name: F.lit("extra") for name in CLASHING})
+
+
+def documents_from_bytes(spark, contents):
+    """Texts that need not be UTF-8, as when payloads of a crawl are cast to strings."""
+    docs = documents(spark, list(enumerate(contents)), "doc_id long, text binary")
+    return docs.withColumns({"text": F.col("text").cast("string"), "lang": F.lit("ka")})
