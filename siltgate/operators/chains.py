@@ -34,9 +34,10 @@ def search_any_depth(
     if (found := search(plain, edges.count(), SHALLOW_PASSES)) is not None:
         return found
     tails = _tails(edges, folder, pinned)
-    kept = join_lookup(edges, tails.selectExpr("node AS dst"), ["dst"], "anti", folder)
+    chained = tails.selectExpr("node AS dst")
+    kept = join_lookup(edges, chained, ["dst"], "anti", folder, broadcast=False)
     heads = tails.selectExpr("node AS src", "head", "length")
-    links = join_lookup(kept, heads, ["src"], "left", folder).selectExpr(
+    links = join_lookup(kept, heads, ["src"], "left", folder, broadcast=False).selectExpr(
         "coalesce(head, src) AS node", "dst", "coalesce(length, 0) + 1 AS length", "src AS via"
     )
     to_tails = tails.selectExpr("head", "node", "length", "via")
@@ -50,7 +51,7 @@ def _tails(edges: DataFrame, folder: str, pinned: DataFrame | None) -> DataFrame
     """
     only_source = F.when(F.min("src") == F.max("src"), F.min("src")).alias("head")
     single = edges.groupBy(F.col("dst").alias("node")).agg(only_source).dropna()
-    single = single if pinned is None else single.join(pinned, "node", "anti")
+    single = single if pinned is None else single.join(pinned.hint("merge"), "node", "anti")
     first = single.selectExpr("node", "head", "1 AS length", "head AS via", "true AS open")
     going, count = materialize_measuring(first, F.count("*"), folder)
     tails, before = [going.limit(0)], None
@@ -58,7 +59,7 @@ def _tails(edges: DataFrame, folder: str, pinned: DataFrame | None) -> DataFrame
     while 0 < count != before:
         ahead = F.struct("head", "length", "open").alias("next")
         onward = union_all([*tails, going]).select(F.col("node").alias("head"), ahead)
-        jumped = join_lookup(going, onward, ["head"], "left", folder).select(
+        jumped = join_lookup(going, onward, ["head"], "left", folder, broadcast=False).select(
             "node",
             F.coalesce("next.head", "head").alias("head"),
             F.expr("length + coalesce(next.length, 0)").alias("length"),

@@ -2,6 +2,9 @@
 
 Each pass is one Spark query whose result is stored, which keeps plans short, survives the loss of
 executors, and lets Spark plan with measured sizes.
+
+The joins of a pass name their strategy. Links and search state compress so well that Spark would
+otherwise take them for small tables, and collect and broadcast them anew in every pass.
 """
 
 import math
@@ -38,7 +41,7 @@ def following(links: DataFrame, size: int, on: Sequence[str], folder: str) -> It
     """
     spark = links.sparkSession
     if size <= SMALL_GRAPH_SLICES * slice_rows(spark):
-        yield lambda senders: links.join(senders, list(on))
+        yield lambda senders: links.hint("merge").join(senders, list(on))
         return
 
     partitions, key = shuffle_partitions(spark), [*on, SHARD]
@@ -49,7 +52,7 @@ def following(links: DataFrame, size: int, on: Sequence[str], folder: str) -> It
     laid_out = in_one_shard(links, hubs, on, by=["dst"]).repartition(partitions, *key)
     laid_out = laid_out.sortWithinPartitions(*key).persist()
     try:
-        yield lambda senders: laid_out.join(in_every_shard(senders, hubs, on), key)
+        yield lambda senders: laid_out.hint("merge").join(in_every_shard(senders, hubs, on), key)
     finally:
         laid_out.unpersist()
 
@@ -95,7 +98,7 @@ def spread_minimum(
         for hop in range(1, hops_per_pass + 1):
             sent = follow(frontier).select("search", "dst", step).toDF(*place, "value")
             least = sent.groupBy(*place).agg(F.min("value").alias("value"))
-            frontier = least.join(known, is_beaten, "anti")
+            frontier = least.join(known.hint("merge"), is_beaten, "anti")
             offers.append(frontier.withColumn("hop", F.lit(hop)))
         best = union_all(offers).groupBy(*place).agg(F.min(F.struct("value", "hop")).alias("best"))
         # A value that was first offered before the last hop of a pass has already been sent on.

@@ -9,9 +9,11 @@ from siltgate.operators.cycles import depths_and_cycles
 from siltgate.operators.distances import all_distances, distances_from
 from siltgate.operators.links import Ledger, following, store_links
 from siltgate.operators.page_rank import page_rank
+from siltgate.session import SLICE_ROWS, settings
 from siltgate.sources.literals import literal_rows
 from siltgate.sources.scratch import workspace
 from tests.comparing import assert_same_rows, bag
+from tests.support import physical_plan
 
 
 def chain(*nodes) -> list[tuple]:
@@ -67,6 +69,26 @@ def test_distances_from_several_origins(spark, edges, hops_per_pass):
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.usefixtures("either_way")
+def test_a_search_broadcasts_neither_the_graph_nor_what_it_has_found(spark):
+    edges = literal_rows(spark, chain(*range(5)), "src int, dst int")
+    # Spark still chooses broadcasts as usual, but any that holds a row fails.
+    with settings(spark, {"spark.sql.maxBroadcastTableSize": "1"}):
+        found = distances_from(literal_rows(spark, zip([0, 2]), "origin int"), edges)
+    assert bag(found) == bag((a, b, b - a, b - 1) for a in (0, 2) for b in range(a + 1, 5))
+
+
+def test_senders_are_not_broadcast_to_a_large_graph(spark):
+    ring = spark.range(100).selectExpr("id AS node", "(id + 1) % 100 AS dst")
+    with settings(spark, {SLICE_ROWS: "3"}), workspace(spark) as folder:
+        links, size = store_links(ring, folder)
+        with following(links, size, ["node"], folder) as follow:
+            followed = follow(spark.range(2).toDF("node")).select("node", "dst")
+            assert bag(followed.collect()) == bag([(0, 1), (1, 2)])
+            joins = [line for line in physical_plan(followed).splitlines() if "Inner" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
+
+
 @pytest.mark.usefixtures("either_way")
 def test_depths_and_cycles(edges):
     cyclic = {node for node in REACHED if node in REACHED[node]}
